@@ -16,7 +16,7 @@ from thresher.sources.storage import materialize
 
 # Enough rows to hide the cost of calling numpy, and few enough for a block's working arrays to stay in the CPU cache.
 BLOCK_ROWS = 32_768
-MIN_CELLS_PER_TASK = 2**16
+MIN_ROWS_PER_TASK = 2_500
 MAX_CELLS_PER_TASK = 2**30
 # Up to this many cells per core, a shuffle that evens out the tasks costs less than one uneven pass.
 RESHUFFLE_CELLS = 2**26
@@ -41,7 +41,7 @@ def encode_table(df: DataFrame, label: Label, codings: Sequence[FeatureCoding],
     """Encode the ``row_count`` labelled rows of ``df`` and keep them in the shared folder."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     cells = row_count * len(codings)
-    tasks = max(2, min(cores, math.ceil(cells / MIN_CELLS_PER_TASK)), math.ceil(cells / MAX_CELLS_PER_TASK))
+    tasks = max(2, min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK)), math.ceil(cells / MAX_CELLS_PER_TASK))
     values = [label.of(df), *feature_columns(df, codings)]
     rows = label.rows(df).select(*(value.alias(f"x{no}") for no, value in enumerate(values)))
     if cells <= cores * RESHUFFLE_CELLS:

@@ -11,7 +11,7 @@ from thresher.learner.blocks import EncodedTable, packed, unpacked
 from thresher.learner.growth import GrowingModel, trees_per_pass
 from thresher.learner.histograms import Request, sum_histograms
 from thresher.learner.model import BoostedModel
-from thresher.learner.trees import Tree, margins
+from thresher.learner.trees import Forest
 from thresher.settings import LearnerSettings
 
 # Tasks apply the newest trees on the fly; once there are this many, the margins are cached anew.
@@ -55,15 +55,15 @@ def fit_models(table: EncodedTable, plans: Sequence[ModelPlan]) -> list[BoostedM
     caches = [_with_margins(table, [], []).persist()]
     try:
         while any(model.growing for model in models):
-            if any(len(model.finished) - count >= TREES_BETWEEN_CACHES for model, count in zip(models, in_cache)):
-                in_cache = [len(model.finished) for model in models]
+            if any(model.finished.tree_count - count >= TREES_BETWEEN_CACHES for model, count in zip(models, in_cache)):
+                in_cache = [model.finished.tree_count for model in models]
                 caches.append(_with_margins(table, columns, [model.finished for model in models]).persist())
             requests = [
                 Request(
                     no,
                     columns[no],
                     model.starts,
-                    model.finished[in_cache[no] :],
+                    model.finished.select(slice(in_cache[no], None)),
                     model.growing,
                     model.settings.subsample,
                     model.settings.scale_pos_weight,
@@ -82,12 +82,12 @@ def fit_models(table: EncodedTable, plans: Sequence[ModelPlan]) -> list[BoostedM
     return [BoostedModel(own, model.finished) for own, model in zip(codings, models)]
 
 
-def _with_margins(table: EncodedTable, columns: Sequence[np.ndarray], trees: Sequence[list[Tree]]) -> DataFrame:
+def _with_margins(table: EncodedTable, columns: Sequence[np.ndarray], forests: Sequence[Forest]) -> DataFrame:
     feature_count = len(table.codings)
 
     def apply_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches, feature_count):
-            per_model = [margins(own_trees, block.codes[own]) for own, own_trees in zip(columns, trees)]
+            per_model = [forest.margins(block.codes[own]) for own, forest in zip(columns, forests)]
             yield packed(block._replace(margins=np.array(per_model)))
 
     return table.blocks.mapInArrow(apply_trees, table.blocks.schema)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from thresher.learner.encoding import FeatureCoding
-from thresher.learner.trees import Tree
+from thresher.learner.trees import Forest
 from thresher.settings import LearnerSettings
 
 # Trees that finish in the same pass do not see each other, so together they take at most this share of a Newton step.
@@ -25,12 +25,13 @@ VALUE_GRID = 2.0**-32
 
 
 class GrowingModel:
-    """The trees of one model while it is being fitted."""
+    """The trees of one model while it is being fitted; ``growing`` holds those that started together as one forest."""
 
     def __init__(self, codings: Sequence[FeatureCoding], settings: LearnerSettings):
         self.settings = settings
-        self.finished: list[Tree] = []
-        self.growing: list[Tree] = []
+        self.finished = Forest.blank(0, settings.max_depth)
+        self.growing: dict[int, Forest] = {}
+        self._started = 0
         self._code_counts = np.array([coding.code_count for coding in codings], int)
         self.starts = np.concatenate([[0], self._code_counts.cumsum()])
         self._feature = np.repeat(np.arange(len(codings)), self._code_counts)
@@ -39,64 +40,69 @@ class GrowingModel:
         if codings:
             self._start_trees()
 
-    def grow(self, histograms: np.ndarray) -> None:
-        """Deepen every growing tree by one level, given one histogram per leaf, and start the next trees."""
-        trees, self.growing = self.growing, []
-        for tree, own in zip(trees, np.split(histograms, np.cumsum([tree.leaf_count for tree in trees]))):
-            splits, leaf_sums = self._best_splits(own, self._sampled_features(tree))
-            deeper = tree._replace(splits=np.hstack([tree.splits, splits]))
-            if deeper.leaf_count < 2**self.settings.max_depth:
-                self.growing.append(deeper)
+    def grow(self, histograms: Sequence[np.ndarray]) -> None:
+        """Deepen every growing forest by one level, given its histograms by tree and leaf, and start the next one."""
+        forests, self.growing = self.growing, {}
+        for (number, forest), own in zip(forests.items(), histograms):
+            *level, leaf_sums = self._best_splits(own, self._sampled_features(number, forest.tree_count))
+            deeper = Forest(*map(np.hstack, zip(forest, level)), self._gains(leaf_sums), self._values(leaf_sums))
+            if deeper.leaves_per_tree < self.finished.leaves_per_tree:
+                self.growing[number] = deeper
             else:
-                self.finished.append(self._with_values(deeper, leaf_sums))
+                self.finished = Forest.joined([self.finished, deeper])
         self._start_trees()
 
     def _start_trees(self) -> None:
-        started = len(self.finished) + len(self.growing)
-        count = int(not self.growing) if self.settings.sequential else trees_per_pass(self.settings)
-        numbers = range(started, min(started + count, self.settings.ntrees))
-        self.growing += [Tree(number, np.empty((3, 0), np.int32)) for number in numbers]
+        wanted = int(not self.growing) if self.settings.sequential else trees_per_pass(self.settings)
+        count = min(wanted, self.settings.ntrees - self._started)
+        if count:
+            self.growing[self._started] = Forest.blank(count, depth=0)
+            self._started += count
 
-    def _sampled_features(self, tree: Tree) -> np.ndarray:
+    def _sampled_features(self, number: int, trees: int) -> np.ndarray:
         count = len(self._code_counts)
         wanted = max(1, round(count * self.settings.col_sample_rate_per_tree))
-        return np.random.default_rng([tree.number, self.settings.seed, 1]).permutation(count) < wanted
-
-    def _best_splits(self, histograms: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's best split, and the derivative sums of its two children in turn."""
-        running = np.hstack([np.zeros((len(histograms), 1)), histograms.cumsum(axis=1)])
-        first = self.starts[self._feature]
-        from_missing = running[:, 1:] - running[:, first]
+        return np.random.default_rng([number, self.settings.seed, 1]).random((trees, count)).argsort() < wanted
+
+    def _best_splits(self, histograms: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The feature, low and high of each leaf's best split, and the derivative sums of the new leaves."""
+        running = histograms.cumsum(axis=-1)
+        ends = running[..., self.starts[1:] - 1]
+        totals = np.diff(ends, prepend=0)
+        missing = histograms[..., self.starts[:-1]]
         # Two candidates end at each code: the range from code 0 and the range from code 1, or a level by itself.
-        left = np.where(self._is_level, histograms, [from_missing, from_missing - histograms[:, first]])
-        whole = np.diff(running[:, self.starts])[:, self._feature]
-        right = whole - left
-        sound = (np.minimum(left.imag, right.imag) >= self.settings.min_child_weight) & allowed[self._feature]
-        gains = np.hstack(sound * self._gain(left, right))
-
-        leaves, best = np.arange(len(histograms)), gains.argmax(axis=1)
-        lowest_code, cell = np.divmod(best, len(first))
-        feature, code, splits = self._feature[cell], self._code[cell], gains[leaves, best] > MIN_GAIN
+        left = running - np.repeat([ends - totals, ends - totals + missing], self._code_counts, axis=-1)
+        np.copyto(left, histograms, where=self._is_level)
+        right = totals.repeat(self._code_counts, axis=-1) - left
+        unsplit = np.where(allowed[:, None], self._fit(totals), np.inf).repeat(self._code_counts, axis=-1)
+        gains = self._fit(left) + self._fit(right) - unsplit
+        gains[np.minimum(left.imag, right.imag) < self.settings.min_child_weight] = 0
+
+        cell = gains.max(axis=0).argmax(axis=-1)
+        tree, leaf = np.indices(cell.shape)
+        lowest_code = gains[:, tree, leaf, cell].argmax(axis=0)
+        best = lowest_code, tree, leaf, cell
+        feature, code, splits = self._feature[cell], self._code[cell], gains[best] > MIN_GAIN
         low = splits * np.where(self._is_level[cell], code, lowest_code)
         high = np.where(splits, code, self._code_counts[feature] - 1)
-        left_sums = np.where(splits, left[lowest_code, leaves, cell], whole[leaves, cell])
-        children = np.column_stack([left_sums, whole[leaves, cell] - left_sums]).ravel()
-        return np.array([feature, low, high], np.int32), children
-
-    def _with_values(self, tree: Tree, sums: np.ndarray) -> Tree:
-        steps = np.clip(sums.real / (sums.imag + self.settings.reg_lambda), -MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-        gains = []
-        while len(sums) > 1:
-            gains.insert(0, np.maximum(self._gain(sums[::2], sums[1::2]), 0))
-            sums = sums[::2] + sums[1::2]
-        values = np.round(self.settings.learn_rate * steps / VALUE_GRID) * VALUE_GRID
-        return tree._replace(values=values, gains=np.concatenate(gains))
-
-    def _gain(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        def fit(sums: np.ndarray) -> np.ndarray:
-            return sums.real**2 / (sums.imag + self.settings.reg_lambda)
-
-        return fit(left) + fit(right) - fit(left + right)
+        children = np.stack([left[best] + ~splits * right[best], splits * right[best]], axis=-1)
+        return feature, low, high, children.reshape(len(cell), -1)
+
+    def _values(self, leaf_sums: np.ndarray) -> np.ndarray:
+        steps = (leaf_sums.real / (leaf_sums.imag + self.settings.reg_lambda)).clip(-MAX_NEWTON_STEP, MAX_NEWTON_STEP)
+        return np.round(self.settings.learn_rate * steps / VALUE_GRID) * VALUE_GRID
+
+    def _gains(self, sums: np.ndarray) -> np.ndarray:
+        """The gain of every split of each tree, judged by the current sums of its leaves."""
+        levels = []
+        while sums.shape[1] > 1:
+            left, right = sums[:, ::2], sums[:, 1::2]
+            sums = left + right
+            levels.insert(0, self._fit(left) + self._fit(right) - self._fit(sums))
+        return np.hstack(levels).clip(min=0)
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (sums.imag + self.settings.reg_lambda)
 
 
 def trees_per_pass(settings: LearnerSettings) -> int:

@@ -3,6 +3,7 @@
 The first and second derivative travel as the real and imaginary part of one number, so one addition serves both.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from thresher.learner.blocks import Block, EncodedTable, unpacked
-from thresher.learner.trees import Tree, margins, probabilities
-
-HISTOGRAM_ROWS = StructType([StructField("leaf", LongType()), StructField("sums", BinaryType())])
+from thresher.learner.trees import Forest, probabilities
 
+# All histograms of a pass form one long array, which travels in pieces keyed by where they start.
+PIECES = StructType([StructField("start", LongType()), StructField("sums", BinaryType())])
+CELLS_PER_PIECE = 4096
 # If the tasks' histograms together are larger than this, a shuffle adds them up before they are fetched.
 FETCH_BYTES = 128 * 2**20
 # Rows that a block should have for each combination of leaves in a joint histogram, and the most cells of one.
-ROWS_PER_COMBINATION = 128
+ROWS_PER_COMBINATION = 160
 JOINT_CELLS = 2**22
 
 
@@ -28,109 +30,123 @@ class Request(NamedTuple):
     """What one model needs from a pass.
 
     ``columns`` are its features' rows in a block, and ``starts`` their offsets in a histogram, followed by its width.
-    ``recent`` are its finished trees that the blocks' stored margins do not include yet.
+    ``recent`` are its finished trees that the blocks' cached margins do not include yet. ``growing`` holds its
+    unfinished trees, by the number of the first tree of those that started together.
     """
 
     model: int
     columns: np.ndarray
     starts: np.ndarray
-    recent: list[Tree]
-    growing: list[Tree]
+    recent: Forest
+    growing: dict[int, Forest]
     subsample: float
     positive_weight: float
     seed: int
 
-    @property
-    def shape(self) -> tuple[int, int]:
-        return sum(tree.leaf_count for tree in self.growing), int(self.starts[-1])
-
 
-def sum_histograms(blocks: DataFrame, table: EncodedTable, requests: Sequence[Request]) -> list[np.ndarray]:
-    """For each request, a matrix with one row per leaf of its growing trees, summed over all blocks."""
+def sum_histograms(blocks: DataFrame, table: EncodedTable, requests: Sequence[Request]) -> list[list[np.ndarray]]:
+    """For each growing forest of each request, its histograms by tree and leaf, summed over all blocks."""
     feature_count = len(table.codings)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(request.shape, complex) for request in requests]
+        # A worker collects garbage after every task. Walking pandas and pyarrow each time costs more than a short pass.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        cells, histograms = _empty_histograms(requests)
         for block in unpacked(batches, feature_count):
-            for request, total in zip(requests, totals):
-                _add_block(block, request, total)
-        yield _as_rows(dict(enumerate(sums for total in totals for sums in total)))
-
-    partial = blocks.mapInArrow(scan, HISTOGRAM_ROWS)
-    if table.tasks * sum(8 * math.prod(request.shape) for request in requests) > FETCH_BYTES:
-        partial = partial.repartition("leaf").mapInArrow(lambda rows: [_as_rows(_added_up(rows))], HISTOGRAM_ROWS)
-    sums = _added_up(partial.toArrow().to_batches())
-
-    totals = [np.zeros(request.shape, complex) for request in requests]
-    for leaf, row in enumerate(row for total in totals for row in total):
-        row += sums.get(leaf, 0)
-    return totals
-
-
-def sampled_rows(block: Block, tree: Tree, subsample: float, seed: int) -> np.ndarray:
-    """Which rows of a block a tree learns from; the same in every pass and every retry."""
-    return np.random.default_rng([seed, tree.number, block.block_id]).random(len(block.labels), np.float32) < subsample
-
-
-def _add_block(block: Block, request: Request, total: np.ndarray) -> None:
-    """Add one block's rows to ``total``.
+            for request, own in zip(requests, histograms):
+                _add_block(block, request, own)
+        yield _as_rows({start: cells[start : start + CELLS_PER_PIECE] for start in range(0, len(cells), CELLS_PER_PIECE)})
+
+    cells, histograms = _empty_histograms(requests)
+    pieces = blocks.mapInArrow(scan, PIECES)
+    if 8 * len(cells) * table.tasks > FETCH_BYTES:
+        pieces = pieces.repartition("start").mapInArrow(lambda rows: [_as_rows(_added_up(rows))], PIECES)
+    for start, sums in _added_up(pieces.toArrow().to_batches()).items():
+        cells[start : start + len(sums)] = sums
+    return histograms
+
+
+def _empty_histograms(requests: Sequence[Request]) -> tuple[np.ndarray, list[list[np.ndarray]]]:
+    """One array of zeros, and its division among the requests' forests."""
+    shapes = [
+        [(forest.tree_count, forest.leaves_per_tree, request.starts[-1]) for forest in request.growing.values()]
+        for request in requests
+    ]
+    ends = np.cumsum([math.prod(shape) for own in shapes for shape in own])
+    cells = np.zeros(ends[-1], complex)
+    parts = iter(np.split(cells, ends))
+    return cells, [[next(parts).reshape(shape) for shape in own] for own in shapes]
+
+
+def _add_block(block: Block, request: Request, histograms: list[np.ndarray]) -> None:
+    """Add one block's rows to a model's histograms.
 
     Scattering rows into a histogram is most of the cost of a fit. So it is done once for several trees, by the
     combination of their leaves, and each tree's own histogram is read off that as a marginal sum.
     """
     codes = block.codes[request.columns]
-    stored = block.margins[request.model] if len(block.margins) else 0
-    predicted = probabilities(stored + margins(request.recent, codes))
+    cached = block.margins[request.model] if len(block.margins) else 0
+    predicted = probabilities(cached + request.recent.margins(codes))
     weights = np.where(block.labels == 1, request.positive_weight, 1.0)
     derivatives = weights * (block.labels - predicted + 1j * predicted * (1 - predicted))
 
-    width = total.shape[1]
-    first_rows = np.cumsum([0, *(tree.leaf_count for tree in request.growing)])
-    for bundle in _bundles(request.growing, min(len(predicted) // ROWS_PER_COMBINATION, JOINT_CELLS // width)):
-        combination, sizes = np.zeros(len(predicted), np.uint16), []
-        for tree in (request.growing[place] for place in bundle):
-            # State 0 holds the rows that are outside the tree's sample.
-            sizes.append(tree.leaf_count + 1)
-            state = (tree.leaves(codes) + 1) * sampled_rows(block, tree, request.subsample, request.seed)
-            combination = combination * sizes[-1] + state
-        joint = np.zeros(math.prod(sizes) * width, complex)
+    # A row's state in a tree is its leaf counted from 1, or 0 if it is outside the tree's sample.
+    states = []
+    for number, forest in request.growing.items():
+        states.extend((forest.leaves(codes) + 1) * _sampled_rows(block, request, number))
+    per_tree = [own for forest in histograms for own in forest]
+    sizes = [len(own) + 1 for own in per_tree]
+    width = int(request.starts[-1])
+
+    for bundle in _bundles(sizes, min(len(predicted) // ROWS_PER_COMBINATION, JOINT_CELLS // width)):
+        combination = np.zeros(len(predicted), np.uint16)
+        for tree in bundle:
+            combination = combination * sizes[tree] + states[tree]
         offsets = combination.astype(np.intp) * width
-        for start, feature_codes in zip(request.starts, codes):
+        joint = np.zeros(math.prod(sizes[tree] for tree in bundle) * width, complex)
+        for start, feature_codes in zip(request.starts.tolist(), codes):
             np.add.at(joint[start:], offsets + feature_codes, derivatives)
-        for place, size in zip(bundle, sizes):
-            by_state = joint.reshape(size, -1, width)
-            total[first_rows[place] : first_rows[place + 1]] += by_state[1:].sum(axis=1)
+        for tree in bundle:
+            by_state = joint.reshape(sizes[tree], -1, width)
+            per_tree[tree] += by_state[1:].sum(axis=1)
             joint = by_state.sum(axis=0)
 
 
-def _bundles(trees: Sequence[Tree], limit: int) -> list[list[int]]:
-    """The trees' places, packed first-fit into groups with at most ``limit`` combinations of states, or one tree."""
+def _sampled_rows(block: Block, request: Request, number: int) -> np.ndarray:
+    """Which rows of a block each tree of a growing forest learns from; the same in every pass and every retry."""
+    shape = request.growing[number].tree_count, len(block.labels)
+    draws = np.random.default_rng([request.seed, number, block.block_id]).integers(2**16, size=shape, dtype=np.uint16)
+    return draws < math.ceil(request.subsample * 2**16)
+
+
+def _bundles(sizes: Sequence[int], limit: int) -> list[list[int]]:
+    """The places of ``sizes``, packed first-fit into groups whose product is at most ``limit``, or that are single."""
     bundles: list[list[int]] = []
-    combinations: list[int] = []
-    for place, tree in enumerate(trees):
-        size = tree.leaf_count + 1
-        fitting = next((no for no, count in enumerate(combinations) if count * size <= limit), None)
+    products: list[int] = []
+    for place, size in enumerate(sizes):
+        fitting = next((no for no, product in enumerate(products) if product * size <= limit), None)
         if fitting is None:
             bundles.append([place])
-            combinations.append(size)
+            products.append(size)
         else:
             bundles[fitting].append(place)
-            combinations[fitting] *= size
+            products[fitting] *= size
     return bundles
 
 
-def _as_rows(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-    cells = pa.array([row.astype(np.complex64).tobytes() for row in sums.values()], pa.binary())
-    return pa.record_batch({"leaf": pa.array(list(sums), pa.int64()), "sums": cells})
+def _as_rows(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
+    sums = pa.array([piece.astype(np.complex64).tobytes() for piece in pieces.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(pieces), pa.int64()), "sums": sums})
 
 
 def _added_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    sums: dict[int, np.ndarray] = {}
+    pieces: dict[int, np.ndarray] = {}
     for batch in batches:
-        for leaf, cells in zip(batch["leaf"].to_pylist(), batch["sums"]):
-            row = np.frombuffer(cells.as_buffer(), np.complex64)
-            if leaf in sums:
-                sums[leaf] += row
+        for start, sums in zip(batch["start"].to_pylist(), batch["sums"]):
+            piece = np.frombuffer(sums.as_buffer(), np.complex64)
+            if start in pieces:
+                pieces[start] += piece
             else:
-                sums[leaf] = row.astype(complex)
-    return sums
+                pieces[start] = piece.astype(complex)
+    return pieces

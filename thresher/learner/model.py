@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thresher.learner.blocks import EncodedTable, unpacked
 from thresher.learner.encoding import FeatureCoding, encode_columns, feature_columns
-from thresher.learner.trees import Tree, margins, probabilities
+from thresher.learner.trees import Forest, probabilities
 from thresher.sources.storage import StoredPath
 
 
@@ -30,7 +30,7 @@ class Importance(NamedTuple):
 
 class BoostedModel(NamedTuple):
     codings: list[FeatureCoding]
-    trees: list[Tree]
+    trees: Forest
 
     @property
     def features(self) -> list[str]:
@@ -39,9 +39,8 @@ class BoostedModel(NamedTuple):
     def importances(self) -> list[Importance]:
         """The variables that the model gains from, by falling gain and then by name."""
         gains: Counter = Counter()
-        for tree in self.trees:
-            for feature, low, gain in zip(*tree.splits[:2].tolist(), tree.gains.tolist()):
-                gains[self.codings[feature].name, self.codings[feature].level_name(low)] += gain
+        for feature, low, gain in zip(self.trees.feature.flat, self.trees.low.flat, self.trees.gain.flat):
+            gains[self.codings[feature].name, self.codings[feature].level_name(low)] += float(gain)
         used = [Importance(*variable, gain) for variable, gain in gains.items() if gain > 0]
         return sorted(used, key=lambda entry: (-entry.gain, entry.variable))
 
@@ -63,26 +62,24 @@ class BoostedModel(NamedTuple):
         codings, trees = self
 
         # The first argument only tells the batch size, which a model without features could not know otherwise.
-        @F.arrow_udf("double", F.ArrowUDFType.SCALAR)
-        def predict(*columns):
+        @F.arrow_udf("double")
+        def predict(*columns: pa.Array) -> pa.Array:
             codes = encode_columns(columns[1:], codings, len(columns[0]))
-            return pa.array(probabilities(margins(trees, codes)))
+            return pa.array(probabilities(trees.margins(codes)))
 
         return predict(F.lit(True), *feature_columns(df, codings))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the features, their encoding and the trees as one JSON file."""
-        trees = [{name: getattr(tree, name).tolist() for name in ("splits", "values", "gains")} for tree in self.trees]
+        trees = {name: array.tolist() for name, array in self.trees._asdict().items()}
         features = [coding._asdict() for coding in self.codings]
         StoredPath(spark, path).write_text(json.dumps({"features": features, "trees": trees}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
         saved = json.loads(StoredPath(spark, path).read_text())
-        trees = [
-            Tree(number, np.array(tree["splits"], np.int32), np.array(tree["values"]), np.array(tree["gains"]))
-            for number, tree in enumerate(saved["trees"])
-        ]
+        arrays = {name: np.array(values) for name, values in saved["trees"].items()}
+        trees = Forest(**arrays) if saved["features"] else Forest.blank(0, depth=0)
         return cls([FeatureCoding(**coding) for coding in saved["features"]], trees)
 
 
@@ -94,7 +91,7 @@ def score_blocks(table: EncodedTable, models: Sequence[BoostedModel]) -> DataFra
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpacked(batches, len(places)):
             for no, (columns, trees) in enumerate(forests):
-                scores = margins(trees, block.codes[columns])
+                scores = trees.margins(block.codes[columns])
                 yield pa.record_batch({"model": np.full(len(scores), no), "label": block.labels, "score": scores})
 
     return table.blocks.mapInArrow(score, "model long, label byte, score double")

@@ -1,51 +1,72 @@
-"""Complete binary trees over feature codes."""
+"""Complete binary trees over feature codes, stacked so that numpy handles many of them at once."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+# Trees are applied in groups of about this many node tests, which keeps the working arrays in the CPU cache.
+TESTS_AT_ONCE = 2**20
 
-class Tree(NamedTuple):
-    """``splits`` has the rows feature, low and high, and a column per inner node in breadth-first order.
 
-    A table row goes left where low <= its code <= high. That one form covers a threshold with missing values on either
-    side, a level against the rest, and a node that does not split. ``values`` and ``gains`` are set when it is grown.
+class Forest(NamedTuple):
+    """Equally deep trees. Each array has a row per tree, and a column per inner node (breadth first) or per leaf.
+
+    A table row goes left where ``low`` <= its code of ``feature`` <= ``high``. That one form covers a threshold with
+    missing values on either side, a level against the rest, and a node that does not split.
     """
 
-    number: int
-    splits: np.ndarray
-    values: np.ndarray | None = None
-    gains: np.ndarray | None = None
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    gain: np.ndarray
+    leaf_value: np.ndarray
+
+    @classmethod
+    def blank(cls, trees: int, depth: int) -> "Forest":
+        nodes = np.zeros((trees, 2**depth - 1), int)
+        return cls(nodes, nodes, nodes, nodes.astype(float), np.zeros((trees, 2**depth)))
+
+    @classmethod
+    def joined(cls, forests: Sequence["Forest"]) -> "Forest":
+        return cls(*map(np.concatenate, zip(*forests)))
 
     @property
-    def leaf_count(self) -> int:
-        return self.splits.shape[1] + 1
+    def tree_count(self) -> int:
+        return len(self.feature)
+
+    @property
+    def leaves_per_tree(self) -> int:
+        return self.feature.shape[1] + 1
+
+    def select(self, trees: slice | np.ndarray) -> "Forest":
+        return self._make(array[trees] for array in self)
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of every table row.
+        """The leaf of every table row in every tree.
 
         All nodes are tested for all rows and the answers folded upwards. Those are vector operations on bytes, which
         beat following each row down its own path.
         """
-        feature, low, high = self.splits
-        low, high = low.astype(codes.dtype)[:, None], high.astype(codes.dtype)[:, None]
-        # Unsigned codes below the range wrap around to above it.
-        goes_right = (codes[feature] - low > high - low).view(np.uint8)
-        leaf = np.arange(self.leaf_count, dtype=np.min_scalar_type(self.leaf_count))[:, None]
-        while len(leaf) > 1:
-            nodes = len(leaf) // 2
-            leaf = leaf[::2] + goes_right[nodes - 1 : 2 * nodes - 1] * (leaf[1::2] - leaf[::2])
-        return np.broadcast_to(leaf[0], codes.shape[1])
-
+        low, span = self.low.astype(codes.dtype)[..., None], (self.high - self.low).astype(codes.dtype)[..., None]
+        leaf = np.arange(self.leaves_per_tree, dtype=np.min_scalar_type(self.leaves_per_tree))[None, :, None]
+        while leaf.shape[1] > 1:
+            level = slice(leaf.shape[1] // 2 - 1, leaf.shape[1] - 1)
+            # Unsigned codes below the range wrap around to above it.
+            goes_right = (codes[self.feature[:, level]] - low[:, level] > span[:, level]).view(np.uint8)
+            leaf = leaf[:, ::2] + goes_right * (leaf[:, 1::2] - leaf[:, ::2])
+        return np.broadcast_to(leaf[:, 0], (self.tree_count, codes.shape[1]))
 
-def margins(trees: Iterable[Tree], codes: np.ndarray) -> np.ndarray:
-    """The log-odds that the trees add up to for every table row."""
-    total = np.zeros(codes.shape[1])
-    for tree in trees:
-        total += tree.values.take(tree.leaves(codes))
-    return total
+    def margins(self, codes: np.ndarray) -> np.ndarray:
+        """The log-odds that the trees add up to for every table row."""
+        total = np.zeros(codes.shape[1])
+        at_once = max(1, TESTS_AT_ONCE // max(1, len(total) * self.leaves_per_tree))
+        for first in range(0, self.tree_count, at_once):
+            group = self.select(slice(first, first + at_once))
+            for values, leaves in zip(group.leaf_value, group.leaves(codes)):
+                total += values.take(leaves)
+        return total
 
 
 def probabilities(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))

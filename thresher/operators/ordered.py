@@ -68,7 +68,7 @@ def running_totals(
     sums = {f"{amount}_through": F.sum(amount).over(inside) for amount in amounts}
     totals = {f"{amount}_total": F.first(f"{amount}_total").over(inside) for amount in amounts}
     rows = sliced.unionByName(carries, allowMissingColumns=True).withColumns(sums | totals)
-    return rows.where("_carry IS NULL").drop("_carry", SLICE)
+    return rows.where("_carry IS NULL").select(*sliced.columns, *sums, *totals).drop(SLICE)
 
 
 def shuffled_positions(df: DataFrame, key: Sequence[str], seed: int, name: str = "position") -> DataFrame:

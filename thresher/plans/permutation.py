@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.encoding import encode_columns, feature_columns
 from thresher.learner.model import BoostedModel
-from thresher.learner.trees import margins
 from thresher.operators.labels import Label
 from thresher.operators.metrics import roc_auc
 from thresher.operators.ordered import shuffled_positions
@@ -59,13 +58,13 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
             labels, *own_values = batch["own"].flatten()
             codes = encode_columns(own_values, codings, batch.num_rows)
             donated = encode_columns(batch["donor"].flatten()[1:], codings, batch.num_rows)
-            intact = margins(trees, codes)
+            intact = trees.margins(codes)
             yield pa.record_batch({"shuffled": np.full(len(intact), UNSHUFFLED), "label": labels, "score": intact})
             for no in range(len(codings)):
-                affected = [tree for tree in trees if no in tree.splits[0]]
+                affected = trees.select((trees.feature == no).any(axis=1))
                 mixed = codes.copy()
                 mixed[no] = donated[no]
-                scores = intact - margins(affected, codes) + margins(affected, mixed)
+                scores = intact - affected.margins(codes) + affected.margins(mixed)
                 yield pa.record_batch({"shuffled": np.full(len(intact), no), "label": labels, "score": scores})
 
     return pairs.select("own", "donor").mapInArrow(score, "shuffled long, label int, score double")

@@ -27,7 +27,7 @@ class LearnerSettings:
     seed: int = 42
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
-    max_bins: int = 64
+    max_bins: int = 32
     max_levels: int = 1000
     sequential: bool = False
 
