@@ -74,6 +74,11 @@ def or_empty(values: Column | str) -> Column:
     return F.coalesce(values, F.array())
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator. A filter on a plain column would be handed its own copy of the work."""
+    return F.explode(F.array(value))
+
+
 def _finite_sql(value: str) -> str:
     return f"nanvl({value} - {value} + {value}, NULL)"
 

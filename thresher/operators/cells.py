@@ -13,15 +13,21 @@ from thresher.operators.dictionary import Features
 from thresher.operators.prepare import levels_of, numbers_of
 from thresher.operators.small import small_table
 
-FULL_SPLIT_BYTES = 128 * 2**20
-TRIVIAL_BYTES = 2**20
+# Spark's default bounds on the size of a file split, and a size below which one task is as quick as many.
+MIN_SPLIT_BYTES = 4 * 2**20
+MAX_SPLIT_BYTES = 128 * 2**20
+TRIVIAL_BYTES = 2**18
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:
-    """Spread a table that is too small to give every core a file split. Larger tables are never shuffled for this."""
+    """Spread a table that has too few file splits or row groups to keep the cores busy. Large ones never move."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return df.repartition(cores) if TRIVIAL_BYTES < size < cores * FULL_SPLIT_BYTES else df
+    if not TRIVIAL_BYTES < size < cores * MAX_SPLIT_BYTES:
+        return df
+    if size > cores * MIN_SPLIT_BYTES / 2 and df.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return df
+    return df.repartition(cores)
 
 
 def number_cells(df: DataFrame, features: Features, *carried: Column | str) -> DataFrame:

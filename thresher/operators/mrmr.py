@@ -20,7 +20,7 @@ from thresher.operators.quantiles import with_decile_bins
 from thresher.operators.screening import labelled_rows, value_counts
 from thresher.operators.small import small_table
 
-CELLS_PER_BLOCK = 2**24
+CELLS_PER_BLOCK = 2**22
 
 
 def mrmr_ranking(df: DataFrame, features: Features, label: Label) -> DataFrame:

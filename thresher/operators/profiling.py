@@ -25,29 +25,27 @@ def cast_loss_audit(
     """Per table and numerical feature: the rows that are null, lost by the cast, a declared sentinel, or good."""
 
     def cells(df: DataFrame) -> DataFrame:
+        """A lost value becomes NaN, beside its text if it was stored as text."""
         types = dict(df.dtypes)
-        described = [
-            F.struct(
-                F.expr(f"{quoted(name)} IS NOT NULL" if name in types else "false"),
-                number_of(df, name),
-                level_of(df, name) if types.get(name) == "string" else F.lit(None),
-            ).cast("struct<present: boolean, value: double, text: string>")
-            for name in features.numerical
-        ]
-        as_array = F.array(*described).cast("array<struct<present: boolean, value: double, text: string>>")
-        return on_all_cores(df).select(F.posexplode(as_array).alias("feature_no", "cell")).select("feature_no", "cell.*")
+        lost = {name: F.expr(f"IF({quoted(name)} IS NULL, NULL, double('NaN'))") for name in types}
+        values = [F.coalesce(number_of(df, name), lost.get(name, F.lit(None))) for name in features.numerical]
+        texts = [level_of(df, name) if types.get(name) == "string" else F.lit(None) for name in features.numerical]
+        exploded = on_all_cores(df).select(
+            F.array(*texts).cast("array<string>").alias("texts"), F.array(*values).cast("array<double>").alias("numbers")
+        ).select("texts", F.posexplode("numbers").alias("feature_no", "value"))
+        return exploded.selectExpr("feature_no", "value", "IF(isnan(value), texts[feature_no], NULL) AS lost_text")
 
     declared = F.lit([sorted(sentinels.get(name, ())) for name in features.numerical]).cast("array<array<double>>")
     outcome = (
-        F.when(~F.col("present"), "null")
-        .when(F.isnull("value"), "lost")
+        F.when(F.isnull("value"), "null")
+        .when(F.isnan("value"), "lost")
         .when(F.array_contains(declared[F.col("feature_no")], F.col("value")), "sentinel")
         .otherwise("good")
     )
     outcomes = ("null", "lost", "sentinel", "good")
     audit = (
         stack_splits(splits, cells)
-        .groupBy("split", "feature_no", outcome.alias("outcome"), F.expr("IF(value IS NULL, text, NULL) AS lost_text"))
+        .groupBy("split", "feature_no", outcome.alias("outcome"), "lost_text")
         .agg(F.count("*").alias("row_count"))
         .groupBy("split", "feature_no")
         .agg(
@@ -140,13 +138,11 @@ def sample_fidelity(df: DataFrame, features: Features, key: str, fraction: float
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: its exact number of non-null values and a HyperLogLog estimate of the distinct ones."""
     # Hashing first lets one kind of sketch take every type, and empty text, which the sketch itself would skip.
-    per_column = [
-        F.expr(
-            f"named_struct('filled', count({name}), 'distinct_estimate',"
-            f" hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS})))"
-        )
+    hashes = df.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, df.columns)))
+    per_column = (
+        f"(count({name}) AS filled, hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS distinct_estimate)"
         for name in map(quoted, df.columns)
-    ]
-    summary = df.agg(F.array(*per_column).alias("columns"))
+    )
+    summary = hashes.agg(F.array(*map(F.expr, per_column)).alias("columns"))
     entries = summary.select(F.posexplode("columns").alias("feature_no", "entry"))
     return entries.select(feature_name(df.columns).alias("column_name"), "entry.*")

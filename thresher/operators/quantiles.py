@@ -39,11 +39,14 @@ def approx_edges(df: DataFrame, features: Features, bins: int, accuracy: int = 1
     per_group = max(1, math.ceil(count / SKETCH_GROUPS))
     starts = F.lit(list(range(0, count, per_group))).cast("array<int>")
     groups = on_all_cores(df).select(numbers_of(df, features.numerical).alias("numbers"))
-    groups = groups.select("numbers", F.explode(starts).alias("start"))
+    values = [f"value_{offset}" for offset in range(per_group)]
+    groups = groups.select("numbers", F.explode(starts).alias("start")).selectExpr(
+        "start", *(f"get(numbers, start + {offset}) AS {value}" for offset, value in enumerate(values))
+    )
     shares = ", ".join(f"{k / bins!r}D" for k in range(1, bins))
     sketches = [
-        F.expr(f"named_struct('filled', count({value}), 'edges', percentile_approx({value}, array({shares}), {accuracy}))")
-        for value in (f"get(numbers, start + {offset})" for offset in range(per_group))
+        F.expr(f"(count({value}) AS filled, percentile_approx({value}, array({shares}), {accuracy}) AS edges)")
+        for value in values
     ]
     return (
         groups.groupBy("start")

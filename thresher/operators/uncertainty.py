@@ -14,7 +14,13 @@ from thresher.operators.metrics import CLASSES, merge_in_order, score_counts, th
 from thresher.operators.ordered import SLICE
 from thresher.sources.storage import materialize
 
-SCORES_PER_DRAW = 1024
+SCORES_PER_DRAW = 256
+# Up to this many tied rows are drawn one by one, which is quicker than seeding a generator for their total.
+ROWS_DRAWN_SINGLY = 16
+# Poisson(1) values, each in proportion to its probability, to be indexed by 16 random bits.
+UNIT_POISSON = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
 
 
 def bootstrap_auc_interval(
@@ -120,17 +126,17 @@ def _draw_counts(counts: np.ndarray, streams: np.ndarray, resamples: int) -> np.
     """Per score: its count, followed by Poisson draws around it that depend on the score's random stream alone."""
     drawn = np.zeros((len(counts), resamples + 1), np.int64)
     drawn[:, 0] = counts
-    single = counts == 1
-    unit_poisson = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(17)])
-    drawn[single, 1:] = np.searchsorted(unit_poisson, _uniforms(streams[single], resamples))
-    for tied in np.flatnonzero(counts > 1):
+    for row in range(min(counts.max(), ROWS_DRAWN_SINGLY)):
+        having = np.flatnonzero((row < counts) & (counts <= ROWS_DRAWN_SINGLY))
+        drawn[having, 1:] += UNIT_POISSON.take(_random_bits(streams[having] + row, resamples))
+    for tied in np.flatnonzero(counts > ROWS_DRAWN_SINGLY):
         drawn[tied, 1:] = np.random.default_rng(streams[tied]).poisson(counts[tied], resamples)
     return drawn
 
 
-def _uniforms(streams: np.ndarray, length: int) -> np.ndarray:
-    """The first values of many SplitMix64 generators (Steele, Lea and Flood, 2014) at once."""
-    state = streams[:, None] + np.arange(1, length + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+def _random_bits(streams: np.ndarray, length: int) -> np.ndarray:
+    """The first 16-bit values of many SplitMix64 generators (Steele, Lea and Flood, 2014) at once."""
+    state = streams[:, None] + np.arange(1, length // 4 + 2, dtype=np.uint64) * 0x9E3779B97F4A7C15
     state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
     state = (state ^ (state >> 27)) * 0x94D049BB133111EB
-    return ((state ^ (state >> 31)) >> 11) / 2.0**53
+    return (state ^ (state >> 31)).view(np.uint16)[:, :length]

@@ -5,8 +5,9 @@ feature has one slot, left out of the vector when its value is missing and store
 slot per training level, and one more for nulls and levels that training lacks.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from thresher.functions.values import level_of
 from thresher.operators.cells import feature_name, level_cells, on_all_cores
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
 from thresher.operators.lookup import Lookup
 from thresher.operators.ordered import shuffled_positions
-from thresher.operators.prepare import levels_of, numbers_of, stack_splits
+from thresher.operators.prepare import numbers_of, stack_splits
 from thresher.operators.small import small_table
 
 VECTOR_ROWS = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
@@ -50,29 +52,19 @@ class SlotLayout:
 
     def assemble(self, df: DataFrame) -> DataFrame:
         """The labelled rows of any table as ``label`` and ``features``."""
-        numerical, categorical = self._features.numerical, self._features.categorical
+        numerical, size = self._features.numerical, self.size
         rows = on_all_cores(self._label.rows(df)).select(
             self._label.of(df).cast("double").alias("label"),
             numbers_of(df, numerical).alias("numbers"),
-            levels_of(df, categorical).alias("levels"),
+            *(level_of(df, name).alias(f"level_{no}") for no, name in enumerate(self._features.categorical, len(numerical))),
         )
-        entries = [f"named_struct('slot', {no}, 'value', numbers[{no}])" for no in range(len(numerical))]
-        for place in range(len(categorical)):
-            own_slot = len(numerical) + place
-            keyed = rows.withColumns({"feature_no": F.lit(own_slot), "level": F.col("levels")[place]})
-            rows = self._levels.attach(keyed, "left").select(*rows.columns, F.col("slot").alias(f"slot_{place}"))
-            entries.append(f"named_struct('slot', coalesce(slot_{place}, {own_slot}), 'value', 1D)")
-
-        all_entries = f"CAST(array({', '.join(entries)}) AS ARRAY<STRUCT<slot: INT, value: DOUBLE>>)"
-        filled = rows.selectExpr("label", f"sort_array(filter({all_entries}, entry -> entry.value IS NOT NULL)) AS filled")
-        sparse = f"named_struct('type', 0Y, 'size', {self.size}, 'indices', filled.slot, 'values', filled.value)"
-        stored_form = to_arrow_schema(VECTOR_ROWS)
-
-        # SQL cannot cast a struct to the vector type, but Arrow carries both in the same form.
-        def as_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch.cast(stored_form) for batch in batches)
-
-        return filled.selectExpr("label", f"{sparse} AS features").mapInArrow(as_vectors, VECTOR_ROWS)
+        slots = []
+        for no in range(len(numerical), len(self._features.names)):
+            keyed = rows.withColumns({"feature_no": F.lit(no), "level": F.col(f"level_{no}")})
+            rows = self._levels.attach(keyed, "left").selectExpr(*rows.columns, f"coalesce(slot, {no}) AS slot_{no}")
+            slots.append(f"slot_{no}")
+        parts = rows.select("label", "numbers", F.array(*slots).cast("array<int>").alias("slots"))
+        return parts.mapInArrow(lambda batches: (_vectors(batch, size) for batch in batches), VECTOR_ROWS)
 
     def usage(self, assembled: Mapping[str, DataFrame]) -> DataFrame:
         """The slots, each with how many vectors of every named table fill it (``{name}_rows``)."""
@@ -80,3 +72,16 @@ class SlotLayout:
         counts = filled.groupBy("slot").agg(*(F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in assembled))
         slots = self.slots
         return slots.join(counts, "slot", "left").fillna(0).select(*slots.columns, *counts.columns[1:])
+
+
+def _vectors(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """Rows in the stored form of MLlib's sparse vector, which no SQL function builds."""
+    rows = batch.num_rows
+    numbers, slots = (batch[name].flatten().to_numpy(False).reshape(rows, -1) for name in ("numbers", "slots"))
+    indices = np.hstack([np.indices(numbers.shape, np.int32)[1], np.sort(slots)])
+    values = np.hstack([numbers, np.ones(slots.shape)])
+    filled = ~np.isnan(values)
+    offsets = pa.array(np.r_[0, filled.sum(axis=1).cumsum()], pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, array[filled]) for array in (indices, values))
+    vector = pa.StructArray.from_arrays([np.zeros(rows), np.full(rows, size), *lists], VectorUDT.sqlType().names)
+    return pa.record_batch([batch["label"], vector], VECTOR_ROWS.names).cast(to_arrow_schema(VECTOR_ROWS))

@@ -10,13 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thresher.functions.values import DECIMAL, parse_text
+from thresher.functions.values import computed_once, parse_text
 from thresher.functions.variables import feature_of, level_in
+from thresher.operators.cells import on_all_cores
 from thresher.sources.delimited import FileHeaders
 
 # The quantifiers are possessive, so a torn line of any length fails in linear time and without deep recursion.
 _TEXT = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-_VALUE = rf"(?:{_TEXT}|{DECIMAL}|-?inf|nan|None)"
+_VALUE = rf"(?:-?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+|{_TEXT}|-?inf|nan|None)"
 _SEPARATOR = r" *+(?:, *+|(?=\}))"
 _ENTRIES = rf"(?:[0-9]{{1,9}}+ *+: *+{_VALUE}{_SEPARATOR})*+"
 _COLUMN = rf"{_TEXT} *+: *+\{{ *+{_ENTRIES}\}}{_SEPARATOR}"
@@ -38,7 +39,8 @@ def parse_logs(lines: DataFrame) -> ArchivedLogs:
     cell = F.col("varimp")
     well_formed = (cell == "{}") | (cell.rlike(_TABLE) & cell.rlike(_column_named("variable")))
     reason = F.when(F.col("surplus_fields") != 0, "ragged").when(~F.coalesce(well_formed, F.lit(False)), "bad_varimp")
-    models = headers.split(lines).withColumn("varimp", headers.field("varimp")).withColumn("reason", reason)
+    models = headers.split(on_all_cores(lines)).withColumn("varimp", headers.field("varimp"))
+    models = models.withColumn("reason", computed_once(reason))
     quarantine = models.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
 
     sound = models.select(

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thresher.functions.fields import is_blank, split_fields
-from thresher.functions.values import column, has_format, parse_text, quoted
+from thresher.functions.values import column, computed_once, has_format, parse_text, quoted
+from thresher.operators.cells import on_all_cores
 from thresher.operators.lookup import Lookup
 from thresher.operators.prepare import normalize_columns
 
@@ -24,7 +25,7 @@ PIPE = "|"
 EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Inferred types, narrowest first.
-INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean")
+INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
 
 
 def read_table(
@@ -110,18 +111,16 @@ class FileHeaders:
         """One row per file, with ``header_text`` and the lower-cased ``column_names``."""
         return self._lookup.table
 
-    def split(self, lines: DataFrame, how: str = "inner") -> DataFrame:
-        """The lines that are neither blank nor equal to their header, with ``fields`` and ``surplus_fields``.
-
-        ``surplus_fields`` is negative for a short line. With ``how='left'`` it is null for a line of an unknown file.
-        """
+    def data_lines(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """The lines that are neither blank nor equal to their header. ``how='left'`` keeps those of unknown files."""
         text = F.col("line_text")
-        return (
-            self._lookup.attach(lines.where(~is_blank(text)), how)
-            .where(~text.eqNullSafe(F.col("header_text")))
-            .withColumn("fields", split_fields(text, self._delimiter))
-            .withColumn("surplus_fields", F.array_size("fields") - F.array_size("column_names"))
-        )
+        return self._lookup.attach(lines.where(~is_blank(text)), how).where(~text.eqNullSafe(F.col("header_text")))
+
+    def split(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`data_lines` with ``fields`` and ``surplus_fields``: negative if short, null if the file is unknown."""
+        fields = computed_once(split_fields(F.col("line_text"), self._delimiter))
+        split = self.data_lines(lines, how).withColumn("fields", fields)
+        return split.withColumn("surplus_fields", F.array_size("fields") - F.array_size("column_names"))
 
     def field(self, name: str, data_type: str = "string") -> Column:
         """A split line's first field headed ``name``; null if it is absent, empty or not of ``data_type``."""
@@ -131,9 +130,9 @@ class FileHeaders:
 def read_delimited(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """One typed table from files with differing headers. A bad field becomes null and never drops its line."""
     headers = FileHeaders(lines, list(types))
-    table = headers.split(lines).select("file_name", *(headers.field(*typed).alias(typed[0]) for typed in types.items()))
-    log.info("Read %d rows from delimited files", table.count())
-    return table
+    log.info("Reading %d rows from delimited files", headers.data_lines(lines).count())
+    typed = (headers.field(name, data_type).alias(name) for name, data_type in types.items())
+    return headers.split(lines).select("file_name", *typed)
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -156,11 +155,21 @@ def count_lines(lines: DataFrame) -> DataFrame:
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: its lower-cased name, whether that collides, and the narrowest type of its values."""
     headers = FileHeaders(lines)
-    fits = {name: parse_text("value", name).isNotNull() for name in INFERRED_TYPES}
-    fits["double"] = F.expr(has_format("value", "double")) | (F.trim("value") == "NaN")
-    narrowest = F.coalesce(*(F.when(fits[name], 1 << bit) for bit, name in enumerate(INFERRED_TYPES)), F.lit(-1))
+    # A cast that fails is far slower than a pattern that does, so each value is cast once at most.
+    whole = "try_cast(value AS BIGINT)"
+    bit = {name: 1 << place for place, name in enumerate(INFERRED_TYPES)}
+    narrowest = F.expr(f"""CASE
+        WHEN {has_format("value", "int")} THEN CASE
+            WHEN octet_length(value) < 10 THEN {bit["int"]}
+            WHEN shiftright({whole}, 31) IN (-1, 0) THEN {bit["int"]}
+            WHEN octet_length(value) < 19 OR {whole} IS NOT NULL THEN {bit["bigint"]}
+            ELSE {bit["double"]} END
+        WHEN {has_format("value", "double")} OR trim(value) = 'NaN' THEN {bit["double"]}
+        WHEN {has_format("value", "date")} AND try_cast(value AS DATE) IS NOT NULL THEN {bit["date"]}
+        WHEN {has_format("value", "boolean")} THEN {bit["boolean"]}
+        ELSE {bit["string"]} END""")
     seen = (
-        headers.split(lines)
+        headers.split(on_all_cores(lines))
         .select("file_name", F.posexplode("fields").alias("position", "value"))
         .where(~is_blank(F.col("value")))
         .groupBy("file_name", "position")
@@ -168,8 +177,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
     def only(*names: str) -> Column:
-        allowed = sum(1 << INFERRED_TYPES.index(name) for name in names)
-        return F.col("types_seen").bitwiseAND(~allowed) == 0
+        return F.col("types_seen").bitwiseAND(~sum(bit[name] for name in names)) == 0
 
     inferred = (
         F.when(only("int"), "int")

@@ -1,12 +1,12 @@
 """The table of logged models as semicolon-delimited text, and back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thresher.functions.values import finite
 from thresher.operators.logged_models import METRICS, MODEL_KEY, logged_models
+from thresher.operators.lookup import Lookup
 from thresher.sources.delimited import EXACT_TEXT
-from thresher.sources.storage import materialize
 
 OPTIONS = EXACT_TEXT | {"sep": ";", "lineSep": "\n"}
 FILE_SCHEMA = (
@@ -35,10 +35,11 @@ def write_run_log(models: DataFrame, path: str, append: bool = False) -> None:
 
 def export_history(run_log: DataFrame, path: str) -> None:
     """Write a history the way runs write their logs: each first step replaces older logs, and later steps append."""
-    first_step = F.min("step").over(Window.partitionBy("run_id", "workflow"))
-    models = materialize(logged_models(run_log).withColumn("opens_log", F.col("step") == first_step))
-    write_run_log(models.where("opens_log"), path)
-    write_run_log(models.where("NOT opens_log"), path, append=True)
+    run = ["run_id", "workflow"]
+    first_steps = Lookup(run_log.groupBy(*run).agg(F.min("step").alias("first_step")), run)
+    rows = first_steps.attach(run_log)
+    write_run_log(logged_models(rows.where("step = first_step")), path)
+    write_run_log(logged_models(rows.where("step > first_step")), path, append=True)
 
 
 def read_exported_history(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thresher.functions.values import column, quoted
+from thresher.functions.values import column, computed_once, or_empty, quoted
 from thresher.operators.small import small_table
 from thresher.sources.delimited import FileHeaders
 from thresher.sources.storage import StoredPath
@@ -59,8 +59,9 @@ class ExtractIngest:
             .when(key.isNull(), "keyless")
         )
         named_fields = F.arrays_zip("column_names", "fields").cast("array<struct<name: string, value: string>>")
-        others = F.filter(named_fields, lambda _, place: ~F.array_contains("positions", place))
-        judged = self._headers.split(lines, "left").withColumn("reason", reason)
+        has_others = F.size("column_names") > F.size(F.array_remove("positions", -1))
+        others = or_empty(F.when(has_others, F.filter(named_fields, lambda _, at: ~F.array_contains("positions", at))))
+        judged = self._headers.split(lines, "left").withColumn("reason", computed_once(reason))
         tables = {
             "accepted": judged.where("reason IS NULL").select(
                 "file_name",
