@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, pairwise_auc
 from thresher.functions.variables import PROBE
-from thresher.operators import prepare
+from thresher.operators import prepare, vectors
 from thresher.operators.dictionary import Features, enabled_features
 from thresher.operators.labels import Label, encode_label, infer_label
 from thresher.operators.rankings import ranked_features
@@ -80,7 +80,9 @@ def test_a_ranking_resolves_levels_and_reports_unknown_names(spark, caplog):
     assert "['retired', 'y']" in caplog.text
 
 
-def test_vectors_decode_to_the_rows_they_came_from(spark):
+@pytest.mark.parametrize("level_bytes", [1000, 0])
+def test_vectors_decode_to_the_rows_they_came_from(spark, monkeypatch, level_bytes):
+    monkeypatch.setattr(vectors, "LEVEL_BYTES_IN_MEMORY", level_bytes)
     schema = "fee double, plan string, y int"
     train = spark.createDataFrame([(0.0, "a", 0), (None, "", 1), (2.5, None, 1), (9.0, "unlabelled", None)], schema)
     valid = spark.createDataFrame([(float("nan"), "new", 0), (1.0, "a", 1)], schema)
@@ -112,3 +114,18 @@ def test_slot_usage_agrees_with_the_profiles_of_the_labelled_rows(spark, awkward
     usage = preparation.assemble_features(spark, awkward_dir).collect()
     assert {row[:3]: [row.train_rows, row.valid_rows] for row in usage} == expected
     assert sorted(row.slot for row in usage) == list(range(len(expected)))
+
+
+@pytest.mark.parametrize(
+    ("job", "added", "others"),
+    [
+        (preparation.apply_dictionary, [], {"ignored_columns.csv"}),
+        (preparation.encode_label, ["label"], set()),
+        (preparation.add_probe, [PROBE], {"dictionary"}),
+    ],
+)
+def test_prepared_tables_are_delivered_with_all_their_columns(spark, awkward_dir, tmp_path, job, added, others):
+    job(spark, awkward_dir, str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"train", "valid"} | others
+    source = spark.read.parquet(f"{awkward_dir}/churn_train.parquet")
+    assert spark.read.parquet(str(tmp_path / "train")).columns == source.columns + added

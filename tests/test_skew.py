@@ -19,9 +19,10 @@ def skewed(spark):
     )
 
 
-def test_slices_divide_a_dominant_group_with_bunched_values(skewed):
-    largest = with_slices(skewed, "value").groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
-    assert largest < 6000 / 20
+def test_slices_divide_a_dominant_group_of_bunched_values_and_no_small_one(skewed):
+    sizes = with_slices(skewed, ["key"], "value").groupBy("key", SLICE).count().collect()
+    assert max(row["count"] for row in sizes) < 6000 / 20
+    assert len([row for row in sizes if row.key != 0]) == 25
 
 
 @pytest.mark.parametrize("descending", [False, True])
@@ -29,7 +30,7 @@ def test_running_totals_equal_a_plain_window(skewed, descending):
     group = Window.partitionBy("key")
     ordered = group.orderBy(F.desc("value") if descending else "value")
     expected = skewed.select("*", F.sum("n").over(ordered), F.sum("n").over(group))
-    totals = running_totals(with_slices(skewed, "value"), ["key"], ["value"], ["n"], descending)
+    totals = running_totals(with_slices(skewed, ["key"], "value"), ["key"], ["value"], ["n"], descending)
     assert_same_rows(totals.collect(), expected.collect())
 
 

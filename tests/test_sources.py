@@ -170,3 +170,11 @@ def test_a_project_may_keep_its_dictionary_as_text(spark, awkward_dir, tmp_path)
     shutil.copy(f"{awkward_dir}/churn_train.parquet", tmp_path)
     (tmp_path / "feature_dictionary.csv").write_text("feature|used|type|missing\nAGE|true|Numerical|-1\n")
     assert inputs.read_dictionary(spark, tmp_path).collect() == [(1, "age", True, "Numerical", -1.0, "enabled")]
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("header", ["﻿Id|Fee|Note", "Id|Fee|"])
+def test_a_byte_order_mark_or_an_unnamed_column_does_not_stop_a_read(spark, tmp_path, header, multiline):
+    (tmp_path / "t.csv").write_text(f'{header}\r\n1||5" disk\r\n', encoding="utf-8")
+    table = delimited.read_table(spark, str(tmp_path / "t.csv"), multiline=multiline)
+    assert table.columns[:2] == ["id", "fee"] and table.collect() == [("1", None, '5" disk')]

@@ -16,10 +16,13 @@ from thresher.sources.storage import materialize
 
 # Enough rows to hide the cost of calling numpy, and few enough for a block's working arrays to stay in the CPU cache.
 BLOCK_ROWS = 32_768
+MAX_BLOCK_BYTES = 2**23
 MIN_ROWS_PER_TASK = 2_500
-MAX_CELLS_PER_TASK = 2**30
-# Up to this many cells per core, a shuffle that evens out the tasks costs less than one uneven pass.
-RESHUFFLE_CELLS = 2**26
+MAX_TASK_BYTES = 2**29
+# Roughly what the label and the cached margins add to a row.
+ROW_OVERHEAD_BYTES = 16
+# Up to this size per core, a shuffle that evens out the tasks costs less than one uneven pass.
+RESHUFFLE_BYTES = 2**26
 
 
 class Block(NamedTuple):
@@ -40,15 +43,17 @@ class EncodedTable(NamedTuple):
 def encode_table(df: DataFrame, label: Label, codings: Sequence[FeatureCoding], row_count: int) -> EncodedTable:
     """Encode the ``row_count`` labelled rows of ``df`` and keep them in the shared folder."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    cells = row_count * len(codings)
-    tasks = max(2, min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK)), math.ceil(cells / MAX_CELLS_PER_TASK))
+    row_bytes = len(codings) + ROW_OVERHEAD_BYTES
+    busy_cores = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    tasks = max(2, busy_cores, math.ceil(row_count * row_bytes / MAX_TASK_BYTES))
+    block_rows = min(BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes)
     values = [label.of(df), *feature_columns(df, codings)]
     rows = label.rows(df).select(*(value.alias(f"x{no}") for no, value in enumerate(values)))
-    if cells <= cores * RESHUFFLE_CELLS:
+    if row_count * row_bytes <= cores * RESHUFFLE_BYTES:
         rows = rows.repartition(tasks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_id, batch in enumerate(in_blocks(batches, BLOCK_ROWS), TaskContext.get().partitionId() << 32):
+        for block_id, batch in enumerate(in_blocks(batches, block_rows), TaskContext.get().partitionId() << 32):
             codes = encode_columns(batch.columns[1:], codings, batch.num_rows)
             yield packed(Block(block_id, batch[0].to_numpy().astype(np.int8), codes, np.empty(0)))
 

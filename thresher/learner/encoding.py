@@ -78,9 +78,14 @@ def feature_columns(df: DataFrame, codings: Sequence[FeatureCoding]) -> list[Col
     return [(level_of if coding.is_categorical else number_of)(df, coding.name) for coding in codings]
 
 
+def code_type(codings: Sequence[FeatureCoding]) -> np.dtype:
+    """The narrowest type that holds every code."""
+    return np.min_scalar_type(max((coding.code_count - 1 for coding in codings), default=0))
+
+
 def encode_columns(columns: Sequence[pa.Array], codings: Sequence[FeatureCoding], rows: int) -> np.ndarray:
-    """A matrix of codes with one row per feature, in the narrowest type that holds them."""
-    codes = np.empty((len(codings), rows), np.min_scalar_type(max((c.code_count for c in codings), default=1) - 1))
+    """A matrix of codes with one row per feature."""
+    codes = np.empty((len(codings), rows), code_type(codings))
     for no, (values, coding) in enumerate(zip(columns, codings)):
         codes[no] = coding.encode(values)
     return codes

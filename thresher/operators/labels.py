@@ -3,11 +3,12 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thresher.functions.values import DECIMAL, level_of, number_of
+from thresher.functions.values import DECIMAL, column, level_of, number_of
 from thresher.operators.prepare import stack_splits
 
 
@@ -31,6 +32,12 @@ class Label:
         return df.where(self.of(df).isNotNull())
 
 
+class LabelledTables(NamedTuple):
+    train: DataFrame
+    valid: DataFrame
+    balance: DataFrame
+
+
 def infer_label(train: DataFrame, target: str) -> Label | None:
     """The label whose positive class is the larger of the two training values; None unless there are exactly two.
 
@@ -43,18 +50,26 @@ def infer_label(train: DataFrame, target: str) -> Label | None:
     return Label(target, *sorted(classes)) if len(set(classes)) == len(classes) == 2 else None
 
 
-def encode_label(df: DataFrame, label: Label, name: str = "label") -> DataFrame:
+def encode_label(df: DataFrame, label: Label | None, name: str = "label") -> DataFrame:
     """The table with the label as 0.0 or 1.0 in the column ``name``, without the rows that have none."""
-    return label.rows(df).withColumn(name, label.of(df).cast("double"))
+    return df.withColumn(name, _encoded(df, label)).where(column(name).isNotNull())
+
+
+def encode_tables(train: DataFrame, valid: DataFrame, target: str) -> LabelledTables:
+    """Both tables under the label that training implies, and the balance of their target values.
+
+    Unless training holds exactly two classes, no row has a label, so the tables are empty.
+    """
+    label, splits = infer_label(train, target), {"train": train, "valid": valid}
+    return LabelledTables(*(encode_label(df, label) for df in splits.values()), label_balance(splits, target, label))
 
 
 def label_balance(splits: Mapping[str, DataFrame], target: str, label: Label | None) -> DataFrame:
     """Per table and target value: its encoding, its row count and its share of the table."""
 
     def values(df: DataFrame) -> DataFrame:
-        encoded = label.of(df) if label else F.lit(None)
         text = F.coalesce(level_of(df, target), F.lit("null"))
-        return df.select(text.alias("value"), encoded.cast("double").alias("label"))
+        return df.select(text.alias("value"), _encoded(df, label).alias("label"))
 
     counts = stack_splits(splits, values).groupBy("split", "value", "label").agg(F.count("*").alias("row_count"))
     one_row_per_table = counts.groupBy("split").agg(F.sum("row_count").alias("split_rows"))
@@ -63,3 +78,7 @@ def label_balance(splits: Mapping[str, DataFrame], target: str, label: Label | N
         (F.col("row_count") / F.col("split_rows")).alias("share"),
         F.lit(label is not None).alias("two_classes"),
     )
+
+
+def _encoded(df: DataFrame, label: Label | None) -> Column:
+    return (label.of(df) if label else F.lit(None)).cast("double")

@@ -37,7 +37,7 @@ def class_sums() -> list[Column]:
 
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Class counts per model and distinct score, cut into slices."""
-    return with_slices(class_counts(scored, [*by, "score"]), "score", like=scored)
+    return with_slices(class_counts(scored, [*by, "score"]), by, "score", like=scored)
 
 
 def merge_in_order(parts: DataFrame, by: Sequence[str], order: str, *others: Column) -> DataFrame:
@@ -143,6 +143,7 @@ def auc_by_group(scored: DataFrame, by: Sequence[str], members: DataFrame, key:
     members never multiply scores.
     """
     groups = members.where(column(group).isNotNull()).groupBy(*key).agg(F.max(column(group)).alias(group))
-    counts = class_counts(Lookup(groups, key).attach(scored), [*by, group, "score"])
-    per_group = auc_of_counts(with_slices(counts, "score", like=scored), [*by, group])
+    keys = [*by, group]
+    counts = materialize(class_counts(Lookup(groups, key).attach(scored), [*keys, "score"]))
+    per_group = auc_of_counts(with_slices(counts, keys, "score"), keys)
     return per_group.where("auc IS NOT NULL").drop("wins")

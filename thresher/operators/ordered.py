@@ -1,10 +1,11 @@
 """Order-dependent work inside groups of any size.
 
-A window partitioned by a group sorts the whole group in one task. Here the order column is first cut into slices that
-hold equally many rows of the *whole table*, so no (group, slice) is large even if one group is most of the table.
-Windows run inside slices, and only one summary row per slice meets the rest of its group.
+A window partitioned by a group sorts the whole group in one task. Here large groups are first cut into slices, at the
+quantiles that the order column has in the *whole table*, so no (group, slice) is large even if one group is most of the
+table. Windows run inside slices, and only one summary row per slice meets the rest of its group.
 """
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -15,26 +16,30 @@ from pyspark.sql import functions as F
 from thresher.sources.storage import materialize
 
 SLICE = "_slice"
+# There are a few slices per task, so that hashing them to tasks comes out even.
+SLICES_PER_TASK = 4
 MAX_SLICES = 8192
 
 
-def slice_count(spark: SparkSession) -> int:
-    """A few slices per shuffle partition, so that hashing them to tasks comes out even."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(4 * tasks, MAX_SLICES)
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or its cores if those are more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def with_slices(df: DataFrame, order: str, like: DataFrame | None = None) -> DataFrame:
-    """Add the slice number of the numeric column ``order``, which holds neither null nor NaN.
+def with_slices(df: DataFrame, by: Sequence[str], order: str, like: DataFrame | None = None) -> DataFrame:
+    """Add a slice number that never falls, within a group, as the numeric column ``order`` (no null or NaN) rises.
 
-    The cuts are quantiles of that column in ``like`` (by default ``df``), which is scanned now. They become constants
-    of the plan, so a retried task puts every row in the same slice. Equal values share a slice.
+    One scan of ``like`` (by default ``df``) finds the cuts and the large groups. Both become constants of the plan, so
+    a retried task puts every row in the same slice. Equal values share a slice, and a small group is a single slice.
     """
-    count = slice_count(df.sparkSession)
-    quantiles = (df if like is None else like).approxQuantile(order, [k / count for k in range(1, count)], 0.25 / count)
-    splits = sorted({-math.inf, 0.0, math.inf, *quantiles})
-    sliced = Bucketizer(splits=splits, inputCol=order, outputCol=SLICE).transform(df)
-    return sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
+    count = min(SLICES_PER_TASK * task_count(df.sparkSession), MAX_SLICES)
+    group = F.hash(F.lit(0), *by)
+    sketched = (df if like is None else like).select(F.col(order).alias("value"), group.alias("group"))
+    cuts, groups = sketched.approxQuantile(["value", "group"], [k / count for k in range(1, count)], 0.25 / count)
+    # A group that spans two quantiles of the group hashes holds more than a slice's share of the rows.
+    large = {int(first) for first, second in itertools.pairwise(groups) if first == second}
+    sliced = Bucketizer(splits=sorted({-math.inf, 0.0, math.inf, *cuts}), inputCol=order, outputCol=SLICE).transform(df)
+    return sliced.withColumn(SLICE, F.when(group.isin(large), F.col(SLICE).cast("int")).otherwise(0))
 
 
 def running_totals(
@@ -74,7 +79,7 @@ def running_totals(
 def shuffled_positions(df: DataFrame, key: Sequence[str], seed: int, name: str = "position") -> DataFrame:
     """Number the rows from 0 without gaps, in a pseudo-random order fixed by the unique ``key`` and the seed."""
     drawn = df.withColumns({"_draw": F.xxhash64(F.lit(seed), *key), "_one": F.lit(1)})
-    counted = running_totals(with_slices(drawn, "_draw"), [], ["_draw", *key], ["_one"])
+    counted = running_totals(with_slices(drawn, [], "_draw"), [], ["_draw", *key], ["_one"])
     return counted.select(*df.columns, (F.col("_one_through") - 1).alias(name))
 
 

@@ -28,12 +28,18 @@ class ProbedTables(NamedTuple):
     dictionary: DataFrame
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Lower-case every column name. Names that would then collide are an error."""
-    names = [name.lower() for name in df.columns]
-    clashes = sorted(name for name, count in Counter(names).items() if count > 1)
+def lower_names(names: Sequence[str]) -> list[str]:
+    """Column names in lower case. Names that then collide are an error."""
+    lowered = [name.lower() for name in names]
+    clashes = sorted(name for name, count in Counter(lowered).items() if count > 1)
     if clashes:
         raise ValueError(f"Column names collide once lower-cased: {clashes}")
+    return lowered
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """The table with :func:`lower_names`."""
+    names = lower_names(df.columns)
     return df if names == df.columns else df.toDF(*names)
 
 

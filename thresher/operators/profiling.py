@@ -61,7 +61,8 @@ def numeric_profile(splits: Mapping[str, DataFrame], features: Features) -> Data
     cells = stack_splits(splits, lambda df: number_cells(on_all_cores(df), features))
     counts = materialize(cells.groupBy("split", "feature_no", "value").agg(F.count("*").alias("n")))
     values = counts.where("value IS NOT NULL").withColumn("amount", F.col("n") * F.col("value"))
-    ranked = running_totals(with_slices(values, "value"), ["split", "feature_no"], ["value"], ["n", "amount"])
+    by = ["split", "feature_no"]
+    ranked = running_totals(with_slices(values, by, "value"), by, ["value"], ["n", "amount"])
     nulls = counts.where("value IS NULL").withColumnRenamed("n", "nulls")
     squares = "IF(count(value) = 1, 0, sum(n * pow(value - amount_total / n_total, 2)))"
     profile = (

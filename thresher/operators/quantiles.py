@@ -23,7 +23,7 @@ def with_decile_bins(value_counts: DataFrame, weight: str) -> DataFrame:
     value has a null bin.
     """
     counts = materialize(value_counts)
-    values = with_slices(counts.where("value IS NOT NULL"), "value")
+    values = with_slices(counts.where("value IS NOT NULL"), ["feature_no"], "value")
     tenths_below = f"10 * ({weight}_through - {weight}) DIV greatest({weight}_total, 1)"
     binned = running_totals(values, ["feature_no"], ["value"], [weight])
     binned = binned.select(*counts.columns, F.expr(f"int(least({tenths_below}, 9)) AS bin"))

@@ -51,7 +51,8 @@ def univariate_auc(df: DataFrame, features: Features, label: Label) -> DataFrame
     """Rank the numerical features by the ROC AUC each reaches alone, in either direction. Nulls order lowest."""
     counts = materialize(value_counts(labelled_rows(df, label), features))
     filled = counts.where("value IS NOT NULL").groupBy("feature_no").agg(F.expr("sum(positives + negatives) AS filled"))
-    aucs = auc_of_counts(with_slices(counts.fillna(-math.inf, "value"), "value"), ["feature_no"], "value")
+    sliced = with_slices(counts.fillna(-math.inf, "value"), ["feature_no"], "value")
+    aucs = auc_of_counts(sliced, ["feature_no"], "value")
     scores = for_every_feature(aucs.join(filled, "feature_no", "left"), features.numerical).selectExpr(
         "feature", "coalesce(filled, 0) AS filled", "auc", "greatest(auc, 1 - auc) AS strength"
     )
@@ -75,7 +76,7 @@ def within_group_auc(df: DataFrame, features: Features, label: Label, group: str
     small = value_counts(rows.where("_small").repartition("_group"), features, ["_group"]).where("value IS NOT NULL")
     large = materialize(value_counts(rows.where("NOT _small"), features, ["_group"]).where("value IS NOT NULL"))
     per_group = with_auc(merge_in_order(with_tied_wins(small), by, "value")).unionByName(
-        auc_of_counts(with_slices(large, "value"), by, "value")
+        auc_of_counts(with_slices(large, by, "value"), by, "value")
     )
     summary = (
         per_group.where("auc IS NOT NULL")
@@ -122,7 +123,8 @@ def best_split_gains(df: DataFrame, features: Features, label: Label) -> DataFra
     levels = level_counts(rows, features).select("feature_no", F.xxhash64("level").cast("double").alias("value"), *CLASSES)
     counts = materialize(value_counts(rows, features).fillna(-math.inf, "value").unionByName(levels))
     is_number = f"feature_no < {len(features.numerical)}"
-    sides = running_totals(with_slices(counts, "value"), ["feature_no"], ["value"], CLASSES).selectExpr(
+    sliced = with_slices(counts, ["feature_no"], "value")
+    sides = running_totals(sliced, ["feature_no"], ["value"], CLASSES).selectExpr(
         "feature_no",
         f"IF({is_number}, positives_through, positives) AS left_positives",
         f"IF({is_number}, positives_through + negatives_through, positives + negatives) AS left_rows",
@@ -156,6 +158,7 @@ def row_order_leaks(lines: DataFrame, target: str) -> DataFrame:
         .selectExpr("file_name", "line_no", "bigint(label <=> '1') AS positives", "bigint(label <=> '0') AS negatives")
     )
     every_file = headers.files.selectExpr("file_name", "header_no AS line_no", "0L AS positives", "0L AS negatives")
-    aucs = auc_of_counts(with_slices(labelled.union(every_file), "line_no", like=lines), ["file_name"], "line_no")
+    sliced = with_slices(labelled.union(every_file), ["file_name"], "line_no", like=lines)
+    aucs = auc_of_counts(sliced, ["file_name"], "line_no")
     sigma = "sqrt(try_divide(positives + negatives + 1, 12D * positives * negatives))"
     return aucs.selectExpr("file_name", *CLASSES, "auc AS order_auc", f"(abs(auc - 0.5D) > 3 * {sigma}) IS TRUE AS leaks")

@@ -42,7 +42,7 @@ def bootstrap_auc_interval(
         return pa.table([*names.columns, np.arange(resamples + 1), *totals], names=keys + measures.names)
 
     slices = counts.groupBy(*keys).applyInArrow(resample_slice, StructType([*counts.select(*keys).schema, *measures]))
-    aucs = with_auc(merge_in_order(slices.repartition(*by), [*by, "resample"], SLICE))
+    aucs = with_auc(merge_in_order(slices, [*by, "resample"], SLICE))
     original = F.col("resample") == 0
     resampled_auc = F.when(~original, F.col("auc"))
     tail = (1 - confidence) / 2

@@ -1,14 +1,17 @@
 """Both tables as ``label`` and a sparse ``features`` vector, ready for any MLlib learner.
 
-The slot layout is a table and never a list in memory, so a categorical may have any number of levels. A numerical
-feature has one slot, left out of the vector when its value is missing and stored when it is zero. A categorical has one
-slot per training level, and one more for nulls and levels that training lacks.
+A numerical feature has one slot, left out of the vector when its value is missing and stored when it is zero. A
+categorical has one slot per training level, and one more for nulls and levels that training lacks. The layout is a
+table, so a categorical may have any number of levels: those that fit in memory travel with the tasks, and the levels of
+wider categoricals are joined.
 """
 
+import itertools
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,68 +19,99 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from thresher.functions.values import level_of
-from thresher.operators.cells import feature_name, level_cells, on_all_cores
+from thresher.operators.cells import feature_name, level_cells
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
 from thresher.operators.lookup import Lookup
 from thresher.operators.ordered import shuffled_positions
 from thresher.operators.prepare import numbers_of, stack_splits
 from thresher.operators.small import small_table
+from thresher.sources.storage import materialize
 
 VECTOR_ROWS = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
+LEVEL_BYTES_IN_MEMORY = 8 * 2**20
 
 
 class SlotLayout:
     """Slots learned from the labelled training rows. Slot ``feature_no`` is a feature's own; levels follow those."""
 
     def __init__(self, train: DataFrame, features: Features, label: Label):
-        self._features = features
-        self._label = label
-        levels = level_cells(label.rows(train), features).where("level IS NOT NULL").distinct()
-        numbered = shuffled_positions(levels, ["feature_no", "level"], seed=0, name="slot")
-        after_own_slots = numbered.withColumn("slot", (F.col("slot") + len(features.names)).cast("int"))
-        self._levels = Lookup(after_own_slots, ["feature_no", "level"])
-        self.size = len(features.names) + self._levels.table.count()
+        self._features, self._label = features, label
+        levels = materialize(level_cells(label.rows(train), features).where("level IS NOT NULL").distinct())
+        per_feature = levels.groupBy("feature_no").agg(
+            F.count("*").alias("levels"), F.sum(F.octet_length("level") + 16).alias("bytes")
+        )
+        sizes = sorted(per_feature.collect(), key=lambda size: (size.bytes, size.feature_no))
+        totals = itertools.accumulate(size.bytes for size in sizes)
+        self._wide = [size.feature_no for size, total in zip(sizes, totals) if total > LEVEL_BYTES_IN_MEMORY]
+        self.size = len(features.names) + sum(size.levels for size in sizes)
+
+        is_wide = F.col("feature_no").isin(self._wide)
+        narrow = levels.where(~is_wide).toArrow().sort_by([("feature_no", "ascending"), ("level", "ascending")])
+        first_wide_slot = len(features.names) + len(narrow)
+        self._narrow = narrow.append_column("slot", pa.array(range(len(features.names), first_wide_slot), pa.int32()))
+        self._level_slots = train.sparkSession.createDataFrame(self._narrow)
+        if self._wide:
+            numbered = shuffled_positions(levels.where(is_wide), ["feature_no", "level"], seed=0, name="slot")
+            wide = numbered.withColumn("slot", (F.col("slot") + first_wide_slot).cast("int"))
+            self._wide_levels = Lookup(wide, ["feature_no", "level"])
+            self._level_slots = self._level_slots.union(self._wide_levels.table)
 
     @property
     def slots(self) -> DataFrame:
         """One row per slot: its ``feature``, its ``kind`` (number, level or other) and its ``level``."""
-        numerical = set(self._features.numerical)
+        names, numerical = self._features.names, len(self._features.numerical)
         own = (
-            {"feature": name, "kind": "number" if name in numerical else "other", "level": "", "slot": slot}
-            for slot, name in enumerate(self._features.names)
+            {"feature": name, "kind": "number" if slot < numerical else "other", "level": "", "slot": slot}
+            for slot, name in enumerate(names)
         )
-        levels = self._levels.table.select(feature_name(self._features.names), F.lit("level"), "level", "slot")
-        return small_table(levels.sparkSession, own, "feature string, kind string, level string, slot int").union(levels)
+        levels = self._level_slots.select(feature_name(names), F.lit("level"), "level", "slot")
+        schema = "feature string, kind string, level string, slot int"
+        return small_table(levels.sparkSession, own, schema).union(levels)
 
     def assemble(self, df: DataFrame) -> DataFrame:
         """The labelled rows of any table as ``label`` and ``features``."""
-        numerical, size = self._features.numerical, self.size
-        rows = on_all_cores(self._label.rows(df)).select(
+        categoricals = dict(enumerate(self._features.categorical, len(self._features.numerical)))
+        rows = self._label.rows(df).select(
             self._label.of(df).cast("double").alias("label"),
-            numbers_of(df, numerical).alias("numbers"),
-            *(level_of(df, name).alias(f"level_{no}") for no, name in enumerate(self._features.categorical, len(numerical))),
+            numbers_of(df, self._features.numerical).alias("numbers"),
+            *(level_of(df, name).alias(f"x{no}") for no, name in categoricals.items()),
         )
-        slots = []
-        for no in range(len(numerical), len(self._features.names)):
-            keyed = rows.withColumns({"feature_no": F.lit(no), "level": F.col(f"level_{no}")})
-            rows = self._levels.attach(keyed, "left").selectExpr(*rows.columns, f"coalesce(slot, {no}) AS slot_{no}")
-            slots.append(f"slot_{no}")
-        parts = rows.select("label", "numbers", F.array(*slots).cast("array<int>").alias("slots"))
-        return parts.mapInArrow(lambda batches: (_vectors(batch, size) for batch in batches), VECTOR_ROWS)
+        for no in self._wide:
+            keyed = rows.withColumns({"feature_no": F.lit(no), "level": F.col(f"x{no}")})
+            with_slot = self._wide_levels.attach(keyed, "left").withColumn(f"x{no}", F.col("slot"))
+            rows = with_slot.select(*rows.columns)
+
+        size = self.size
+        known = {no: self._narrow.filter(pc.field("feature_no") == no) for no in categoricals if no not in self._wide}
+        return rows.mapInArrow(lambda batches: (_vectors(batch, known, size) for batch in batches), VECTOR_ROWS)
 
     def usage(self, assembled: Mapping[str, DataFrame]) -> DataFrame:
         """The slots, each with how many vectors of every named table fill it (``{name}_rows``)."""
-        filled = stack_splits(assembled, lambda df: df.select(F.explode(F.unwrap_udt("features")["indices"]).alias("slot")))
-        counts = filled.groupBy("slot").agg(*(F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in assembled))
+        filled_slots = F.explode(F.unwrap_udt("features")["indices"]).alias("slot")
+        counts = (
+            stack_splits(assembled, lambda df: df.select(filled_slots))
+            .groupBy("slot")
+            .agg(*(F.count_if(F.col("split") == name).alias(f"{name}_rows") for name in assembled))
+        )
         slots = self.slots
         return slots.join(counts, "slot", "left").fillna(0).select(*slots.columns, *counts.columns[1:])
 
 
-def _vectors(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    """Rows in the stored form of MLlib's sparse vector, which no SQL function builds."""
+def _vectors(batch: pa.RecordBatch, known: Mapping[int, pa.Table], size: int) -> pa.RecordBatch:
+    """Rows in the stored form of MLlib's sparse vector, which no SQL function builds.
+
+    A categorical's column holds its level if the feature is in ``known``, and otherwise already its slot.
+    """
     rows = batch.num_rows
-    numbers, slots = (batch[name].flatten().to_numpy(False).reshape(rows, -1) for name in ("numbers", "slots"))
+    numbers = batch["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+    slots = np.empty((rows, batch.num_columns - 2), np.int32)
+    for place, values in enumerate(batch.columns[2:]):
+        no = numbers.shape[1] + place
+        if no in known:
+            values = known[no]["slot"].take(pc.index_in(values, known[no]["level"].combine_chunks()))
+        slots[:, place] = values.fill_null(no)
+
     indices = np.hstack([np.indices(numbers.shape, np.int32)[1], np.sort(slots)])
     values = np.hstack([numbers, np.ones(slots.shape)])
     filled = ~np.isnan(values)

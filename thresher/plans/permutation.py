@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thresher.learner.boosting import ModelPlan
-from thresher.learner.encoding import encode_columns, feature_columns
+from thresher.learner.encoding import code_type, encode_columns, feature_columns
 from thresher.learner.model import BoostedModel
 from thresher.operators.labels import Label
 from thresher.operators.metrics import roc_auc
-from thresher.operators.ordered import shuffled_positions
+from thresher.operators.ordered import shuffled_positions, task_count
 from thresher.operators.small import small_table
 from thresher.plans.study import Study
 from thresher.sources.storage import materialize
@@ -46,18 +46,31 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
     from it. So the table is rearranged once, whatever the number of features.
     """
     codings, trees = model
-    values = [label.of(df), *feature_columns(df, codings)]
-    rows = label.rows(df).select(F.monotonically_increasing_id().alias("row_id"), F.struct(*values).alias("own"))
+
+    @F.arrow_udf("binary")
+    def packed_codes(*columns: pa.Array) -> pa.Array:
+        by_row = encode_columns(columns[1:], codings, len(columns[0])).T.copy()
+        row_type = pa.binary(by_row.shape[1] * by_row.itemsize)
+        return pa.Array.from_buffers(row_type, len(by_row), [None, pa.py_buffer(by_row.tobytes())]).cast(pa.binary())
+
+    rows = label.rows(df).select(
+        F.monotonically_increasing_id().alias("row_id"),
+        label.of(df).alias("label"),
+        packed_codes(label.of(df), *feature_columns(df, codings)).alias("codes"),
+    )
     rows = materialize(rows)
-    donors = shuffled_positions(rows.withColumnRenamed("own", "donor"), ["row_id"], seed + 1).drop("row_id")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    pairs = shuffled_positions(rows, ["row_id"], seed).repartition(cores, "position").join(donors.hint("merge"), "position")
+    donors = shuffled_positions(rows.selectExpr("row_id", "codes AS donated"), ["row_id"], seed + 1).drop("row_id")
+    # Scoring costs far more than the bytes suggest, so the number of tasks is not left to Spark.
+    pairs = shuffled_positions(rows, ["row_id"], seed).repartition(task_count(df.sparkSession), "position")
+    pairs = pairs.join(donors.hint("merge"), "position")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, *own_values = batch["own"].flatten()
-            codes = encode_columns(own_values, codings, batch.num_rows)
-            donated = encode_columns(batch["donor"].flatten()[1:], codings, batch.num_rows)
+            labels = batch["label"]
+            codes, donated = (
+                np.frombuffer(b"".join(batch[name].to_pylist()), code_type(codings)).reshape(len(labels), -1).T.copy()
+                for name in ("codes", "donated")
+            )
             intact = trees.margins(codes)
             yield pa.record_batch({"shuffled": np.full(len(intact), UNSHUFFLED), "label": labels, "score": intact})
             for no in range(len(codings)):
@@ -67,4 +80,4 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
                 scores = intact - affected.margins(codes) + affected.margins(mixed)
                 yield pa.record_batch({"shuffled": np.full(len(intact), no), "label": labels, "score": scores})
 
-    return pairs.select("own", "donor").mapInArrow(score, "shuffled long, label int, score double")
+    return pairs.select("label", "codes", "donated").mapInArrow(score, "shuffled long, label int, score double")

@@ -1,7 +1,13 @@
-"""Jobs that make the training and validation tables ready for a model."""
+"""Jobs that make the training and validation tables ready for a model.
+
+Each returns a report of fixed shape. Given an ``output`` folder, it also writes the whole prepared tables there as
+Parquet; from Python, the operators behind them return those tables directly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thresher.functions.values import column
 from thresher.functions.variables import PROBE
 from thresher.operators import dictionary, labels, prepare
 from thresher.operators.dictionary import Features
@@ -10,13 +16,17 @@ from thresher.operators.runs import elimination_outcomes
 from thresher.operators.vectors import SlotLayout
 from thresher.queries.folder import LABEL, SUBSCRIBER, SUBSCRIBER_PROBE, TARGET, DataFolder
 from thresher.sources import reduced_tables
-from thresher.sources.storage import work_folder
+from thresher.sources.lists import write_feature_list
+from thresher.sources.storage import overwrite_parquet, work_folder
 
 
-def apply_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every row of both tables with its numerical features as doubles and its categorical ones as text."""
     data = DataFolder(spark, data_dir)
     prepared = prepare.apply_dictionary(data.train, data.valid, data.dictionary, TARGET)
+    _deliver(output, train=prepared.train, valid=prepared.valid)
+    if output:
+        write_feature_list(spark, prepared.ignored, f"{output}/ignored_columns.csv")
     return _feature_rows({"train": prepared.train, "valid": prepared.valid}, prepared.features)
 
 
@@ -26,26 +36,30 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.column_roles(data.train, data.valid, data.dictionary, TARGET)
 
 
-def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_label(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The class balance of both tables under the encoding learned from training, unusable labels included."""
     data = DataFolder(spark, data_dir)
-    balance = labels.label_balance(data.splits, TARGET, labels.infer_label(data.train, TARGET))
-    return balance.withColumnRenamed("value", "churn_value")
+    labelled = labels.encode_tables(data.train, data.valid, TARGET)
+    _deliver(output, train=labelled.train, valid=labelled.valid)
+    return labelled.balance.withColumnRenamed("value", "churn_value")
 
 
-def add_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+def add_probe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every row of both tables with its value of the probe, the meaningless column that features must beat."""
     data = DataFolder(spark, data_dir)
     probed = prepare.add_probe(data.train, data.valid, data.dictionary, SUBSCRIBER_PROBE)
+    _deliver(output, **probed._asdict())
     shown = [SUBSCRIBER, "extracted_at", TARGET, PROBE]
     return prepare.stack_splits({"train": probed.train, "valid": probed.valid}, lambda df: df.select(*shown))
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn both tables into feature vectors under one slot layout, and count the vectors that fill each slot."""
     data = DataFolder(spark, data_dir)
     layout = SlotLayout(data.train, data.features, LABEL)
-    return layout.usage({split: layout.assemble(df) for split, df in data.splits.items()})
+    assembled = {split: layout.assemble(df) for split, df in data.splits.items()}
+    _deliver(output, slots=layout.slots, **assembled)
+    return layout.usage(assembled)
 
 
 def write_reduced_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,13 +71,13 @@ def write_reduced_tables(spark: SparkSession, data_dir: str, output: str | None
     return _feature_rows(reduced_tables.write_reduced_tables(data.splits, chosen, [SUBSCRIBER, TARGET], output), chosen)
 
 
-def _feature_rows(splits: dict[str, DataFrame], features: Features) -> DataFrame:
-    return prepare.stack_splits(
-        splits,
-        lambda df: df.select(
-            df[SUBSCRIBER].cast("bigint"),
-            TARGET,
-            prepare.numbers_of(df, features.numerical).alias("numbers"),
-            prepare.levels_of(df, features.categorical).alias("levels"),
-        ),
-    )
+def _deliver(output: str | None, **tables: DataFrame) -> None:
+    if output:
+        for name, table in tables.items():
+            overwrite_parquet(table, f"{output}/{name}")
+
+
+def _feature_rows(prepared: dict[str, DataFrame], features: Features) -> DataFrame:
+    numbers = F.array(*map(column, features.numerical)).cast("array<double>").alias("numbers")
+    levels = F.array(*map(column, features.categorical)).cast("array<string>").alias("levels")
+    return prepare.stack_splits(prepared, lambda df: df.select(df[SUBSCRIBER].cast("bigint"), TARGET, numbers, levels))

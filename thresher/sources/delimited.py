@@ -15,7 +15,7 @@ from thresher.functions.fields import is_blank, split_fields
 from thresher.functions.values import column, computed_once, has_format, parse_text, quoted
 from thresher.operators.cells import on_all_cores
 from thresher.operators.lookup import Lookup
-from thresher.operators.prepare import normalize_columns
+from thresher.operators.prepare import lower_names, normalize_columns
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,11 @@ def read_table(
     turn the code ``007`` into 7. An empty field is null and ``""`` is empty text. ``multiline`` allows line breaks in
     quoted fields, at the price of one task per file.
     """
-    options = EXACT_TEXT | {"sep": PIPE, "multiLine": multiline, "nullValue": "\0", "enforceSchema": False}
-    names = spark.read.options(**options | {"header": False}).csv(path).first() or ()
-    lowered = [name.lower() for name in names if name]
-    if len(set(lowered)) < len(lowered):
-        clashes = sorted({name for name in lowered if lowered.count(name) > 1})
-        raise ValueError(f"Column names of {path} collide once lower-cased: {clashes}")
-    table = normalize_columns(spark.read.options(**options).csv(path))
+    options = EXACT_TEXT | {"sep": PIPE, "multiLine": multiline}
+    header = spark.read.options(**options | {"header": False}).csv(path).first() or ()
+    # Spark would number colliding names silently. It can check the files' headers against each other, if all are named.
+    lower_names([name for name in header if name])
+    table = normalize_columns(spark.read.options(**options, nullValue="\0", enforceSchema=not all(header)).csv(path))
     if not types:
         return table
     return table.select(
