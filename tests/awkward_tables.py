@@ -1,4 +1,4 @@
-"""A small project folder drawn from pools of odd values. All of it, damaged lines included, is made up for the tests."""
+"""A small project folder drawn from pools of odd values. All of it, damaged lines too, is made up for the tests."""
 
 import math
 import random
@@ -11,11 +11,20 @@ import pyarrow.parquet as pq
 TIMESTAMP = pa.timestamp("us", "UTC")
 NAMES = pa.list_(pa.string())
 
-NUMBER_TEXTS = [None, "", " ", "1", " 2 ", "+3", "-0.0", ".5", "5.", "1e3", "1E-2", "1,5", "n/a", "NaN", "1e999", "1d", "7\n"]
+NUMBER_TEXTS = [
+    *("1", " 2 ", "+3", "-0.0", ".5", "5.", "1e3", "1E-2"),
+    *(None, "", " ", "1,5", "n/a", "NaN", "1e999", "1d", "7\n"),
+]
 LEVELS = [None, "", " ", "card", "Card", "card ", "a.b", "x;y", 'say "hi"', "é", "é", "007", "7", "📞", "two\nlines"]
 METRICS = [None, math.nan, math.inf, 0.5, 0.8, 0.845, 0.85, 0.85, 0.9, 0.905, 0.95, 0.99]
-VARIABLES = [None, "", "fee", "age", "plan", "plan.a", "plan.b.c", "plan.", "zone.x;y", 'zone."q"', "zone.\r\n", "Fee", "é"]
-RANKED_NAMES = [None, "", "FEE", " fee", "age", "plan", "PLAN_TYPE.gold", "x_plan=b", "zone_plan", "churn", "note", "gone"]
+VARIABLES = [
+    *(None, "", "fee", "Fee", "age", "é", "plan"),
+    *("plan.a", "plan.b.c", "plan.", "zone.x;y", 'zone."q"', "zone.\r\n"),
+]
+RANKED_NAMES = [
+    *("FEE", "age", "plan", "PLAN_TYPE.gold", "x_plan=b", "zone_plan", "agent_note"),
+    *(None, "", " fee", "churn", "gone"),
+]
 EXTRACT_FIELDS = [
     *("", "", " ", "0", "1", "0", "1", " 1 ", "01", "+7", "2147483648", "9223372036854775808", "1.5", "NaN", "1,5"),
     *("2024-02-29", "2023-02-29", "2024-2-9", "TRUE", "yes", '"a|b"', '""', '"1"', '5" disk', '"open', '"a"b"', "é"),
@@ -114,7 +123,8 @@ def _observations(rng: random.Random, count: int) -> pa.Table:
 
 def _validation(rng: random.Random, count: int) -> pa.Table:
     table = _observations(rng, count).drop_columns(["rare", "has_fiber", "zone", "churn"])
-    others = _drawn(rng, len(table), zone=(pa.string(), [None, "7", "07", "XX"]), churn=(pa.int32(), [0, 0, 1, 2, None]))
+    zones, labels = [None, "7", "07", "XX"], [0, 0, 1, 2, None]
+    others = _drawn(rng, len(table), zone=(pa.string(), zones), churn=(pa.int32(), labels))
     return table.append_column("zone", others["zone"]).append_column("churn", others["churn"])
 
 
@@ -188,7 +198,8 @@ def _run_settings(rng: random.Random, count: int) -> pa.Table:
 def _run_log(rng: random.Random, count: int) -> pa.Table:
     def varimp() -> list | None:
         gains = [None, math.nan, math.inf, -1.0, 0.0, 0.1, 0.2, 0.3, 5.0]
-        entries = [(rng.choice(VARIABLES + 3 * ["random_variable"]), rng.choice(gains)) for _ in range(rng.randrange(9))]
+        names = VARIABLES + 3 * ["random_variable"]
+        entries = [(rng.choice(names), rng.choice(gains)) for _ in range(rng.randrange(9))]
         return rng.choice([None, [None, *entries], *[entries] * 8])
 
     workflows = ["baseline", "forward", "forward", "elimination", "elimination", "elimination", "Forward", ""]
@@ -203,7 +214,8 @@ def _run_log(rng: random.Random, count: int) -> pa.Table:
         new_var_used=(pa.string(), [*VARIABLES, " padded ", "back\\"]),
         varimp=(pa.list_(entry), [varimp() for _ in range(200)]),
     )
-    for place, (name, data_type) in enumerate([("run_id", pa.int64()), ("workflow", pa.string()), ("step", pa.int32())]):
+    key_types = {"run_id": pa.int64(), "workflow": pa.string(), "step": pa.int32()}
+    for place, (name, data_type) in enumerate(key_types.items()):
         table = table.add_column(place, name, pa.array([key[place] for key in keys], data_type))
     with_copies = [*range(len(keys)), *rng.choices(range(len(keys)), k=count // 2)]
     return table.take(pa.array(rng.sample(with_copies, len(with_copies)), pa.int64()))

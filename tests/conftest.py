@@ -22,11 +22,6 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

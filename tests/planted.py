@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+DICTIONARY_COLUMNS = "line_no bigint, feature string, used boolean, feature_type string, missing double"
 SIGNALS = {"spend", "balance", "segment"}
 KINDS = dict.fromkeys(["spend", "balance", "noise_a", "noise.b", "flat", "empty"], "Numerical")
 KINDS |= dict.fromkeys(["segment", "status", "one_level"], "Categorical")
@@ -36,4 +37,4 @@ def planted_rows(count: int, seed: int) -> pd.DataFrame:
 
 def planted_dictionary(spark: SparkSession) -> DataFrame:
     lines = [(no, name.upper(), True, kind, None) for no, (name, kind) in enumerate(KINDS.items())]
-    return spark.createDataFrame(lines, "line_no bigint, feature string, used boolean, feature_type string, missing double")
+    return spark.createDataFrame(lines, DICTIONARY_COLUMNS)

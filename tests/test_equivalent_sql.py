@@ -13,4 +13,5 @@ STATEMENTS = equivalent_sql()
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_its_sql(spark, request, name, tables):
     folder = request.getfixturevalue(tables)
-    assert_same_table(ready_made_jobs()[name](spark, folder), duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table())
+    expected = duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table()
+    assert_same_table(ready_made_jobs()[name](spark, folder), expected)

@@ -13,7 +13,8 @@ from thresher.functions.values import parse_text
 
 
 def evaluate(spark, texts, expression):
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(expression).collect()]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    return [row[0] for row in table.select(expression).collect()]
 
 
 @pytest.mark.parametrize(

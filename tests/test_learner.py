@@ -57,7 +57,8 @@ def boost_by_hand(codes, labels, codings, settings):
         ]
         gain, name, left = max(options, key=lambda option: option[0], default=(0, None, None))
         if gain <= 1e-6:
-            margins[rows] += settings.learn_rate * residuals[rows].sum() / (curvatures[rows].sum() + settings.reg_lambda)
+            newton_step = residuals[rows].sum() / (curvatures[rows].sum() + settings.reg_lambda)
+            margins[rows] += settings.learn_rate * newton_step
             return
         gains[name] += gain
         grow(rows & left, depth + 1)
@@ -97,7 +98,8 @@ def test_held_out_quality_matches_mllib(planted, workbench, short_model):
     # MLlib reads an absent entry as zero, so missing numbers get a value of their own.
     train, valid = (layout.assemble(df.fillna(-99, ["balance"])).cache() for df in planted)
     predictions = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.4).fit(train).transform(valid)
-    assert workbench.measure([short_model])[0]["auc_valid"] > BinaryClassificationEvaluator().evaluate(predictions) - 0.015
+    (ours,) = workbench.measure([short_model])
+    assert ours["auc_valid"] > BinaryClassificationEvaluator().evaluate(predictions) - 0.015
 
 
 def test_a_model_is_the_same_whichever_others_share_its_passes(workbench, short_model):

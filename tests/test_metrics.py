@@ -30,12 +30,13 @@ def cases() -> dict[str, tuple[np.ndarray, np.ndarray]]:
 
 @pytest.fixture(scope="module")
 def scored(spark, cases):
-    parts = [pd.DataFrame({"model": name, "label": labels, "score": scores}) for name, (labels, scores) in cases.items()]
+    parts = [pd.DataFrame({"model": name, "label": case[0], "score": case[1]}) for name, case in cases.items()]
     return spark.createDataFrame(pd.concat(parts)).cache()
 
 
 def test_the_worked_example_with_a_tie(spark):
-    rows = [(0.9, 1), (0.8, 1), (0.8, 0), (0.4, 1), (0.3, 0), (0.1, 0), (float("nan"), 1), (0.7, None), (None, 0), (0.2, 2)]
+    rows = [(0.9, 1), (0.8, 1), (0.8, 0), (0.4, 1), (0.3, 0), (0.1, 0)]
+    rows += [(float("nan"), 1), (0.7, None), (None, 0), (0.2, 2)]
     scored = metrics.scored_rows(spark.createDataFrame(rows, "score double, y int"), "y")
     assert_same_rows(metrics.areas(scored, []).collect(), [(3, 3, 5 / 6, 61 / 72)])
 
@@ -98,8 +99,9 @@ def test_the_paired_comparison_equals_placements_from_all_pairs(spark):
     scored = spark.createDataFrame(rows, "trial int, step int, id int, label int, score double")
 
     labels = labels[:100]
-    wins = [(np.sign(scores[:100][labels == 1][:, None] - scores[:100][labels == 0]) + 1) / 2 for scores in (base, later)]
+    shared = base[:100], later[:100]
+    wins = [(np.sign(scores[labels == 1][:, None] - scores[labels == 0]) + 1) / 2 for scores in shared]
     changes = [(wins[1] - wins[0]).mean(axis=axis) for axis in (0, 1)]
     error = sum(change.var(ddof=1) / len(change) for change in changes) ** 0.5
-    expected = [(1, 5, *wins[0].shape, *map(float, (wins[0].mean(), wins[1].mean(), error))), (1, 6, 0, 0, None, None, None)]
+    expected = [(1, 5, *wins[0].shape, wins[0].mean(), wins[1].mean(), error), (1, 6, 0, 0, None, None, None)]
     assert_same_rows(compare_with_first_step(scored, "trial", "step", "id").collect(), expected)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.planted import DICTIONARY_COLUMNS
 from tests.support import assert_same_rows, pairwise_auc
 from thresher.functions.variables import PROBE
 from thresher.operators import prepare, vectors
@@ -11,11 +12,10 @@ from thresher.operators.vectors import SlotLayout
 from thresher.queries import preparation, profiles
 from thresher.settings import ProbeSettings
 
-DICTIONARY = "line_no bigint, feature string, used boolean, feature_type string, missing double"
-
 
 def dictionary_of(spark, **kinds):
-    return spark.createDataFrame([(no, name, True, kind, None) for no, (name, kind) in enumerate(kinds.items())], DICTIONARY)
+    lines = [(no, name, True, kind, None) for no, (name, kind) in enumerate(kinds.items())]
+    return spark.createDataFrame(lines, DICTIONARY_COLUMNS)
 
 
 def test_a_dictionary_casts_its_features_and_passes_the_rest_through(spark):
@@ -92,7 +92,7 @@ def test_vectors_decode_to_the_rows_they_came_from(spark, monkeypatch, level_byt
 
     def decoded(df):
         rows = layout.assemble(df).collect()
-        return [(label, {slots[slot]: value for slot, value in zip(vector.indices, vector.values)}) for label, vector in rows]
+        return [(label, dict(zip(map(slots.get, vector.indices), vector.values))) for label, vector in rows]
 
     assert decoded(train) == [(0, {"number": 0, "a": 1}), (1, {"": 1}), (1, {"number": 2.5, "other": 1})]
     assert decoded(valid) == [(0, {"other": 1}), (1, {"number": 1, "a": 1})]

@@ -81,7 +81,8 @@ def test_a_dropped_feature_blocks_nobody(table, columns):
     ]
     assert pearson(columns["near"], columns["near.near"])[1] > 0.9
     assert verdicts[1].similarity == pytest.approx(pearson(columns["near"], columns["strong"])[1])
-    assert [row.relevance for row in verdicts] == pytest.approx([pearson(columns[r.feature], columns.y)[1] or 0 for r in verdicts])
+    for row in verdicts:
+        assert row.relevance == pytest.approx(pearson(columns[row.feature], columns.y)[1] or 0)
 
 
 def test_mrmr_equals_the_greedy_choice_by_hand(table, columns, features, monkeypatch):
@@ -102,7 +103,7 @@ def test_mrmr_equals_the_greedy_choice_by_hand(table, columns, features, monkeyp
     while len(expected) < len(features.names):
         picked = [row[0] for row in expected]
         options = [
-            (name, len(picked) + 1, information(name, "y"), sum(information(name, p) for p in picked) / max(len(picked), 1))
+            (name, len(picked) + 1, information(name, "y"), np.mean([information(name, p) for p in picked] or [0]))
             for name in set(features.names) - set(picked)
         ]
         expected.append(min(options, key=lambda option: (-round(option[2] - option[3], 9), option[0])))
@@ -143,7 +144,9 @@ def test_large_and_small_accounts_are_ranked_alike(spark, awkward_dir, monkeypat
     assert_same_table(screens.within_account_feature_auc(spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("job", [screens.univariate_auc_ranking, screens.mutual_information_ranking, screens.mrmr_ranking])
+@pytest.mark.parametrize(
+    "job", [screens.univariate_auc_ranking, screens.mutual_information_ranking, screens.mrmr_ranking]
+)
 def test_a_ranking_is_written_for_the_forward_curve(spark, awkward_dir, tmp_path, job):
     ranks = job(spark, awkward_dir, str(tmp_path)).select("rank", "feature").collect()
     assert_same_rows(read_ranking(spark, str(tmp_path / "ranking.csv")).collect(), ranks)

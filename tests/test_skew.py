@@ -35,7 +35,8 @@ def test_running_totals_equal_a_plain_window(skewed, descending):
 
 
 def test_shuffled_positions_have_no_gaps_and_ignore_partitioning(skewed):
-    first, second = (dict(shuffled_positions(df.select("id"), ["id"], 3).collect()) for df in (skewed, skewed.repartition(5)))
+    layouts = skewed.select("id"), skewed.select("id").repartition(5)
+    first, second = (dict(shuffled_positions(df, ["id"], seed=3).collect()) for df in layouts)
     assert sorted(first.values()) == list(range(6000))
     assert first == second
     assert sum(key == position for key, position in first.items()) < 10

@@ -69,6 +69,13 @@ def test_a_larger_keyed_sample_is_a_superset_and_saving_twice_leaves_one_copy(sp
     assert set(small) < set(large) and len(large) == 2 * len(set(large))
 
 
+def test_a_row_sample_is_a_tenth_of_its_table_and_is_saved_with_all_columns(spark, medium_dir, tmp_path):
+    train, drawn = DataFolder(spark, medium_dir).train, inputs.sample_rows(spark, medium_dir)
+    assert drawn.count() == pytest.approx(train.count() / 10, rel=0.15) and drawn.exceptAll(train).isEmpty()
+    inputs.write_sample(spark, medium_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "train")).collect(), drawn.collect())
+
+
 def test_a_saved_sample_is_reused_until_it_is_stale_or_damaged(spark, tmp_path):
     source = tmp_path / "train.2024.csv"
     source.write_text("ID|Code\n" + "".join(f"{no}|007\n" for no in range(3000)))
@@ -107,7 +114,8 @@ def test_a_workflow_s_log_reads_back_with_exact_names(spark, tmp_path):
 
 def test_a_log_line_with_thousands_of_variables_is_read_whole(spark):
     cell = repr(importance_cell([f"v.{no}" for no in range(5000)], [1.0] * 5000))
-    lines = spark.createDataFrame([("f", 0, "varimp"), ("f", 1, cell), ("f", 2, cell[:-1])], ["file_name", "line_no", "line_text"])
+    rows = [("f", 0, "varimp"), ("f", 1, cell), ("f", 2, cell[:-1])]
+    lines = spark.createDataFrame(rows, ["file_name", "line_no", "line_text"])
     assert parse_logs(lines).importances.groupBy("line_no").sum("importance").collect() == [(1, 5000)]
 
 
@@ -173,7 +181,7 @@ def test_a_project_may_keep_its_dictionary_as_text(spark, awkward_dir, tmp_path)
 
 
 @pytest.mark.parametrize("multiline", [False, True])
-@pytest.mark.parametrize("header", ["﻿Id|Fee|Note", "Id|Fee|"])
+@pytest.mark.parametrize("header", ["\ufeffId|Fee|Note", "Id|Fee|"])
 def test_a_byte_order_mark_or_an_unnamed_column_does_not_stop_a_read(spark, tmp_path, header, multiline):
     (tmp_path / "t.csv").write_text(f'{header}\r\n1||5" disk\r\n', encoding="utf-8")
     table = delimited.read_table(spark, str(tmp_path / "t.csv"), multiline=multiline)

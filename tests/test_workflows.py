@@ -55,7 +55,8 @@ def test_training_needs_both_classes(study, tmp_path):
 def test_every_feature_has_an_importance_row(study):
     rows = baseline.feature_importance(study).collect()
     assert {row.feature for row in rows} == set(KINDS)
-    assert [row.rank for row in sorted(rows, key=lambda row: (-row.importance, row.variable))] == list(range(1, len(rows) + 1))
+    in_order = sorted(rows, key=lambda row: (-row.importance, row.variable))
+    assert [row.rank for row in in_order] == list(range(1, len(rows) + 1))
     assert {"flat", "empty", "one_level"} <= {row.variable for row in rows if row.share == 0 and row.level is None}
 
 
@@ -78,7 +79,8 @@ def test_the_backward_curve_halves_down_to_the_strongest_feature(study, tmp_path
 @pytest.mark.parametrize(("policy", "expected"), [("any_level", ["a.b", "segment"]), ("skip_levels", ["a.b"])])
 def test_policies_differ_on_levels_and_not_on_dots_in_names(policy, expected):
     variables = [("segment", "a"), (PROBE, None), ("segment", "b"), ("a.b", None)]
-    assert elimination.candidates_below_probe([Importance(*variable, 1.0) for variable in variables], policy) == expected
+    ranked = [Importance(*variable, 1.0) for variable in variables]
+    assert elimination.candidates_below_probe(ranked, policy) == expected
 
 
 @pytest.mark.parametrize(
@@ -157,6 +159,13 @@ def test_a_shuffle_only_rearranges_values(study):
     assert pairwise_auc(*zip(*(row[1:] for row in shuffled))) == pytest.approx(0.5, abs=0.06)
 
 
+def test_the_signals_alone_do_as_well_as_all_features_and_no_features_like_chance(study):
+    feature_sets = {"all": study.enabled, "signals": sorted(SIGNALS), "none": []}
+    rows = comparisons.evaluate_features(study, feature_sets).collect()
+    assert {row.feature_set: row.vars_used for row in rows} == feature_sets
+    assert [row.auc_valid for row in rows[1:]] == [pytest.approx(rows[0].auc_valid, abs=0.02), 0.5]
+
+
 def test_folds_divide_the_rows_by_group(study):
     rows = comparisons.cross_validated_auc(study, {"all": study.enabled, "one": ["spend"]}, -F.col("id")).collect()
     ids = planted_rows(3000, seed=1).dropna(subset="y").id
@@ -173,7 +182,8 @@ def test_the_grid_marks_its_best_validation_auc(study):
 
 
 def test_segments_need_enough_rows_of_both_classes(study):
-    thinned = replace(study, train=study.train.where("segment IN ('', 'c') OR y = 0"), valid=study.valid.where("segment <> ''"))
+    train, valid = study.train.where("segment IN ('', 'c') OR y = 0"), study.valid.where("segment <> ''")
+    thinned = replace(study, train=train, valid=valid)
     rows = comparisons.importance_by_segment(thinned, "segment").collect()
     assert {(row.segment, row.feature) for row in rows} == set(itertools.product(["", "c"], set(KINDS) - {"segment"}))
     leaders = {row.segment: row for row in rows if row.rank == 1}
@@ -185,7 +195,8 @@ def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples
     for name, seed in (("train", 1), ("valid", 5)):
         rows = planted_rows(3000, seed).assign(y=lambda df: df.y.map({0: "no", 1: "yes"})).rename(columns=str.upper)
         rows.to_csv(tmp_path / f"{name}.csv", sep="|", index=False)
-    (tmp_path / "dictionary.csv").write_text("Feature|Used|Type\n" + "".join(f"{n}|True|{k}\n" for n, k in KINDS.items()))
+    entries = "".join(f"{name}|True|{kind}\n" for name, kind in KINDS.items())
+    (tmp_path / "dictionary.csv").write_text(f"Feature|Used|Type\n{entries}")
     (tmp_path / "ranking.csv").write_text("FEATURE\nSPEND\nsegment.c\nid\n")
     paths = "".join(f"{name} = '{tmp_path}/{name}.csv'\n" for name in ("train", "valid", "dictionary", "ranking"))
     (tmp_path / "settings.toml").write_text(
@@ -194,7 +205,7 @@ def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples
     )
 
     first = job.run_settings_file(spark, str(tmp_path / "settings.toml")).collect()
-    assert [row[:2] for row in first] == [("baseline", 0), *(("forward", step) for step in (1, 2, 3)), ("elimination", 0)]
+    assert [row[:2] for row in first] == [("baseline", 0), *(("forward", no) for no in (1, 2, 3)), ("elimination", 0)]
     assert first[0].train_rows == pytest.approx(1470, abs=140) and first[0].auc_valid > 0.8
     assert not any(variable.startswith("id.") for variable in first[3].variables)
     assert (first[-1].stop_reason, first[-1].selected) == ("below_limit", True)
@@ -211,7 +222,9 @@ def test_the_example_settings_state_the_defaults():
     assert (settings.learner, settings.elimination) == (LearnerSettings(), EliminationRule())
 
 
-@pytest.mark.parametrize("extra", ["typo = 1", "forward_curve = true", "[learner]\nsubsample = 0", "[elimination]\npolicy = 'x'"])
+@pytest.mark.parametrize(
+    "extra", ["typo = 1", "forward_curve = true", "[learner]\nsubsample = 0", "[elimination]\npolicy = 'x'"]
+)
 def test_bad_settings_are_refused(extra):
     required = "".join(f"{name} = 'x'\n" for name in ("train", "valid", "dictionary", "output", "target"))
     with pytest.raises(ValueError):

@@ -67,7 +67,8 @@ def learn_codings(train: DataFrame, features: Features, settings: LearnerSetting
     codings = []
     for no, name in enumerate(features.names):
         if no < len(features.numerical):
-            codings.append(FeatureCoding(name, edges=_thinned(found[no].edges if no in found else [], settings.max_bins)))
+            edges = _thinned(found[no].edges, settings.max_bins) if no in found else []
+            codings.append(FeatureCoding(name, edges=edges))
         else:
             codings.append(FeatureCoding(name, levels=found[no].levels if no in found else []))
     return codings

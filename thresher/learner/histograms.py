@@ -56,7 +56,8 @@ def sum_histograms(blocks: DataFrame, table: EncodedTable, requests: Sequence[Re
         for block in unpacked(batches, feature_count):
             for request, own in zip(requests, histograms):
                 _add_block(block, request, own)
-        yield _as_rows({start: cells[start : start + CELLS_PER_PIECE] for start in range(0, len(cells), CELLS_PER_PIECE)})
+        starts = range(0, len(cells), CELLS_PER_PIECE)
+        yield _as_rows({start: cells[start : start + CELLS_PER_PIECE] for start in starts})
 
     cells, histograms = _empty_histograms(requests)
     pieces = blocks.mapInArrow(scan, PIECES)

@@ -25,7 +25,8 @@ def approx_areas(scored: DataFrame, by: Sequence[str], resolution_bits: int = 10
     # A binary search, unrolled into projections so that it is compiled together with the join and the aggregation.
     rows = rows.withColumn("below", F.lit(0))
     for bit in reversed(range(resolution_bits)):
-        rows = rows.withColumn("below", F.expr(f"IF(get(edges, below + {2**bit - 1}) < score, below + {2**bit}, below)"))
+        jump = 2**bit
+        rows = rows.withColumn("below", F.expr(f"IF(get(edges, below + {jump - 1}) < score, below + {jump}, below)"))
     bins = class_counts(rows.withColumn("bin", F.expr("2 * below + int(get(edges, below) <=> score)")), [*by, "bin"])
 
     higher = Window.partitionBy(*by).orderBy(F.desc("bin"))

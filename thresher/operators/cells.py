@@ -54,7 +54,11 @@ def for_every_feature(results: DataFrame, names: Sequence[str], splits: Sequence
     keys = ["split", "feature_no"] if splits else ["feature_no"]
     expected = small_table(
         results.sparkSession,
-        ({"split": split, "feature_no": no, "feature": name} for split in splits or [""] for no, name in enumerate(names)),
+        (
+            {"split": split, "feature_no": no, "feature": name}
+            for split in splits or [""]
+            for no, name in enumerate(names)
+        ),
         "split string, feature_no int, feature string",
     )
     return expected.select(*keys, "feature").join(F.broadcast(results), keys, "left").drop("feature_no")

@@ -118,7 +118,7 @@ def column_roles(train: DataFrame, valid: DataFrame, dictionary: DataFrame, targ
     entries = (
         line_statuses(dictionary, train.columns, target)
         .groupBy(F.col("feature").alias("column_name"))
-        .agg(F.max(F.when(F.col("status") == "enabled", F.lower("feature_type"))).alias("role"), F.count("*").alias("lines"))
+        .agg(F.expr("max(lower(feature_type)) FILTER (WHERE status = 'enabled') AS role"), F.count("*").alias("lines"))
     )
     return columns.join(entries, "column_name", "left").select(
         "column_name",

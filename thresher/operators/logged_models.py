@@ -43,7 +43,8 @@ def latest_step(run_log: DataFrame) -> DataFrame:
         logged_models(run_log)
         .groupBy("run_id", "workflow")
         .agg(F.count("*").alias("models"), last.alias("last"))
-        .select("run_id", "workflow", "last.step", "models", "last.logged_at", "last.auc_train", "last.auc_valid", "last.variables")
+        .select("*", "last.*")
+        .select(*MODEL_KEY, "models", "logged_at", "auc_train", "auc_valid", "variables")
     )
 
 
@@ -73,7 +74,8 @@ def removal_candidates(run_log: DataFrame) -> DataFrame:
 
     Under ``any_level`` one weak level condemns its whole feature; under ``skip_levels`` levels are disregarded.
     """
-    weak = logged_models(run_log, ELIMINATION).select(*MODEL_KEY, F.explode(after_probe(F.col("variables"))).alias("name"))
+    weak_names = F.explode(after_probe(F.col("variables"))).alias("name")
+    weak = logged_models(run_log, ELIMINATION).select(*MODEL_KEY, weak_names)
     return (
         weak.groupBy(*MODEL_KEY, feature_of(F.col("name")).alias("feature"))
         .agg(F.count("*").alias("any_level"), F.count_if(~F.col("name").contains(".")).alias("skip_levels"))
@@ -96,7 +98,8 @@ def feature_totals(models: DataFrame, *measures: Column) -> DataFrame:
     totals = entries.groupBy(*MODEL_KEY, feature_of(F.col("variable")).alias("feature")).agg(
         *measures, F.sum(usable_importance(F.col("importance"))).alias("importance")
     )
-    return totals.withColumn("share", F.try_divide("importance", F.sum("importance").over(Window.partitionBy(*MODEL_KEY))))
+    model_total = F.sum("importance").over(Window.partitionBy(*MODEL_KEY))
+    return totals.withColumn("share", F.try_divide("importance", model_total))
 
 
 def grouped_importance(run_log: DataFrame) -> DataFrame:

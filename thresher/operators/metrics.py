@@ -16,6 +16,8 @@ from thresher.operators.ordered import SLICE, running_totals, with_slices
 from thresher.sources.storage import materialize
 
 CLASSES = ("positives", "negatives")
+# Over a row of thresholds(): the model's rows with a strictly higher score.
+ROWS_ABOVE = "(positives_through + negatives_through - positives - negatives)"
 
 
 def scored_rows(df: DataFrame, label: str, score: str = "score") -> DataFrame:
@@ -80,7 +82,7 @@ def thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def areas_under(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both areas by the trapezoid rule, from rows shaped like those of :func:`thresholds`."""
     precision = "positives_through / (positives_through + negatives_through)"
-    previous = "try_divide(positives_through - positives, positives_through + negatives_through - positives - negatives)"
+    previous = f"try_divide(positives_through - positives, {ROWS_ABOVE})"
     sums = points.groupBy(*by).agg(
         F.expr("sum(negatives * (positives_through - positives / 2)) AS wins"),
         F.expr(f"sum(positives * ({precision} + coalesce({previous}, {precision})) / 2) AS precision_sum"),
@@ -119,10 +121,9 @@ def curves(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def lift_by_decile(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows, positives, lift and the cumulative share of positives per score decile. Tied scores share a decile."""
-    higher = "positives_through + negatives_through - positives - negatives"
     deciles = (
         thresholds(scored, by)
-        .groupBy(*by, F.expr(f"int(1 + 10 * ({higher}) DIV (positives_total + negatives_total)) AS decile"))
+        .groupBy(*by, F.expr(f"int(1 + 10 * {ROWS_ABOVE} DIV (positives_total + negatives_total)) AS decile"))
         .agg(F.expr("sum(positives + negatives) AS row_count"), F.sum("positives").alias("positives"))
     )
     model = Window.partitionBy(*by)

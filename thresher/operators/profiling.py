@@ -1,6 +1,6 @@
 """Checks on the observation tables that are worth running before any model is fitted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,11 @@ def cast_loss_audit(
         lost = {name: F.expr(f"IF({quoted(name)} IS NULL, NULL, double('NaN'))") for name in types}
         values = [F.coalesce(number_of(df, name), lost.get(name, F.lit(None))) for name in features.numerical]
         texts = [level_of(df, name) if types.get(name) == "string" else F.lit(None) for name in features.numerical]
-        exploded = on_all_cores(df).select(
-            F.array(*texts).cast("array<string>").alias("texts"), F.array(*values).cast("array<double>").alias("numbers")
-        ).select("texts", F.posexplode("numbers").alias("feature_no", "value"))
+        arrays = on_all_cores(df).select(
+            F.array(*texts).cast("array<string>").alias("texts"),
+            F.array(*values).cast("array<double>").alias("numbers"),
+        )
+        exploded = arrays.select("texts", F.posexplode("numbers").alias("feature_no", "value"))
         return exploded.selectExpr("feature_no", "value", "IF(isnan(value), texts[feature_no], NULL) AS lost_text")
 
     declared = F.lit([sorted(sentinels.get(name, ())) for name in features.numerical]).cast("array<array<double>>")
@@ -136,13 +138,33 @@ def sample_fidelity(df: DataFrame, features: Features, key: str, fraction: float
     return for_every_feature(means.drop("spread"), features.numerical).fillna(0, ["all_values", "sample_values"])
 
 
+def split_overlap(train: DataFrame, valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key column: its distinct values in each table and in both, and the validation rows that training has seen."""
+    as_levels = Features(categorical=tuple(keys))
+    per_value = (
+        stack_splits({"train": train, "valid": valid}, lambda df: level_cells(df, as_levels))
+        .where("level IS NOT NULL")
+        .groupBy("feature_no", "level")
+        .agg(F.expr("count_if(split = 'train') AS in_train"), F.expr("count_if(split = 'valid') AS in_valid"))
+    )
+    overlap = per_value.groupBy("feature_no").agg(
+        F.expr("count_if(in_train > 0) AS train_keys"),
+        F.expr("count_if(in_valid > 0) AS valid_keys"),
+        F.expr("count_if(in_train > 0 AND in_valid > 0) AS shared_keys"),
+        F.sum("in_valid").alias("valid_rows"),
+        F.expr("sum(in_valid) FILTER (WHERE in_train > 0) AS valid_rows_seen"),
+    )
+    return for_every_feature(overlap, keys).fillna(0).withColumnRenamed("feature", "key_column")
+
+
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: its exact number of non-null values and a HyperLogLog estimate of the distinct ones."""
     # Hashing first lets one kind of sketch take every type, and empty text, which the sketch itself would skip.
-    hashes = df.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, df.columns)))
+    names = [quoted(name) for name in df.columns]
+    hashes = df.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
     per_column = (
         f"(count({name}) AS filled, hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS distinct_estimate)"
-        for name in map(quoted, df.columns)
+        for name in names
     )
     summary = hashes.agg(F.array(*map(F.expr, per_column)).alias("columns"))
     entries = summary.select(F.posexplode("columns").alias("feature_no", "entry"))

@@ -27,12 +27,13 @@ def resolve_ranking(ranking: DataFrame, dictionary: DataFrame, columns: Sequence
     categoricals = F.lit(list(dict.fromkeys(last_first))).cast("array<string>")
     name, matches = F.col("ranked_name"), F.col("matches")
     is_column = name.isin([column for column in columns if column != target])
+    contained = F.filter(categoricals, lambda categorical: name.contains(categorical))
     longest = F.reduce(
         matches, F.get(matches, 0), lambda best, match: F.when(F.length(match) > F.length(best), match).otherwise(best)
     )
     return (
         ranking.withColumn("ranked_name", F.lower("feature"))
-        .withColumn("matches", F.when(is_column, F.array(name)).otherwise(F.filter(categoricals, lambda c: name.contains(c))))
+        .withColumn("matches", F.when(is_column, F.array(name)).otherwise(contained))
         .select(
             *(column for column in ranking.columns if column != "feature"),
             name,
@@ -74,7 +75,7 @@ def ranking_prefixes(resolved: DataFrame, by: Sequence[str], column_count: int)
 def ranked_features(ranking: DataFrame, dictionary: DataFrame, columns: Sequence[str], target: str) -> list[str]:
     """The distinct features of a single ranking, best first. Names that match nothing are reported and skipped."""
     resolved = resolve_ranking(ranking.where("feature IS NOT NULL"), dictionary, columns, target)
-    lines = sorted(collect_metadata(resolved.select("line_no", "ranked_name", "feature"), "feature ranking"), key=lambda line: line.line_no)
+    lines = sorted(collect_metadata(resolved, "feature ranking"), key=lambda line: line.line_no)
     unmatched = sorted({line.ranked_name for line in lines if line.feature is None})
     if unmatched:
         log.warning("Skipping ranked names that match no column: %s", unmatched)

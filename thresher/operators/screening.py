@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from thresher.functions.hashing import portable_hash
 from thresher.functions.values import column
@@ -113,14 +114,15 @@ def mutual_information(df: DataFrame, features: Features, label: Label) -> DataF
 
 
 def best_split_gains(df: DataFrame, features: Features, label: Label) -> DataFrame:
-    """The Gini ``gain`` of each feature's best single split.
+    """One row per feature, with the Gini ``gain`` of its best single split.
 
     A numerical split cuts between any two neighbouring values, nulls lowest. A categorical one sets one level, or
     null, against the rest.
     """
     rows = labelled_rows(df, label)
     # Levels have no order, so a hash stands in for their value and spreads them over the slices.
-    levels = level_counts(rows, features).select("feature_no", F.xxhash64("level").cast("double").alias("value"), *CLASSES)
+    level_hash = F.xxhash64("level").cast("double").alias("value")
+    levels = level_counts(rows, features).select("feature_no", level_hash, *CLASSES)
     counts = materialize(value_counts(rows, features).fillna(-math.inf, "value").unionByName(levels))
     is_number = f"feature_no < {len(features.numerical)}"
     sliced = with_slices(counts, ["feature_no"], "value")
@@ -140,8 +142,7 @@ def best_split_gains(df: DataFrame, features: Features, label: Label) -> DataFra
 def probe_split_screen(df: DataFrame, features: Features, label: Label, key: str) -> DataFrame:
     """The probe test without a model: whether each feature's best split beats that of a hash of ``key``."""
     probed = df.withColumn(PROBE, portable_hash(column(key), "probe"))
-    one_per_feature = best_split_gains(probed, features | Features.of([PROBE]), label).collect()
-    gains = {row.feature: row.gain for row in one_per_feature}
+    gains = dict(best_split_gains(probed, features | Features.of([PROBE]), label).collect())
     verdicts = (
         {"feature": name, "gain": gain, "beats_probe": round(gain, 12) > round(gains[PROBE], 12)}
         for name, gain in gains.items()
@@ -149,6 +150,25 @@ def probe_split_screen(df: DataFrame, features: Features, label: Label, key: str
     return small_table(df.sparkSession, verdicts, "feature string, gain double, beats_probe boolean")
 
 
+def target_leaks(df: DataFrame, label: Label, limit: float = 0.5) -> DataFrame:
+    """Per column: the share of the label's impurity that its best single split removes, and whether that is suspect.
+
+    Columns stored as numbers are split by value and all others by level, so a column that is only filled in once the
+    outcome is known stands out through its nulls.
+    """
+    others = [field for field in df.schema if field.name != label.target]
+    numbers = [field.name for field in others if isinstance(field.dataType, NumericType)]
+    # The label's own split removes all impurity, so its gain is the yardstick.
+    columns = Features.of([*numbers, "_label"], [field.name for field in others])
+    gains = dict(best_split_gains(df, columns, label).collect())
+    impurity = gains.pop("_label")
+    verdicts = (
+        {"column_name": name, "explained": gain / impurity if impurity else None, "leaks": gain > limit * impurity}
+        for name, gain in gains.items()
+    )
+    return small_table(df.sparkSession, verdicts, "column_name string, explained double, leaks boolean")
+
+
 def row_order_leaks(lines: DataFrame, target: str) -> DataFrame:
     """Per landed file: the ROC AUC of the line number against the label, and whether it is beyond three sigma."""
     headers = FileHeaders(lines, [target])
@@ -161,4 +181,5 @@ def row_order_leaks(lines: DataFrame, target: str) -> DataFrame:
     sliced = with_slices(labelled.union(every_file), ["file_name"], "line_no", like=lines)
     aucs = auc_of_counts(sliced, ["file_name"], "line_no")
     sigma = "sqrt(try_divide(positives + negatives + 1, 12D * positives * negatives))"
-    return aucs.selectExpr("file_name", *CLASSES, "auc AS order_auc", f"(abs(auc - 0.5D) > 3 * {sigma}) IS TRUE AS leaks")
+    leaks = f"(abs(auc - 0.5D) > 3 * {sigma}) IS TRUE AS leaks"
+    return aucs.selectExpr("file_name", *CLASSES, "auc AS order_auc", leaks)

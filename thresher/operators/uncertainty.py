@@ -62,7 +62,8 @@ def compare_with_first_step(scored: DataFrame, trial: str, step: str, case: str)
     """
     cases = materialize(scored.groupBy(trial, step, case, "label").agg(F.max("score").alias("score")))
     cases = Lookup(cases.groupBy(trial).agg(F.min(step).alias("base_step")), [trial]).attach(cases)
-    base = cases.where(F.col(step) == F.col("base_step")).select(trial, case, "label", F.col("score").alias("base_score"))
+    base_score = F.col("score").alias("base_score")
+    base = cases.where(F.col(step) == F.col("base_step")).select(trial, case, "label", base_score)
     later = cases.where(F.col(step) > F.col("base_step"))
     pairs = later.withColumnRenamed("score", "step_score").join(base, [trial, case, "label"])
     pairs = materialize(pairs.select(trial, step, "label", "base_score", "step_score"))
@@ -79,7 +80,8 @@ def compare_with_first_step(scored: DataFrame, trial: str, step: str, case: str)
     placed = Lookup(placements, [trial, step, "side", "score"])
     for side, model in enumerate(("base", "step")):
         looked_up = placed.attach(pairs.withColumns({"side": F.lit(side), "score": F.col(f"{model}_score")}))
-        pairs = looked_up.select(*pairs.columns, F.expr(f"IF(label = 1, negatives_beaten, positives_above) {model}_wins"))
+        wins = F.expr("IF(label = 1, negatives_beaten, positives_above)")
+        pairs = looked_up.select(*pairs.columns, wins.alias(f"{model}_wins"))
 
     compared = (
         pairs.unionByName(later.select(trial, step), allowMissingColumns=True)

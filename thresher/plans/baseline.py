@@ -28,7 +28,8 @@ def feature_importance(study: Study) -> DataFrame:
     entries = model.importances() + unused
     total = sum(entry.gain for entry in entries) or 1.0
     rows = (
-        entry._asdict() | {"rank": rank, "variable": entry.variable, "importance": entry.gain, "share": entry.gain / total}
+        entry._asdict()
+        | {"rank": rank, "variable": entry.variable, "importance": entry.gain, "share": entry.gain / total}
         for rank, entry in enumerate(entries, start=1)
     )
     schema = "rank int, variable string, feature string, level string, importance double, share double"

@@ -36,7 +36,8 @@ def permutation_importance(study: Study, seed: int = 42) -> DataFrame:
     ]
     drops.sort(key=lambda drop: (-(drop["auc_drop"] or 0), drop["feature"]))
     rows = (drop | {"auc_valid": intact, "rank": rank} for rank, drop in enumerate(drops, start=1))
-    return small_table(study.spark, rows, "feature string, auc_valid double, auc_shuffled double, auc_drop double, rank int")
+    schema = "feature string, auc_valid double, auc_shuffled double, auc_drop double, rank int"
+    return small_table(study.spark, rows, schema)
 
 
 def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int) -> DataFrame:

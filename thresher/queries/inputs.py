@@ -20,6 +20,11 @@ def infer_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.infer_schemas(DataFolder(spark, data_dir).lines("extract_lines"))
 
 
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which header spellings of the landed exports become which lower-case column, and where that collides."""
+    return delimited.header_spellings(DataFolder(spark, data_dir).lines("extract_lines"))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both tables and of every landed export, with the lines that do not fit their header."""
     data = DataFolder(spark, data_dir)
@@ -36,10 +41,20 @@ def read_dictionary(spark: SparkSession, data_dir: str, dictionary_file: str | N
     return line_statuses(dictionary, data.train.columns, TARGET)
 
 
-def write_keyed_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save a 10% sample of both tables that depends on the subscriber alone, and return its rows as read back."""
-    output = output or work_folder(spark, "keyed-sample")
+def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% sample of the training table with all its columns, each row drawn on its own."""
+    return samples.sample_rows(DataFolder(spark, data_dir).train)
+
+
+def write_sample(spark: SparkSession, data_dir: str, output: str | None = None, key: str | None = None) -> DataFrame:
+    """Save a 10% sample of both tables, drawn by row or by ``key``, and return its rows as read back."""
+    output = output or work_folder(spark, "sample")
     splits = DataFolder(spark, data_dir).splits
-    saved = {split: samples.write_sample(df, f"{output}/{split}", key=SUBSCRIBER) for split, df in splits.items()}
+    saved = {split: samples.write_sample(df, f"{output}/{split}", key=key) for split, df in splits.items()}
     shown = [SUBSCRIBER, ACCOUNT, "extracted_at", "total_billed", "agent_note", TARGET]
     return prepare.stack_splits(saved, lambda df: df.select(*shown))
+
+
+def write_keyed_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a 10% sample of both tables that depends on the subscriber alone, and return its rows as read back."""
+    return write_sample(spark, data_dir, output, key=SUBSCRIBER)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from thresher.functions.variables import PROBE
 from thresher.operators.logged_models import METRICS
+from thresher.operators.projects import commonly_kept
+from thresher.operators.runs import elimination_outcomes
 from thresher.plans import baseline, comparisons, curves, elimination, permutation
 from thresher.plans.study import Study
 from thresher.queries.folder import ACCOUNT, LABEL, SUBSCRIBER, SUBSCRIBER_PROBE, TARGET, DataFolder
@@ -96,6 +98,14 @@ def repeated_probe_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return elimination.repeated_probe_vote(study, SUBSCRIBER_PROBE)
 
 
+def evaluate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether earlier choices hold on today's data: all features against the ranked and the commonly kept ones."""
+    data = DataFolder(spark, data_dir)
+    study = _study(data, ranking=data.ranking)
+    kept = commonly_kept(elimination_outcomes(data.run_log, data.run_settings), study.enabled)
+    return comparisons.evaluate_features(study, {"all": study.enabled, "ranked": study.ranked, "commonly_kept": kept})
+
+
 def cross_validated_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """All enabled features against the ranked ones, in three folds that never divide a billing account."""
     data = DataFolder(spark, data_dir)

@@ -7,8 +7,8 @@ from thresher.operators import profiling
 from thresher.operators.cells import feature_name
 from thresher.operators.dictionary import Features, declared_sentinels
 from thresher.operators.quantiles import approx_edges
-from thresher.operators.screening import row_order_leaks
-from thresher.queries.folder import LABEL, SUBSCRIBER, TARGET, DataFolder
+from thresher.operators.screening import row_order_leaks, target_leaks
+from thresher.queries.folder import ACCOUNT, LABEL, SUBSCRIBER, TARGET, DataFolder
 from thresher.settings import SAMPLE_FRACTION, SAMPLE_SEED
 
 
@@ -49,6 +49,17 @@ def row_order_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_order_leaks(DataFolder(spark, data_dir).lines("extract_lines"), TARGET)
 
 
+def target_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training columns, enabled or not, that give churn away in a single split and must not become features."""
+    return target_leaks(DataFolder(spark, data_dir).train, LABEL)
+
+
+def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many validation subscribers and accounts also occur in training, where they flatter validation AUC."""
+    data = DataFolder(spark, data_dir)
+    return profiling.split_overlap(data.train, data.valid, [SUBSCRIBER, ACCOUNT])
+
+
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 approximate edges that cut each numerical feature into bins of equal frequency."""
     data = DataFolder(spark, data_dir)

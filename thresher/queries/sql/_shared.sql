@@ -48,7 +48,8 @@ binned_cells AS (
             WHEN value IS NOT NULL THEN len([edge FOR edge IN edges IF edge < value])::VARCHAR END AS bin
     FROM labelled_cells LEFT JOIN (
         SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
-        FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM labelled_cells WHERE value IS NOT NULL GROUP BY ALL)
+        FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM labelled_cells WHERE value IS NOT NULL
+            GROUP BY ALL)
     ) USING (feature)
 )
 
@@ -73,7 +74,8 @@ extract_rows AS (
 resolved_names AS (
     SELECT ranking_id, archive.line_no, lower(archive.feature) AS ranked_name,
         coalesce(any_value(own.name), arg_max(lower(line.feature), line.line_no)) AS resolved,
-        coalesce(any_value(own.name), first(lower(line.feature) ORDER BY length(lower(line.feature)) DESC, line.line_no DESC))
+        coalesce(any_value(own.name),
+            first(lower(line.feature) ORDER BY length(lower(line.feature)) DESC, line.line_no DESC))
             AS longest_match,
         CASE WHEN count(own.name) > 0 THEN 'column' WHEN count(line.feature) = 0 THEN 'unmatched'
             WHEN count(DISTINCT lower(line.feature)) = 1 THEN 'level' ELSE 'ambiguous' END AS resolution
@@ -112,14 +114,16 @@ limited_runs AS (
 )
 
 selected_steps AS (
-    SELECT run_id, max(step) AS last_step, coalesce(max(step) FILTER (auc_train >= auc_limit), min(step)) AS selected_step
+    SELECT run_id, max(step) AS last_step,
+    coalesce(max(step) FILTER (auc_train >= auc_limit), min(step)) AS selected_step
     FROM logged JOIN limited_runs USING (run_id) WHERE workflow = 'elimination' GROUP BY ALL
 )
 
 -- Whether each run that logged an elimination kept each of its enabled features.
 verdicts AS (
     SELECT DISTINCT run_id, project_name, feature, NOT EXISTS (
-        FROM weak_entries AS weak WHERE weak.run_id = run.run_id AND weak.step < selected_step AND weak.feature = run.feature
+        FROM weak_entries AS weak WHERE weak.run_id = run.run_id AND weak.step < selected_step
+            AND weak.feature = run.feature
     ) AS kept
     FROM (SELECT *, unnest(enabled_features) AS feature FROM run_settings JOIN selected_steps USING (run_id)) AS run
     WHERE feature IS NOT NULL
@@ -139,5 +143,6 @@ score_steps AS (
     SELECT *, (sum(p) OVER higher)::BIGINT AS tp, (sum(n) OVER higher)::BIGINT AS fp,
         (sum(p) OVER model)::BIGINT AS positives, (sum(n) OVER model)::BIGINT AS negatives
     FROM (SELECT trial_id, step, split, score, sum(churn) AS p, sum(1 - churn) AS n FROM counted_scores GROUP BY ALL)
-    WINDOW model AS (PARTITION BY trial_id, step, split), higher AS (PARTITION BY trial_id, step, split ORDER BY score DESC)
+    WINDOW model AS (PARTITION BY trial_id, step, split),
+    higher AS (PARTITION BY trial_id, step, split ORDER BY score DESC)
 )

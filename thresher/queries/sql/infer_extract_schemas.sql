@@ -1,7 +1,8 @@
 WITH header_fields AS (
     SELECT file_name, generate_subscripts(headers, 1)::INT AS field_no, unnest(headers) AS header FROM extract_headers
 ), filled_values AS (
-    SELECT * FROM (SELECT file_name, generate_subscripts(fields, 1) AS field_no, trim(unnest(fields), ' ') AS text FROM extract_rows)
+    SELECT * FROM (SELECT file_name, generate_subscripts(fields, 1) AS field_no, trim(unnest(fields), ' ') AS text
+        FROM extract_rows)
     WHERE text <> ''
 ), fits AS (
     SELECT file_name, field_no, count(*) AS filled, CASE

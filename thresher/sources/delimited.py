@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thresher.functions.fields import is_blank, split_fields
-from thresher.functions.values import column, computed_once, has_format, parse_text, quoted
+from thresher.functions.values import computed_once, has_format, parse_text, quoted
 from thresher.operators.cells import on_all_cores
 from thresher.operators.lookup import Lookup
 from thresher.operators.prepare import lower_names, normalize_columns
@@ -42,11 +42,8 @@ def read_table(
     # Spark would number colliding names silently. It can check the files' headers against each other, if all are named.
     lower_names([name for name in header if name])
     table = normalize_columns(spark.read.options(**options, nullValue="\0", enforceSchema=not all(header)).csv(path))
-    if not types:
-        return table
-    return table.select(
-        *(parse_text(quoted(name), types[name]).alias(name) if name in types else column(name) for name in table.columns)
-    )
+    typed = {name: data_type for name, data_type in (types or {}).items() if name in table.columns}
+    return table.withColumns({name: parse_text(quoted(name), data_type) for name, data_type in typed.items()})
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -185,17 +182,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .when(only("boolean"), "boolean")
         .otherwise("string")
     )
-    name = F.col("column_names")[F.col("position")]
-    header_fields = headers.files.select(
-        "file_name", "column_names", F.posexplode(split_fields(F.col("header_text"), PIPE)).alias("position", "header")
-    ).select(
-        "file_name",
-        "position",
-        "header",
-        name.alias("column_name"),
-        (F.size("column_names") - F.size(F.array_remove("column_names", name)) > 1).alias("clashes"),
-    )
-    return header_fields.join(seen, ["file_name", "position"], "left").select(
+    return _header_fields(headers).join(seen, ["file_name", "position"], "left").select(
         "file_name",
         (F.col("position") + 1).alias("field_no"),
         "header",
@@ -206,5 +193,22 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def header_spellings(lines: DataFrame) -> DataFrame:
+    """Every spelling of each lower-cased column name: the files that use it, and those where the name collides."""
+    per_file = _header_fields(FileHeaders(lines)).drop("position").distinct()
+    return per_file.groupBy("column_name", "header").agg(
+        F.count("*").alias("files"), F.count_if("clashes").alias("clashing_files")
+    )
+
+
+def _header_fields(headers: FileHeaders) -> DataFrame:
+    fields = F.posexplode(split_fields(F.col("header_text"), PIPE)).alias("position", "header")
+    name = F.col("column_names")[F.col("position")]
+    namesakes = F.size("column_names") - F.size(F.array_remove("column_names", name))
+    return headers.files.select("file_name", "column_names", fields).select(
+        "file_name", "position", "header", name.alias("column_name"), (namesakes > 1).alias("clashes")
+    )
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

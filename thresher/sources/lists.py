@@ -41,7 +41,7 @@ def write_feature_list(spark: SparkSession, features: Iterable[str], path: str)
 
 
 def write_ranking(ranking: DataFrame, path: str) -> DataFrame:
-    """Write one row per ``feature`` as a ranking file in ``rank`` order, and return the rows without computing them again."""
+    """Write one row per ``feature`` as a ranking file in ``rank`` order, and return those rows, already computed."""
     rows = sorted(collect_metadata(ranking, "feature ranking"), key=lambda row: row["rank"])
     write_feature_list(ranking.sparkSession, (row.feature for row in rows), path)
     return small_table(ranking.sparkSession, (row.asDict() for row in rows), ranking.schema.toDDL())

@@ -25,7 +25,8 @@ class ModelAucMonitor:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         grid = F.expr(f"floor(greatest(least(score * {self._bins}, {self._bins - 1}), 0))")
-        counts = class_counts(self._scored.withColumn("bin", grid), [*self._by, "bin"], F.max("scored_at").alias("last"))
+        binned = self._scored.withColumn("bin", grid)
+        counts = class_counts(binned, [*self._by, "bin"], F.max("scored_at").alias("last"))
         return start(counts.writeStream.outputMode("complete").foreachBatch(self._publish), self._output, every)
 
     def read(self) -> DataFrame:

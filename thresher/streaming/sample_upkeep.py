@@ -11,7 +11,9 @@ from thresher.streaming.runner import start
 class SampleUpkeep:
     """Appends the sampled rows of a stream to a Parquet folder. It needs no state, since the key alone decides."""
 
-    def __init__(self, rows: DataFrame, output: str, key: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED):
+    def __init__(
+        self, rows: DataFrame, output: str, key: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+    ):
         self._sampled = sample_rows(rows, fraction, seed, key)
         self._output = output
 
