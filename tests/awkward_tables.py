@@ -203,8 +203,8 @@ def _run_log(rng: random.Random, count: int) -> pa.Table:
         return rng.choice([None, [None, *entries], *[entries] * 8])
 
     workflows = ["baseline", "forward", "forward", "elimination", "elimination", "elimination", "Forward", ""]
-    runs = _with_hot_key(count // 8)
-    keys = sorted({(rng.choice(runs), rng.choice(workflows), rng.randrange(6)) for _ in range(2 * count)})
+    runs, steps = _with_hot_key(count // 8), [0, 1, 2, 3, 63, 64]
+    keys = sorted({(rng.choice(runs), rng.choice(workflows), rng.choice(steps)) for _ in range(2 * count)})
     entry = pa.struct([("variable", pa.string()), ("importance", pa.float64())])
     table = _drawn(
         rng,

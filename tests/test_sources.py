@@ -8,12 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from thresher.operators.dictionary import Features
 from thresher.operators.projects import CurrentLogs, batches_by_period
 from thresher.queries import history, inputs
 from thresher.queries.folder import DataFolder
 from thresher.sources import delimited, lists, samples
 from thresher.sources.archived_logs import parse_logs
 from thresher.sources.model_log import ModelLog, importance_cell, importances_in
+from thresher.sources.reduced_tables import write_reduced_tables
 from thresher.sources.snapshots import SnapshotTable
 
 
@@ -64,11 +66,27 @@ def test_a_dictionary_file_may_use_any_case_and_lack_sentinels(spark, tmp_path):
 
 def test_a_larger_keyed_sample_is_a_superset_and_saving_twice_leaves_one_copy(spark, tmp_path):
     table = spark.range(2000).select((F.col("id") % 1000).alias("key"))
-    small = samples.write_sample(table, str(tmp_path), 0.1, key="key").collect()
-    large = samples.write_sample(table.repartition(3), str(tmp_path), 0.3, key="key").collect()
+    small = samples.write_sample(table, str(tmp_path / "sample"), 0.1, key="key").collect()
+    large = samples.write_sample(table.repartition(3), str(tmp_path / "sample"), 0.3, key="key").collect()
     assert set(small) < set(large) and len(large) == 2 * len(set(large))
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(ValueError, match="not replaced"):
+        samples.write_sample(spark.range(10), str(tmp_path))
+    assert (tmp_path / "precious.txt").read_text() == "keep"
+
+
+def test_reduced_tables_replace_earlier_ones_and_list_their_features(spark, awkward_dir, tmp_path):
+    splits = DataFolder(spark, awkward_dir).splits
+    write_reduced_tables(splits, Features.of(["age"]), ["churn"], str(tmp_path))
+    written = write_reduced_tables(splits, Features.of(["rare"], ["plan"]), ["churn"], str(tmp_path))
+    assert written["valid"].count() == splits["valid"].count()
+    assert spark.read.parquet(str(tmp_path / "valid")).columns == ["churn", "plan", "rare"]
+    assert (tmp_path / "chosen_features.csv").read_text() == "feature\nplan\nrare\n"
+
+
 def test_a_row_sample_is_a_tenth_of_its_table_and_is_saved_with_all_columns(spark, medium_dir, tmp_path):
     train, drawn = DataFolder(spark, medium_dir).train, inputs.sample_rows(spark, medium_dir)
     assert drawn.count() == pytest.approx(train.count() / 10, rel=0.15) and drawn.exceptAll(train).isEmpty()
@@ -167,6 +185,11 @@ def test_current_logs_ignore_batch_order_replays_and_restarts(spark, awkward_dir
     assert_same_rows(restarted.read().collect(), history.merge_current_logs(spark, awkward_dir, batches=1).collect())
 
 
+def test_late_rows_make_their_period_a_new_batch(spark, awkward_dir):
+    run_log = DataFolder(spark, awkward_dir).run_log
+    assert not batches_by_period(run_log, 3).keys() & batches_by_period(run_log.union(run_log.limit(1)), 3).keys()
+
+
 def test_merging_a_selection_again_changes_no_flag(spark, awkward_dir, tmp_path):
     first = history.update_dictionary_from_selection(spark, awkward_dir, str(tmp_path)).collect()
     second = history.update_dictionary_from_selection(spark, awkward_dir, str(tmp_path)).collect()

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, assert_same_table, duckdb_over
+from thresher.operators import lookup
 from thresher.queries import streams
 from thresher.queries.equivalent_sql import equivalent_sql
 from thresher.queries.folder import EXTRACT_TYPES, DataFolder
@@ -22,7 +23,9 @@ def arrivals(source: str, folder: Path, table: str, output: Path):
     size = len(rows) // 3 + 1
     for part in (2, 1, 0):
         if part == 0:
-            for commit in (output / "checkpoint" / "commits").glob("*1*"):
+            commits = list(output.glob("**/checkpoint/commits/*1*"))
+            assert commits
+            for commit in commits:
                 commit.unlink()
         pq.write_table(rows.slice(part * size, size), folder / f"{table}.parquet" / f"{part}.parquet")
         yield
@@ -43,12 +46,20 @@ def test_a_restarted_stream_equals_the_batch_result(spark, awkward_dir, tmp_path
     assert_same_table(result, duckdb_over(awkward_dir).sql(equivalent_sql()[name]).to_arrow_table())
 
 
+def test_ingest_joins_headers_that_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 10)
+    expected = duckdb_over(awkward_dir).sql(equivalent_sql()["stream_extract_ingest"]).to_arrow_table()
+    assert_same_table(streams.stream_extract_ingest(spark, awkward_dir), expected)
+
+
 def test_a_restarted_ingest_neither_loses_nor_doubles_lines(spark, awkward_dir, tmp_path):
     known_lines = DataFolder(spark, awkward_dir).table("extract_lines")
     for _ in arrivals(awkward_dir, tmp_path / "data", "extract_lines", tmp_path / "out"):
         lines = DataFolder(spark, tmp_path / "data").stream("extract_lines")
         job = ExtractIngest(lines, known_lines, str(tmp_path / "out"), "subscriber_id", EXTRACT_TYPES)
-        job.start().awaitTermination()
+        for query in job.start():
+            query.awaitTermination()
     expected = duckdb_over(awkward_dir).sql(equivalent_sql()["stream_extract_ingest"]).fetchall()
     assert_same_rows(job.summary("churn").collect(), expected)
 
@@ -60,11 +71,11 @@ def test_ingest_keeps_extra_fields_and_says_why_it_refuses_a_line(spark, tmp_pat
     lines.write.parquet(str(tmp_path / "lines.parquet"))
     stream = DataFolder(spark, tmp_path).stream("lines")
     job = ExtractIngest(stream, lines.where("file_name = 'known'"), str(tmp_path / "out"), "id", ["zone"])
-    query = job.start(every="100 milliseconds")
-    query.processAllAvailable()
-    query.stop()
-    assert job.accepted().collect() == [("known", 1, 1, "007", [("usage.total", "5")])]
-    assert sorted(job.quarantine().collect()) == [
+    for query in job.start(every="100 milliseconds"):
+        query.processAllAvailable()
+        query.stop()
+    assert job.accepted.read().collect() == [("known", 1, 1, "007", [("usage.total", "5")])]
+    assert sorted(job.quarantine.read().collect()) == [
         ("known", 2, "x|1|2", "keyless"),
         ("known", 3, "3|4", "ragged"),
         ("stray", 5, "9|9|9", "unknown_file"),

@@ -17,7 +17,7 @@ from thresher.learner.model import Importance
 from thresher.operators.labels import Label
 from thresher.plans import baseline, comparisons, curves, elimination, job, permutation
 from thresher.plans.study import Study, Workbench
-from thresher.queries import models, screens
+from thresher.queries import history, models, screens
 from thresher.settings import EliminationRule, JobSettings, LearnerSettings, ProbeSettings
 
 SHORT = LearnerSettings(ntrees=8, max_depth=4, learn_rate=0.4)
@@ -201,7 +201,7 @@ def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples
     paths = "".join(f"{name} = '{tmp_path}/{name}.csv'\n" for name in ("train", "valid", "dictionary", "ranking"))
     (tmp_path / "settings.toml").write_text(
         f"{paths}output = '{tmp_path}/out'\ntarget = 'Y'\nsample_fraction = 0.5\nforward_curve = true\n"
-        "[learner]\nntrees = 5\nlearn_rate = 0.4\n[elimination]\nauc_limit = 0.99\n"
+        f"history = '{tmp_path}'\n[learner]\nntrees = 5\nlearn_rate = 0.4\n[elimination]\nauc_limit = 0.99\n"
     )
 
     first = job.run_settings_file(spark, str(tmp_path / "settings.toml")).collect()
@@ -216,6 +216,10 @@ def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples
     assert caplog.text.count("Reused a sample") == 2
     assert {path.name: path.read_text() for path in (tmp_path / "out").glob("*.csv")} == logs
 
+    outcomes = history.elimination_outcomes(spark, tmp_path).select("stop_reason", "kept_features").collect()
+    assert outcomes == 2 * [("below_limit", sorted(KINDS))]
+    assert history.overfit_by_learner_settings(spark, tmp_path).first()[:4] == (5, 4, 0.4, 2)
+
 
 def test_the_example_settings_state_the_defaults():
     settings = JobSettings.from_toml((Path(__file__).parents[1] / "examples" / "churn.toml").read_text())

@@ -15,7 +15,7 @@ TEXT_FORMATS = {
     "int": "[+-]?[0-9]+",
     "bigint": "[+-]?[0-9]+",
     "double": DECIMAL,
-    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": "(?i:true|false)",
 }
 

@@ -27,12 +27,16 @@ class Lookup:
         size = self.table.agg(F.sum(sum(map(_stored_bytes, table.schema), F.lit(16)))).first()[0]
         self._fits_in_memory = (size or 0) <= BROADCAST_BYTES
 
-    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """``facts`` with this table's columns; ``how`` is ``inner`` or ``left``."""
+    def attach(self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
+        """``facts`` with this table's columns; ``how`` is ``inner`` or ``left``.
+
+        A stream cannot be counted, so it needs a batch table ``like`` it to show which keys are heavy.
+        """
         if self._fits_in_memory:
             return facts.join(F.broadcast(self.table), self._keys, how)
 
-        ways = facts.groupBy(*self._keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_ways"))
+        counted = like if facts.isStreaming else facts
+        ways = counted.groupBy(*self._keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_ways"))
         hot = F.broadcast(materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(HOT_KEYS)))
 
         def salted(df: DataFrame, salt: str) -> DataFrame:

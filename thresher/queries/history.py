@@ -7,7 +7,7 @@ from thresher.queries.folder import DataFolder
 from thresher.sources.archived_logs import parse_logs
 from thresher.sources.history_export import export_history, read_exported_history
 from thresher.sources.lists import write_rankings
-from thresher.sources.storage import overwrite_parquet, work_folder
+from thresher.sources.storage import work_folder
 
 
 def write_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def write_run_log(spark: SparkSession, data_dir: str, output: str | None = None)
 def read_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ranked importances in all archived semicolon logs. Damaged lines are written to ``quarantine`` instead."""
     logs = parse_logs(DataFolder(spark, data_dir).lines("log_lines"))
-    overwrite_parquet(logs.quarantine, f"{output or work_folder(spark, 'archived-logs')}/quarantine")
+    logs.quarantine.write.parquet(f"{output or work_folder(spark, 'archived-logs')}/quarantine")
     return logs.importances
 
 

@@ -1,6 +1,6 @@
 """Jobs that make the training and validation tables ready for a model.
 
-Each returns a report of fixed shape. Given an ``output`` folder, it also writes the whole prepared tables there as
+Each returns a report of fixed shape. Given a new ``output`` folder, it also writes the whole prepared tables there as
 Parquet; from Python, the operators behind them return those tables directly.
 """
 
@@ -17,7 +17,7 @@ from thresher.operators.vectors import SlotLayout
 from thresher.queries.folder import LABEL, SUBSCRIBER, SUBSCRIBER_PROBE, TARGET, DataFolder
 from thresher.sources import reduced_tables
 from thresher.sources.lists import write_feature_list
-from thresher.sources.storage import overwrite_parquet, work_folder
+from thresher.sources.storage import work_folder
 
 
 def apply_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def write_reduced_tables(spark: SparkSession, data_dir: str, output: str | None
 def _deliver(output: str | None, **tables: DataFrame) -> None:
     if output:
         for name, table in tables.items():
-            overwrite_parquet(table, f"{output}/{name}")
+            table.write.parquet(f"{output}/{name}")
 
 
 def _feature_rows(prepared: dict[str, DataFrame], features: Features) -> DataFrame:

@@ -6,12 +6,14 @@ WITH steps AS (
     SELECT limit_pct, run_id, max(step) AS step FROM limits, steps
     WHERE NOT EXISTS (
         FROM steps AS earlier
-        WHERE earlier.run_id = steps.run_id AND earlier.step <= steps.step AND (earlier.auc_train >= limit_pct / 100) IS NOT TRUE
+        WHERE earlier.run_id = steps.run_id AND earlier.step <= steps.step
+            AND (earlier.auc_train >= limit_pct / 100) IS NOT TRUE
     )
     GROUP BY ALL
 ), judged AS (
     SELECT limit_pct, auc_valid,
-        (SELECT count(DISTINCT feature) FROM weak_entries AS weak WHERE weak.run_id = chosen.run_id AND weak.step < chosen.step)
+        (SELECT count(DISTINCT feature) FROM weak_entries AS weak WHERE weak.run_id = chosen.run_id
+            AND weak.step < chosen.step)
             AS dropped
     FROM chosen JOIN steps USING (run_id, step)
 )

@@ -13,5 +13,6 @@ WITH judged AS (
     QUALIFY row_number() OVER (PARTITION BY split, feature ORDER BY count(*) DESC, text) = 1
 )
 SELECT split, feature, count(*) - count(text) AS null_rows, count(text) - count(value) AS lost_rows,
-    count(value) FILTER (is_sentinel) AS sentinel_rows, count(value) FILTER (NOT is_sentinel) AS good_rows, commonest_lost
+    count(value) FILTER (is_sentinel) AS sentinel_rows, count(value) FILTER (NOT is_sentinel) AS good_rows,
+    commonest_lost
 FROM judged LEFT JOIN commonest USING (split, feature) GROUP BY ALL

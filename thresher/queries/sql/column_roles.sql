@@ -1,5 +1,6 @@
 WITH types AS (
-    SELECT split, name, replace(split_part(lower(column_type), ' ', 1), 'integer', 'int').replace('varchar', 'string') AS type
+    SELECT split, name, replace(split_part(lower(column_type), ' ', 1), 'integer', 'int').replace('varchar', 'string')
+        AS type
     FROM (
         SELECT 'train' AS split, * FROM train_columns
         UNION ALL SELECT 'valid', lower(column_name), column_type FROM (DESCRIBE churn_valid)

@@ -15,4 +15,5 @@ WITH counts AS (
     ) FILTER (right_n > 0), 0) AS gain
     FROM (SELECT feature FROM enabled UNION SELECT 'random_variable') LEFT JOIN sides USING (feature) GROUP BY feature
 )
-SELECT *, round(gain, 12) > (SELECT round(gain, 12) FROM gains WHERE feature = 'random_variable') AS beats_probe FROM gains
+SELECT *, round(gain, 12) > (SELECT round(gain, 12) FROM gains WHERE feature = 'random_variable') AS beats_probe
+    FROM gains

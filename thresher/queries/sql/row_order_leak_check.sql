@@ -5,5 +5,6 @@ WITH labelled AS (
 )
 SELECT file_name, count(*) FILTER (label = '1') AS positives, count(*) FILTER (label = '0') AS negatives,
     sum(negatives_before) FILTER (label = '1') / nullif(positives * negatives, 0) AS order_auc,
-    coalesce(abs(order_auc - 0.5) > 3 * sqrt((positives + negatives + 1) / (12 * positives * negatives)), false) AS leaks
+    coalesce(abs(order_auc - 0.5) > 3 * sqrt((positives + negatives + 1) / (12 * positives * negatives)), false)
+        AS leaks
 FROM extract_headers LEFT JOIN labelled USING (file_name) GROUP BY file_name

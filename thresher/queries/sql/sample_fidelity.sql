@@ -5,6 +5,8 @@ WITH numbers AS (
         UNION ALL SELECT subscriber_id, 'churn', churn FROM churn_train
     )
 )
-SELECT feature, count(value) AS all_values, count(drawn) AS sample_values, avg(value) AS all_mean, avg(drawn) AS sample_mean,
-    CASE WHEN min(value) < max(value) THEN (sample_mean - all_mean) * sqrt(sample_values) / stddev_pop(value) END AS z_score
+SELECT feature, count(value) AS all_values, count(drawn) AS sample_values, avg(value) AS all_mean,
+    avg(drawn) AS sample_mean,
+    CASE WHEN min(value) < max(value)
+    THEN (sample_mean - all_mean) * sqrt(sample_values) / stddev_pop(value) END AS z_score
 FROM numbers GROUP BY feature

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thresher.operators.metrics import scored_rows
-from thresher.queries.folder import EXTRACT_TYPES, SCORED_MODEL, SUBSCRIBER, TARGET, DataFolder
+from thresher.queries.folder import ACCOUNT, EXTRACT_TYPES, SCORED_MODEL, SUBSCRIBER, TARGET, DataFolder
 from thresher.sources.storage import work_folder
 from thresher.streaming.extract_ingest import ExtractIngest
 from thresher.streaming.feature_health import FeatureHealthMonitor
 from thresher.streaming.model_auc import ModelAucMonitor
 from thresher.streaming.run_monitor import RunMonitor
-from thresher.streaming.sample_upkeep import SampleUpkeep
+from thresher.streaming.sample_upkeep import sample_upkeep
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -17,16 +17,17 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str, output: str | None
     data = DataFolder(spark, data_dir)
     output = output or work_folder(spark, "extract-ingest")
     job = ExtractIngest(data.stream("extract_lines"), data.table("extract_lines"), output, SUBSCRIBER, EXTRACT_TYPES)
-    job.start().awaitTermination()
+    for query in job.start():
+        query.awaitTermination()
     return job.summary(TARGET).withColumnRenamed("positives", "churners")
 
 
 def stream_sample_upkeep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the saved 10% training sample up to date, and return its rows."""
     rows = DataFolder(spark, data_dir).stream("churn_train")
-    job = SampleUpkeep(rows, output or work_folder(spark, "sample-upkeep"), SUBSCRIBER)
+    job = sample_upkeep(rows, output or work_folder(spark, "sample-upkeep"), SUBSCRIBER)
     job.start().awaitTermination()
-    return job.read().select(SUBSCRIBER, "account_id", "snapshot_date", "extracted_at", TARGET)
+    return job.read().select(SUBSCRIBER, ACCOUNT, "snapshot_date", "extracted_at", TARGET)
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -92,6 +92,7 @@ class JobSettings:
     forward_curve: bool = False
     ranking: str | None = None
     resume: bool = False
+    history: str | None = None
     learner: LearnerSettings = field(default_factory=LearnerSettings)
     probe: ProbeSettings = field(default_factory=ProbeSettings)
     elimination: EliminationRule = field(default_factory=EliminationRule)

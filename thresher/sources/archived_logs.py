@@ -39,7 +39,7 @@ def parse_logs(lines: DataFrame) -> ArchivedLogs:
     cell = F.col("varimp")
     well_formed = (cell == "{}") | (cell.rlike(_TABLE) & cell.rlike(_column_named("variable")))
     reason = F.when(F.col("surplus_fields") != 0, "ragged").when(~F.coalesce(well_formed, F.lit(False)), "bad_varimp")
-    models = headers.split(on_all_cores(lines)).withColumn("varimp", headers.field("varimp"))
+    models = headers.with_fields(headers.body_lines(on_all_cores(lines))).withColumn("varimp", headers.field("varimp"))
     models = models.withColumn("reason", computed_once(reason))
     quarantine = models.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
 

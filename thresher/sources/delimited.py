@@ -47,9 +47,9 @@ def read_table(
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a folder of pipe-delimited files from which :func:`read_table` gets the same values back."""
-    options = EXACT_TEXT | {"sep": PIPE, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    df.write.mode("overwrite").options(**options).csv(path)
+    """Write a new folder of pipe-delimited files from which :func:`read_table` gets the same values back."""
+    instant = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    df.write.options(**EXACT_TEXT, sep=PIPE, timestampFormat=f"{instant}XXX", timestampNTZFormat=instant).csv(path)
 
 
 def read_list(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
@@ -88,6 +88,7 @@ class FileHeaders:
     """The header of every file in a table of lines, and where it puts the ``wanted`` lower-case columns."""
 
     def __init__(self, lines: DataFrame, wanted: Sequence[str] = (), delimiter: str = PIPE):
+        self._lines = lines
         self._wanted = list(wanted)
         self._delimiter = delimiter
         first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
@@ -106,17 +107,24 @@ class FileHeaders:
         """One row per file, with ``header_text`` and the lower-cased ``column_names``."""
         return self._lookup.table
 
+    def body_lines(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """The lines below each header that are not blank. ``how='left'`` keeps the lines of unknown files."""
+        with_header = self._lookup.attach(lines.where(~is_blank(F.col("line_text"))), how, like=self._lines)
+        return with_header.where("line_no IS DISTINCT FROM header_no")
+
     def data_lines(self, lines: DataFrame, how: str = "inner") -> DataFrame:
-        """The lines that are neither blank nor equal to their header. ``how='left'`` keeps those of unknown files."""
-        text = F.col("line_text")
-        return self._lookup.attach(lines.where(~is_blank(text)), how).where(~text.eqNullSafe(F.col("header_text")))
+        """:meth:`body_lines` without repeats of the header."""
+        return self.body_lines(lines, how).where("line_text IS DISTINCT FROM header_text")
 
-    def split(self, lines: DataFrame, how: str = "inner") -> DataFrame:
-        """:meth:`data_lines` with ``fields`` and ``surplus_fields``: negative if short, null if the file is unknown."""
-        fields = computed_once(split_fields(F.col("line_text"), self._delimiter))
-        split = self.data_lines(lines, how).withColumn("fields", fields)
+    def with_fields(self, body_lines: DataFrame) -> DataFrame:
+        """Add ``fields``, and ``surplus_fields``: negative for a short line, null if its file is unknown."""
+        split = body_lines.withColumn("fields", computed_once(split_fields(F.col("line_text"), self._delimiter)))
         return split.withColumn("surplus_fields", F.array_size("fields") - F.array_size("column_names"))
 
+    def split(self, lines: DataFrame, how: str = "inner") -> DataFrame:
+        """The data lines with their fields."""
+        return self.with_fields(self.data_lines(lines, how))
+
     def field(self, name: str, data_type: str = "string") -> Column:
         """A split line's first field headed ``name``; null if it is absent, empty or not of ``data_type``."""
         return parse_text(f"nullif(get(fields, positions[{self._wanted.index(name)}]), '')", data_type)

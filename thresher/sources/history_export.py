@@ -7,6 +7,7 @@ from thresher.functions.values import finite
 from thresher.operators.logged_models import METRICS, MODEL_KEY, logged_models
 from thresher.operators.lookup import Lookup
 from thresher.sources.delimited import EXACT_TEXT
+from thresher.sources.storage import replacing
 
 OPTIONS = EXACT_TEXT | {"sep": ";", "lineSep": "\n"}
 FILE_SCHEMA = (
@@ -18,7 +19,7 @@ FILE_SCHEMA = (
 def write_run_log(models: DataFrame, path: str, append: bool = False) -> None:
     """Write one log folder per workflow, with each model's importances as one JSON cell.
 
-    ``models`` comes from :func:`logged_models`. Without ``append``, everything older under ``path`` is replaced.
+    ``models`` comes from :func:`logged_models`. Without ``append``, an earlier export at ``path`` is replaced.
     """
     varimp = F.transform("varimp", lambda entry: entry.withField("importance", finite(entry["importance"])))
     lines = models.select(
@@ -29,8 +30,8 @@ def write_run_log(models: DataFrame, path: str, append: bool = False) -> None:
         "new_var_used",
         F.col("workflow").alias("log"),
     )
-    writer = lines.write.mode("append" if append else "overwrite").partitionBy("log")
-    writer.options(**OPTIONS, quoteAll=True, partitionOverwriteMode="static").csv(path)
+    writer = lines.write.mode("append") if append else replacing(lines, path)
+    writer.partitionBy("log").options(**OPTIONS, quoteAll=True).csv(path)
 
 
 def export_history(run_log: DataFrame, path: str) -> None:

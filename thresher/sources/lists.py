@@ -48,11 +48,10 @@ def write_ranking(ranking: DataFrame, path: str) -> DataFrame:
 
 
 def write_rankings(rankings: DataFrame, by: str, path: str) -> DataFrame:
-    """Like :func:`write_ranking`, with one file per value of ``by``, under ``path/{by}={value}``."""
+    """Like :func:`write_ranking`, with one file per value of ``by``, under the new folder ``path/{by}={value}``."""
     rankings = materialize(rankings)
     # The cost is in the number of files, not in their bytes, so the number of tasks is not left to Spark.
     cores = rankings.sparkSession.sparkContext.defaultParallelism
     ordered = rankings.select(by, "feature", "rank").repartition(cores, by).sortWithinPartitions(by, "rank")
-    options = EXACT_TEXT | {"sep": PIPE, "partitionOverwriteMode": "static"}
-    ordered.write.mode("overwrite").partitionBy(by).options(**options).csv(path)
+    ordered.write.partitionBy(by).options(**EXACT_TEXT, sep=PIPE).csv(path)
     return rankings

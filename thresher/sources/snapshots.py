@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thresher.operators.small import small_table
 from thresher.sources.storage import StoredPath
@@ -46,8 +47,10 @@ class SnapshotTable:
             self._own_snapshots.pop(0).discard()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, in place of any stored rows with the same keys."""
-        self.replace(rows.unionByName(self.read().join(rows.select(*keys), list(keys), "left_anti")))
+        """Insert ``rows``, in place of any stored rows with the same keys. They are read once, as a stream needs."""
+        versions = self.read().withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
+        newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "_new").alias("newest"))
+        self.replace(newest.select("newest.*"))
 
     def _current(self) -> dict:
         return json.loads(self._pointer.read_text()) if self._pointer.exists() else {"snapshot": None, "batches": []}

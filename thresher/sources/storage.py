@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +31,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result at ``path``, for the jobs whose purpose that is.
+
+    The first write leaves a hidden marker beside its folder. Anything else that is already at ``path`` is refused, so
+    a mistyped path cannot wipe other data.
+    """
+    folder = StoredPath(df.sparkSession, path)
+    marker = folder.hidden_sibling("thresher")
+    if not marker.exists():
+        if folder.exists():
+            raise ValueError(f"{path} exists and is not an earlier result of this library, so it is not replaced")
+        marker.write_text("")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def overwrite_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as it reads back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet table in place of an earlier result, and return it as it reads back."""
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -52,6 +67,11 @@ class StoredPath:
     def __truediv__(self, name: str) -> "StoredPath":
         return StoredPath(self._spark, f"{self._text.rstrip('/')}/{name}")
 
+    def hidden_sibling(self, suffix: str) -> "StoredPath":
+        """A path in the same folder that Spark's readers skip."""
+        name = f".{self._path.getName()}.{suffix}"
+        return StoredPath(self._spark, self._files.makeQualified(self._path).getParent().toString()) / name
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -75,7 +95,7 @@ class StoredPath:
         """Create or replace a small file, and its folders. It is written aside first, so no reader sees half of it."""
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         files = self._plain_files()
-        draft = hadoop.Path(self._path.getParent(), f".{self._path.getName()}.{uuid.uuid4().hex}.tmp")
+        draft = self.hidden_sibling(f"{uuid.uuid4().hex}.tmp")._path
         stream = files.create(draft, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))

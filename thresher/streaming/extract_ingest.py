@@ -1,18 +1,14 @@
 """Continuous ingestion of export lines, with a quarantine for those that do not fit their header."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thresher.functions.values import column, computed_once, or_empty, quoted
-from thresher.operators.small import small_table
+from thresher.functions.values import column, computed_once, or_empty
 from thresher.sources.delimited import FileHeaders
-from thresher.sources.storage import StoredPath
-from thresher.streaming.runner import start
-
-QUARANTINE_COLUMNS = "file_name string, line_no bigint, line_text string, reason string"
+from thresher.streaming.runner import AppendedTable
 
 
 class ExtractIngest:
@@ -23,60 +19,41 @@ class ExtractIngest:
     ``other_fields``. A line is quarantined as ``ragged``, ``keyless`` or from an ``unknown_file``.
     """
 
-    def __init__(self, lines: DataFrame, known_lines: DataFrame, output: str, key: str, columns: Sequence[str]):
-        self._lines, self._output, self._key = lines, output, key
-        self._columns = [name for name in columns if name != key]
-        self._headers = FileHeaders(known_lines, [key, *self._columns])
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        return start(self._lines.writeStream.foreachBatch(self._write_batch), self._output, every)
+    def __init__(self, lines: DataFrame, known_lines: DataFrame, output: str, key: str, columns: Iterable[str]):
+        texts = [name for name in columns if name != key]
+        headers = FileHeaders(known_lines, [key, *texts])
+        reason = (
+            F.when(F.isnull("surplus_fields"), "unknown_file")
+            .when(F.col("surplus_fields") != 0, "ragged")
+            .when(headers.field(key, "bigint").isNull(), "keyless")
+        )
+        judged = headers.split(lines, "left").withColumn("reason", computed_once(reason))
 
-    def accepted(self) -> DataFrame:
-        texts = "".join(f"{quoted(name)} string, " for name in self._columns)
-        others = "other_fields array<struct<name: string, value: string>>"
-        return self._read("accepted", f"file_name string, line_no bigint, {quoted(self._key)} bigint, {texts}{others}")
+        named_fields = F.arrays_zip("column_names", "fields").cast("array<struct<name: string, value: string>>")
+        has_others = F.size("column_names") > F.size(F.array_remove("positions", -1))
+        others = F.when(has_others, F.filter(named_fields, lambda _, place: ~F.array_contains("positions", place)))
+        accepted = judged.where("reason IS NULL").select(
+            "file_name",
+            "line_no",
+            headers.field(key, "bigint").alias(key),
+            *(headers.field(name).alias(name) for name in texts),
+            or_empty(others).alias("other_fields"),
+        )
+        refused = judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
+        self.accepted = AppendedTable(accepted, f"{output}/accepted")
+        self.quarantine = AppendedTable(refused, f"{output}/quarantine")
 
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine", QUARANTINE_COLUMNS)
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        """One query per table, so that each has the exactly-once guarantee of Spark's file sink."""
+        return [self.accepted.start(every), self.quarantine.start(every)]
 
     def summary(self, target: str) -> DataFrame:
         """Per file, counted from the written tables: its lines by outcome, and the accepted ones labelled ``1``."""
-        accepted = self.accepted().select("file_name", (F.trim(column(target)) == "1").alias("positive"))
-        lines = accepted.unionByName(self.quarantine().select("file_name", "reason"), allowMissingColumns=True)
+        accepted = self.accepted.read().select("file_name", (F.trim(column(target)) == "1").alias("positive"))
+        lines = accepted.unionByName(self.quarantine.read().select("file_name", "reason"), allowMissingColumns=True)
         return lines.groupBy("file_name").agg(
             F.expr("count_if(reason IS NULL) AS accepted"),
             F.expr("count_if(reason = 'ragged') AS ragged"),
             F.expr("count_if(reason = 'keyless') AS keyless"),
             F.count_if("positive").alias("positives"),
         )
-
-    def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        """Each batch has its own folders, so a batch that is replayed after a stop replaces its first attempt."""
-        key = self._headers.field(self._key, "bigint")
-        reason = (
-            F.when(F.isnull("surplus_fields"), "unknown_file")
-            .when(F.col("surplus_fields") != 0, "ragged")
-            .when(key.isNull(), "keyless")
-        )
-        named_fields = F.arrays_zip("column_names", "fields").cast("array<struct<name: string, value: string>>")
-        has_others = F.size("column_names") > F.size(F.array_remove("positions", -1))
-        others = or_empty(F.when(has_others, F.filter(named_fields, lambda _, at: ~F.array_contains("positions", at))))
-        judged = self._headers.split(lines, "left").withColumn("reason", computed_once(reason))
-        tables = {
-            "accepted": judged.where("reason IS NULL").select(
-                "file_name",
-                "line_no",
-                key.alias(self._key),
-                *(self._headers.field(name).alias(name) for name in self._columns),
-                others.alias("other_fields"),
-            ),
-            "quarantine": judged.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason"),
-        }
-        for name, rows in tables.items():
-            rows.write.mode("overwrite").parquet(f"{self._output}/{name}/batch={batch_id}")
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        spark, path = self._lines.sparkSession, f"{self._output}/{name}"
-        if not StoredPath(spark, path).exists():
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)

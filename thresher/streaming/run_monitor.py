@@ -10,19 +10,24 @@ from thresher.operators.runs import auc_limit, stop_state
 from thresher.sources.snapshots import SnapshotTable
 from thresher.streaming.runner import start
 
+SPAN_COLUMNS = (
+    "run_id bigint, span int, steps_seen bigint, batch_id bigint, "
+    "last struct<last_step: int, auc_train: double, candidates: int, has_probe: boolean>"
+)
 STATE_COLUMNS = "run_id bigint, models bigint, last_step int, auc_train double, candidates int, state string"
 
 
 class RunMonitor:
     """Keeps a stored table with each run's highest step, and whether the run should stop there or go on.
 
-    A run's state is its set of step numbers and a few figures of the highest one. Neither changes when a row is
-    repeated or arrives out of order.
+    Per span of 64 steps of a run, the stream remembers one bit per step and a few figures of the highest. That has a
+    fixed size, and does not change when a row is repeated or arrives out of order.
     """
 
     def __init__(self, run_log: DataFrame, settings: DataFrame, output: str):
         self._run_log, self._output = run_log, output
         self._limits = settings.select("run_id", "auc_limit")
+        self._spans = SnapshotTable(settings.sparkSession, f"{output}/spans", SPAN_COLUMNS)
         self._states = SnapshotTable(settings.sparkSession, f"{output}/states", STATE_COLUMNS)
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -33,23 +38,30 @@ class RunMonitor:
             F.size(candidate_features(variables)).alias("candidates"),
             probe_rank(variables).isNotNull().alias("has_probe"),
         )
-        runs = (
+        spans = (
             log_rows(self._run_log, ELIMINATION)
-            .groupBy("run_id")
-            .agg(F.size(F.collect_set("step")).cast("bigint").alias("models"), F.max(figures).alias("last"))
-            .select("run_id", "models", "last.*")
+            .groupBy("run_id", F.shiftright("step", 6).alias("span"))
+            .agg(F.expr("bit_or(shiftleft(1L, step & 63)) AS steps_seen"), F.max(figures).alias("last"))
         )
-        return start(runs.writeStream.outputMode("update").foreachBatch(self._publish), self._output, every)
+        return start(spans.writeStream.outputMode("update").foreachBatch(self._publish), self._output, every)
 
     def read(self) -> DataFrame:
         return self._states.read()
 
-    def _publish(self, changed_runs: DataFrame, _batch_id: int) -> None:
+    def _publish(self, changed_spans: DataFrame, batch_id: int) -> None:
+        """Both upserts give the same result when a batch is replayed after a stop."""
+        self._spans.upsert(changed_spans.withColumn("batch_id", F.lit(batch_id)), ["run_id", "span"])
+        changed_runs = (
+            self._spans.read()
+            .groupBy("run_id")
+            .agg(
+                F.sum(F.bit_count("steps_seen")).alias("models"),
+                F.max("last").alias("last"),
+                F.bool_or(F.col("batch_id") == batch_id).alias("changed"),
+            )
+            .where("changed")
+            .select("run_id", "models", "last.*")
+            .join(self._limits, "run_id", "left")
+        )
         state = stop_state(F.col("auc_train"), auc_limit(), F.col("has_probe"), F.col("candidates") > 0)
-        # The upsert reads the batch twice, which must not update the stream's state twice.
-        changed_runs.persist()
-        try:
-            states = changed_runs.join(self._limits, "run_id", "left").withColumn("state", state)
-            self._states.upsert(states.drop("has_probe", "auc_limit"), ["run_id"])
-        finally:
-            changed_runs.unpersist()
+        self._states.upsert(changed_runs.withColumn("state", state).drop("has_probe", "auc_limit"), ["run_id"])

@@ -5,6 +5,7 @@ query. Started again on the same folder, it goes on where it stopped. None of th
 with runs, models or months and not with rows, so a late row never has to be dropped.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -12,3 +13,17 @@ def start(writer: DataStreamWriter, output: str, every: str | None) -> Streaming
     """Run a batch at the interval ``every`` (such as ``'1 minute'``), or with None drain what is there and stop."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{output}/checkpoint").start()
+
+
+class AppendedTable:
+    """The Parquet table ``output/rows``, to which each row of a stream is appended exactly once."""
+
+    def __init__(self, rows: DataFrame, output: str):
+        self._rows, self._output = rows, output
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        writer = self._rows.writeStream.format("parquet").option("path", f"{self._output}/rows")
+        return start(writer, self._output, every)
+
+    def read(self) -> DataFrame:
+        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(f"{self._output}/rows")

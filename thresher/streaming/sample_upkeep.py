@@ -1,29 +1,14 @@
 """Keeps a keyed sample current, so that selection runs never reuse a stale one."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from thresher.settings import SAMPLE_FRACTION, SAMPLE_SEED
 from thresher.sources.samples import sample_rows
-from thresher.streaming.runner import start
+from thresher.streaming.runner import AppendedTable
 
 
-class SampleUpkeep:
-    """Appends the sampled rows of a stream to a Parquet folder. It needs no state, since the key alone decides."""
-
-    def __init__(
-        self, rows: DataFrame, output: str, key: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
-    ):
-        self._sampled = sample_rows(rows, fraction, seed, key)
-        self._output = output
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        return start(self._sampled.writeStream.format("parquet").option("path", self._path), self._output, every)
-
-    def read(self) -> DataFrame:
-        """The sample so far, with all columns."""
-        return self._sampled.sparkSession.read.schema(self._sampled.schema).parquet(self._path)
-
-    @property
-    def _path(self) -> str:
-        return f"{self._output}/sample"
+def sample_upkeep(
+    rows: DataFrame, output: str, key: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> AppendedTable:
+    """The sampled rows of a stream, with all columns, as a growing table. The key alone decides, so it has no state."""
+    return AppendedTable(sample_rows(rows, fraction, seed, key), output)
