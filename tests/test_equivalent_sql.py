@@ -1,17 +1,21 @@
 """Every job with an exact result equals its SQL statement, on realistic tables and on tables of odd values."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_same_table, duckdb_over
 from thresher.cli import ready_made_jobs
+from thresher.plans.parallel import side_by_side
 from thresher.queries.equivalent_sql import equivalent_sql
 
 STATEMENTS = equivalent_sql()
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_table(ready_made_jobs()[name](spark, folder), expected)
+def test_job_equals_its_sql(spark, medium_dir, awkward_dir, name):
+    def compare(folder: str) -> None:
+        expected = duckdb_over(folder).sql(STATEMENTS[name]).to_arrow_table()
+        assert_same_table(ready_made_jobs()[name](spark, folder), expected)
+
+    side_by_side(spark, [partial(compare, medium_dir), partial(compare, awkward_dir)])

@@ -230,7 +230,8 @@ def test_the_example_settings_state_the_defaults():
     "extra", ["typo = 1", "forward_curve = true", "[learner]\nsubsample = 0", "[elimination]\npolicy = 'x'"]
 )
 def test_bad_settings_are_refused(extra):
-    required = "".join(f"{name} = 'x'\n" for name in ("train", "valid", "dictionary", "output", "target"))
+    required = "".join(f"{name} = '{name}'\n" for name in ("train", "valid", "dictionary", "output", "target"))
+    JobSettings.from_toml(required)
     with pytest.raises(ValueError):
         JobSettings.from_toml(required + extra)
 

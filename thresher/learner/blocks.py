@@ -21,8 +21,6 @@ MIN_ROWS_PER_TASK = 2_500
 MAX_TASK_BYTES = 2**29
 # Roughly what the label and the cached margins add to a row.
 ROW_OVERHEAD_BYTES = 16
-# Up to this size per core, a shuffle that evens out the tasks costs less than one uneven pass.
-RESHUFFLE_BYTES = 2**26
 
 
 class Block(NamedTuple):
@@ -41,16 +39,20 @@ class EncodedTable(NamedTuple):
 
 
 def encode_table(df: DataFrame, label: Label, codings: Sequence[FeatureCoding], row_count: int) -> EncodedTable:
-    """Encode the ``row_count`` labelled rows of ``df`` and keep them in the shared folder."""
+    """Encode the ``row_count`` labelled rows of ``df``, and keep them in the shared folder in even partitions.
+
+    Blocks follow the stored order of the rows, so a tree's row sample does not depend on which columns are encoded.
+    They are stored before they are evened out, so a retry of that shuffle cannot lose or double a row.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     row_bytes = len(codings) + ROW_OVERHEAD_BYTES
     busy_cores = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
     tasks = max(2, busy_cores, math.ceil(row_count * row_bytes / MAX_TASK_BYTES))
-    block_rows = min(BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes)
+    rows_per_task = max(1, math.ceil(row_count / tasks))
+    blocks_per_task = math.ceil(rows_per_task / min(BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
+    block_rows = math.ceil(rows_per_task / blocks_per_task)
     values = [label.of(df), *feature_columns(df, codings)]
     rows = label.rows(df).select(*(value.alias(f"x{no}") for no, value in enumerate(values)))
-    if row_count * row_bytes <= cores * RESHUFFLE_BYTES:
-        rows = rows.repartition(tasks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block_id, batch in enumerate(in_blocks(batches, block_rows), TaskContext.get().partitionId() << 32):
@@ -58,7 +60,7 @@ def encode_table(df: DataFrame, label: Label, codings: Sequence[FeatureCoding],
             yield packed(Block(block_id, batch[0].to_numpy().astype(np.int8), codes, np.empty(0)))
 
     blocks = materialize(rows.mapInArrow(encode, "block_id long, labels binary, codes binary, margins binary"))
-    return EncodedTable(blocks.coalesce(tasks), list(codings), tasks)
+    return EncodedTable(materialize(blocks.repartitionByRange(tasks, "block_id")), list(codings), tasks)
 
 
 def packed(block: Block) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from thresher.learner.blocks import EncodedTable, packed, unpacked
-from thresher.learner.growth import GrowingModel, trees_per_pass
+from thresher.learner.growth import CELLS_PER_PASS, GrowingModel, trees_per_pass
 from thresher.learner.histograms import Request, sum_histograms
 from thresher.learner.model import BoostedModel
 from thresher.learner.trees import Forest
@@ -16,9 +16,8 @@ from thresher.settings import LearnerSettings
 
 # Tasks apply the newest trees on the fly; once there are this many, the margins are cached anew.
 TREES_BETWEEN_CACHES = 140
-# Bounds on the models that share their passes: each adds a margin per row, and its histograms to every task.
+# Each model that shares the passes adds a cached margin to every row.
 MODELS_PER_FIT = 8
-CELLS_PER_FIT = 2**23
 
 
 class ModelPlan(NamedTuple):
@@ -26,20 +25,21 @@ class ModelPlan(NamedTuple):
     settings: LearnerSettings
 
 
-def in_shared_fits(table: EncodedTable, plans: Sequence[ModelPlan]) -> Iterator[list[ModelPlan]]:
-    """The plans in order, in groups that are small enough to be fitted together."""
+def fit_in_groups(table: EncodedTable, plans: Sequence[ModelPlan]) -> Iterator[list[BoostedModel]]:
+    """The plans' models in order, in groups that were small enough to be fitted together."""
     code_counts = {coding.name: coding.code_count for coding in table.codings}
     group: list[ModelPlan] = []
     cells = 0
     for plan in plans:
-        needed = sum(map(code_counts.get, plan.features)) * trees_per_pass(plan.settings) * 2**plan.settings.max_depth
-        if group and (len(group) == MODELS_PER_FIT or cells + needed > CELLS_PER_FIT):
-            yield group
+        width = sum(code_counts[name] for name in plan.features)
+        needed = width * 2**plan.settings.max_depth * trees_per_pass(plan.settings, width)
+        if group and (len(group) == MODELS_PER_FIT or cells + needed > CELLS_PER_PASS):
+            yield fit_models(table, group)
             group, cells = [], 0
         group.append(plan)
         cells += needed
     if group:
-        yield group
+        yield fit_models(table, group)
 
 
 def fit_models(table: EncodedTable, plans: Sequence[ModelPlan]) -> list[BoostedModel]:

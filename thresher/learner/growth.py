@@ -17,6 +17,10 @@ from thresher.settings import LearnerSettings
 # Trees that finish in the same pass do not see each other, so together they take at most this share of a Newton step.
 STEP_PER_PASS = 0.5
 MAX_TREES_PER_PASS = 16
+# A short fit starts fewer trees together, so that most still build on earlier ones.
+MIN_PASSES = 25
+# A wide or deep one does too, so that a task's histograms stay within this many cells of 16 bytes.
+CELLS_PER_PASS = 2**23
 # The logistic loss is almost flat for confident predictions, where an unbounded Newton step would overshoot.
 MAX_NEWTON_STEP = 4.0
 MIN_GAIN = 1e-6
@@ -53,7 +57,7 @@ class GrowingModel:
         self._start_trees()
 
     def _start_trees(self) -> None:
-        wanted = int(not self.growing) if self.settings.sequential else trees_per_pass(self.settings)
+        wanted = int(not self.growing) if self.settings.sequential else trees_per_pass(self.settings, len(self._code))
         count = min(wanted, self.settings.ntrees - self._started)
         if count:
             self.growing[self._started] = Forest.blank(count, depth=0)
@@ -105,6 +109,8 @@ class GrowingModel:
         return sums.real**2 / (sums.imag + self.settings.reg_lambda)
 
 
-def trees_per_pass(settings: LearnerSettings) -> int:
-    """How many trees start together. Short fits start fewer, so that most trees still build on earlier ones."""
-    return max(1, min(int(STEP_PER_PASS / settings.learn_rate), MAX_TREES_PER_PASS, settings.ntrees // 25))
+def trees_per_pass(settings: LearnerSettings, width: int) -> int:
+    """How many trees start together, when one histogram has ``width`` cells."""
+    by_step = min(int(STEP_PER_PASS / settings.learn_rate), MAX_TREES_PER_PASS)
+    by_memory = CELLS_PER_PASS // max(1, width * 2**settings.max_depth)
+    return max(1, min(by_step, by_memory, settings.ntrees // MIN_PASSES))

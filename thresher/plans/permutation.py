@@ -1,6 +1,7 @@
 """Permutation importance (Breiman, 2001): the validation AUC that is lost when one feature's values are shuffled."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ UNSHUFFLED = -1
 
 def permutation_importance(study: Study, seed: int = 42) -> DataFrame:
     """Fit the baseline once, and rank the enabled features by the AUC that shuffling each one costs."""
-    (model,) = study.workbench.fit([ModelPlan(study.enabled, study.learner)])
+    (model,) = replace(study, valid=None).workbench.fit([ModelPlan(study.enabled, study.learner)])
     scored = shuffled_scores(model, study.valid, study.label, seed).persist()
     try:
         aucs = {row.shuffled: row.auc for row in roc_auc(scored, ["shuffled"]).collect()}

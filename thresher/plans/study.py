@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 from thresher.functions.values import column, number_of
 from thresher.functions.variables import PROBE
 from thresher.learner.blocks import EncodedTable, encode_table
-from thresher.learner.boosting import ModelPlan, fit_models, in_shared_fits
+from thresher.learner.boosting import ModelPlan, fit_in_groups
 from thresher.learner.encoding import learn_codings
 from thresher.learner.model import BoostedModel, score_blocks
 from thresher.operators.dictionary import Features, enabled_features
@@ -22,6 +22,7 @@ from thresher.operators.logged_models import METRICS
 from thresher.operators.metrics import areas, class_counts
 from thresher.operators.prepare import add_probe, normalize_columns, stack_splits
 from thresher.operators.rankings import ranked_features
+from thresher.plans.parallel import side_by_side
 from thresher.settings import LearnerSettings, ProbeSettings
 
 log = logging.getLogger(__name__)
@@ -42,19 +43,28 @@ class Workbench:
     ):
         self._splits = {"train": train} | ({} if valid is None else {"valid": valid})
         self._features, self._label, self._learner = features, label, learner
+        self._tables: dict[str, EncodedTable] = {}
         labels = stack_splits(self._splits, lambda df: df.select(label.of(df).alias("label")))
         counts = {row.split: row[1:] for row in class_counts(labels, ["split"]).collect()}
         self.train_rows, self.valid_rows = (sum(counts.get(split, ())) for split in ("train", "valid"))
         self.has_both_classes = min(counts.get("train", [0])) > 0
 
+    def encode(self) -> dict[str, EncodedTable]:
+        """The encoded tables by split. The first call makes them, so it must precede any use from several threads."""
+        if not self._tables:
+            train, rows = self._splits["train"], {"train": self.train_rows, "valid": self.valid_rows}
+            codings = learn_codings(self._label.rows(train), self._features, self._learner)
+            work = (partial(encode_table, df, self._label, codings, rows[split]) for split, df in self._splits.items())
+            self._tables = dict(zip(self._splits, side_by_side(train.sparkSession, work)))
+        return self._tables
+
     def fit(self, plans: Sequence[ModelPlan]) -> list[BoostedModel]:
         """One model per plan. Models share their passes over the table as far as memory allows."""
-        return [model for group in in_shared_fits(self._train, plans) for model in fit_models(self._train, group)]
+        return [model for models in fit_in_groups(self.encode()["train"], plans) for model in models]
 
     def evaluate(self, plans: Sequence[ModelPlan]) -> Iterator[Evaluation]:
         """Fit and judge one model per plan, in order, handing each one over as soon as it is done."""
-        for group in in_shared_fits(self._train, plans):
-            models = fit_models(self._train, group)
+        for models in fit_in_groups(self.encode()["train"], plans):
             yield from map(Evaluation, models, self.measure(models))
 
     def evaluate_features(self, features: Sequence[str]) -> Evaluation:
@@ -63,7 +73,7 @@ class Workbench:
 
     def measure(self, models: Sequence[BoostedModel]) -> list[dict[str, float | None]]:
         """The exact areas of models that were fitted here, all in one aggregation."""
-        scored = stack_splits({split: score_blocks(table, models) for split, table in self._tables.items()}).persist()
+        scored = stack_splits({split: score_blocks(table, models) for split, table in self.encode().items()}).persist()
         try:
             one_per_model_and_split = areas(scored, ["model", "split"]).collect()
         finally:
@@ -73,19 +83,6 @@ class Workbench:
             metrics[row.model] |= {f"auc_{row.split}": row.auc, f"prauc_{row.split}": row.prauc}
         return metrics
 
-    @cached_property
-    def _train(self) -> EncodedTable:
-        train = self._splits["train"]
-        codings = learn_codings(self._label.rows(train), self._features, self._learner)
-        return encode_table(train, self._label, codings, self.train_rows)
-
-    @cached_property
-    def _tables(self) -> dict[str, EncodedTable]:
-        tables = {"train": self._train}
-        if "valid" in self._splits:
-            tables["valid"] = encode_table(self._splits["valid"], self._label, self._train.codings, self.valid_rows)
-        return tables
-
 
 @dataclass(frozen=True, eq=False)
 class Study:

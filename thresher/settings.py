@@ -99,6 +99,7 @@ class JobSettings:
 
     def __post_init__(self):
         _require(bool(self.ranking) or not self.forward_curve, "The forward curve needs a ranking file")
+        _require(self.train != self.valid, "train and valid must be different tables")
         _require(len(self.classes) in (0, 2), "classes must be the negative and the positive target value")
 
     @classmethod
