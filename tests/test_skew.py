@@ -50,18 +50,16 @@ def test_neighbours_cross_slices_even_when_the_leading_order_column_ties(skewed)
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, monkeypatch, how):
-    names = spark.range(40).selectExpr("id AS key", "concat('k', id) AS name", "array(id) AS ids", "array('x') AS tags")
+    names = spark.range(40).selectExpr("int(id) AS key", "string(id) AS name", "array(id) AS ids", "array('x') AS tags")
     expected = skewed.join(names, "key", how).collect()
     assert_same_rows(lookup.Lookup(names, ["key"]).attach(skewed, how).collect(), expected)
 
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(lookup, "broadcast_limit", lambda _: 100)
     assert_same_rows(lookup.Lookup(names, ["key"]).attach(skewed, how).collect(), expected)
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark, skewed, monkeypatch, session_setting):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(lookup, "broadcast_limit", lambda _: 0)
     session_setting("spark.sql.adaptive.enabled", "false")
     joined = lookup.Lookup(spark.range(50).toDF("key"), ["key"]).attach(skewed)
     assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() >= 4

@@ -47,8 +47,7 @@ def test_a_restarted_stream_equals_the_batch_result(spark, awkward_dir, tmp_path
 
 
 def test_ingest_joins_headers_that_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(lookup, "broadcast_limit", lambda _: 0)
     expected = duckdb_over(awkward_dir).sql(equivalent_sql()["stream_extract_ingest"]).to_arrow_table()
     assert_same_table(streams.stream_extract_ingest(spark, awkward_dir), expected)
 

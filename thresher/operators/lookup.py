@@ -1,52 +1,58 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, NumericType, StringType, StructField
 
 from thresher.functions.values import column
+from thresher.operators.skew import even_cuts, heavy_hashes, key_hash
 from thresher.sources.storage import materialize
 
+# The limit unless spark.sql.autoBroadcastJoinThreshold allows more.
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_TASK = 1_000_000
-HOT_KEYS = 10_000
 
 
 class Lookup:
     """A table with one row per key, stored and measured once, that can be attached to larger tables.
 
-    It is broadcast if its measured size allows. Otherwise both sides are shuffled, and each of the heaviest keys is
-    spread over as many tasks as its row count needs. Every other key holds less than 1/``HOT_KEYS`` of the rows.
+    It is broadcast if its measured size allows. Otherwise both sides are shuffled, and each heavy key is spread over
+    as many tasks as its share of the rows needs.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = materialize(table)
         self._keys = list(keys)
         size = self.table.agg(F.sum(sum(map(_stored_bytes, table.schema), F.lit(16)))).first()[0]
-        self._fits_in_memory = (size or 0) <= BROADCAST_BYTES
+        self.fits_in_memory = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def attach(self, facts: DataFrame, how: str = "inner", like: DataFrame | None = None) -> DataFrame:
         """``facts`` with this table's columns; ``how`` is ``inner`` or ``left``.
 
-        A stream cannot be counted, so it needs a batch table ``like`` it to show which keys are heavy.
+        A stream cannot be measured, so it needs a batch table ``like`` it to show which keys are heavy.
         """
-        if self._fits_in_memory:
+        if self.fits_in_memory:
             return facts.join(F.broadcast(self.table), self._keys, how)
 
-        counted = like if facts.isStreaming else facts
-        ways = counted.groupBy(*self._keys).agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_ways"))
-        hot = F.broadcast(materialize(ways.where("_ways > 1").orderBy(F.desc("_ways")).limit(HOT_KEYS)))
+        # Hashing the keys as text gives both sides the same hash even if one stores them in a wider type.
+        key = key_hash([column(name).cast("string") for name in self._keys])
+        (cuts,) = even_cuts(like if facts.isStreaming else facts, key)
+        heavy = heavy_hashes(cuts)
+        spans = F.create_map(*map(F.lit, itertools.chain(*heavy.items()))).cast("map<int, int>")
+        ways = F.when(key.isin(list(heavy)), spans[key]).otherwise(1)
 
-        def salted(df: DataFrame, salt: str) -> DataFrame:
-            return df.join(hot, self._keys, "left").withColumn("_salt", F.expr(salt)).drop("_ways")
-
-        spread = salted(facts, "pmod(hash(spark_partition_id()), coalesce(_ways, 1))")
-        copies = salted(self.table, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+        # A salt by partition, unlike one by content, also divides rows that are copies of each other.
+        spread = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
         return spread.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return max(BROADCAST_BYTES, spark._jconf.autoBroadcastJoinThreshold())
+
+
 def _stored_bytes(field: StructField) -> Column:
     """Roughly what one value takes in a joined row."""
     value, stored = column(field.name), field.dataType

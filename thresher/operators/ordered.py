@@ -5,25 +5,17 @@ quantiles that the order column has in the *whole table*, so no (group, slice) i
 table. Windows run inside slices, and only one summary row per slice meets the rest of its group.
 """
 
-import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thresher.operators.skew import even_cuts, heavy_hashes, key_hash
 from thresher.sources.storage import materialize
 
 SLICE = "_slice"
-# There are a few slices per task, so that hashing them to tasks comes out even.
-SLICES_PER_TASK = 4
-MAX_SLICES = 8192
-
-
-def task_count(spark: SparkSession) -> int:
-    """The session's shuffle partitions, or its cores if those are more."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def with_slices(df: DataFrame, by: Sequence[str], order: str, like: DataFrame | None = None) -> DataFrame:
@@ -32,14 +24,10 @@ def with_slices(df: DataFrame, by: Sequence[str], order: str, like: DataFrame |
     One scan of ``like`` (by default ``df``) finds the cuts and the large groups. Both become constants of the plan, so
     a retried task puts every row in the same slice. Equal values share a slice, and a small group is a single slice.
     """
-    count = min(SLICES_PER_TASK * task_count(df.sparkSession), MAX_SLICES)
-    group = F.hash(F.lit(0), *by)
-    sketched = (df if like is None else like).select(F.col(order).alias("value"), group.alias("group"))
-    cuts, groups = sketched.approxQuantile(["value", "group"], [k / count for k in range(1, count)], 0.25 / count)
-    # A group that spans two quantiles of the group hashes holds more than a slice's share of the rows.
-    large = {int(first) for first, second in itertools.pairwise(groups) if first == second}
+    cuts, group_cuts = even_cuts(df if like is None else like, F.col(order), key_hash(by))
+    is_large = key_hash(by).isin(list(heavy_hashes(group_cuts)))
     sliced = Bucketizer(splits=sorted({-math.inf, 0.0, math.inf, *cuts}), inputCol=order, outputCol=SLICE).transform(df)
-    return sliced.withColumn(SLICE, F.when(group.isin(large), F.col(SLICE).cast("int")).otherwise(0))
+    return sliced.withColumn(SLICE, F.when(is_large, F.col(SLICE).cast("int")).otherwise(0))
 
 
 def running_totals(

@@ -13,7 +13,8 @@ from thresher.learner.encoding import code_type, encode_columns, feature_columns
 from thresher.learner.model import BoostedModel
 from thresher.operators.labels import Label
 from thresher.operators.metrics import roc_auc
-from thresher.operators.ordered import shuffled_positions, task_count
+from thresher.operators.ordered import shuffled_positions
+from thresher.operators.skew import task_count
 from thresher.operators.small import small_table
 from thresher.plans.study import Study
 from thresher.sources.storage import materialize

@@ -16,6 +16,7 @@ from thresher.functions.values import computed_once, has_format, parse_text, quo
 from thresher.operators.cells import on_all_cores
 from thresher.operators.lookup import Lookup
 from thresher.operators.prepare import lower_names, normalize_columns
+from thresher.sources.storage import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -70,13 +71,19 @@ def read_list(spark: SparkSession, path: str, required: Sequence[str]) -> DataFr
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path``, numbered from 0 within its file. Large files are read in blocks."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    """Every line of every file under ``path``, numbered from 0 within its file. Large files are read in blocks.
+
+    The text is scanned once and stored in the shared folder, because Spark may cut it into other blocks the next time.
+    """
+    scanned = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
+    stored = work_folder(spark, "lines")
+    scanned.write.parquet(stored)
+    lines = spark.read.schema(scanned.schema).parquet(stored)
     blocks = lines.groupBy("file_name", "block").agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
     shifts = blocks.select("file_name", "block", (lines_before - F.col("first_id")).alias("shift"))
@@ -85,32 +92,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 class FileHeaders:
-    """The header of every file in a table of lines, and where it puts the ``wanted`` lower-case columns."""
+    """The header of every file in a table of lines, and where it puts the ``wanted`` lower-case columns.
+
+    ``files`` has one row per file, with its ``header_no``, ``header_text`` and lower-cased ``column_names``.
+    """
 
     def __init__(self, lines: DataFrame, wanted: Sequence[str] = (), delimiter: str = PIPE):
-        self._lines = lines
-        self._wanted = list(wanted)
-        self._delimiter = delimiter
-        first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        # Finding the line numbers first keeps the text out of the aggregation, which would otherwise sort every line.
-        headers = Lookup(first_lines, ["file_name", "line_no"]).attach(lines)
+        self._lines, self._wanted, self._delimiter = lines, list(wanted), delimiter
+        # Bounding the line number first keeps nearly all text out of the aggregation, which would have to sort it.
+        (bound,) = lines.groupBy("file_name").agg(F.min("line_no").alias("lowest")).agg(F.max("lowest")).first()
         positions = [f"array_position(column_names, {_sql_text(name)}) - 1" for name in self._wanted]
         described = (
-            headers.select("file_name", F.col("line_no").alias("header_no"), F.col("line_text").alias("header_text"))
+            lines.where(F.col("line_no") <= bound)
+            .groupBy("file_name")
+            .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header_text"))
             .withColumn("column_names", F.transform(split_fields(F.col("header_text"), delimiter), F.lower))
             .withColumn("positions", F.expr(f"CAST(array({', '.join(positions)}) AS ARRAY<INT>)"))
         )
-        self._lookup = Lookup(described, ["file_name"])
-
-    @property
-    def files(self) -> DataFrame:
-        """One row per file, with ``header_text`` and the lower-cased ``column_names``."""
-        return self._lookup.table
+        by_file = Lookup(described, ["file_name"])
+        self.files, self._lookups = by_file.table, [by_file]
+        if not by_file.fits_in_memory:
+            # Very many files still share few headers, so two small lookups can often stand in for the large one.
+            keyed = self.files.withColumn("layout", F.xxhash64("header_text"))
+            self._lookups = [
+                Lookup(keyed.select("file_name", "header_no", "layout"), ["file_name"]),
+                Lookup(keyed.drop("file_name", "header_no").distinct(), ["layout"]),
+            ]
 
     def body_lines(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """The lines below each header that are not blank. ``how='left'`` keeps the lines of unknown files."""
-        with_header = self._lookup.attach(lines.where(~is_blank(F.col("line_text"))), how, like=self._lines)
-        return with_header.where("line_no IS DISTINCT FROM header_no")
+        lines, like = lines.where(~is_blank(F.col("line_text"))), self._lines
+        for lookup in self._lookups:
+            lines, like = lookup.attach(lines, how, like), lookup.table
+        return lines.where("line_no IS DISTINCT FROM header_no")
 
     def data_lines(self, lines: DataFrame, how: str = "inner") -> DataFrame:
         """:meth:`body_lines` without repeats of the header."""
