@@ -11,7 +11,7 @@ from tests.planted import KINDS
 from tests.support import pairwise_auc, stepwise_pr_auc
 from thresher.learner import blocks, boosting, histograms
 from thresher.learner.boosting import ModelPlan
-from thresher.learner.encoding import encode_columns, feature_columns
+from thresher.learner.encoding import encode_arrays, feature_arrays
 from thresher.learner.model import BoostedModel
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
@@ -77,8 +77,8 @@ def test_a_sequential_fit_equals_boosting_by_hand(planted, monkeypatch):
     (model,) = Workbench(planted[0], None, FEATURES, LABEL, settings).fit([ModelPlan(FEATURES.names, settings)])
 
     rows = LABEL.rows(planted[0])
-    values = rows.select("y", *feature_columns(rows, model.codings)).toArrow().combine_chunks().to_batches()[0]
-    codes = encode_columns(values.columns[1:], model.codings, values.num_rows)
+    values = rows.select("y", *feature_arrays(rows, model.codings)).toArrow().combine_chunks().to_batches()[0]
+    codes = encode_arrays(values["numbers"], values["levels"], model.codings)
     margins, gains = boost_by_hand(codes, values[0].to_numpy(), model.codings, settings)
     np.testing.assert_allclose(model.trees.margins(codes), margins, atol=1e-5)
     assert model.feature_gains() == pytest.approx({name: gains[name] for name in FEATURES.names}, rel=1e-4)

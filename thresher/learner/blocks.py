@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from thresher.functions.batches import in_blocks
-from thresher.learner.encoding import FeatureCoding, encode_columns, feature_columns
+from thresher.learner.encoding import FeatureCoding, encode_arrays, feature_arrays
 from thresher.operators.labels import Label
 from thresher.sources.storage import materialize
 
@@ -51,13 +51,12 @@ def encode_table(df: DataFrame, label: Label, codings: Sequence[FeatureCoding],
     rows_per_task = max(1, math.ceil(row_count / tasks))
     blocks_per_task = math.ceil(rows_per_task / min(BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
     block_rows = math.ceil(rows_per_task / blocks_per_task)
-    values = [label.of(df), *feature_columns(df, codings)]
-    rows = label.rows(df).select(*(value.alias(f"x{no}") for no, value in enumerate(values)))
+    rows = label.rows(df).select(label.of(df).cast("byte").alias("label"), *feature_arrays(df, codings))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block_id, batch in enumerate(in_blocks(batches, block_rows), TaskContext.get().partitionId() << 32):
-            codes = encode_columns(batch.columns[1:], codings, batch.num_rows)
-            yield packed(Block(block_id, batch[0].to_numpy().astype(np.int8), codes, np.empty(0)))
+            codes = encode_arrays(batch["numbers"], batch["levels"], codings)
+            yield packed(Block(block_id, batch["label"].to_numpy(), codes, np.empty(0)))
 
     blocks = materialize(rows.mapInArrow(encode, "block_id long, labels binary, codes binary, margins binary"))
     return EncodedTable(materialize(blocks.repartitionByRange(tasks, "block_id")), list(codings), tasks)

@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thresher.functions.values import level_of, number_of
+from thresher.functions.batches import level_columns, number_matrix
 from thresher.operators.cells import level_cells
 from thresher.operators.dictionary import Features
+from thresher.operators.prepare import levels_of, numbers_of
 from thresher.operators.quantiles import approx_edges
 from thresher.settings import LearnerSettings
 
@@ -41,11 +42,10 @@ class FeatureCoding(NamedTuple):
             return None
         return self.levels[code - 1] if code else MISSING_LEVEL
 
-    def encode(self, values: pa.Array) -> np.ndarray:
+    def encode(self, values: pa.Array | np.ndarray) -> np.ndarray:
         if self.is_categorical:
             return pc.index_in(values, pa.array(self.levels, values.type)).fill_null(-1).to_numpy() + 1
-        numbers = values.to_numpy(zero_copy_only=False)
-        return np.where(np.isnan(numbers), 0, np.searchsorted(self.edges, numbers) + 1)
+        return np.where(np.isnan(values), 0, np.searchsorted(self.edges, values) + 1)
 
 
 def learn_codings(train: DataFrame, features: Features, settings: LearnerSettings) -> list[FeatureCoding]:
@@ -74,9 +74,12 @@ def learn_codings(train: DataFrame, features: Features, settings: LearnerSetting
     return codings
 
 
-def feature_columns(df: DataFrame, codings: Sequence[FeatureCoding]) -> list[Column]:
-    """The values that :func:`encode_columns` expects."""
-    return [(level_of if coding.is_categorical else number_of)(df, coding.name) for coding in codings]
+def feature_arrays(df: DataFrame, codings: Sequence[FeatureCoding]) -> list[Column]:
+    """The columns ``numbers`` and ``levels`` that :func:`encode_arrays` expects."""
+    return [
+        numbers_of(df, [coding.name for coding in codings if not coding.is_categorical]).alias("numbers"),
+        levels_of(df, [coding.name for coding in codings if coding.is_categorical]).alias("levels"),
+    ]
 
 
 def code_type(codings: Sequence[FeatureCoding]) -> np.dtype:
@@ -84,11 +87,11 @@ def code_type(codings: Sequence[FeatureCoding]) -> np.dtype:
     return np.min_scalar_type(max((coding.code_count - 1 for coding in codings), default=0))
 
 
-def encode_columns(columns: Sequence[pa.Array], codings: Sequence[FeatureCoding], rows: int) -> np.ndarray:
-    """A matrix of codes with one row per feature."""
-    codes = np.empty((len(codings), rows), code_type(codings))
-    for no, (values, coding) in enumerate(zip(columns, codings)):
-        codes[no] = coding.encode(values)
+def encode_arrays(numbers: pa.ListArray, levels: pa.ListArray, codings: Sequence[FeatureCoding]) -> np.ndarray:
+    """A matrix of codes with one row per coding. Codings always list the numerical features first."""
+    codes = np.empty((len(codings), len(numbers)), code_type(codings))
+    for no, values in enumerate([*number_matrix(numbers), *level_columns(levels)]):
+        codes[no] = codings[no].encode(values)
     return codes
 
 

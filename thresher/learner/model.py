@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thresher.learner.blocks import EncodedTable, unpacked
-from thresher.learner.encoding import FeatureCoding, encode_columns, feature_columns
+from thresher.learner.encoding import FeatureCoding, encode_arrays, feature_arrays
 from thresher.learner.trees import Forest, probabilities
 from thresher.sources.storage import StoredPath
 
@@ -61,13 +61,11 @@ class BoostedModel(NamedTuple):
         """The predicted probability of the positive class for each row of ``df``, batch or stream; never null."""
         codings, trees = self
 
-        # The first argument only tells the batch size, which a model without features could not know otherwise.
         @F.arrow_udf("double")
-        def predict(*columns: pa.Array) -> pa.Array:
-            codes = encode_columns(columns[1:], codings, len(columns[0]))
-            return pa.array(probabilities(trees.margins(codes)))
+        def predict(numbers: pa.Array, levels: pa.Array) -> pa.Array:
+            return pa.array(probabilities(trees.margins(encode_arrays(numbers, levels, codings))))
 
-        return predict(F.lit(True), *feature_columns(df, codings))
+        return predict(*feature_arrays(df, codings))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the features, their encoding and the trees as one JSON file."""

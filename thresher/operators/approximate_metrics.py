@@ -1,4 +1,7 @@
-"""Both areas from a summary of fixed size per model. The scored rows are scanned twice and never shuffled."""
+"""Both areas from a summary of fixed size per model.
+
+The scored rows are scanned twice, and shuffled only if there are too many models to broadcast their bin edges.
+"""
 
 from collections.abc import Sequence
 

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thresher.functions.values import number_of
+from thresher.functions.batches import number_matrix
 from thresher.operators.cells import feature_name
 from thresher.operators.labels import Label
+from thresher.operators.prepare import numbers_of
 from thresher.operators.small import small_table
 
 MOMENTS = ("n", "mean_a", "mean_b", "squares_a", "squares_b", "products")
@@ -27,7 +28,7 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
     The correlation is null if either column is constant on the shared rows.
     """
-    numbers = df.select(*(number_of(df, name).alias(f"x{no}") for no, name in enumerate(names)))
+    numbers = df.select(numbers_of(df, names).alias("numbers"))
     partial = numbers.mapInArrow(_partition_moments, ", ".join(["a long", "b long", *(f"{m} double" for m in MOMENTS)]))
 
     pair = Window.partitionBy("a", "b")
@@ -90,9 +91,9 @@ def prune_correlated(df: DataFrame, names: Sequence[str], label: Label, threshol
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
     for batch in batches:
-        if batch.num_rows and batch.num_columns > 1:
-            moments = _moments(np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns]))
-            total = moments if total is None else _merged(total, moments)
+        values = number_matrix(batch["numbers"])
+        if len(values) > 1:
+            total = _moments(values) if total is None else _merged(total, _moments(values))
     if total is not None:
         a, b = np.triu_indices(total.shape[1], 1)
         yield pa.record_batch([a, b, *total[:, a, b]], names=["a", "b", *MOMENTS])

@@ -4,7 +4,6 @@ The information of all feature pairs comes from one pass over the table. Tasks c
 Spark adds those counts up, and only one entropy per pair is collected for the greedy choice.
 """
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thresher.functions.batches import in_blocks
-from thresher.functions.values import level_of, number_of
+from thresher.functions.batches import in_blocks, level_columns, number_matrix
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
+from thresher.operators.prepare import levels_of, numbers_of
 from thresher.operators.quantiles import with_decile_bins
 from thresher.operators.screening import labelled_rows, value_counts
 from thresher.operators.small import small_table
@@ -52,18 +51,15 @@ def information_matrix(df: DataFrame, features: Features, label: Label) -> np.nd
     """
     rows = labelled_rows(df, label)
     edges = _decile_edges(rows, features)
+    size = len(features.names) + 1
 
     def joint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, CELLS_PER_BLOCK // size):
             yield from _joint_counts(block, edges)
 
-    columns = [
-        *(number_of(rows, name) for name in features.numerical),
-        *(level_of(rows, name) for name in (*features.categorical, "_label")),
-    ]
-    size = len(columns)
+    numbers, levels = numbers_of(rows, features.numerical), levels_of(rows, [*features.categorical, "_label"])
     one_per_pair = (
-        rows.select(*(values.alias(f"x{no}") for no, values in enumerate(columns)))
+        rows.select(numbers.alias("numbers"), levels.alias("levels"))
         .mapInArrow(joint_counts, "pair long, bin_a string, bin_b string, n long")
         .groupBy("pair", "bin_a", "bin_b")
         .agg(F.sum("n").alias("n"))
@@ -90,11 +86,12 @@ def _decile_edges(rows: DataFrame, features: Features) -> list[list[float]]:
 
 def _joint_counts(block: pa.RecordBatch, edges: list[list[float]]) -> Iterator[pa.RecordBatch]:
     """The occupied joint bins of every two columns, a column with itself included."""
+    deciles = [
+        pa.array(np.searchsorted(cuts, numbers), mask=np.isnan(numbers))
+        for cuts, numbers in zip(edges, number_matrix(block["numbers"]))
+    ]
     codes, bins = [], []
-    for values, cuts in itertools.zip_longest(block.columns, edges):
-        if cuts is not None:
-            numbers = values.to_numpy(zero_copy_only=False)
-            values = pa.array(np.searchsorted(cuts, numbers), mask=np.isnan(numbers))
+    for values in (*deciles, *level_columns(block["levels"])):
         encoded = values.dictionary_encode(null_encoding="encode")
         codes.append(encoded.indices.to_numpy().astype(np.intp))
         bins.append(encoded.dictionary.cast(pa.string()))

@@ -23,9 +23,18 @@ def cast_loss_audit(
     splits: Mapping[str, DataFrame], features: Features, sentinels: Mapping[str, set[float]]
 ) -> DataFrame:
     """Per table and numerical feature: the rows that are null, lost by the cast, a declared sentinel, or good."""
-
-    def cells(df: DataFrame) -> DataFrame:
-        """A lost value becomes NaN, beside its text if it was stored as text."""
+    declared = F.lit([sorted(sentinels.get(name, ())) for name in features.numerical]).cast("array<array<double>>")
+    value = F.col("value")
+    is_sentinel = ~F.isnan(value) & F.array_contains(declared[F.col("feature_no")], value)
+    outcomes = {
+        "null_rows": value.isNull(),
+        "lost_rows": F.isnan(value),
+        "sentinel_rows": is_sentinel,
+        "good_rows": ~F.isnan(value) & ~is_sentinel,
+    }
+
+    def counts_by_lost_text(df: DataFrame) -> DataFrame:
+        """A lost value becomes NaN. Its text gets a prefix, since grouping is faster on empty text than on null."""
         types = dict(df.dtypes)
         lost = {name: F.expr(f"IF({quoted(name)} IS NULL, NULL, double('NaN'))") for name in types}
         values = [F.coalesce(number_of(df, name), lost.get(name, F.lit(None))) for name in features.numerical]
@@ -34,34 +43,25 @@ def cast_loss_audit(
             F.array(*texts).cast("array<string>").alias("texts"),
             F.array(*values).cast("array<double>").alias("numbers"),
         )
-        exploded = arrays.select("texts", F.posexplode("numbers").alias("feature_no", "value"))
-        return exploded.selectExpr("feature_no", "value", "IF(isnan(value), texts[feature_no], NULL) AS lost_text")
+        return (
+            arrays.select("texts", F.posexplode("numbers").alias("feature_no", "value"))
+            .groupBy("feature_no", F.expr("IF(isnan(value), coalesce('=' || texts[feature_no], ''), '') AS lost_text"))
+            .agg(*(F.count_if(condition).alias(name) for name, condition in outcomes.items()))
+        )
 
-    declared = F.lit([sorted(sentinels.get(name, ())) for name in features.numerical]).cast("array<array<double>>")
-    outcome = (
-        F.when(F.isnull("value"), "null")
-        .when(F.isnan("value"), "lost")
-        .when(F.array_contains(declared[F.col("feature_no")], F.col("value")), "sentinel")
-        .otherwise("good")
-    )
-    outcomes = ("null", "lost", "sentinel", "good")
+    commonest = F.expr("substr(min_by(lost_text, (-lost_rows, lost_text)) FILTER (WHERE lost_text <> ''), 2)")
     audit = (
-        stack_splits(splits, cells)
-        .groupBy("split", "feature_no", outcome.alias("outcome"), "lost_text")
-        .agg(F.count("*").alias("row_count"))
+        stack_splits(splits, counts_by_lost_text)
         .groupBy("split", "feature_no")
-        .agg(
-            *(F.expr(f"sum(row_count) FILTER (WHERE outcome = '{name}') AS {name}_rows") for name in outcomes),
-            F.expr("min_by(lost_text, (-row_count, lost_text)) FILTER (WHERE lost_text IS NOT NULL) AS commonest_lost"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in outcomes), commonest.alias("commonest_lost"))
     )
     return for_every_feature(audit, features.numerical, list(splits)).fillna(0)
 
 
 def numeric_profile(splits: Mapping[str, DataFrame], features: Features) -> DataFrame:
     """Exact counts, range, mean, median, spread and the commonest value's share, per table and numerical feature."""
-    cells = stack_splits(splits, lambda df: number_cells(on_all_cores(df), features))
-    counts = materialize(cells.groupBy("split", "feature_no", "value").agg(F.count("*").alias("n")))
+    cells = {split: number_cells(on_all_cores(df), features) for split, df in splits.items()}
+    counts = materialize(stack_splits(cells, lambda df: df.groupBy("feature_no", "value").agg(F.count("*").alias("n"))))
     values = counts.where("value IS NOT NULL").withColumn("amount", F.col("n") * F.col("value"))
     by = ["split", "feature_no"]
     ranked = running_totals(with_slices(values, by, "value"), by, ["value"], ["n", "amount"])

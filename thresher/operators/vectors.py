@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from thresher.functions.batches import number_matrix
 from thresher.functions.values import level_of
 from thresher.operators.cells import feature_name, level_cells
 from thresher.operators.dictionary import Features
@@ -104,7 +105,7 @@ def _vectors(batch: pa.RecordBatch, known: Mapping[int, pa.Table], size: int) ->
     A categorical's column holds its level if the feature is in ``known``, and otherwise already its slot.
     """
     rows = batch.num_rows
-    numbers = batch["numbers"].flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+    numbers = number_matrix(batch["numbers"]).T
     slots = np.empty((rows, batch.num_columns - 2), np.int32)
     for place, values in enumerate(batch.columns[2:]):
         no = numbers.shape[1] + place

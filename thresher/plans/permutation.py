@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thresher.learner.boosting import ModelPlan
-from thresher.learner.encoding import code_type, encode_columns, feature_columns
+from thresher.learner.encoding import code_type, encode_arrays, feature_arrays
 from thresher.learner.model import BoostedModel
 from thresher.operators.labels import Label
 from thresher.operators.metrics import roc_auc
@@ -51,15 +51,15 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
     codings, trees = model
 
     @F.arrow_udf("binary")
-    def packed_codes(*columns: pa.Array) -> pa.Array:
-        by_row = encode_columns(columns[1:], codings, len(columns[0])).T.copy()
+    def packed_codes(numbers: pa.Array, levels: pa.Array) -> pa.Array:
+        by_row = encode_arrays(numbers, levels, codings).T.copy()
         row_type = pa.binary(by_row.shape[1] * by_row.itemsize)
         return pa.Array.from_buffers(row_type, len(by_row), [None, pa.py_buffer(by_row.tobytes())]).cast(pa.binary())
 
     rows = label.rows(df).select(
         F.monotonically_increasing_id().alias("row_id"),
         label.of(df).alias("label"),
-        packed_codes(label.of(df), *feature_columns(df, codings)).alias("codes"),
+        packed_codes(*feature_arrays(df, codings)).alias("codes"),
     )
     rows = materialize(rows)
     donors = shuffled_positions(rows.selectExpr("row_id", "codes AS donated"), ["row_id"], seed + 1).drop("row_id")

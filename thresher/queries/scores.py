@@ -19,7 +19,7 @@ def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas of every scored model, estimated from a small summary without shuffling the scores."""
+    """Both areas of every scored model, estimated from a small summary of its scores."""
     return approx_areas(_scored(spark, data_dir), SCORED_MODEL)
 
 
