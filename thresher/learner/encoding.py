@@ -1,5 +1,6 @@
 """Features as small integer codes. Code 0 is a missing number, or a level that is null or unknown."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,9 @@ from thresher.operators.prepare import levels_of, numbers_of
 from thresher.operators.quantiles import approx_edges
 from thresher.settings import LearnerSettings
 
+log = logging.getLogger(__name__)
+
+# The name of code 0 of a categorical in importances and logs.
 MISSING_LEVEL = "missing(NA)"
 
 # Quantiles drawn per bin. A feature that is mostly one value then still gets fine bins for the rest.
@@ -71,6 +75,9 @@ def learn_codings(train: DataFrame, features: Features, settings: LearnerSetting
             codings.append(FeatureCoding(name, edges=edges))
         else:
             codings.append(FeatureCoding(name, levels=found[no].levels if no in found else []))
+    crowded = [coding.name for coding in codings if len(coding.levels or ()) == settings.max_levels]
+    if crowded:
+        log.warning("Levels beyond the %d commonest are split on together with nulls: %s", settings.max_levels, crowded)
     return codings
 
 

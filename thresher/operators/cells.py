@@ -6,7 +6,7 @@ as their place in ``Features.names`` and get their names back at the end.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thresher.operators.dictionary import Features
@@ -65,6 +65,7 @@ def for_every_feature(results: DataFrame, names: Sequence[str], splits: Sequence
 
 
 def rank_features(scores: DataFrame, score: str) -> DataFrame:
-    """Add ``rank`` to one row per feature: highest score first, ties in nine decimals and nulls by name."""
-    order = Window.orderBy(F.round(score, 9).desc_nulls_last(), "feature")
-    return scores.withColumn("rank", F.row_number().over(order))
+    """Add ``rank`` to one row per feature: highest non-negative score first, ties in nine decimals by name."""
+    rows = sorted(scores.collect(), key=lambda row: (-round(row[score] or 0, 9), row.feature))
+    ranked = (row.asDict() | {"rank": rank} for rank, row in enumerate(rows, start=1))
+    return small_table(scores.sparkSession, ranked, f"{scores.schema.toDDL()}, rank int")

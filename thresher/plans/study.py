@@ -1,4 +1,4 @@
-"""What every workflow starts from: the two tables, their features and label, and a way to fit and judge models."""
+"""What every workflow starts from: the two tables, their features and label, and a way to fit and measure models."""
 
 import logging
 from collections.abc import Iterator, Sequence
@@ -63,12 +63,12 @@ class Workbench:
         return [model for models in fit_in_groups(self.encode()["train"], plans) for model in models]
 
     def evaluate(self, plans: Sequence[ModelPlan]) -> Iterator[Evaluation]:
-        """Fit and judge one model per plan, in order, handing each one over as soon as it is done."""
+        """Fit and measure one model per plan, in order, handing each one over as soon as it is done."""
         for models in fit_in_groups(self.encode()["train"], plans):
             yield from map(Evaluation, models, self.measure(models))
 
     def evaluate_features(self, features: Sequence[str]) -> Evaluation:
-        """Fit and judge a single model with the workbench's own settings."""
+        """Fit and measure a single model with the workbench's own settings."""
         return next(self.evaluate([ModelPlan(features, self._learner)]))
 
     def measure(self, models: Sequence[BoostedModel]) -> list[dict[str, float | None]]:

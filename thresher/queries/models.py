@@ -77,7 +77,7 @@ def resume_probe_elimination(
 
 
 def probe_elimination_grouped(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The safer elimination: judge whole features, stop on validation AUC, and select the last step at the limit."""
+    """The safer elimination: rank whole features, stop on validation AUC, and select the last step at the limit."""
     study = _study(DataFolder(spark, data_dir), probe=SUBSCRIBER_PROBE)
     rule = EliminationRule(policy="grouped", stop_on="auc_valid")
     return elimination.probe_elimination(study, output or work_folder(spark, "elimination"), rule).select(

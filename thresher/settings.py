@@ -3,6 +3,7 @@
 import tomllib
 from dataclasses import dataclass, field, fields
 
+# Defaults of a selection run: the AUC needed to keep eliminating, and how its samples are drawn.
 AUC_LIMIT = 0.85
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 1234
