@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session gets a temporary one if it is unset."""
@@ -15,6 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="thresher-")
+        StoredPath(spark, folder).discard_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -31,6 +36,47 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, readable by column, and of a size that the planner knows.
+
+    The table is removed when the application ends.
+    """
+    folder = StoredPath(df.sparkSession, work_folder(df.sparkSession, "table"))
+    table = _write_and_reread(df, folder)
+    folder.discard_at_exit()
+    return table
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like :func:`stored`, whose tables are removed as soon as the block ends."""
+    made: list[StoredPath] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        folder = StoredPath(df.sparkSession, work_folder(df.sparkSession, "scratch"))
+        made.append(folder)
+        return _write_and_reread(df, folder)
+
+    try:
+        yield store
+    finally:
+        for folder in made:
+            folder.discard()
+
+
+def _write_and_reread(df: DataFrame, folder: "StoredPath") -> DataFrame:
+    """The written table replaces the shuffles behind it, so their files are freed now, not at a garbage collection."""
+    spark = df.sparkSession
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(str(folder))
+    finally:
+        if earlier != "true":
+            spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+    return spark.read.schema(df.schema).parquet(str(folder))
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier result at ``path``, for the jobs whose purpose that is.
 
@@ -111,6 +157,10 @@ class StoredPath:
         """Remove a folder that the caller itself wrote earlier in this run."""
         self._files.delete(self._path, True)
 
+    def discard_at_exit(self) -> None:
+        """Have such a folder removed when the application ends."""
+        self._files.deleteOnExit(self._path)
+
     def _plain_files(self):
         """The file system without checksum side files, which make a log unreadable once a person has edited it."""
         return self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files
