@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from tests.planted import KINDS
 from tests.support import pairwise_auc, stepwise_pr_auc
-from thresher.learner import blocks, boosting, histograms
+from thresher.learner import blocks, boosting, encoding, passes
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.encoding import encode_arrays, feature_arrays
+from thresher.learner.histograms import TreeRows
 from thresher.learner.model import BoostedModel
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
 from thresher.operators.vectors import SlotLayout
-from thresher.plans.study import Workbench
+from thresher.plans.study import Segments, Workbench
 from thresher.settings import LearnerSettings
 
 LABEL = Label("y")
 FEATURES = Features.of([name for name, kind in KINDS.items() if kind == "Numerical"], KINDS)
 SHORT = LearnerSettings(ntrees=8, max_depth=3, learn_rate=0.4)
+# The same model, with a Spark job for every pass.
+IN_JOBS = replace(SHORT, one_task_mb=0)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,11 @@ def short_model(workbench) -> BoostedModel:
 
 def assert_same_trees(got: BoostedModel, wanted: BoostedModel) -> None:
     for own, other in zip(got.trees, wanted.trees):
-        np.testing.assert_allclose(own, other, rtol=1e-6, atol=1e-6)
+        np.testing.assert_array_equal(own, other)
+
+
+def fit(table, features: Features, settings: LearnerSettings) -> BoostedModel:
+    return Workbench(table, None, features, LABEL, settings).fit([ModelPlan(features.names, settings)])[0]
 
 
 def boost_by_hand(codes, labels, codings, settings):
@@ -71,10 +78,11 @@ def boost_by_hand(codes, labels, codings, settings):
     return margins, gains
 
 
-def test_a_sequential_fit_equals_boosting_by_hand(planted, monkeypatch):
+@pytest.mark.parametrize("schedule", [SHORT, IN_JOBS])
+def test_a_fit_equals_boosting_by_hand(planted, monkeypatch, schedule):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 700)
-    settings = replace(SHORT, ntrees=4, subsample=1, col_sample_rate_per_tree=1, scale_pos_weight=2, sequential=True)
-    (model,) = Workbench(planted[0], None, FEATURES, LABEL, settings).fit([ModelPlan(FEATURES.names, settings)])
+    settings = replace(schedule, ntrees=4, subsample=1, col_sample_rate_per_tree=1, scale_pos_weight=2)
+    model = fit(planted[0], FEATURES, settings)
 
     rows = LABEL.rows(planted[0])
     values = rows.select("y", *feature_arrays(rows, model.codings)).toArrow().combine_chunks().to_batches()[0]
@@ -84,13 +92,23 @@ def test_a_sequential_fit_equals_boosting_by_hand(planted, monkeypatch):
     assert model.feature_gains() == pytest.approx({name: gains[name] for name in FEATURES.names}, rel=1e-4)
 
 
-def test_overlapping_trees_match_sequential_ones_in_quality_and_importance(workbench):
-    settings = LearnerSettings(ntrees=100, max_depth=2, learn_rate=0.1)
-    plans = [ModelPlan(FEATURES.names, own) for own in (settings, replace(settings, sequential=True))]
-    overlapping, sequential = workbench.evaluate(plans)
-    assert overlapping.model.trees.tree_count == sequential.model.trees.tree_count == 100
-    assert overlapping.metrics == pytest.approx(sequential.metrics, abs=0.005)
-    assert overlapping.model.feature_shares() == pytest.approx(sequential.model.feature_shares(), abs=0.03)
+def test_a_longer_fit_only_adds_trees_and_a_step_bound_is_optional(workbench, short_model):
+    variants = replace(SHORT, ntrees=100), replace(SHORT, max_delta_step=0.5)
+    longer, bounded = workbench.fit([ModelPlan(FEATURES.names, settings) for settings in variants])
+    assert_same_trees(longer._replace(trees=longer.trees.select(slice(8))), short_model)
+    assert abs(bounded.trees.leaf_value).max() == pytest.approx(0.2) and abs(short_model.trees.leaf_value).max() > 0.5
+
+
+def test_the_order_and_partitioning_of_the_rows_change_nothing(planted, short_model, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 250)
+    rearranged = planted[0].repartition(5, "segment").sortWithinPartitions("y")
+    assert_same_trees(fit(rearranged, FEATURES, IN_JOBS), short_model)
+
+
+def test_rows_are_sampled_afresh_for_every_tree(workbench):
+    (block,) = blocks.evened_out(list(blocks.unpacked(workbench.encode()["train"].blocks.toArrow().to_batches())))
+    samples = np.array([TreeRows.of(block, block.codes, 0.0, no, SHORT).sampled for no in range(400)])
+    assert samples.mean(axis=1) == pytest.approx(0.8, abs=0.04) and samples.mean(axis=0) == pytest.approx(0.8, abs=0.1)
 
 
 def test_held_out_quality_matches_mllib(planted, workbench, short_model):
@@ -103,26 +121,35 @@ def test_held_out_quality_matches_mllib(planted, workbench, short_model):
 
 
 def test_a_model_is_the_same_whichever_others_share_its_passes(workbench, short_model):
-    other = ModelPlan(["spend"], replace(SHORT, max_depth=1, ntrees=2))
-    assert_same_trees(workbench.fit([other, ModelPlan(FEATURES.names, SHORT)])[1], short_model)
+    other = ModelPlan(["spend"], replace(IN_JOBS, max_depth=1, ntrees=2))
+    assert_same_trees(workbench.fit([other, ModelPlan(FEATURES.names, IN_JOBS)])[1], short_model)
 
 
-def test_the_paths_for_large_tables_give_the_same_model(workbench, short_model, monkeypatch):
-    monkeypatch.setattr(histograms, "FETCH_BYTES", 0)
-    monkeypatch.setattr(histograms, "CELLS_PER_PIECE", 100)
-    monkeypatch.setattr(histograms, "ROWS_PER_COMBINATION", 1)
-    monkeypatch.setattr(boosting, "TREES_BETWEEN_CACHES", 3)
-    assert_same_trees(workbench.fit([ModelPlan(FEATURES.names, SHORT)])[0], short_model)
+def test_limits_on_memory_split_the_work_and_leave_the_model_alone(workbench, short_model, monkeypatch):
+    for name, value in {"CELLS_PER_PASS": 70, "FETCH_BYTES": 0, "CELLS_PER_PIECE": 30, "FAN_IN": 3}.items():
+        monkeypatch.setattr(passes, name, value)
+    (model,) = workbench.fit([ModelPlan(FEATURES.names, replace(IN_JOBS, ntrees=2))])
+    assert_same_trees(model, short_model._replace(trees=short_model.trees.select(slice(2))))
 
 
 def test_losing_every_cache_before_each_pass_changes_nothing(spark, workbench, short_model, monkeypatch):
     def after_a_loss(*arguments):
         spark.catalog.clearCache()
-        return histograms.sum_histograms(*arguments)
+        return passes.sum_histograms(*arguments)
 
     monkeypatch.setattr(boosting, "TREES_BETWEEN_CACHES", 3)
     monkeypatch.setattr(boosting, "sum_histograms", after_a_loss)
-    assert_same_trees(workbench.fit([ModelPlan(FEATURES.names, SHORT)])[0], short_model)
+    assert_same_trees(workbench.fit([ModelPlan(FEATURES.names, IN_JOBS)])[0], short_model)
+
+
+def test_segments_that_share_passes_get_the_models_of_their_own_rows(planted, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_BETWEEN_CACHES", 3)
+    together = Workbench(planted[0], None, FEATURES, LABEL, SHORT, segments=Segments("segment", ["", "d", "c"]))
+    models = together.fit([ModelPlan(FEATURES.names, own, no) for own in (IN_JOBS, SHORT) for no in (0, 2)])
+    alone = fit(planted[0].where("segment = 'c'"), FEATURES, SHORT)
+    for model in models[1::2]:
+        assert model.codings == alone.codings
+        assert_same_trees(model, alone)
 
 
 def test_each_tree_sees_only_its_share_of_the_features(workbench):
@@ -145,9 +172,23 @@ def test_a_saved_model_scores_every_row_as_it_was_measured(spark, planted, workb
     assert 0 < first == second < 1
 
 
-def test_a_level_of_a_wide_categorical_is_found(spark):
-    table = spark.range(12_000).select(F.concat(F.lit("v"), F.col("id") % 600).alias("site"))
-    table = table.withColumn("y", (F.col("site") == "v599").cast("int"))
-    settings = replace(SHORT, ntrees=2)
-    (model,) = Workbench(table, None, Features.of([], ["site"]), LABEL, settings).fit([ModelPlan(["site"], settings)])
-    assert [entry.variable for entry in model.importances()] == ["site.v599"]
+def test_a_rare_level_among_thousands_is_found_by_name_whether_listed_or_hashed(spark, monkeypatch, tmp_path):
+    # 6,000 levels of ten rows each, and a rarer one that alone predicts the label.
+    site = F.when(F.col("id") < 60_000, F.concat(F.lit("v"), F.col("id") % 6000)).otherwise("rare")
+    table = spark.range(60_008).select(site.alias("site"), (F.col("id") % 7).alias("noise"), "id")
+    table = table.withColumn("y", ((F.col("site") == "rare") | (F.col("id") % 101 == 0)).cast("int"))
+    features, settings = Features.of(["noise"], ["site"]), replace(SHORT, ntrees=3, max_depth=2)
+    workbench = Workbench(table, None, features, LABEL, settings)
+    hashed = workbench.fit([ModelPlan(features.names, own) for own in (settings, replace(settings, one_task_mb=0))])
+    assert hashed[0].codings[1].is_wide and hashed[0].importances()[0].variable == "site.rare"
+    assert_same_trees(*hashed)
+
+    monkeypatch.setattr(encoding, "LISTED_LEVELS", 10_000)
+    listed = fit(table, features, settings)
+    assert not listed.codings[1].is_wide and listed.importances() == hashed[0].importances()
+
+    hashed[0].save(spark, str(tmp_path / "model.json"))
+    loaded = BoostedModel.load(spark, str(tmp_path / "model.json"))
+    new = spark.createDataFrame([("rare", 1), ("v1", 1), ("unseen", 1), (None, 1)], "site string, noise int")
+    scores, same_scores = zip(*new.select(loaded.log_odds(new), listed.log_odds(new)).collect())
+    assert scores == same_scores and scores[0] > scores[1] == scores[2]

@@ -1,5 +1,6 @@
 """Gradient-boosted trees, fitted by Spark aggregations over a binned copy of the training table.
 
-Feature selection refits the same table dozens of times, so the table is binned once and every pass over it serves many
-trees and, where they are independent, many models.
+Feature selection refits the same table dozens of times, so the table is binned once, and independent models share their
+passes over it. A model depends on its rows, settings and seed alone: bin edges are exact quantiles, row samples come
+from a hash of the row, and sums are whole numbers, so neither the layout of the table nor the cluster can change it.
 """

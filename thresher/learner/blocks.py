@@ -1,82 +1,120 @@
 """A labelled table as a DataFrame of encoded blocks, at about one byte per cell."""
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thresher.functions.batches import in_blocks
-from thresher.learner.encoding import FeatureCoding, encode_arrays, feature_arrays
+from thresher.learner.encoding import SEGMENT, Encoding, encode_arrays, hashed_where
+from thresher.learner.trees import Codes
+from thresher.operators.cells import on_all_cores
+from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
+from thresher.operators.prepare import levels_of, numbers_of
 from thresher.sources.storage import materialize
 
 # Enough rows to hide the cost of calling numpy, and few enough for a block's working arrays to stay in the CPU cache.
 BLOCK_ROWS = 32_768
 MAX_BLOCK_BYTES = 2**23
-MIN_ROWS_PER_TASK = 2_500
 MAX_TASK_BYTES = 2**29
-# Roughly what the label and the cached margins add to a row.
+# Roughly what the label, the draw and a cached margin add to a row.
 ROW_OVERHEAD_BYTES = 16
 
+BLOCK_COLUMNS = "segment long, labels binary, draws binary, codes array<binary>, margins array<binary>"
+
 
 class Block(NamedTuple):
-    """``codes`` has a row per feature. ``margins`` has a row per model being fitted, or none at the start of a fit."""
+    """Rows of one segment. ``draws`` decide which trees learn from a row. ``margins`` has an array per model."""
 
-    block_id: int
+    segment: int
     labels: np.ndarray
-    codes: np.ndarray
-    margins: np.ndarray
+    draws: np.ndarray
+    codes: Codes
+    margins: Sequence[np.ndarray] = ()
 
 
 class EncodedTable(NamedTuple):
     blocks: DataFrame
-    codings: list[FeatureCoding]
+    encoding: Encoding
+    segment_bytes: list[int]
     tasks: int
 
+    def places(self, features: Sequence[str]) -> list[int]:
+        """Where a block has the codes of these features."""
+        by_name = {coding.name: no for no, coding in enumerate(self.encoding.codings[0])}
+        return [by_name[name] for name in features]
+
 
-def encode_table(df: DataFrame, label: Label, codings: Sequence[FeatureCoding], row_count: int) -> EncodedTable:
-    """Encode the ``row_count`` labelled rows of ``df``, and keep them in the shared folder in even partitions.
+def encode_table(
+    df: DataFrame, label: Label, features: Features, encoding: Encoding, drawn_by: Features, segment_rows: Sequence[int]
+) -> EncodedTable:
+    """Encode the labelled rows of ``df`` where they lie, and keep them in the shared folder.
 
-    Blocks follow the stored order of the rows, so a tree's row sample does not depend on which columns are encoded.
-    They are stored before they are evened out, so a retry of that shuffle cannot lose or double a row.
+    A row's draw is a hash of its values of ``drawn_by``. So it does not depend on where the row is stored or on which
+    other columns are encoded, and rows that are equal in those features enter a tree's sample together.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    row_bytes = len(codings) + ROW_OVERHEAD_BYTES
-    busy_cores = min(cores, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    tasks = max(2, busy_cores, math.ceil(row_count * row_bytes / MAX_TASK_BYTES))
-    rows_per_task = max(1, math.ceil(row_count / tasks))
-    blocks_per_task = math.ceil(rows_per_task / min(BLOCK_ROWS, MAX_BLOCK_BYTES // row_bytes))
-    block_rows = math.ceil(rows_per_task / blocks_per_task)
-    rows = label.rows(df).select(label.of(df).cast("byte").alias("label"), *feature_arrays(df, codings))
+    codings = encoding.codings
+    row_bytes = [sum(coding.code_type.itemsize for coding in own) + ROW_OVERHEAD_BYTES for own in codings]
+    block_rows = max(1, min(BLOCK_ROWS, MAX_BLOCK_BYTES // max(row_bytes)))
+
+    levels = levels_of(df, features.categorical)
+    is_wide = [[coding.is_wide for coding in own if coding.is_categorical] for own in codings]
+    if any(map(any, is_wide)):
+        levels = hashed_where(levels, F.lit(is_wide)[F.col(SEGMENT)])
+    rows = on_all_cores(label.rows(df)).select(
+        SEGMENT,
+        label.of(df).cast("byte").alias("label"),
+        F.xxhash64(numbers_of(df, drawn_by.numerical), levels_of(df, drawn_by.categorical)).alias("draw"),
+        numbers_of(df, features.numerical).alias("numbers"),
+        levels.alias("levels"),
+    )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_id, batch in enumerate(in_blocks(batches, block_rows), TaskContext.get().partitionId() << 32):
-            codes = encode_arrays(batch["numbers"], batch["levels"], codings)
-            yield packed(Block(block_id, batch["label"].to_numpy(), codes, np.empty(0)))
+        for segment, runs in itertools.groupby(_segment_runs(batches), lambda run: run[SEGMENT][0].as_py()):
+            for batch in in_blocks(runs, block_rows):
+                codes = encode_arrays(batch["numbers"], batch["levels"], codings[segment])
+                yield packed(Block(segment, batch["label"].to_numpy(), batch["draw"].to_numpy().astype("u4"), codes))
 
-    blocks = materialize(rows.mapInArrow(encode, "block_id long, labels binary, codes binary, margins binary"))
-    return EncodedTable(materialize(blocks.repartitionByRange(tasks, "block_id")), list(codings), tasks)
+    blocks = (rows.sortWithinPartitions(SEGMENT) if len(codings) > 1 else rows).mapInArrow(encode, BLOCK_COLUMNS)
+    segment_bytes = [count * size for count, size in zip(segment_rows, row_bytes)]
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(sum(segment_bytes) / MAX_TASK_BYTES))
+    return EncodedTable(materialize(blocks).coalesce(tasks), encoding, segment_bytes, tasks)
 
 
 def packed(block: Block) -> pa.RecordBatch:
     """A block as one DataFrame row."""
-    return pa.record_batch([[block.block_id], *([array.tobytes()] for array in block[1:])], names=Block._fields)
+    lists = (pa.array([[array.tobytes() for array in arrays]], pa.list_(pa.binary())) for arrays in block[3:])
+    return pa.record_batch([[block.segment], [block.labels.tobytes()], [block.draws.tobytes()], *lists], Block._fields)
 
 
-def unpacked(batches: Iterator[pa.RecordBatch], feature_count: int) -> Iterator[Block]:
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks of one task, as views of the Arrow buffers."""
     for batch in batches:
-        for block_id, *arrays in zip(*batch.columns):
-            labels, codes, margins = (array.as_buffer() for array in arrays)
-            rows = labels.size
-            code_type = np.uint16 if codes.size > rows * feature_count else np.uint8
+        for segment, labels, draws, codes, margins in zip(*batch.select(Block._fields).columns):
+            labels, codes = np.frombuffer(labels.as_buffer(), np.int8), [own.as_buffer() for own in codes]
             yield Block(
-                block_id.as_py(),
-                np.frombuffer(labels, np.int8),
-                np.frombuffer(codes, code_type).reshape(-1, rows),
-                np.frombuffer(margins).reshape(-1, rows),
+                segment.as_py(),
+                labels,
+                np.frombuffer(draws.as_buffer(), np.uint32),
+                [np.frombuffer(own, f"u{own.size // len(labels)}") for own in codes],
+                [np.frombuffer(own.as_buffer()) for own in margins],
             )
+
+
+def evened_out(blocks: Sequence[Block]) -> list[Block]:
+    """The rows of one segment's blocks in as few blocks as possible."""
+    columns = [np.concatenate(parts) for parts in zip(*((own.labels, own.draws, *own.codes) for own in blocks))]
+    pieces = zip(*(np.array_split(column, math.ceil(len(column) / BLOCK_ROWS)) for column in columns))
+    return [Block(blocks[0].segment, labels, draws, codes) for labels, draws, *codes in pieces]
+
+
+def _segment_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bounds = np.flatnonzero(np.diff(batch[SEGMENT].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:end] for start, end in itertools.pairwise(bounds))

@@ -1,93 +1,161 @@
-"""The fitting loop: one Spark job per pass, shared by all models that are fitted together."""
+"""The fitting loop: one pass over the table for each level of each tree.
 
+A pass is a Spark job, shared by all models that are fitted together. Rows that make up less than one partition (see
+``LearnerSettings.one_task_mb``) would give a long series of one-task jobs, so there each model gets one task that makes
+all of its passes. The sums are whole numbers, so the trees are the same either way, to the last bit.
+"""
+
+import itertools
+import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thresher.learner.blocks import EncodedTable, packed, unpacked
-from thresher.learner.growth import CELLS_PER_PASS, GrowingModel, trees_per_pass
-from thresher.learner.histograms import Request, sum_histograms
+from thresher.learner.blocks import Block, EncodedTable, evened_out, packed, unpacked
+from thresher.learner.encoding import FeatureCoding
+from thresher.learner.growth import GrowingModel, level_splits
+from thresher.learner.histograms import TreeRows, sum_by_cell
 from thresher.learner.model import BoostedModel
+from thresher.learner.passes import Request, best_levels, sum_histograms
 from thresher.learner.trees import Forest
 from thresher.settings import LearnerSettings
 
 # Tasks apply the newest trees on the fly; once there are this many, the margins are cached anew.
-TREES_BETWEEN_CACHES = 140
-# Each model that shares the passes adds a cached margin to every row.
+TREES_BETWEEN_CACHES = 20
+# Each model of a segment that shares the passes adds a cached margin to every row of it.
 MODELS_PER_FIT = 8
 
 
 class ModelPlan(NamedTuple):
     features: Sequence[str]
     settings: LearnerSettings
+    segment: int = 0
+
+
+class _Fit(NamedTuple):
+    """A plan with its features' places in a block, and their codings."""
+
+    segment: int
+    columns: list[int]
+    codings: list[FeatureCoding]
+    settings: LearnerSettings
 
 
 def fit_in_groups(table: EncodedTable, plans: Sequence[ModelPlan]) -> Iterator[list[BoostedModel]]:
     """The plans' models in order, in groups that were small enough to be fitted together."""
-    code_counts = {coding.name: coding.code_count for coding in table.codings}
     group: list[ModelPlan] = []
-    cells = 0
     for plan in plans:
-        width = sum(code_counts[name] for name in plan.features)
-        needed = width * 2**plan.settings.max_depth * trees_per_pass(plan.settings, width)
-        if group and (len(group) == MODELS_PER_FIT or cells + needed > CELLS_PER_PASS):
+        if sum(other.segment == plan.segment for other in group) == MODELS_PER_FIT:
             yield fit_models(table, group)
-            group, cells = [], 0
+            group = []
         group.append(plan)
-        cells += needed
     if group:
         yield fit_models(table, group)
 
 
 def fit_models(table: EncodedTable, plans: Sequence[ModelPlan]) -> list[BoostedModel]:
-    """Fit one model per plan. A model comes out the same whichever others are fitted with it.
+    """Fit one model per plan. A model comes out the same whichever others are fitted with it."""
+    small, large = {}, {}
+    for no, (features, settings, segment) in enumerate(plans):
+        used = {place: own for place, own in enumerate(table.encoding.codings[segment]) if own.name in features}
+        fits_one_task = 0 < table.segment_bytes[segment] <= settings.one_task_mb * 2**20
+        (small if fits_one_task else large)[no] = _Fit(segment, list(used), list(used.values()), settings)
+    forests = _fit_in_tasks(table, list(small.values())) + _fit_in_shared_passes(table, list(large.values()))
+    models = {no: _named(table, fit, trees) for (no, fit), trees in zip((small | large).items(), forests)}
+    return [models[no] for no in range(len(plans))]
+
+
+def _fit_in_shared_passes(table: EncodedTable, fits: Sequence[_Fit]) -> list[Forest]:
+    """Cached margins are always derived from the stored blocks and the finished trees, never from an earlier cache.
 
-    Cached margins are always derived from the stored blocks and the finished trees, never from an earlier cache. So
-    the lineage stays one step long, and a lost executor costs one recomputation of its own blocks.
+    So the lineage stays one step long, and a lost executor costs one recomputation of its own blocks.
     """
-    columns = [np.flatnonzero([coding.name in plan.features for coding in table.codings]) for plan in plans]
-    codings = [[table.codings[no] for no in own] for own in columns]
-    models = [GrowingModel(own, plan.settings) for own, plan in zip(codings, plans)]
-    in_cache = [0] * len(models)
-    caches = [_with_margins(table, [], []).persist()]
+    models = [GrowingModel(fit.codings if table.segment_bytes[fit.segment] else [], fit.settings) for fit in fits]
+    blocks = table.blocks.where(F.col("segment").isin({fit.segment for fit in fits}))
+    in_cache, caches = [0] * len(fits), [blocks.persist()] if fits else []
     try:
-        while any(model.growing for model in models):
-            if any(model.finished.tree_count - count >= TREES_BETWEEN_CACHES for model, count in zip(models, in_cache)):
+        while growing := {no: model for no, model in enumerate(models) if model.level}:
+            if any(model.finished.tree_count - in_cache[no] >= TREES_BETWEEN_CACHES for no, model in growing.items()):
                 in_cache = [model.finished.tree_count for model in models]
-                caches.append(_with_margins(table, columns, [model.finished for model in models]).persist())
+                caches.append(_with_margins(table.blocks, fits, [model.finished for model in models]).persist())
             requests = [
                 Request(
-                    no,
-                    columns[no],
-                    model.starts,
+                    fits[no].segment,
+                    fits[no].columns,
+                    no if in_cache[no] else None,
                     model.finished.select(slice(in_cache[no], None)),
-                    model.growing,
-                    model.settings.subsample,
-                    model.settings.scale_pos_weight,
-                    model.settings.seed,
+                    model.level,
+                    model.settings,
                 )
-                for no, model in enumerate(models)
-                if model.growing
+                for no, model in growing.items()
             ]
-            for request, histograms in zip(requests, sum_histograms(caches[-1], table, requests)):
-                models[request.model].grow(histograms)
+            for model, histograms in zip(growing.values(), sum_histograms(caches[-1], table.tasks, requests)):
+                model.receive(histograms)
+            leaf_sums = [model.leaf_sums for model in growing.values()]
+            for model, splits in zip(growing.values(), best_levels(caches[-1], requests, leaf_sums)):
+                model.grow(splits)
             if len(caches) > 1:
                 caches.pop(0).unpersist()
     finally:
         for cache in caches:
             cache.unpersist()
-    return [BoostedModel(own, model.finished) for own, model in zip(codings, models)]
+    return [model.finished for model in models]
 
 
-def _with_margins(table: EncodedTable, columns: Sequence[np.ndarray], forests: Sequence[Forest]) -> DataFrame:
-    feature_count = len(table.codings)
+def _with_margins(blocks: DataFrame, fits: Sequence[_Fit], forests: Sequence[Forest]) -> DataFrame:
+    def margins(block: Block, fit: _Fit, trees: Forest) -> np.ndarray:
+        if fit.segment != block.segment:
+            return np.empty(0)
+        return trees.margins([block.codes[place] for place in fit.columns], np.zeros(len(block.labels)))
 
     def apply_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpacked(batches, feature_count):
-            per_model = [forest.margins(block.codes[own]) for own, forest in zip(columns, forests)]
-            yield packed(block._replace(margins=np.array(per_model)))
+        for block in unpacked(batches):
+            if any(fit.segment == block.segment for fit in fits):
+                yield packed(block._replace(margins=[margins(block, *model) for model in zip(fits, forests)]))
+
+    return blocks.mapInArrow(apply_trees, blocks.schema)
+
+
+def _fit_in_tasks(table: EncodedTable, fits: Sequence[_Fit]) -> list[Forest]:
+    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for no, own in itertools.groupby(batches, lambda batch: batch["fit"][0].as_py()):
+            trees = _fit_blocks(evened_out(list(unpacked(own))), fits[no])
+            yield pa.record_batch({"fit": [no], "trees": [pickle.dumps(tuple(trees))]})
+
+    if not fits:
+        return []
+    fit_and_segment = F.posexplode(F.lit([fit.segment for fit in fits])).alias("fit", "wanted")
+    dealt = table.blocks.select("*", fit_and_segment).where("segment = wanted").repartitionById(len(fits), "fit")
+    fitted = dict(dealt.mapInArrow(fit_one, "fit long, trees binary").collect())
+    return [Forest(*pickle.loads(fitted[no])) for no in range(len(fits))]
+
+
+def _fit_blocks(blocks: Sequence[Block], fit: _Fit) -> Forest:
+    model = GrowingModel(fit.codings, fit.settings)
+    states = [(block, [block.codes[no] for no in fit.columns], np.zeros(len(block.labels))) for block in blocks]
+    while model.level:
+        seen = [TreeRows.of(*state, model.level.tree_no, fit.settings) for state in states]
+        for _ in range(fit.settings.max_depth):
+            model.receive(sum(rows.histogram(model.level) for rows in seen))
+            splits = []
+            for feature in model.level.wide:
+                per_block = zip(*(rows.level_sums(model.level, feature) for rows in seen))
+                cells, sums = sum_by_cell(*map(np.concatenate, per_block))
+                splits.append(level_splits(feature, cells, sums, model.leaf_sums, fit.settings))
+            model.grow(splits)
+        for _, codes, margins in states:
+            margins += model.finished.select(slice(-1, None)).margins(codes)
+    return model.finished
+
 
-    return table.blocks.mapInArrow(apply_trees, table.blocks.schema)
+def _named(table: EncodedTable, fit: _Fit, trees: Forest) -> BoostedModel:
+    """The model, with the names of the wide levels that it splits on."""
+    codings = [
+        table.encoding.with_names(fit.segment, own, trees.low[trees.feature == no].tolist()) if own.is_wide else own
+        for no, own in enumerate(fit.codings)
+    ]
+    return BoostedModel(codings, trees, fit.segment)

@@ -1,107 +1,156 @@
-"""Features as small integer codes. Code 0 is a missing number, or a level that is null or unknown."""
+"""Features as integer codes. Code 0 is a missing number or a null level.
+
+A categorical with few levels numbers them. A *wide* one, which may have as many levels as there are rows, uses each
+level's hash as its code, so that no list of its levels is ever held in one place. Both kinds give the same splits.
+"""
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thresher.functions.batches import level_columns, number_matrix
-from thresher.operators.cells import level_cells
+from thresher.learner.trees import Codes
+from thresher.operators.cells import level_cells, number_cells, on_all_cores
 from thresher.operators.dictionary import Features
 from thresher.operators.prepare import levels_of, numbers_of
-from thresher.operators.quantiles import approx_edges
-from thresher.settings import LearnerSettings
-
-log = logging.getLogger(__name__)
+from thresher.operators.quantiles import exact_edges
+from thresher.sources.storage import materialize
 
 # The name of code 0 of a categorical in importances and logs.
 MISSING_LEVEL = "missing(NA)"
+# The column that numbers a table's segments, each of which has codings and models of its own.
+SEGMENT = "_segment"
 
 # Quantiles drawn per bin. A feature that is mostly one value then still gets fine bins for the rest.
 QUANTILES_PER_BIN = 4
+# A categorical with more levels than this is wide.
+LISTED_LEVELS = 1000
+# A wide level's code leaves room for the number of a leaf beside it in 63 bits.
+HASH_BITS = 51
 
 
 class FeatureCoding(NamedTuple):
-    """One feature's bins: the upper ``edges`` of a numerical feature, or the ``levels`` of a categorical."""
+    """One feature's bins: the upper ``edges`` of a numerical feature, or the ``levels`` of a categorical.
+
+    A wide categorical lists only the levels that need a name, and their ``hashes``.
+    """
 
     name: str
     edges: list[float] | None = None
     levels: list[str] | None = None
+    hashes: list[int] | None = None
 
     @property
     def is_categorical(self) -> bool:
         return self.edges is None
 
+    @property
+    def is_wide(self) -> bool:
+        return self.hashes is not None
+
     @property
     def code_count(self) -> int:
+        """How many codes the training rows of a feature that is not wide can have. Unseen levels get the next one."""
         return len(self.levels) + 1 if self.is_categorical else len(self.edges) + 2
 
+    @property
+    def code_type(self) -> np.dtype:
+        return np.dtype(np.uint64) if self.is_wide else np.min_scalar_type(self.code_count)
+
+    @property
+    def any_level(self) -> str | None:
+        return [*self.levels, MISSING_LEVEL][0] if self.is_categorical else None
+
     def level_name(self, code: int) -> str | None:
         if not self.is_categorical:
             return None
-        return self.levels[code - 1] if code else MISSING_LEVEL
+        if not code:
+            return MISSING_LEVEL
+        return self.levels[self.hashes.index(code) if self.is_wide else code - 1]
 
     def encode(self, values: pa.Array | np.ndarray) -> np.ndarray:
-        if self.is_categorical:
-            return pc.index_in(values, pa.array(self.levels, values.type)).fill_null(-1).to_numpy() + 1
-        return np.where(np.isnan(values), 0, np.searchsorted(self.edges, values) + 1)
-
-
-def learn_codings(train: DataFrame, features: Features, settings: LearnerSettings) -> list[FeatureCoding]:
-    """The coding of each of ``features.names``, learned from the training rows alone."""
-    commonest_first = Window.partitionBy("feature_no").orderBy(F.desc("count"), "level")
-    levels = (
-        level_cells(train, features)
-        .where("level IS NOT NULL")
-        .groupBy("feature_no", "level")
-        .count()
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(F.col("place") <= settings.max_levels)
-        .groupBy("feature_no")
-        .agg(F.expr("sort_array(collect_list((place, level))).level AS levels"))
-    )
-    quantiles = approx_edges(train, features, QUANTILES_PER_BIN * settings.max_bins)
-    found = {row.feature_no: row for row in quantiles.unionByName(levels, allowMissingColumns=True).collect()}
-
-    codings = []
-    for no, name in enumerate(features.names):
-        if no < len(features.numerical):
-            edges = _thinned(found[no].edges, settings.max_bins) if no in found else []
-            codings.append(FeatureCoding(name, edges=edges))
+        if self.is_wide:
+            codes = values.cast(pa.int64()).fill_null(0).to_numpy()
+        elif self.is_categorical:
+            known = pa.array([None, *self.levels], values.type)
+            codes = pc.index_in(values, known).fill_null(self.code_count).to_numpy()
         else:
-            codings.append(FeatureCoding(name, levels=found[no].levels if no in found else []))
-    crowded = [coding.name for coding in codings if len(coding.levels or ()) == settings.max_levels]
-    if crowded:
-        log.warning("Levels beyond the %d commonest are split on together with nulls: %s", settings.max_levels, crowded)
-    return codings
+            codes = np.where(np.isnan(values), 0, np.searchsorted(self.edges, values) + 1)
+        return codes.astype(self.code_type)
+
+
+class Encoding:
+    """For each segment of a training table, the ``codings`` of ``features.names`` learned from its rows alone."""
+
+    def __init__(self, train: DataFrame, features: Features, segments: int, max_bins: int):
+        self._names, rows = features.names, on_all_cores(train)
+        numbers, levels = (
+            cells(rows, features, SEGMENT).withColumn("feature_no", self._number(F.col(SEGMENT), F.col("feature_no")))
+            for cells in (number_cells, level_cells)
+        )
+        distinct = levels.where("level IS NOT NULL").select("feature_no", "level").distinct()
+        self._levels = materialize(distinct.withColumn("hash", _level_hash(F.col("level"))))
+        edges = dict(exact_edges(numbers, QUANTILES_PER_BIN * max_bins).collect())
+        listed = self._listed_levels()
+
+        def coding(segment: int, place: int) -> FeatureCoding:
+            name, no = self._names[place], self._number(segment, place)
+            if place < len(features.numerical):
+                return FeatureCoding(name, edges=_thinned(edges.get(no, []), max_bins))
+            return FeatureCoding(name, None, *listed.get(no, ([], None)))
+
+        self.codings = [[coding(segment, place) for place in range(len(self._names))] for segment in range(segments)]
+
+    def with_names(self, segment: int, coding: FeatureCoding, hashes: Sequence[int]) -> FeatureCoding:
+        """A wide coding that also names the levels with these hashes."""
+        own = self._levels.where(F.col("feature_no") == self._number(segment, self._names.index(coding.name)))
+        named = sorted(own.where(F.col("hash").isin({*coding.hashes, *hashes})).select("hash", "level").collect())
+        return coding._replace(levels=[row.level for row in named], hashes=[row.hash for row in named])
+
+    def _number(self, segment, place):
+        return segment * len(self._names) + place
+
+    def _listed_levels(self) -> dict[int, tuple]:
+        """``levels`` and ``hashes`` by feature. Levels go by hash, so ties fall alike whether or not it is wide."""
+        entry = F.struct("hash", "level")
+        sizes = self._levels.groupBy("feature_no").agg(F.count("*").alias("n"), F.min(entry).alias("first")).collect()
+        wide = {row.feature_no: ([row.first.level], [row.first.hash]) for row in sizes if row.n > LISTED_LEVELS}
+        narrow = self._levels.where(~F.col("feature_no").isin(list(wide))).groupBy("feature_no")
+        lists = narrow.agg(F.sort_array(F.collect_list(entry))["level"]).collect()
+        return wide | {no: (levels, None) for no, levels in lists}
 
 
 def feature_arrays(df: DataFrame, codings: Sequence[FeatureCoding]) -> list[Column]:
-    """The columns ``numbers`` and ``levels`` that :func:`encode_arrays` expects."""
-    return [
-        numbers_of(df, [coding.name for coding in codings if not coding.is_categorical]).alias("numbers"),
-        levels_of(df, [coding.name for coding in codings if coding.is_categorical]).alias("levels"),
-    ]
+    """The columns ``numbers`` and ``levels`` that :func:`encode_arrays` expects. Wide levels come as their hashes."""
+    categorical = [coding for coding in codings if coding.is_categorical]
+    levels = levels_of(df, [coding.name for coding in categorical])
+    if any(coding.is_wide for coding in categorical):
+        levels = hashed_where(levels, F.lit([coding.is_wide for coding in categorical]))
+    numbers = numbers_of(df, [coding.name for coding in codings if not coding.is_categorical])
+    return [numbers.alias("numbers"), levels.alias("levels")]
+
+
+def hashed_where(levels: Column, is_wide: Column) -> Column:
+    def pick(level: Column, wide: Column) -> Column:
+        return F.when(wide & level.isNotNull(), _level_hash(level).cast("string")).otherwise(level)
+
+    return F.zip_with(levels, is_wide, pick)
 
 
-def code_type(codings: Sequence[FeatureCoding]) -> np.dtype:
-    """The narrowest type that holds every code."""
-    return np.min_scalar_type(max((coding.code_count - 1 for coding in codings), default=0))
+def encode_arrays(numbers: pa.ListArray, levels: pa.ListArray, codings: Sequence[FeatureCoding]) -> Codes:
+    """The codes of each coding. Codings always list the numerical features first."""
+    columns = [*number_matrix(numbers), *level_columns(levels)]
+    return [coding.encode(values) for coding, values in zip(codings, columns)]
 
 
-def encode_arrays(numbers: pa.ListArray, levels: pa.ListArray, codings: Sequence[FeatureCoding]) -> np.ndarray:
-    """A matrix of codes with one row per coding. Codings always list the numerical features first."""
-    codes = np.empty((len(codings), len(numbers)), code_type(codings))
-    for no, values in enumerate([*number_matrix(numbers), *level_columns(levels)]):
-        codes[no] = codings[no].encode(values)
-    return codes
+def _level_hash(level: Column) -> Column:
+    return F.greatest(F.shiftrightunsigned(F.xxhash64(level), 64 - HASH_BITS), F.lit(1))
 
 
-def _thinned(quantiles: list[float], bins: int) -> list[float]:
-    edges = sorted(set(quantiles))
+def _thinned(edges: list[float], bins: int) -> list[float]:
     return edges if len(edges) < bins else [edges[k * (len(edges) + 1) // bins - 1] for k in range(1, bins)]

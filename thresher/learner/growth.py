@@ -1,116 +1,126 @@
-"""Turning summed histograms into splits and leaf values, by second-order boosting (Chen and Guestrin, 2016).
+"""Turning summed derivatives into splits and leaf values, by second-order boosting (Chen and Guestrin, 2016).
 
-A tree needs one pass over the table per level, so 420 trees of depth 4, one after another, would need 1,680 Spark jobs.
-Here trees overlap instead: each pass starts a few new ones and deepens all unfinished ones by a level, which takes 45
-jobs. Every level is chosen from the current derivatives of all rows in the tree's sample, and leaf values and gains
-from those of its last pass, so only the upper splits of a tree are older than the trees before it.
+Trees are grown one after another, a level at a time, and each is fitted to what all earlier ones have left.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from thresher.learner.encoding import FeatureCoding
-from thresher.learner.trees import Forest
+from thresher.learner.encoding import HASH_BITS, FeatureCoding
+from thresher.learner.histograms import UNIT, Level
+from thresher.learner.trees import ALL_CODES, Forest
 from thresher.settings import LearnerSettings
 
-# Trees that finish in the same pass do not see each other, so together they take at most this share of a Newton step.
-STEP_PER_PASS = 0.5
-MAX_TREES_PER_PASS = 16
-# A short fit starts fewer trees together, so that most still build on earlier ones.
-MIN_PASSES = 25
-# A wide or deep one does too, so that a task's histograms stay within this many cells of 16 bytes.
-CELLS_PER_PASS = 2**23
-# The logistic loss is almost flat for confident predictions, where an unbounded Newton step would overshoot.
-MAX_NEWTON_STEP = 4.0
 MIN_GAIN = 1e-6
 # Leaf values are multiples of this, so their sums are exact and equal rows tie in whatever order trees are added.
 VALUE_GRID = 2.0**-32
 
+# A way to split a leaf, with the sums of the rows that would go left.
+SPLIT = np.dtype([("leaf", int), ("gain", float), ("feature", int), ("low", int), ("high", int), ("left", int, 2)])
+
 
 class GrowingModel:
-    """The trees of one model while it is being fitted; ``growing`` holds those that started together as one forest."""
+    """One model while it is being fitted. ``level`` says what it needs summed next, and is None once it is finished."""
 
     def __init__(self, codings: Sequence[FeatureCoding], settings: LearnerSettings):
-        self.settings = settings
+        self.codings, self.settings = codings, settings
         self.finished = Forest.blank(0, settings.max_depth)
-        self.growing: dict[int, Forest] = {}
-        self._started = 0
-        self._code_counts = np.array([coding.code_count for coding in codings], int)
-        self.starts = np.concatenate([[0], self._code_counts.cumsum()])
-        self._feature = np.repeat(np.arange(len(codings)), self._code_counts)
-        self._code = np.arange(self.starts[-1]) - self.starts[self._feature]
-        self._is_level = np.repeat([coding.is_categorical for coding in codings], self._code_counts)
-        if codings:
-            self._start_trees()
-
-    def grow(self, histograms: Sequence[np.ndarray]) -> None:
-        """Deepen every growing forest by one level, given its histograms by tree and leaf, and start the next one."""
-        forests, self.growing = self.growing, {}
-        for (number, forest), own in zip(forests.items(), histograms):
-            *level, leaf_sums = self._best_splits(own, self._sampled_features(number, forest.tree_count))
-            deeper = Forest(*map(np.hstack, zip(forest, level)), self._gains(leaf_sums), self._values(leaf_sums))
-            if deeper.leaves_per_tree < self.finished.leaves_per_tree:
-                self.growing[number] = deeper
-            else:
-                self.finished = Forest.joined([self.finished, deeper])
-        self._start_trees()
-
-    def _start_trees(self) -> None:
-        wanted = int(not self.growing) if self.settings.sequential else trees_per_pass(self.settings, len(self._code))
-        count = min(wanted, self.settings.ntrees - self._started)
-        if count:
-            self.growing[self._started] = Forest.blank(count, depth=0)
-            self._started += count
-
-    def _sampled_features(self, number: int, trees: int) -> np.ndarray:
-        count = len(self._code_counts)
+        self.level = self._root() if codings else None
+        self._histograms = np.empty(0)
+
+    @property
+    def leaf_sums(self) -> np.ndarray:
+        return self._histograms[:, -1]
+
+    def receive(self, summed: np.ndarray) -> None:
+        """Take the histograms of the level's summed leaves, and derive those of their siblings."""
+        histograms = np.empty((len(self.level.summed), *summed.shape[1:]), np.int64)
+        histograms[self.level.summed] = summed
+        if len(histograms) > 1:
+            histograms[~self.level.summed] = self._histograms - summed
+        self._histograms = histograms
+
+    def grow(self, wide_splits: Sequence[np.ndarray] = ()) -> None:
+        """Deepen the tree by the best split of each leaf, from the received histograms or among ``wide_splits``."""
+        unsplit = _splits(np.arange(len(self.leaf_sums)), MIN_GAIN, -1, 0, ALL_CODES, self.leaf_sums)
+        best = best_per_leaf(np.concatenate([unsplit, *self._histogram_splits(), *wide_splits]))
+        children = np.stack([best["left"], self.leaf_sums - best["left"]], axis=1)
+        nodes = best["feature"].clip(min=0), best["low"], best["high"], best["gain"] * (best["feature"] >= 0)
+        arrays = (np.hstack([above, below[None]]) for above, below in zip(self.level.tree, nodes))
+        tree = Forest(*arrays, self._values(children.reshape(1, -1, 2)))
+        if tree.leaves_per_tree < self.finished.leaves_per_tree:
+            left_is_lighter = children[:, 0, 1] <= children[:, 1, 1]
+            summed = np.column_stack([left_is_lighter, ~left_is_lighter]).reshape(-1)
+            self.level = self.level._replace(tree=tree, summed=summed)
+        else:
+            self.finished = Forest.joined([self.finished, tree])
+            self.level = self._root() if self.finished.tree_count < self.settings.ntrees else None
+
+    def _root(self) -> Level:
+        number, count = self.finished.tree_count, len(self.codings)
         wanted = max(1, round(count * self.settings.col_sample_rate_per_tree))
-        return np.random.default_rng([number, self.settings.seed, 1]).random((trees, count)).argsort() < wanted
-
-    def _best_splits(self, histograms: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The feature, low and high of each leaf's best split, and the derivative sums of the new leaves."""
-        running = histograms.cumsum(axis=-1)
-        ends = running[..., self.starts[1:] - 1]
-        totals = np.diff(ends, prepend=0)
-        missing = histograms[..., self.starts[:-1]]
-        # Two candidates end at each code: the range from code 0 and the range from code 1, or a level by itself.
-        left = running - np.repeat([ends - totals, ends - totals + missing], self._code_counts, axis=-1)
-        np.copyto(left, histograms, where=self._is_level)
-        right = totals.repeat(self._code_counts, axis=-1) - left
-        unsplit = np.where(allowed[:, None], self._fit(totals), np.inf).repeat(self._code_counts, axis=-1)
-        gains = self._fit(left) + self._fit(right) - unsplit
-        gains[np.minimum(left.imag, right.imag) < self.settings.min_child_weight] = 0
-
-        cell = gains.max(axis=0).argmax(axis=-1)
-        tree, leaf = np.indices(cell.shape)
-        lowest_code = gains[:, tree, leaf, cell].argmax(axis=0)
-        best = lowest_code, tree, leaf, cell
-        feature, code, splits = self._feature[cell], self._code[cell], gains[best] > MIN_GAIN
-        low = splits * np.where(self._is_level[cell], code, lowest_code)
-        high = np.where(splits, code, self._code_counts[feature] - 1)
-        children = np.stack([left[best] + ~splits * right[best], splits * right[best]], axis=-1)
-        return feature, low, high, children.reshape(len(cell), -1)
+        drawn = sorted(np.random.default_rng([number, self.settings.seed, 1]).permutation(count)[:wanted].tolist())
+        code_counts = {no: self.codings[no].code_count for no in drawn if not self.codings[no].is_wide}
+        wide = [no for no in drawn if no not in code_counts]
+        return Level(number, Forest.blank(1, depth=0), np.ones(1, bool), code_counts, wide)
+
+    def _histogram_splits(self) -> list[np.ndarray]:
+        """Each leaf's best split among those that send missing numbers left, and among those that send them right."""
+        if not self.level.code_counts:
+            return []
+        features, counts = np.array(list(self.level.code_counts.items())).T
+        starts = counts.cumsum() - counts
+        is_level = np.repeat([self.codings[no].is_categorical for no in features], counts)
+        feature, code = features.repeat(counts), np.arange(counts.sum()) - starts.repeat(counts)
+        cells, leaves = self._histograms[:, :-1], np.arange(len(self._histograms))
+        running, found = cells.cumsum(axis=1), []
+        for lowest_code, before in enumerate([running[:, starts] - cells[:, starts], running[:, starts]]):
+            left = running - before.repeat(counts, axis=1)
+            left[:, is_level] = cells[:, is_level]
+            gains = _gains(left, self.leaf_sums[:, None], self.settings)
+            best = gains.argmax(axis=1)
+            low = np.where(is_level[best], code[best], lowest_code)
+            found.append(_splits(leaves, gains[leaves, best], feature[best], low, code[best], left[leaves, best]))
+        return found
 
     def _values(self, leaf_sums: np.ndarray) -> np.ndarray:
-        steps = (leaf_sums.real / (leaf_sums.imag + self.settings.reg_lambda)).clip(-MAX_NEWTON_STEP, MAX_NEWTON_STEP)
-        return np.round(self.settings.learn_rate * steps / VALUE_GRID) * VALUE_GRID
-
-    def _gains(self, sums: np.ndarray) -> np.ndarray:
-        """The gain of every split of each tree, judged by the current sums of its leaves."""
-        levels = []
-        while sums.shape[1] > 1:
-            left, right = sums[:, ::2], sums[:, 1::2]
-            sums = left + right
-            levels.insert(0, self._fit(left) + self._fit(right) - self._fit(sums))
-        return np.hstack(levels).clip(min=0)
-
-    def _fit(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + self.settings.reg_lambda)
-
-
-def trees_per_pass(settings: LearnerSettings, width: int) -> int:
-    """How many trees start together, when one histogram has ``width`` cells."""
-    by_step = min(int(STEP_PER_PASS / settings.learn_rate), MAX_TREES_PER_PASS)
-    by_memory = CELLS_PER_PASS // max(1, width * 2**settings.max_depth)
-    return max(1, min(by_step, by_memory, settings.ntrees // MIN_PASSES))
+        steps = leaf_sums[..., 0] * UNIT / (leaf_sums[..., 1] * UNIT + self.settings.reg_lambda)
+        bound = self.settings.max_delta_step or np.inf
+        return np.round(self.settings.learn_rate * steps.clip(-bound, bound) / VALUE_GRID) * VALUE_GRID
+
+
+def level_splits(
+    feature: int | np.ndarray, cells: np.ndarray, sums: np.ndarray, leaf_sums: np.ndarray, settings: LearnerSettings
+) -> np.ndarray:
+    """Each leaf's best split of one level against the rest, among some complete cells of wide features."""
+    leaves, codes = np.divmod(cells, 2**HASH_BITS)
+    gains = _gains(sums, leaf_sums.take(leaves, axis=0), settings)
+    highest = np.full(len(leaf_sums), MIN_GAIN)
+    np.maximum.at(highest, leaves, gains)
+    top = np.flatnonzero(gains == highest[leaves])
+    feature = np.broadcast_to(feature, len(cells))[top]
+    return best_per_leaf(_splits(leaves[top], gains[top], feature, codes[top], codes[top], sums[top]))
+
+
+def best_per_leaf(splits: np.ndarray) -> np.ndarray:
+    """Equal gains go to the first feature and then the lowest codes, in whatever order the splits come."""
+    ordered = splits[np.lexsort((splits["low"], splits["high"], splits["feature"], -splits["gain"], splits["leaf"]))]
+    return ordered[np.diff(ordered["leaf"], prepend=-1) > 0]
+
+
+def _splits(leaves: np.ndarray, *others: np.ndarray | float) -> np.ndarray:
+    splits = np.empty(len(leaves), SPLIT)
+    for name, values in zip(SPLIT.names, (leaves, *others)):
+        splits[name] = values
+    return splits
+
+
+def _gains(left: np.ndarray, whole: np.ndarray, settings: LearnerSettings) -> np.ndarray:
+    def fit(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        return (gradient * UNIT) ** 2 / (curvature * UNIT + settings.reg_lambda)
+
+    (gradient, curvature), (all_gradient, all_curvature) = np.moveaxis(left, -1, 0), np.moveaxis(whole, -1, 0)
+    right = all_gradient - gradient, all_curvature - curvature
+    gains = fit(gradient, curvature) + fit(*right) - fit(all_gradient, all_curvature)
+    return gains * (np.minimum(curvature, right[1]) >= settings.min_child_weight / UNIT)

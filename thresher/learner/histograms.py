@@ -1,153 +1,84 @@
-"""One pass over the training table: the sums of loss derivatives per open leaf, feature and code.
+"""What one block of rows adds to the next level of a tree: sums of loss derivatives per leaf, feature and code.
 
-The first and second derivative travel as the real and imaginary part of one number, so one addition serves both.
+Derivatives are whole multiples of ``UNIT``, so their sums are exact in any order. A pair of sums, of the first and the
+second derivative, is always the last axis of an array.
 """
 
-import gc
-import math
-from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from thresher.learner.blocks import Block, EncodedTable, unpacked
-from thresher.learner.trees import Forest, probabilities
+from thresher.learner.blocks import Block
+from thresher.learner.encoding import HASH_BITS
+from thresher.learner.trees import Codes, Forest, probabilities
+from thresher.settings import LearnerSettings
 
-# All histograms of a pass form one long array, which travels in pieces keyed by where they start.
-PIECES = StructType([StructField("start", LongType()), StructField("sums", BinaryType())])
-CELLS_PER_PIECE = 4096
-# If the tasks' histograms together are larger than this, a shuffle adds them up before they are fetched.
-FETCH_BYTES = 128 * 2**20
-# Rows that a block should have for each combination of leaves in a joint histogram, and the most cells of one.
-ROWS_PER_COMBINATION = 160
-JOINT_CELLS = 2**22
+# Fine enough for rare events, and coarse enough for 64 bits to hold the sums of a trillion rows.
+UNIT = 2.0**-24
 
 
-class Request(NamedTuple):
-    """What one model needs from a pass.
+class Level(NamedTuple):
+    """The sums that a growing ``tree`` needs next.
 
-    ``columns`` are its features' rows in a block, and ``starts`` their offsets in a histogram, followed by its width.
-    ``recent`` are its finished trees that the blocks' cached margins do not include yet. ``growing`` holds its
-    unfinished trees, by the number of the first tree of those that started together.
+    ``code_counts`` has its features that get a histogram, and ``wide`` the others. Of two sibling leaves only one is
+    ``summed``, since the other's histogram is the rest of their parent's.
     """
 
-    model: int
-    columns: np.ndarray
-    starts: np.ndarray
-    recent: Forest
-    growing: dict[int, Forest]
-    subsample: float
-    positive_weight: float
-    seed: int
-
-
-def sum_histograms(blocks: DataFrame, table: EncodedTable, requests: Sequence[Request]) -> list[list[np.ndarray]]:
-    """For each growing forest of each request, its histograms by tree and leaf, summed over all blocks."""
-    feature_count = len(table.codings)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker collects garbage after every task. Walking pandas and pyarrow each time costs more than a short pass.
-        if not gc.get_freeze_count():
-            gc.freeze()
-        cells, histograms = _empty_histograms(requests)
-        for block in unpacked(batches, feature_count):
-            for request, own in zip(requests, histograms):
-                _add_block(block, request, own)
-        starts = range(0, len(cells), CELLS_PER_PIECE)
-        yield _as_rows({start: cells[start : start + CELLS_PER_PIECE] for start in starts})
-
-    cells, histograms = _empty_histograms(requests)
-    pieces = blocks.mapInArrow(scan, PIECES)
-    if 8 * len(cells) * table.tasks > FETCH_BYTES:
-        pieces = pieces.repartition("start").mapInArrow(lambda rows: [_as_rows(_added_up(rows))], PIECES)
-    for start, sums in _added_up(pieces.toArrow().to_batches()).items():
-        cells[start : start + len(sums)] = sums
-    return histograms
-
-
-def _empty_histograms(requests: Sequence[Request]) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-    """One array of zeros, and its division among the requests' forests."""
-    shapes = [
-        [(forest.tree_count, forest.leaves_per_tree, request.starts[-1]) for forest in request.growing.values()]
-        for request in requests
-    ]
-    ends = np.cumsum([math.prod(shape) for own in shapes for shape in own])
-    cells = np.zeros(ends[-1], complex)
-    parts = iter(np.split(cells, ends))
-    return cells, [[next(parts).reshape(shape) for shape in own] for own in shapes]
-
-
-def _add_block(block: Block, request: Request, histograms: list[np.ndarray]) -> None:
-    """Add one block's rows to a model's histograms.
-
-    Scattering rows into a histogram is most of the cost of a fit. So it is done once for several trees, by the
-    combination of their leaves, and each tree's own histogram is read off that as a marginal sum.
-    """
-    codes = block.codes[request.columns]
-    cached = block.margins[request.model] if len(block.margins) else 0
-    predicted = probabilities(cached + request.recent.margins(codes))
-    weights = np.where(block.labels == 1, request.positive_weight, 1.0)
-    derivatives = weights * (block.labels - predicted + 1j * predicted * (1 - predicted))
-
-    # A row's state in a tree is its leaf counted from 1, or 0 if it is outside the tree's sample.
-    states = []
-    for number, forest in request.growing.items():
-        states.extend((forest.leaves(codes) + 1) * _sampled_rows(block, request, number))
-    per_tree = [own for forest in histograms for own in forest]
-    sizes = [len(own) + 1 for own in per_tree]
-    width = int(request.starts[-1])
-
-    for bundle in _bundles(sizes, min(len(predicted) // ROWS_PER_COMBINATION, JOINT_CELLS // width)):
-        combination = np.zeros(len(predicted), np.uint16)
-        for tree in bundle:
-            combination = combination * sizes[tree] + states[tree]
-        offsets = combination.astype(np.intp) * width
-        joint = np.zeros(math.prod(sizes[tree] for tree in bundle) * width, complex)
-        for start, feature_codes in zip(request.starts.tolist(), codes):
-            np.add.at(joint[start:], offsets + feature_codes, derivatives)
-        for tree in bundle:
-            by_state = joint.reshape(sizes[tree], -1, width)
-            per_tree[tree] += by_state[1:].sum(axis=1)
-            joint = by_state.sum(axis=0)
-
-
-def _sampled_rows(block: Block, request: Request, number: int) -> np.ndarray:
-    """Which rows of a block each tree of a growing forest learns from; the same in every pass and every retry."""
-    shape = request.growing[number].tree_count, len(block.labels)
-    draws = np.random.default_rng([request.seed, number, block.block_id]).integers(2**16, size=shape, dtype=np.uint16)
-    return draws < math.ceil(request.subsample * 2**16)
-
-
-def _bundles(sizes: Sequence[int], limit: int) -> list[list[int]]:
-    """The places of ``sizes``, packed first-fit into groups whose product is at most ``limit``, or that are single."""
-    bundles: list[list[int]] = []
-    products: list[int] = []
-    for place, size in enumerate(sizes):
-        fitting = next((no for no, product in enumerate(products) if product * size <= limit), None)
-        if fitting is None:
-            bundles.append([place])
-            products.append(size)
-        else:
-            bundles[fitting].append(place)
-            products[fitting] *= size
-    return bundles
-
-
-def _as_rows(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
-    sums = pa.array([piece.astype(np.complex64).tobytes() for piece in pieces.values()], pa.binary())
-    return pa.record_batch({"start": pa.array(list(pieces), pa.int64()), "sums": sums})
-
-
-def _added_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    pieces: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for start, sums in zip(batch["start"].to_pylist(), batch["sums"]):
-            piece = np.frombuffer(sums.as_buffer(), np.complex64)
-            if start in pieces:
-                pieces[start] += piece
-            else:
-                pieces[start] = piece.astype(complex)
-    return pieces
+    tree_no: int
+    tree: Forest
+    summed: np.ndarray
+    code_counts: dict[int, int]
+    wide: list[int]
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        """A row per summed leaf, with a cell for each code of each feature and a last one for the whole leaf."""
+        return int(self.summed.sum()), sum(self.code_counts.values()) + 1, 2
+
+
+class TreeRows(NamedTuple):
+    """A block as one tree sees it. The two derivatives are one complex number, so one addition serves both."""
+
+    codes: Codes
+    sampled: np.ndarray
+    derivatives: np.ndarray
+
+    @classmethod
+    def of(cls, block: Block, codes: Codes, margins: np.ndarray, tree_no: int, settings: LearnerSettings) -> "TreeRows":
+        multiplier, shift = np.random.default_rng([settings.seed, tree_no]).integers(2**32, size=2, dtype=np.uint32)
+        sampled = block.draws * (multiplier | 1) + shift <= int(settings.subsample * (2**32 - 1))
+        predicted = probabilities(margins)
+        weights = (np.array([1, settings.scale_pos_weight]) / UNIT).take(block.labels)
+        derivatives = np.empty(len(weights), complex)
+        derivatives.real = np.rint(weights * (block.labels - predicted))
+        derivatives.imag = np.rint(weights * predicted * (1 - predicted))
+        return cls(codes, sampled, derivatives)
+
+    def histogram(self, level: Level) -> np.ndarray:
+        leaves = level.tree.leaves(0, self.codes)
+        rows = np.flatnonzero(self.sampled & level.summed.take(leaves))
+        slots, width, _ = level.shape
+        derivatives, offsets = self.derivatives.take(rows), (leaves.take(rows) >> 1).astype(np.intp) * width
+        cells, start = np.zeros(slots * width, complex), 0
+        for feature, count in level.code_counts.items():
+            codes = self.codes[feature].take(rows).astype(np.intp)
+            np.add.at(cells[start:], np.add(codes, offsets, out=codes) if slots > 1 else codes, derivatives)
+            start += count
+        np.add.at(cells[start:], offsets, derivatives)
+        return _as_pairs(cells).reshape(level.shape)
+
+    def level_sums(self, level: Level, feature: int) -> tuple[np.ndarray, np.ndarray]:
+        """For a wide feature: the occupied cells, each a leaf and a code in one number, and their sums."""
+        leaves = level.tree.leaves(0, self.codes).astype(np.int64)
+        cells = leaves << HASH_BITS | self.codes[feature].astype(np.int64)
+        return sum_by_cell(cells[self.sampled], _as_pairs(self.derivatives[self.sampled]))
+
+
+def sum_by_cell(cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(cells)
+    firsts = np.flatnonzero(np.diff(cells.take(order), prepend=-1))
+    return cells.take(order[firsts]), np.add.reduceat(sums.take(order, axis=0), firsts)
+
+
+def _as_pairs(sums: np.ndarray) -> np.ndarray:
+    return sums.view(float).astype(np.int64).reshape(-1, 2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thresher.learner.blocks import EncodedTable, unpacked
 from thresher.learner.encoding import FeatureCoding, encode_arrays, feature_arrays
-from thresher.learner.trees import Forest, probabilities
+from thresher.learner.trees import Forest
 from thresher.sources.storage import StoredPath
 
 
@@ -29,8 +29,11 @@ class Importance(NamedTuple):
 
 
 class BoostedModel(NamedTuple):
+    """``segment`` says which rows of its encoded tables the model belongs to."""
+
     codings: list[FeatureCoding]
     trees: Forest
+    segment: int = 0
 
     @property
     def features(self) -> list[str]:
@@ -57,16 +60,19 @@ class BoostedModel(NamedTuple):
         total = sum(gains.values()) or 1.0
         return {name: gain / total for name, gain in gains.items()}
 
-    def probability(self, df: DataFrame) -> Column:
-        """The predicted probability of the positive class for each row of ``df``, batch or stream; never null."""
-        codings, trees = self
+    def log_odds(self, df: DataFrame) -> Column:
+        """The predicted log-odds of the positive class for each row of ``df``, batch or stream; never null."""
+        codings, trees = self.codings, self.trees
 
         @F.arrow_udf("double")
         def predict(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-            return pa.array(probabilities(trees.margins(encode_arrays(numbers, levels, codings))))
+            return pa.array(trees.margins(encode_arrays(numbers, levels, codings), np.zeros(len(numbers))))
 
         return predict(*feature_arrays(df, codings))
 
+    def probability(self, df: DataFrame) -> Column:
+        return 1 / (1 + F.exp(-self.log_odds(df)))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the features, their encoding and the trees as one JSON file."""
         trees = {name: array.tolist() for name, array in self.trees._asdict().items()}
@@ -83,13 +89,28 @@ class BoostedModel(NamedTuple):
 
 def score_blocks(table: EncodedTable, models: Sequence[BoostedModel]) -> DataFrame:
     """Scored rows (``model``, ``label``, ``score``) of models that share the table's codings. Scores are log-odds."""
-    places = {coding.name: no for no, coding in enumerate(table.codings)}
-    forests = [([places[name] for name in model.features], model.trees) for model in models]
+    forests = [(model.segment, table.places(model.features), model.trees) for model in models]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in unpacked(batches, len(places)):
-            for no, (columns, trees) in enumerate(forests):
-                scores = trees.margins(block.codes[columns])
-                yield pa.record_batch({"model": np.full(len(scores), no), "label": block.labels, "score": scores})
+        for block in unpacked(batches):
+            for no, (segment, columns, trees) in enumerate(forests):
+                if segment == block.segment:
+                    scores = trees.margins([block.codes[place] for place in columns], np.zeros(len(block.labels)))
+                    yield pa.record_batch({"model": np.full(len(scores), no), "label": block.labels, "score": scores})
 
     return table.blocks.mapInArrow(score, "model long, label byte, score double")
+
+
+def leaf_rows(table: EncodedTable, model: BoostedModel) -> np.ndarray:
+    """How many rows of the table fall into each leaf of each tree."""
+    segment, columns, trees = model.segment, table.places(model.features), model.trees
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(trees.leaf_value.shape, np.int64)
+        for block in (block for block in unpacked(batches) if block.segment == segment):
+            for tree, own in enumerate(counts):
+                own += np.bincount(trees.leaves(tree, [block.codes[place] for place in columns]), minlength=len(own))
+        yield pa.record_batch({"leaf": np.arange(counts.size), "n": counts.reshape(-1)})
+
+    one_per_leaf = table.blocks.mapInArrow(count, "leaf long, n long").groupBy("leaf").sum("n").collect()
+    return np.reshape([n for _, n in sorted(one_per_leaf)], trees.leaf_value.shape)

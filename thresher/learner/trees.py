@@ -1,12 +1,15 @@
-"""Complete binary trees over feature codes, stacked so that numpy handles many of them at once."""
+"""Complete binary trees over feature codes."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-# Trees are applied in groups of about this many node tests, which keeps the working arrays in the CPU cache.
-TESTS_AT_ONCE = 2**20
+# One array of unsigned codes per feature, each as narrow as its feature allows.
+Codes = Sequence[np.ndarray]
+
+# The ``high`` of a node that does not split.
+ALL_CODES = 2**62
 
 
 class Forest(NamedTuple):
@@ -42,30 +45,33 @@ class Forest(NamedTuple):
     def select(self, trees: slice | np.ndarray) -> "Forest":
         return self._make(array[trees] for array in self)
 
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf of every table row in every tree.
+    def splitting_on(self, feature: int) -> "Forest":
+        return self.select(((self.feature == feature) & (self.high != ALL_CODES)).any(axis=1))
+
+    def turns(self, tree: int, codes: Codes) -> np.ndarray:
+        """For every inner node of one tree and every table row, whether the row would go right there."""
+        goes_right = np.zeros((self.feature.shape[1], len(codes[0])), bool)
+        for node, (feature, low, high) in enumerate(zip(*(array[tree].tolist() for array in self[:3]))):
+            if high != ALL_CODES:
+                # Unsigned codes below the range wrap around to above it.
+                np.greater(codes[feature] - low if low else codes[feature], high - low, out=goes_right[node])
+        return goes_right
+
+    def leaves(self, tree: int, codes: Codes) -> np.ndarray:
+        """The leaf of every table row in one tree.
 
         All nodes are tested for all rows and the answers folded upwards. Those are vector operations on bytes, which
         beat following each row down its own path.
         """
-        low, span = self.low.astype(codes.dtype)[..., None], (self.high - self.low).astype(codes.dtype)[..., None]
-        leaf = np.arange(self.leaves_per_tree, dtype=np.min_scalar_type(self.leaves_per_tree))[None, :, None]
-        while leaf.shape[1] > 1:
-            level = slice(leaf.shape[1] // 2 - 1, leaf.shape[1] - 1)
-            # Unsigned codes below the range wrap around to above it.
-            goes_right = (codes[self.feature[:, level]] - low[:, level] > span[:, level]).view(np.uint8)
-            leaf = leaf[:, ::2] + goes_right * (leaf[:, 1::2] - leaf[:, ::2])
-        return np.broadcast_to(leaf[:, 0], (self.tree_count, codes.shape[1]))
-
-    def margins(self, codes: np.ndarray) -> np.ndarray:
-        """The log-odds that the trees add up to for every table row."""
-        total = np.zeros(codes.shape[1])
-        at_once = max(1, TESTS_AT_ONCE // max(1, len(total) * self.leaves_per_tree))
-        for first in range(0, self.tree_count, at_once):
-            group = self.select(slice(first, first + at_once))
-            for values, leaves in zip(group.leaf_value, group.leaves(codes)):
-                total += values.take(leaves)
-        return total
+        goes_right = self.turns(tree, codes).view(np.uint8)
+        leaf = np.arange(self.leaves_per_tree, dtype=np.min_scalar_type(self.leaves_per_tree))[:, None]
+        while len(leaf) > 1:
+            leaf = leaf[::2] + goes_right[len(leaf) // 2 - 1 : len(leaf) - 1] * (leaf[1::2] - leaf[::2])
+        return np.broadcast_to(leaf[0], len(codes[0]))
+
+    def margins(self, codes: Codes, start: np.ndarray | float = 0.0) -> np.ndarray:
+        """``start`` plus the log-odds that the trees add up to, for every table row."""
+        return sum((values.take(self.leaves(tree, codes)) for tree, values in enumerate(self.leaf_value)), start)
 
 
 def probabilities(log_odds: np.ndarray) -> np.ndarray:

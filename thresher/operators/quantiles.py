@@ -1,4 +1,4 @@
-"""Equal-frequency bins for numerical features: exact deciles for statistics, approximate edges for tree fitting."""
+"""Equal-frequency bins for numerical features: exact deciles and edges, and approximate edges from a single scan."""
 
 import math
 
@@ -30,6 +30,17 @@ def with_decile_bins(value_counts: DataFrame, weight: str) -> DataFrame:
     return binned.unionByName(counts.where("value IS NULL"), allowMissingColumns=True)
 
 
+def exact_edges(cells: DataFrame, bins: int) -> DataFrame:
+    """Per ``feature_no`` with a ``value``: the distinct ``edges`` among its ceil(k * n / bins)-th smallest values.
+
+    Unlike those of a sketch, they do not depend on how the rows are ordered or partitioned.
+    """
+    counts = materialize(cells.where("value IS NOT NULL").groupBy("feature_no", "value").agg(F.count("*").alias("n")))
+    ranked = running_totals(with_slices(counts, ["feature_no"], "value"), ["feature_no"], ["value"], ["n"])
+    edges = ranked.where(f"least({bins} * n_through DIV n_total, {bins - 1}) > {bins} * (n_through - n) DIV n_total")
+    return edges.groupBy("feature_no").agg(F.sort_array(F.collect_list("value")).alias("edges"))
+
+
 def approx_edges(df: DataFrame, features: Features, bins: int, accuracy: int = 1000) -> DataFrame:
     """Per numerical feature with a value: ``filled``, and the ``bins`` - 1 ``edges`` that cut it into equal shares.
 

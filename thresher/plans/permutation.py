@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thresher.functions.batches import binary_column, flat_bytes
 from thresher.learner.boosting import ModelPlan
-from thresher.learner.encoding import code_type, encode_arrays, feature_arrays
+from thresher.learner.encoding import encode_arrays, feature_arrays
 from thresher.learner.model import BoostedModel
 from thresher.operators.labels import Label
-from thresher.operators.metrics import roc_auc
-from thresher.operators.ordered import shuffled_positions
+from thresher.operators.metrics import auc_of_counts, class_counts
+from thresher.operators.ordered import shuffled_positions, with_slices
 from thresher.operators.skew import task_count
 from thresher.operators.small import small_table
 from thresher.plans.study import Study
@@ -25,16 +26,17 @@ UNSHUFFLED = -1
 def permutation_importance(study: Study, seed: int = 42) -> DataFrame:
     """Fit the baseline once, and rank the enabled features by the AUC that shuffling each one costs."""
     (model,) = replace(study, valid=None).workbench.fit([ModelPlan(study.enabled, study.learner)])
-    scored = shuffled_scores(model, study.valid, study.label, seed).persist()
-    try:
-        aucs = {row.shuffled: row.auc for row in roc_auc(scored, ["shuffled"]).collect()}
-    finally:
-        scored.unpersist()
+    counts = class_counts(shuffled_scores(model, study.valid, study.label, seed), ["shuffled", "score"])
+    # Shuffling one feature hardly moves the quantiles of the scores, so the intact ones say where to cut them all.
+    like = study.label.rows(study.valid).select(model.log_odds(study.valid).alias("score"))
+    sliced = with_slices(counts, [], "score", like)
+    aucs = {row.shuffled: row.auc for row in auc_of_counts(sliced, ["shuffled"]).collect()}
 
     intact = aucs.get(UNSHUFFLED)
+    shuffled = {name: aucs.get(no, intact) for no, name in enumerate(model.features)}
     drops = [
-        {"feature": name, "auc_shuffled": aucs.get(no), "auc_drop": None if intact is None else intact - aucs[no]}
-        for no, name in enumerate(model.features)
+        {"feature": name, "auc_shuffled": auc, "auc_drop": None if intact is None else intact - auc}
+        for name, auc in shuffled.items()
     ]
     drops.sort(key=lambda drop: (-(drop["auc_drop"] or 0), drop["feature"]))
     rows = (drop | {"auc_valid": intact, "rank": rank} for rank, drop in enumerate(drops, start=1))
@@ -43,18 +45,18 @@ def permutation_importance(study: Study, seed: int = 42) -> DataFrame:
 
 
 def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int) -> DataFrame:
-    """Scored rows for the intact table, and for the table with each feature (by its place) ``shuffled`` in turn.
+    """Scored rows for the intact table, and for the table with each used feature (by its place) ``shuffled``.
 
     Every row is paired with one donor, drawn from the whole table without replacement, and takes one feature at a time
     from it. So the table is rearranged once, whatever the number of features.
     """
-    codings, trees = model
+    codings, trees = model.codings, model.trees
+    row_type = np.dtype([(str(no), coding.code_type) for no, coding in enumerate(codings)])
 
     @F.arrow_udf("binary")
     def packed_codes(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-        by_row = encode_arrays(numbers, levels, codings).T.copy()
-        row_type = pa.binary(by_row.shape[1] * by_row.itemsize)
-        return pa.Array.from_buffers(row_type, len(by_row), [None, pa.py_buffer(by_row.tobytes())]).cast(pa.binary())
+        by_row = np.rec.fromarrays(encode_arrays(numbers, levels, codings), row_type, len(numbers))
+        return binary_column(np.frombuffer(by_row.tobytes(), np.uint8), np.arange(len(numbers) + 1) * row_type.itemsize)
 
     rows = label.rows(df).select(
         F.monotonically_increasing_id().alias("row_id"),
@@ -68,19 +70,19 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
     pairs = pairs.join(donors.hint("merge"), "position")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        affected = {no: own for no in range(len(codings)) if (own := trees.splitting_on(no)).tree_count}
         for batch in batches:
             labels = batch["label"]
-            codes, donated = (
-                np.frombuffer(b"".join(batch[name].to_pylist()), code_type(codings)).reshape(len(labels), -1).T.copy()
-                for name in ("codes", "donated")
+            own, donated = (
+                np.ndarray(len(labels), row_type, flat_bytes(batch[side])[0]) for side in ("codes", "donated")
             )
-            intact = trees.margins(codes)
+            codes = [own[name].copy() for name in row_type.names]
+            intact = trees.margins(codes, np.zeros(len(labels)))
             yield pa.record_batch({"shuffled": np.full(len(intact), UNSHUFFLED), "label": labels, "score": intact})
-            for no in range(len(codings)):
-                affected = trees.select((trees.feature == no).any(axis=1))
-                mixed = codes.copy()
-                mixed[no] = donated[no]
-                scores = intact - affected.margins(codes) + affected.margins(mixed)
+            for no, forest in affected.items():
+                others, original = intact - forest.margins(codes), codes[no]
+                codes[no] = donated[str(no)].copy()
+                scores, codes[no] = forest.margins(codes, others), original
                 yield pa.record_batch({"shuffled": np.full(len(intact), no), "label": labels, "score": scores})
 
     return pairs.select("label", "codes", "donated").mapInArrow(score, "shuffled long, label int, score double")

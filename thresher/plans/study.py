@@ -1,7 +1,7 @@
 """What every workflow starts from: the two tables, their features and label, and a way to fit and measure models."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from thresher.functions.values import column, number_of
+from thresher.functions.values import column, level_of, number_of
 from thresher.functions.variables import PROBE
 from thresher.learner.blocks import EncodedTable, encode_table
 from thresher.learner.boosting import ModelPlan, fit_in_groups
-from thresher.learner.encoding import learn_codings
+from thresher.learner.encoding import SEGMENT, Encoding
 from thresher.learner.model import BoostedModel, score_blocks
 from thresher.operators.dictionary import Features, enabled_features
 from thresher.operators.labels import Label
@@ -35,31 +35,61 @@ class Evaluation(NamedTuple):
     metrics: dict[str, float | None]
 
 
+class Segments(NamedTuple):
+    """The rows whose ``column`` has one of the ``levels``, numbered in that order. Each is encoded and fitted alone."""
+
+    column: str
+    levels: Sequence[str]
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        number = F.array_position(F.lit(list(self.levels)), level_of(df, self.column)).cast("int") - 1
+        return df.withColumn(SEGMENT, number).where(F.col(SEGMENT) >= 0)
+
+
 class Workbench:
-    """A training and an optional validation table, each encoded once, on which any subset of features can be tried."""
+    """A training and an optional validation table, each encoded once, on which any subset of features can be tried.
+
+    A row's values of ``drawn_by``, by default all features, decide which trees sample it.
+    """
 
     def __init__(
-        self, train: DataFrame, valid: DataFrame | None, features: Features, label: Label, learner: LearnerSettings
+        self,
+        train: DataFrame,
+        valid: DataFrame | None,
+        features: Features,
+        label: Label,
+        learner: LearnerSettings,
+        drawn_by: Sequence[str] = (),
+        segments: Segments | None = None,
     ):
-        self._splits = {"train": train} | ({} if valid is None else {"valid": valid})
+        given = {"train": train} | ({} if valid is None else {"valid": valid})
+        mark = segments.mark if segments else lambda df: df.withColumn(SEGMENT, F.lit(0))
+        self._splits = {split: mark(df) for split, df in given.items()}
         self._features, self._label, self._learner = features, label, learner
+        self._drawn_by = features.only(drawn_by or features.names)
         self._tables: dict[str, EncodedTable] = {}
-        labels = stack_splits(self._splits, lambda df: df.select(label.of(df).alias("label")))
-        counts = {row.split: row[1:] for row in class_counts(labels, ["split"]).collect()}
-        self.train_rows, self.valid_rows = (sum(counts.get(split, ())) for split in ("train", "valid"))
-        self.has_both_classes = min(counts.get("train", [0])) > 0
+
+        labels = stack_splits(self._splits, lambda df: df.select(SEGMENT, label.of(df).alias("label")))
+        counts = {row[:2]: row[2:] for row in class_counts(labels, ["split", SEGMENT]).collect()}
+        numbers = range(len(segments.levels) if segments else 1)
+        self.segment_rows = {name: [sum(counts.get((name, no), ())) for no in numbers] for name in ("train", "valid")}
+        self.train_rows, self.valid_rows = map(sum, self.segment_rows.values())
+        self.has_both_classes = all(min(counts.get(("train", no), [0])) > 0 for no in numbers)
 
     def encode(self) -> dict[str, EncodedTable]:
         """The encoded tables by split. The first call makes them, so it must precede any use from several threads."""
         if not self._tables:
-            train, rows = self._splits["train"], {"train": self.train_rows, "valid": self.valid_rows}
-            codings = learn_codings(self._label.rows(train), self._features, self._learner)
-            work = (partial(encode_table, df, self._label, codings, rows[split]) for split, df in self._splits.items())
+            train, rows = self._label.rows(self._splits["train"]), self.segment_rows
+            encoding = Encoding(train, self._features, len(rows["train"]), self._learner.max_bins)
+            work = (
+                partial(encode_table, df, self._label, self._features, encoding, self._drawn_by, rows[split])
+                for split, df in self._splits.items()
+            )
             self._tables = dict(zip(self._splits, side_by_side(train.sparkSession, work)))
         return self._tables
 
     def fit(self, plans: Sequence[ModelPlan]) -> list[BoostedModel]:
-        """One model per plan. Models share their passes over the table as far as memory allows."""
+        """One model per plan. Models share their passes over the table."""
         return [model for models in fit_in_groups(self.encode()["train"], plans) for model in models]
 
     def evaluate(self, plans: Sequence[ModelPlan]) -> Iterator[Evaluation]:
@@ -90,6 +120,7 @@ class Study:
 
     ``columns`` are the training table's own. ``enabled`` are the features that the dictionary switches on, sorted, and
     ``ranked`` those of the ranking, best first. ``features`` gives the kinds of all of these and of the probe.
+    ``on_model`` gets the record of each baseline, forward and elimination model as soon as it is logged.
     """
 
     train: DataFrame
@@ -101,6 +132,7 @@ class Study:
     enabled: list[str]
     ranked: list[str]
     features: Features
+    on_model: Callable[[Mapping], None] = lambda record: None
 
     @classmethod
     def from_dictionary(
@@ -124,7 +156,9 @@ class Study:
             train, valid, dictionary = add_probe(train, valid, dictionary, probe)
         features = enabled_features(dictionary, train.columns, label.target)
         enabled = sorted(set(features.names) & set(columns))
-        features |= _by_content(train, [name for name in ranked if name not in enabled])
+        if disabled := set(ranked) - set(enabled):
+            features |= enabled_features(dictionary.withColumn("used", F.lit(True)), sorted(disabled), label.target)
+            features |= _by_content(train, sorted(disabled - set(features.names)))
         return cls(train, valid, label, learner or LearnerSettings(), probe, columns, enabled, ranked, features)
 
     def only_ranked(self) -> "Study":
@@ -139,7 +173,7 @@ class Study:
     @cached_property
     def workbench(self) -> Workbench:
         """Both whole tables, shared by every workflow that runs on this study."""
-        workbench = Workbench(self.train, self.valid, self.features, self.label, self.learner)
+        workbench = Workbench(self.train, self.valid, self.features, self.label, self.learner, self.enabled)
         if not workbench.has_both_classes:
             classes = f"{self.label.negative!r} and {self.label.positive!r}"
             raise ValueError(f"The training table must hold both classes of '{self.label.target}': {classes}")
@@ -153,7 +187,7 @@ def by_gain(gains: dict[str, float]) -> list[str]:
 
 
 def _by_content(train: DataFrame, names: Sequence[str]) -> Features:
-    """Kinds for columns that no dictionary line enables: numerical if stored as numbers or as text of numbers only."""
+    """Kinds for columns that no dictionary line types: numerical if stored as numbers or as text of numbers only."""
     types = {field.name: field.dataType for field in train.schema}
     numerical = [name for name in names if isinstance(types.get(name), NumericType)]
     texts = [name for name in names if isinstance(types.get(name), StringType)]

@@ -14,9 +14,11 @@ class LearnerSettings:
     """Settings of the boosted trees.
 
     ``reg_lambda`` shrinks leaf values, and a split needs ``min_child_weight`` of summed loss curvature on each side.
-    A number is cut into at most ``max_bins`` bins. The ``max_levels`` commonest levels of a categorical can be split
-    on singly, and rarer ones together with its nulls. ``sequential`` finishes each tree before the next one starts,
-    which takes some forty times as many passes over the data.
+    A number is cut into at most ``max_bins`` bins; every level of a categorical can be split on, however many there
+    are. ``max_delta_step``, if set, bounds a leaf's Newton step.
+
+    ``one_task_mb`` never changes a model, only how it is scheduled. Training rows that encode to no more than this are
+    less than one ordinary partition, and a single task makes all passes over them. Above it each pass is a Spark job.
     """
 
     ntrees: int = 420
@@ -29,16 +31,16 @@ class LearnerSettings:
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
     max_bins: int = 32
-    max_levels: int = 1000
-    sequential: bool = False
+    max_delta_step: float | None = None
+    one_task_mb: float = field(default=32, repr=False)
 
     def __post_init__(self):
         for name in ("learn_rate", "subsample", "col_sample_rate_per_tree"):
             _require(0 < getattr(self, name) <= 1, f"{name} must lie in (0, 1]")
         for name in ("ntrees", "scale_pos_weight", "reg_lambda", "min_child_weight"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
-        for name in ("max_bins", "max_levels"):
-            _require(2 <= getattr(self, name) < 2**16, f"{name} must lie between 2 and 65535")
+        _require(2 <= self.max_bins < 2**16, "max_bins must lie between 2 and 65535")
+        _require(self.max_delta_step is None or self.max_delta_step > 0, "max_delta_step must be positive")
         _require(1 <= self.max_depth <= 12, "max_depth must lie between 1 and 12")
         _require(self.seed >= 0, "seed must not be negative")
 
@@ -86,6 +88,7 @@ class JobSettings:
     target: str
     classes: tuple[float | str, ...] = ()
     multiline: bool = False
+    infer_types: bool = False
     sample: bool = True
     sample_fraction: float = SAMPLE_FRACTION
     sample_seed: int = SAMPLE_SEED
