@@ -1,5 +1,7 @@
 """Helpers shared by the tests: table comparison, DuckDB access and brute-force metrics."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -34,6 +36,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.glob("**/part-*"))
+
+
 def pairwise_auc(labels, scores) -> float | None:
     """ROC AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)

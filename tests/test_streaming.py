@@ -5,13 +5,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.compute import field
 
-from tests.support import assert_same_rows, assert_same_table, duckdb_over
+from tests.support import assert_same_rows, assert_same_table, data_files, duckdb_over
+from tests.test_run_history import LOG_COLUMNS, model
+from thresher.functions.variables import PROBE
 from thresher.operators import lookup
 from thresher.queries import streams
 from thresher.queries.equivalent_sql import equivalent_sql
 from thresher.queries.folder import EXTRACT_TYPES, DataFolder
 from thresher.streaming.extract_ingest import ExtractIngest
+from thresher.streaming.run_monitor import RunMonitor
 
 
 def arrivals(source: str, folder: Path, table: str, output: Path):
@@ -46,6 +50,37 @@ def test_a_restarted_stream_equals_the_batch_result(spark, awkward_dir, tmp_path
     assert_same_table(result, duckdb_over(awkward_dir).sql(equivalent_sql()[name]).to_arrow_table())
 
 
+@pytest.mark.parametrize(("name", "table"), [("stream_run_monitor", "run_log"), ("stream_model_auc", "model_scores")])
+def test_a_one_row_batch_rewrites_one_bucket_of_each_table(spark, medium_dir, tmp_path, name, table):
+    rows, job, output = pq.read_table(f"{medium_dir}/{table}.parquet"), getattr(streams, name), tmp_path / "out"
+    shutil.copy(f"{medium_dir}/run_settings.parquet", tmp_path)
+    pq.write_to_dataset(rows, tmp_path / f"{table}.parquet")
+    job(spark, tmp_path, str(output))
+    earlier = data_files(output)
+    counts = field("workflow") == "elimination" if table == "run_log" else (field("churn") == 1) & (field("score") > 0)
+    pq.write_to_dataset(rows.filter(counts)[:1], tmp_path / f"{table}.parquet")
+    job(spark, tmp_path, str(output))
+    assert len(earlier) > 10 and len(data_files(output) - earlier) == 2
+
+
+def test_a_run_that_is_registered_after_the_start_is_judged_by_its_own_limit(spark, tmp_path):
+    def run_starts(run_id: int, limit: float) -> None:
+        settings = spark.sql(f"SELECT {run_id}L AS run_id, {limit}D AS auc_limit")
+        settings.write.mode("append").parquet(data.path("run_settings"))
+        first_step = spark.createDataFrame([model(run_id, 0, 0.9, [PROBE, "age"])], LOG_COLUMNS)
+        first_step.coalesce(1).write.mode("append").parquet(data.path("run_log"))
+
+    data = DataFolder(spark, tmp_path)
+    run_starts(1, limit=0.8)
+    monitor = RunMonitor(data.stream("run_log"), lambda: data.table("run_settings"), str(tmp_path / "out"))
+    query = monitor.start(every="100 milliseconds")
+    query.processAllAvailable()
+    run_starts(2, limit=0.95)
+    query.processAllAvailable()
+    query.stop()
+    assert dict(monitor.read().select("run_id", "state").collect()) == {1: "unfinished", 2: "below_limit"}
+
+
 def test_ingest_joins_headers_that_are_too_many_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(lookup, "broadcast_limit", lambda _: 0)
     expected = duckdb_over(awkward_dir).sql(equivalent_sql()["stream_extract_ingest"]).to_arrow_table()

@@ -48,12 +48,15 @@ class DataFolder:
         self._spark = spark
         self._path = str(path).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self._path}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return normalize_columns(self._spark.read.parquet(f"{self._path}/{name}.parquet"))
+        return normalize_columns(self._spark.read.parquet(self.path(name)))
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        path = f"{self._path}/{name}.parquet"
+        path = self.path(name)
         # A file source takes a folder or a pattern, so a single file is named by a pattern that matches only itself.
         source = path if StoredPath(self._spark, path).is_folder() else f"{self._path}/{{{name}}}.parquet"
         return normalize_columns(self._spark.readStream.schema(self._spark.read.parquet(path).schema).parquet(source))
@@ -96,4 +99,4 @@ class DataFolder:
         return self.table("run_settings")
 
     def _has_table(self, name: str) -> bool:
-        return StoredPath(self._spark, f"{self._path}/{name}.parquet").exists()
+        return StoredPath(self._spark, self.path(name)).exists()

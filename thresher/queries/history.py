@@ -7,7 +7,7 @@ from thresher.queries.folder import DataFolder
 from thresher.sources.archived_logs import parse_logs
 from thresher.sources.history_export import export_history, read_exported_history
 from thresher.sources.lists import write_rankings
-from thresher.sources.storage import work_folder
+from thresher.sources.storage import overwrite_parquet, work_folder
 
 
 def write_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -20,15 +20,15 @@ def write_run_log(spark: SparkSession, data_dir: str, output: str | None = None)
 def read_run_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The ranked importances in all archived semicolon logs. Damaged lines are written to ``quarantine`` instead."""
     logs = parse_logs(DataFolder(spark, data_dir).lines("log_lines"))
-    logs.quarantine.write.parquet(f"{output or work_folder(spark, 'archived-logs')}/quarantine")
+    overwrite_parquet(logs.quarantine, f"{output or work_folder(spark, 'archived-logs')}/quarantine")
     return logs.importances
 
 
 def merge_current_logs(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Merge the history, period by period, into the stored table of each project's current logs, and return that."""
+    """Merge the new log files, in stages, into the stored table of each project's current logs, and return that."""
     data = DataFolder(spark, data_dir)
     table = projects.CurrentLogs(spark, output or work_folder(spark, "current-logs"))
-    table.merge(projects.batches_by_period(data.run_log, batches), data.run_settings)
+    table.merge(data.path("run_log"), data.run_settings, batches)
     return table.read()
 
 

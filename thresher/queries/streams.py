@@ -33,7 +33,8 @@ def stream_sample_upkeep(spark: SparkSession, data_dir: str, output: str | None
 def stream_run_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current stop-or-continue state of every elimination run."""
     data = DataFolder(spark, data_dir)
-    job = RunMonitor(data.stream("run_log"), data.run_settings, output or work_folder(spark, "run-monitor"))
+    output = output or work_folder(spark, "run-monitor")
+    job = RunMonitor(data.stream("run_log"), lambda: data.table("run_settings"), output)
     job.start().awaitTermination()
     return job.read()
 

@@ -1,56 +1,86 @@
-"""A Parquet table that is replaced in one step, for summaries that are merged batch by batch."""
+"""A Parquet table that changes in one step, for summaries that are merged batch by batch."""
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thresher.operators.small import small_table
-from thresher.sources.storage import StoredPath
+from thresher.sources.storage import StoredPath, replacing, scratch_tables
+
+BUCKETS = 16
+# A bucket's current folder, the one before it for readers that are still on it, and the one being written.
+SLOTS = 3
 
 
 class SnapshotTable:
-    """Each write goes to a new folder, and a small pointer file is switched to it afterwards.
+    """Rows are dealt into buckets by a hash of ``bucket_by``, and a change rewrites only the buckets that it touches.
 
-    A stop in between leaves the earlier snapshot current. The table expects one writer at a time.
+    Each bucket rotates through ``SLOTS`` folders, so the table's size is bounded however often its writer restarts. A
+    small pointer file is switched after each write, and a stop before that leaves the earlier content current. The
+    table expects one writer at a time, and keeps the number of ``buckets`` that it was first written with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._schema = schema
-        self._folder = StoredPath(spark, path)
-        self._pointer = self._folder / "_current.json"
-        self._own_snapshots: list[StoredPath] = []
-
-    def read(self) -> DataFrame:
-        """The current snapshot; empty before the first write."""
-        snapshot = self._current()["snapshot"]
-        if snapshot is None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str] = (), buckets: int = BUCKETS
+    ):
+        self._spark, self._schema, self._bucket_by = spark, schema, list(bucket_by)
+        self._rows, self._pointer = StoredPath(spark, path) / "rows", StoredPath(spark, path) / "_current.json"
+        self._blank = {"buckets": buckets if bucket_by else 1, "slots": {}, "filled": [], "batches": []}
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self._bucket_by), F.lit(self._current()["buckets"])).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return {row[0] for row in rows.select(self.bucket()).distinct().collect()}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some; none before the first write."""
+        current = self._current()
+        wanted = [no for no in current["filled"] if buckets is None or no in buckets]
+        if not wanted:
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(str(self._folder / snapshot))
+        folders = (f"{self._rows}/bucket={no}/slot={current['slots'][str(no)]}" for no in wanted)
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
     def batches(self) -> list[str]:
-        """The names of the batches that the current snapshot includes."""
+        """The names of the batches that the current rows include."""
         return self._current()["batches"]
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the table's content, recording ``batch`` in the same step."""
-        name = f"snapshot-{uuid.uuid4().hex}"
-        batches = self.batches() + ([] if batch is None else [batch])
-        rows.write.parquet(str(self._folder / name))
-        self._pointer.write_text(json.dumps({"snapshot": name, "batches": batches}))
-        # The snapshot just replaced stays for readers that are still on it; older ones written here can go.
-        self._own_snapshots.append(self._folder / name)
-        if len(self._own_snapshots) > 2:
-            self._own_snapshots.pop(0).discard()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, in place of any stored rows with the same keys. They are read once, as a stream needs."""
-        versions = self.read().withColumn("_new", F.lit(False)).unionByName(rows.withColumn("_new", F.lit(True)))
-        newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "_new").alias("newest"))
-        self.replace(newest.select("newest.*"))
+    def replace(self, rows: DataFrame, buckets: Collection[int] | None = None, batches: Sequence[str] = ()) -> None:
+        """Make ``rows`` the content of the table or of some ``buckets``, and record ``batches`` in the same step."""
+        current = self._current()
+        buckets = set(range(current["buckets"]) if buckets is None else buckets)
+        following = [(current["slots"].get(str(no), -1) + 1) % SLOTS for no in range(current["buckets"])]
+        written = self._write(rows, following) if buckets else set()
+        current["slots"] |= {str(no): following[no] for no in written}
+        current["filled"] = sorted(set(current["filled"]) - buckets | written)
+        current["batches"] += batches
+        self._pointer.write_text(json.dumps(current))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
+        """Insert ``rows`` in place of any stored rows with the same keys, and return the buckets that they touch.
+
+        The keys must include ``bucket_by``. ``rows`` are read once, as a stream needs.
+        """
+        with scratch_tables() as store:
+            rows = store(rows)
+            touched = self.buckets_of(rows)
+            earlier = self.read(touched).withColumn("_new", F.lit(False))
+            versions = earlier.unionByName(rows.withColumn("_new", F.lit(True)))
+            newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "_new").alias("newest"))
+            self.replace(newest.select("newest.*"), touched)
+        return touched
+
+    def _write(self, rows: DataFrame, slots: list[int]) -> set[int]:
+        """Write each bucket that has rows to its slot, and return those buckets."""
+        seen = Observation()
+        placed = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+        placed = placed.withColumn("slot", F.lit(slots)[F.col("bucket")])
+        writer = replacing(placed.observe(seen, F.collect_set("bucket").alias("buckets")), str(self._rows))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(str(self._rows))
+        return set(seen.get["buckets"])
 
     def _current(self) -> dict:
-        return json.loads(self._pointer.read_text()) if self._pointer.exists() else {"snapshot": None, "batches": []}
+        return json.loads(self._pointer.read_text() if self._pointer.exists() else json.dumps(self._blank))

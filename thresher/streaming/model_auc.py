@@ -2,36 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thresher.operators.metrics import class_counts, merge_in_order, with_auc, with_tied_wins
-from thresher.sources.snapshots import SnapshotTable
+from thresher.sources.snapshots import BUCKETS, SnapshotTable
 from thresher.streaming.runner import start
 
 
 class ModelAucMonitor:
     """Publishes each model's AUC after every batch, from class counts on a fixed grid of scores between 0 and 1.
 
-    ``scored`` is a stream of scored rows with a ``scored_at`` time. The state is at most ``bins`` rows per model.
+    ``scored`` is a stream of scored rows with a ``scored_at`` time. The state is at most ``bins`` rows per model. A
+    batch recomputes only the models that it has rows of, and rewrites only their ``buckets`` of the stored tables.
     """
 
-    def __init__(self, scored: DataFrame, by: Sequence[str], output: str, bins: int = 1024):
+    def __init__(self, scored: DataFrame, by: Sequence[str], output: str, bins: int = 1024, buckets: int = BUCKETS):
         self._scored, self._by, self._output, self._bins = scored, list(by), output, bins
-        figures = "positives bigint, negatives bigint, last_scored_at timestamp, binned_auc double"
-        schema = f"{scored.select(*by).schema.toDDL()}, {figures}"
-        self._metrics = SnapshotTable(scored.sparkSession, f"{output}/metrics", schema)
+        shared = f"{scored.select(*by).schema.toDDL()}, positives bigint, negatives bigint, last_scored_at timestamp"
+        self._counts, self._metrics = (
+            SnapshotTable(scored.sparkSession, f"{output}/{name}", f"{shared}, {own}", by, buckets)
+            for name, own in [("counts", "bin bigint, batch_id bigint"), ("metrics", "binned_auc double")]
+        )
 
     def start(self, every: str | None = None) -> StreamingQuery:
         grid = F.expr(f"floor(greatest(least(score * {self._bins}, {self._bins - 1}), 0))")
         binned = self._scored.withColumn("bin", grid)
-        counts = class_counts(binned, [*self._by, "bin"], F.max("scored_at").alias("last"))
-        return start(counts.writeStream.outputMode("complete").foreachBatch(self._publish), self._output, every)
+        counts = class_counts(binned, [*self._by, "bin"], F.max("scored_at").alias("last_scored_at"))
+        return start(counts.writeStream.outputMode("update").foreachBatch(self._publish), self._output, every)
 
     def read(self) -> DataFrame:
         return self._metrics.read()
 
-    def _publish(self, counts: DataFrame, _batch_id: int) -> None:
-        merged = merge_in_order(with_tied_wins(counts), self._by, "bin", F.max("last").alias("last_scored_at"))
-        self._metrics.replace(with_auc(merged).withColumnRenamed("auc", "binned_auc").drop("wins"))
+    def _publish(self, changed_bins: DataFrame, batch_id: int) -> None:
+        """Both upserts give the same result when a batch is replayed after a stop."""
+        stamped = changed_bins.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        nearby = self._counts.read(self._counts.upsert(stamped, [*self._by, "bin"]))
+        has_changed = F.bool_or(F.col("batch_id") == batch_id).over(Window.partitionBy(*self._by))
+        counts = with_tied_wins(nearby.withColumn("changed", has_changed).where("changed"))
+        merged = merge_in_order(counts, self._by, "bin", F.max("last_scored_at").alias("last_scored_at"))
+        self._metrics.upsert(with_auc(merged).withColumnRenamed("auc", "binned_auc").drop("wins"), self._by)

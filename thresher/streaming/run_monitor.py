@@ -1,5 +1,7 @@
 """Follows elimination runs as their log rows arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thresher.functions.variables import candidate_features, probe_rank
 from thresher.operators.logged_models import ELIMINATION, log_rows
 from thresher.operators.runs import auc_limit, stop_state
-from thresher.sources.snapshots import SnapshotTable
+from thresher.sources.snapshots import BUCKETS, SnapshotTable
 from thresher.streaming.runner import start
 
 SPAN_COLUMNS = (
@@ -22,13 +24,14 @@ class RunMonitor:
 
     Per span of 64 steps of a run, the stream remembers one bit per step and a few figures of the highest. That has a
     fixed size, and does not change when a row is repeated or arrives out of order.
+
+    ``read_settings`` is called for every batch, so that a run registered after the start is judged by its own limit.
     """
 
-    def __init__(self, run_log: DataFrame, settings: DataFrame, output: str):
-        self._run_log, self._output = run_log, output
-        self._limits = settings.select("run_id", "auc_limit")
-        self._spans = SnapshotTable(settings.sparkSession, f"{output}/spans", SPAN_COLUMNS)
-        self._states = SnapshotTable(settings.sparkSession, f"{output}/states", STATE_COLUMNS)
+    def __init__(self, run_log: DataFrame, read_settings: Callable[[], DataFrame], output: str, buckets: int = BUCKETS):
+        self._run_log, self._read_settings, self._output = run_log, read_settings, output
+        self._spans = SnapshotTable(run_log.sparkSession, f"{output}/spans", SPAN_COLUMNS, ["run_id"], buckets)
+        self._states = SnapshotTable(run_log.sparkSession, f"{output}/states", STATE_COLUMNS, ["run_id"], buckets)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         variables = F.col("variables")
@@ -50,9 +53,9 @@ class RunMonitor:
 
     def _publish(self, changed_spans: DataFrame, batch_id: int) -> None:
         """Both upserts give the same result when a batch is replayed after a stop."""
-        self._spans.upsert(changed_spans.withColumn("batch_id", F.lit(batch_id)), ["run_id", "span"])
+        stamped = changed_spans.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         changed_runs = (
-            self._spans.read()
+            self._spans.read(self._spans.upsert(stamped, ["run_id", "span"]))
             .groupBy("run_id")
             .agg(
                 F.sum(F.bit_count("steps_seen")).alias("models"),
@@ -61,7 +64,7 @@ class RunMonitor:
             )
             .where("changed")
             .select("run_id", "models", "last.*")
-            .join(self._limits, "run_id", "left")
+            .join(self._read_settings().select("run_id", "auc_limit"), "run_id", "left")
         )
         state = stop_state(F.col("auc_train"), auc_limit(), F.col("has_probe"), F.col("candidates") > 0)
         self._states.upsert(changed_runs.withColumn("state", state).drop("has_probe", "auc_limit"), ["run_id"])
