@@ -1,25 +1,32 @@
 """Minimum-redundancy, maximum-relevance ordering of features (Peng, Long and Ding, 2005).
 
-The information of all feature pairs comes from one pass over the table. Tasks count the joint bins of their own rows,
-Spark adds those counts up, and only one entropy per pair is collected for the greedy choice.
+Tasks count the joint bins of all their rows and report one array per feature pair. Spark adds those up, and only one
+entropy per pair is collected for the greedy choice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thresher.functions.batches import in_blocks, level_columns, number_matrix
+from thresher.functions.values import level_of
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
-from thresher.operators.prepare import levels_of, numbers_of
+from thresher.operators.prepare import numbers_of
 from thresher.operators.quantiles import with_decile_bins
 from thresher.operators.screening import labelled_rows, value_counts
 from thresher.operators.small import small_table
+from thresher.sources.storage import materialize
 
 CELLS_PER_BLOCK = 2**22
+# The joint counts that a task holds. A table with more is scanned once for each share of its pairs.
+CELLS_PER_SCAN = 2**24
+# A categorical with more levels has no fixed table of joint bins; its occupied ones are reported block by block.
+LISTED_LEVELS = 1000
 
 
 def mrmr_ranking(df: DataFrame, features: Features, label: Label) -> DataFrame:
@@ -50,19 +57,22 @@ def information_matrix(df: DataFrame, features: Features, label: Label) -> np.nd
     Numbers are binned into exact deciles, levels are their own bins, and null is a bin.
     """
     rows = labelled_rows(df, label)
-    edges = _decile_edges(rows, features)
+    edges, listed = _decile_edges(rows, features), _listed_levels(rows, [*features.categorical, "_label"])
     size = len(features.names) + 1
-
-    def joint_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, CELLS_PER_BLOCK // size):
-            yield from _joint_counts(block, edges)
-
-    numbers, levels = numbers_of(rows, features.numerical), levels_of(rows, [*features.categorical, "_label"])
+    values = rows.select(
+        numbers_of(rows, features.numerical).alias("numbers"),
+        _level_hashes(rows, [*features.categorical, "_label"]).alias("levels"),
+    )
+    bins = JointBins(edges, listed)
+    scans = (
+        values.mapInArrow(partial(bins.count, pairs=pairs), "pair long, cells array<long>, counts array<long>")
+        for pairs in bins.shares_of_pairs()
+    )
     one_per_pair = (
-        rows.select(numbers.alias("numbers"), levels.alias("levels"))
-        .mapInArrow(joint_counts, "pair long, bin_a string, bin_b string, n long")
-        .groupBy("pair", "bin_a", "bin_b")
-        .agg(F.sum("n").alias("n"))
+        reduce(DataFrame.union, scans)
+        .select("pair", F.inline(F.arrays_zip("cells", "counts")))
+        .groupBy("pair", "cells")
+        .agg(F.sum("counts").alias("n"))
         .groupBy("pair")
         .agg(F.expr("IF(count(*) > 1, ln(sum(n)) - sum(n * ln(n)) / sum(n), 0) AS entropy"))
         .toArrow()
@@ -74,6 +84,41 @@ def information_matrix(df: DataFrame, features: Features, label: Label) -> np.nd
     return np.clip(information, 0, np.minimum(own[:, None], own))
 
 
+class JointBins:
+    """Counts the joint bins of pairs of columns. Pair ``a * columns + b`` is that of ``a`` and ``b`` >= ``a``."""
+
+    def __init__(self, edges: list[list[float]], listed: list[list[int] | None]):
+        self._edges, self._listed = edges, listed
+        # A column without a list has size 0, and so has every table that it is in.
+        self._sizes = [len(cuts) + 1 for cuts in edges] + [len(levels or ()) for levels in listed]
+
+    def shares_of_pairs(self) -> list[list[int]]:
+        first, second = np.triu_indices(len(self._sizes))
+        share = np.cumsum(np.take(self._sizes, first) * np.take(self._sizes, second)) // CELLS_PER_SCAN
+        pairs = first * len(self._sizes) + second
+        return [own.tolist() for own in np.split(pairs, np.flatnonzero(np.diff(share)) + 1)]
+
+    def count(self, batches: Iterator[pa.RecordBatch], pairs: list[int]) -> Iterator[pa.RecordBatch]:
+        """The occupied ``cells`` and their ``counts`` for each ``pair``, over all rows of one task."""
+        sizes, sides = self._sizes, {pair: divmod(pair, len(self._sizes)) for pair in pairs}
+        tables = {pair: np.zeros(sizes[a] * sizes[b], np.int64) for pair, (a, b) in sides.items()}
+        for block in in_blocks(batches, CELLS_PER_BLOCK // len(sizes)):
+            codes, unlisted = self._codes(block), {}
+            for pair, (a, b) in sides.items():
+                if len(tables[pair]):
+                    tables[pair] += np.bincount(codes[a] * sizes[b] + codes[b], minlength=len(tables[pair]))
+                else:
+                    unlisted[pair] = np.unique(2 * codes[a] + codes[b], return_counts=True)
+            yield _pair_rows(list(unlisted), list(unlisted.values()))
+        yield _pair_rows(pairs, [(np.flatnonzero(table), table[table > 0]) for table in tables.values()])
+
+    def _codes(self, block: pa.RecordBatch) -> list[np.ndarray]:
+        """Bins counted from 0, a missing number last. A level that is not listed keeps its hash."""
+        deciles = [np.searchsorted(cuts, values) for cuts, values in zip(self._edges, number_matrix(block["numbers"]))]
+        hashes = zip(self._listed, (values.to_numpy() for values in level_columns(block["levels"])))
+        return deciles + [own if levels is None else np.searchsorted(levels, own) for levels, own in hashes]
+
+
 def _decile_edges(rows: DataFrame, features: Features) -> list[list[float]]:
     """Per numerical feature, the largest value of each of its at most ten occupied bins."""
     counts = value_counts(rows, features).selectExpr("feature_no", "value", "positives + negatives AS n")
@@ -84,33 +129,18 @@ def _decile_edges(rows: DataFrame, features: Features) -> list[list[float]]:
     return edges
 
 
-def _joint_counts(block: pa.RecordBatch, edges: list[list[float]]) -> Iterator[pa.RecordBatch]:
-    """The occupied joint bins of every two columns, a column with itself included."""
-    deciles = [
-        pa.array(np.searchsorted(cuts, numbers), mask=np.isnan(numbers))
-        for cuts, numbers in zip(edges, number_matrix(block["numbers"]))
-    ]
-    codes, bins = [], []
-    for values in (*deciles, *level_columns(block["levels"])):
-        encoded = values.dictionary_encode(null_encoding="encode")
-        codes.append(encoded.indices.to_numpy().astype(np.intp))
-        bins.append(encoded.dictionary.cast(pa.string()))
-    names = pa.concat_arrays(bins)
-    starts = np.cumsum([0, *map(len, bins)])
-
-    for a in range(len(codes)):
-        parts = []
-        for b in range(a, len(codes)):
-            cells, counts = _occupied(codes[a] * len(bins[b]) + codes[b], len(bins[a]) * len(bins[b]))
-            bin_a, bin_b = np.divmod(cells, len(bins[b]))
-            parts.append([np.full(len(cells), a * len(codes) + b), starts[a] + bin_a, starts[b] + bin_b, counts])
-        pair, bin_a, bin_b, n = np.concatenate(parts, axis=1)
-        yield pa.record_batch({"pair": pair, "bin_a": names.take(bin_a), "bin_b": names.take(bin_b), "n": n})
-
-
-def _occupied(cells: np.ndarray, possible: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct cells and their counts; by sorting where two wide categoricals make a dense table too large."""
-    if possible > len(cells):
-        return np.unique(cells, return_counts=True)
-    counts = np.bincount(cells)
-    return np.flatnonzero(counts), counts[counts > 0]
+def _level_hashes(rows: DataFrame, names: Sequence[str]) -> Column:
+    return F.array(*(F.xxhash64(level_of(rows, name)) for name in names))
+
+
+def _listed_levels(rows: DataFrame, names: Sequence[str]) -> list[list[int] | None]:
+    """Per column, the sorted hashes of its levels, null among them; None if there are too many to list."""
+    levels = materialize(rows.select(F.posexplode(_level_hashes(rows, names)).alias("no", "hash")).distinct())
+    wide = [row.no for row in levels.groupBy("no").count().where(F.col("count") > LISTED_LEVELS).collect()]
+    lists = dict(levels.where(~F.col("no").isin(wide)).groupBy("no").agg(F.collect_list("hash")).collect())
+    return [None if no in wide else sorted(lists.get(no, [])) for no in range(len(names))]
+
+
+def _pair_rows(pairs: Sequence[int], tables: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    cells, counts = (pa.array([table[side] for table in tables], pa.list_(pa.int64())) for side in (0, 1))
+    return pa.record_batch({"pair": pa.array(pairs, pa.int64()), "cells": cells, "counts": counts})

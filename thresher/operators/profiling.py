@@ -17,6 +17,8 @@ from thresher.sources.storage import materialize
 
 # 2**15 registers give a standard error of about 0.6%.
 SKETCH_BITS = 15
+# The sketches of this many tasks are merged first, and the results then column by column.
+SKETCHES_PER_MERGE = 64
 
 
 def cast_loss_audit(
@@ -162,10 +164,11 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     # Hashing first lets one kind of sketch take every type, and empty text, which the sketch itself would skip.
     names = [quoted(name) for name in df.columns]
     hashes = df.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
-    per_column = (
-        f"(count({name}) AS filled, hll_sketch_estimate(hll_sketch_agg({name}, {SKETCH_BITS})) AS distinct_estimate)"
-        for name in names
+    per_column = (f"(count({name}) AS filled, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)" for name in names)
+    salted = hashes.withColumn("_salt", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)).groupBy("_salt")
+    partial = salted.agg(F.array(*map(F.expr, per_column)).alias("columns"))
+    merged = partial.select(F.posexplode("columns").alias("feature_no", "entry")).groupBy("feature_no").agg(
+        F.sum("entry.filled").alias("filled"),
+        F.hll_sketch_estimate(F.hll_union_agg("entry.sketch")).alias("distinct_estimate"),
     )
-    summary = hashes.agg(F.array(*map(F.expr, per_column)).alias("columns"))
-    entries = summary.select(F.posexplode("columns").alias("feature_no", "entry"))
-    return entries.select(feature_name(df.columns).alias("column_name"), "entry.*")
+    return for_every_feature(merged, df.columns).fillna(0).withColumnRenamed("feature", "column_name")

@@ -1,7 +1,8 @@
 """How much of a difference in ROC AUC is noise."""
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +30,23 @@ def bootstrap_auc_interval(
     """The exact ``auc`` of every model with both classes, between the percentile bounds ``auc_low`` and ``auc_high``.
 
     This is the Poisson bootstrap (Hanley and MacGibbon, 2006): a resample takes each row a Poisson(1) number of times.
-    No resample is ever stored. Each slice of scores draws its own weights, from a hash of the score so that they do
-    not depend on the slicing, and reports three numbers per resample.
+    No resample is ever stored. Spark sorts each slice of scores and a task streams through it, drawing weights from a
+    hash of the score so that they do not depend on the slicing. It reports three numbers per resample.
     """
     counts = score_counts(scored, by).withColumn("stream", F.xxhash64(F.lit(seed), *by, "score"))
     keys = [*by, SLICE]
     measures = StructType.fromDDL("resample bigint, positives bigint, negatives bigint, wins double")
 
-    def resample_slice(scores: pa.Table) -> pa.Table:
-        totals = _resampled_totals(scores.sort_by("score"), resamples)
-        names = scores.select(keys).take(np.zeros(resamples + 1, np.int64))
-        return pa.table([*names.columns, np.arange(resamples + 1), *totals], names=keys + measures.names)
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunks in itertools.groupby(_slice_chunks(batches), lambda chunk: chunk["slice_id"][0].as_py()):
+            first = next(chunks)
+            names = first.select(keys).take(np.zeros(resamples + 1, np.int64))
+            totals = _resampled_totals(itertools.chain([first], chunks), resamples)
+            yield pa.record_batch([*names.columns, np.arange(resamples + 1), *totals], names=keys + measures.names)
 
-    slices = counts.groupBy(*keys).applyInArrow(resample_slice, StructType([*counts.select(*keys).schema, *measures]))
+    ordered = counts.repartition(*keys).sortWithinPartitions(*keys, "score")
+    named = ordered.withColumn("slice_id", F.xxhash64(*keys, *(F.isnull(key) for key in keys)))
+    slices = named.mapInArrow(resample, StructType([*counts.select(*keys).schema, *measures]))
     aucs = with_auc(merge_in_order(slices, [*by, "resample"], SLICE))
     original = F.col("resample") == 0
     resampled_auc = F.when(~original, F.col("auc"))
@@ -109,11 +114,19 @@ def compare_with_first_step(scored: DataFrame, trial: str, step: str, case: str)
     )
 
 
-def _resampled_totals(scores: pa.Table, resamples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _slice_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``SCORES_PER_DRAW`` at a time and never of two slices together."""
+    for batch in filter(len, batches):
+        ids = batch["slice_id"].to_numpy()
+        bounds = {*range(0, len(ids), SCORES_PER_DRAW), *np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)}
+        yield from (batch[start:end] for start, end in itertools.pairwise(sorted(bounds)))
+
+
+def _resampled_totals(chunks: Iterator[pa.RecordBatch], resamples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positives, negatives and wins of one sorted slice: place 0 as observed, the others as resampled."""
     positives, negatives = np.zeros((2, resamples + 1), np.int64)
     wins = np.zeros(resamples + 1)
-    for chunk in scores.to_batches(SCORES_PER_DRAW):
+    for chunk in chunks:
         streams = chunk["stream"].to_numpy().view(np.uint64)
         drawn_positives = _draw_counts(chunk["positives"].to_numpy(), streams, resamples)
         drawn_negatives = _draw_counts(chunk["negatives"].to_numpy(), ~streams, resamples)
