@@ -1,5 +1,6 @@
 """The ready-made model jobs and the command line, on tables of odd values and with a few trees for speed."""
 
+import inspect
 from functools import partial
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from thresher import cli
 from thresher.plans import study
 from thresher.plans.parallel import side_by_side
-from thresher.queries import models
+from thresher.queries import models, streams
 from thresher.queries.folder import DataFolder
 from thresher.settings import LearnerSettings
 
@@ -42,6 +43,17 @@ def test_jobs_that_fit_the_baseline_agree_on_it(results):
     assert len(aucs) == 1
 
 
+def test_every_table_job_that_writes_can_run_again_on_its_folder(spark, awkward_dir, tmp_path):
+    def twice(name: str, job) -> None:
+        first, second = (job(spark, awkward_dir, output=str(tmp_path / name)).count() for _ in range(2))
+        assert first == second, name
+
+    jobs = {name: job for name, job in cli.ready_made_jobs().items() if "output" in inspect.signature(job).parameters}
+    # Streams and model workflows have restart tests of their own.
+    others = (item for item in jobs.items() if item[1].__module__ not in (models.__name__, streams.__name__))
+    side_by_side(spark, (partial(twice, *item) for item in others))
+
+
 def test_the_command_line_lists_jobs_and_saves_a_result(spark, awkward_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "feature_drift: How far" in capsys.readouterr().out

@@ -3,20 +3,22 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, data_files
 from thresher.operators.dictionary import Features
-from thresher.operators.projects import CurrentLogs, batches_by_period
+from thresher.operators.projects import CurrentLogs
 from thresher.queries import history, inputs
 from thresher.queries.folder import DataFolder
 from thresher.sources import delimited, lists, samples
 from thresher.sources.archived_logs import parse_logs
 from thresher.sources.model_log import ModelLog, importance_cell, importances_in
 from thresher.sources.reduced_tables import write_reduced_tables
-from thresher.sources.snapshots import SnapshotTable
+from thresher.sources.snapshots import SLOTS, SnapshotTable
+from thresher.sources.typed_exports import TypedExports
 
 
 def test_a_delimited_table_reads_back_exactly(spark, awkward_dir, tmp_path):
@@ -160,34 +162,70 @@ def test_each_project_gets_a_ranking_file(spark, awkward_dir, tmp_path):
 
 def test_a_failed_write_leaves_the_earlier_snapshot_current(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint, value bigint")
-    table.replace(spark.range(3).selectExpr("id", "0L AS value"), batch="first")
+    table.replace(spark.range(3).selectExpr("id", "0L AS value"), batches=["first"])
     with pytest.raises(PySparkException):
-        table.replace(spark.range(3).selectExpr("id", "IF(id < 2, id, raise_error('stop')) AS value"), batch="second")
+        table.replace(spark.range(3).selectExpr("id", "IF(id < 2, id, raise_error('stop')) AS value"), None, ["second"])
 
     restarted = SnapshotTable(spark, str(tmp_path), "id bigint, value bigint")
     assert restarted.batches() == ["first"]
-    earlier = set(tmp_path.iterdir())
     for value in range(1, 5):
         restarted.upsert(spark.range(2, 4).selectExpr("id", f"{value}L AS value"), ["id"])
     assert sorted(restarted.read().collect()) == [(0, 0), (1, 0), (2, 4), (3, 4)]
-    assert earlier < set(tmp_path.iterdir()) and len(set(tmp_path.iterdir()) - earlier) == 2
 
 
-def test_current_logs_ignore_batch_order_replays_and_restarts(spark, awkward_dir, tmp_path):
-    data = DataFolder(spark, awkward_dir)
-    batches = dict(reversed(batches_by_period(data.run_log, 4).items()))
-    first = next(iter(batches))
-    CurrentLogs(spark, str(tmp_path)).merge({first: batches[first], "replay": batches[first]}, data.run_settings)
-    # A batch that is already merged must not be read again.
-    batches[first] = data.run_log.where("raise_error('read again') IS NULL")
-    restarted = CurrentLogs(spark, str(tmp_path))
-    restarted.merge(batches, data.run_settings)
-    assert_same_rows(restarted.read().collect(), history.merge_current_logs(spark, awkward_dir, batches=1).collect())
-
-
-def test_late_rows_make_their_period_a_new_batch(spark, awkward_dir):
-    run_log = DataFolder(spark, awkward_dir).run_log
-    assert not batches_by_period(run_log, 3).keys() & batches_by_period(run_log.union(run_log.limit(1)), 3).keys()
+def test_one_row_rewrites_one_bucket_and_restarts_do_not_add_up(spark, tmp_path):
+    def restarted() -> SnapshotTable:
+        return SnapshotTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], buckets=4)
+
+    restarted().upsert(spark.range(50).selectExpr("id", "0L AS value"), ["id"])
+    for value in range(1, 6):
+        earlier = data_files(tmp_path)
+        restarted().upsert(spark.range(7, 8).selectExpr("id", f"{value}L AS value"), ["id"])
+        assert len(data_files(tmp_path) - earlier) == 1
+    assert len(data_files(tmp_path)) == 3 + SLOTS
+    assert dict(restarted().read().collect()) == dict.fromkeys(range(50), 0) | {7: 5}
+
+    nothing, first_bucket = restarted().read().limit(0), restarted().read([0]).count()
+    assert restarted().upsert(nothing, ["id"]) == set()
+    restarted().replace(nothing, buckets=[0])
+    assert restarted().read().count() == 50 - first_bucket
+
+
+def test_current_logs_merge_each_file_once_in_any_order_and_survive_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    rows, settings = pq.read_table(f"{awkward_dir}/run_log.parquet"), DataFolder(spark, awkward_dir).run_settings
+    log, output, half = tmp_path / "log", str(tmp_path / "current"), len(rows) // 2
+    log.mkdir()
+    pq.write_table(rows[half:], log / "late.parquet")
+    CurrentLogs(spark, output).merge(str(log), settings, stages=2)
+
+    merged, merge_batch = [], CurrentLogs._merge_batch
+
+    def stopping_once(table, batch, names):
+        merged.append([Path(name).name for name in batch.inputFiles()])
+        if len(merged) == 2:
+            raise InterruptedError
+        merge_batch(table, batch, names)
+
+    monkeypatch.setattr(CurrentLogs, "_merge_batch", stopping_once)
+    pq.write_table(rows[: half + 20], log / "early.parquet")
+    with pytest.raises(InterruptedError):
+        CurrentLogs(spark, output).merge(str(log), settings, stages=2)
+    for _ in range(2):
+        CurrentLogs(spark, output).merge(str(log), settings, stages=2)
+    assert merged == [["early.parquet"]] * 3
+    whole = history.merge_current_logs(spark, awkward_dir, batches=1)
+    assert_same_rows(CurrentLogs(spark, output).read().collect(), whole.collect())
+
+
+def test_each_export_is_saved_under_its_own_names_and_types(spark, tmp_path):
+    files = {"a": ["ID|Zone|Fee|fee", "007|007|1|x", " 2 ||1e1|y"], "b": ["id|On.Date", "x|2024-02-29"], "c": ["id"]}
+    rows = [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines)]
+    exports = TypedExports(spark, str(tmp_path))
+    exports.write(spark.createDataFrame(rows, "file_name string, line_no bigint, line_text string"), ["zone"])
+    assert exports.read_file("a").dtypes == [("fee", "double"), ("id", "int"), ("zone", "string")]
+    assert sorted(exports.read_file("a").collect()) == [(1.0, 7, "007"), (10.0, 2, None)]
+    assert exports.read_file("b").dtypes == [("id", "string"), ("on.date", "date")]
+    assert dict(spark.read.parquet(str(tmp_path / "row_counts")).collect()) == {"a": 2, "b": 1, "c": 0}
 
 
 def test_merging_a_selection_again_changes_no_flag(spark, awkward_dir, tmp_path):

@@ -62,6 +62,11 @@ def enabled_features(dictionary: DataFrame, columns: Sequence[str], target: str)
     )
 
 
+def categorical_names(dictionary: DataFrame, target: str) -> tuple[str, ...]:
+    """The names that would be categorical features of any table that has them."""
+    return enabled_features(dictionary, [line.feature for line in used_lines(dictionary)], target).categorical
+
+
 def declared_sentinels(dictionary: DataFrame) -> dict[str, set[float]]:
     """The values that stand for 'missing' according to the lines that enable each numerical feature."""
     sentinels: dict[str, set[float]] = {}

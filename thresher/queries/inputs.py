@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thresher.operators import prepare
-from thresher.operators.dictionary import line_statuses
+from thresher.operators.dictionary import categorical_names, line_statuses
 from thresher.queries.folder import ACCOUNT, EXTRACT_TYPES, SUBSCRIBER, TARGET, DataFolder
 from thresher.sources import delimited, lists, samples
 from thresher.sources.storage import work_folder
+from thresher.sources.typed_exports import TypedExports
 
 
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,14 @@ def infer_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.infer_schemas(DataFolder(spark, data_dir).lines("extract_lines"))
 
 
+def read_inferred_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the landed exports with each file's own types, categoricals as text, and return what reads back."""
+    data = DataFolder(spark, data_dir)
+    exports = TypedExports(spark, output or work_folder(spark, "typed-exports"))
+    exports.write(data.lines("extract_lines"), keep_text=categorical_names(data.dictionary, TARGET))
+    return exports.read_by_type()
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header spellings of the landed exports become which lower-case column, and where that collides."""
     return delimited.header_spellings(DataFolder(spark, data_dir).lines("extract_lines"))

@@ -7,16 +7,17 @@ parsed by many tasks and a million small ones still make one plan.
 
 import logging
 from collections.abc import Mapping, Sequence
+from threading import Thread
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thresher.functions.fields import is_blank, split_fields
 from thresher.functions.values import computed_once, has_format, parse_text, quoted
 from thresher.operators.cells import on_all_cores
 from thresher.operators.lookup import Lookup
-from thresher.operators.prepare import lower_names, normalize_columns
-from thresher.sources.storage import work_folder
+from thresher.operators.prepare import levels_of, lower_names, normalize_columns
+from thresher.sources.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -27,16 +28,22 @@ EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "
 
 # Inferred types, narrowest first.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
+_BIT = {name: 1 << place for place, name in enumerate(INFERRED_TYPES)}
 
 
 def read_table(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multiline: bool = False,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read pipe-delimited files that share a header, with lower-cased column names.
 
-    Columns are text unless ``types`` names their SQL type. Nothing is inferred: that would cost a whole extra scan and
-    turn the code ``007`` into 7. An empty field is null and ``""`` is empty text. ``multiline`` allows line breaks in
-    quoted fields, at the price of one task per file.
+    Columns are text unless ``types`` names their SQL type. With ``infer_types`` the others get the narrowest type that
+    fits all their values. That costs a whole extra scan, and turns the code ``007`` into 7 unless its column is
+    declared a string. An empty field is null and ``""`` is empty text. ``multiline`` allows line breaks in quoted
+    fields, at the price of one task per file.
     """
     options = EXACT_TEXT | {"sep": PIPE, "multiLine": multiline}
     header = spark.read.options(**options | {"header": False}).csv(path).first() or ()
@@ -44,6 +51,8 @@ def read_table(
     lower_names([name for name in header if name])
     table = normalize_columns(spark.read.options(**options, nullValue="\0", enforceSchema=not all(header)).csv(path))
     typed = {name: data_type for name, data_type in (types or {}).items() if name in table.columns}
+    if infer_types:
+        typed |= _inferred_types(table, [name for name in table.columns if name not in typed])
     return table.withColumns({name: parse_text(quoted(name), data_type) for name, data_type in typed.items()})
 
 
@@ -73,7 +82,7 @@ def read_list(spark: SparkSession, path: str, required: Sequence[str]) -> DataFr
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``, numbered from 0 within its file. Large files are read in blocks.
 
-    The text is scanned once and stored in the shared folder, because Spark may cut it into other blocks the next time.
+    The text is scanned once and stored until the application ends, as Spark may cut it into other blocks next time.
     """
     scanned = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -81,9 +90,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line_text"),
     )
-    stored = work_folder(spark, "lines")
-    scanned.write.parquet(stored)
-    lines = spark.read.schema(scanned.schema).parquet(stored)
+    lines = stored(scanned)
     blocks = lines.groupBy("file_name", "block").agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
     shifts = blocks.select("file_name", "block", (lines_before - F.col("first_id")).alias("shift"))
@@ -145,11 +152,16 @@ class FileHeaders:
 
 
 def read_delimited(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """One typed table from files with differing headers. A bad field becomes null and never drops its line."""
+    """One typed table from files with differing headers. A bad field becomes null and never drops its line.
+
+    The first action that reads the result also counts its rows, and that number is then logged.
+    """
     headers = FileHeaders(lines, list(types))
-    log.info("Reading %d rows from delimited files", headers.data_lines(lines).count())
     typed = (headers.field(name, data_type).alias(name) for name, data_type in types.items())
-    return headers.split(lines).select("file_name", *typed)
+    seen = Observation()
+    rows = headers.split(lines).select("file_name", *typed).observe(seen, F.count("*").alias("rows"))
+    Thread(target=lambda: log.info("Read %d rows from delimited files", seen.get.get("rows", 0)), daemon=True).start()
+    return rows
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -172,37 +184,12 @@ def count_lines(lines: DataFrame) -> DataFrame:
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field: its lower-cased name, whether that collides, and the narrowest type of its values."""
     headers = FileHeaders(lines)
-    # A cast that fails is far slower than a pattern that does, so each value is cast once at most.
-    whole = "try_cast(value AS BIGINT)"
-    bit = {name: 1 << place for place, name in enumerate(INFERRED_TYPES)}
-    narrowest = F.expr(f"""CASE
-        WHEN {has_format("value", "int")} THEN CASE
-            WHEN octet_length(value) < 10 THEN {bit["int"]}
-            WHEN shiftright({whole}, 31) IN (-1, 0) THEN {bit["int"]}
-            WHEN octet_length(value) < 19 OR {whole} IS NOT NULL THEN {bit["bigint"]}
-            ELSE {bit["double"]} END
-        WHEN {has_format("value", "double")} OR trim(value) = 'NaN' THEN {bit["double"]}
-        WHEN {has_format("value", "date")} AND try_cast(value AS DATE) IS NOT NULL THEN {bit["date"]}
-        WHEN {has_format("value", "boolean")} THEN {bit["boolean"]}
-        ELSE {bit["string"]} END""")
     seen = (
         headers.split(on_all_cores(lines))
         .select("file_name", F.posexplode("fields").alias("position", "value"))
         .where(~is_blank(F.col("value")))
         .groupBy("file_name", "position")
-        .agg(F.count("*").alias("filled"), F.bit_or(narrowest).alias("types_seen"))
-    )
-
-    def only(*names: str) -> Column:
-        return F.col("types_seen").bitwiseAND(~sum(bit[name] for name in names)) == 0
-
-    inferred = (
-        F.when(only("int"), "int")
-        .when(only("int", "bigint"), "bigint")
-        .when(only("int", "bigint", "double"), "double")
-        .when(only("date"), "date")
-        .when(only("boolean"), "boolean")
-        .otherwise("string")
+        .agg(F.count("*").alias("filled"), _types_seen())
     )
     return _header_fields(headers).join(seen, ["file_name", "position"], "left").select(
         "file_name",
@@ -211,7 +198,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         "column_name",
         "clashes",
         F.coalesce("filled", F.lit(0)).alias("filled"),
-        inferred.alias("inferred_type"),
+        _inferred_type().alias("inferred_type"),
     )
 
 
@@ -223,6 +210,43 @@ def header_spellings(lines: DataFrame) -> DataFrame:
     )
 
 
+def _inferred_types(text_table: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    cells = text_table.select(F.posexplode(levels_of(text_table, names)).alias("position", "value"))
+    seen = cells.where(~is_blank(F.col("value"))).groupBy("position").agg(_types_seen())
+    return {names[position]: data_type for position, data_type in seen.select("position", _inferred_type()).collect()}
+
+
+def _types_seen() -> Column:
+    """An aggregate over text in ``value``: one bit for each type that is the narrowest of some value."""
+    # A cast that fails is far slower than a pattern that does, so each value is cast once at most.
+    whole = "try_cast(value AS BIGINT)"
+    narrowest = F.expr(f"""CASE
+        WHEN {has_format("value", "int")} THEN CASE
+            WHEN octet_length(value) < 10 THEN {_BIT["int"]}
+            WHEN shiftright({whole}, 31) IN (-1, 0) THEN {_BIT["int"]}
+            WHEN octet_length(value) < 19 OR {whole} IS NOT NULL THEN {_BIT["bigint"]}
+            ELSE {_BIT["double"]} END
+        WHEN {has_format("value", "double")} OR trim(value) = 'NaN' THEN {_BIT["double"]}
+        WHEN {has_format("value", "date")} AND try_cast(value AS DATE) IS NOT NULL THEN {_BIT["date"]}
+        WHEN {has_format("value", "boolean")} THEN {_BIT["boolean"]}
+        ELSE {_BIT["string"]} END""")
+    return F.bit_or(narrowest).alias("types_seen")
+
+
+def _inferred_type() -> Column:
+    def only(*names: str) -> Column:
+        return F.col("types_seen").bitwiseAND(~sum(_BIT[name] for name in names)) == 0
+
+    return (
+        F.when(only("int"), "int")
+        .when(only("int", "bigint"), "bigint")
+        .when(only("int", "bigint", "double"), "double")
+        .when(only("date"), "date")
+        .when(only("boolean"), "boolean")
+        .otherwise("string")
+    )
+
+
 def _header_fields(headers: FileHeaders) -> DataFrame:
     fields = F.posexplode(split_fields(F.col("header_text"), PIPE)).alias("position", "header")
     name = F.col("column_names")[F.col("position")]

@@ -2,7 +2,8 @@
 
 import csv
 import io
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from thresher.functions.values import number_of, parse_text
 from thresher.operators.small import collect_metadata, small_table
 from thresher.sources.delimited import EXACT_TEXT, PIPE, read_list
-from thresher.sources.storage import StoredPath, materialize
+from thresher.sources.storage import StoredPath, materialize, replacing
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +34,21 @@ def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     return read_list(spark, path, ["feature"]).select("line_no", "feature")
 
 
+def write_dictionary(dictionary: DataFrame, path: str, switch_off: Callable[[str], bool]) -> Counter:
+    """Write a copy that :func:`read_dictionary` reads, with all lines in order; return the changed lines per name.
+
+    ``used`` becomes false on every used line for whose lower-cased name ``switch_off`` is true.
+    """
+    text, changed = "feature|used|type|missing\n", Counter()
+    for line in sorted(collect_metadata(dictionary, "feature dictionary"), key=lambda line: line.line_no):
+        name, used = (line.feature or "").lower(), line.used
+        if used and switch_off(name):
+            changed[name], used = changed[name] + 1, False
+        text += PIPE.join(map(_field, (line.feature, used, line.feature_type, line.missing))) + "\n"
+    StoredPath(dictionary.sparkSession, path).write_text(text)
+    return changed
+
+
 def write_feature_list(spark: SparkSession, features: Iterable[str], path: str) -> None:
     """Write names, in the given order, as one file that :func:`read_ranking` reads."""
     text = io.StringIO()
@@ -48,10 +64,16 @@ def write_ranking(ranking: DataFrame, path: str) -> DataFrame:
 
 
 def write_rankings(rankings: DataFrame, by: str, path: str) -> DataFrame:
-    """Like :func:`write_ranking`, with one file per value of ``by``, under the new folder ``path/{by}={value}``."""
+    """Like :func:`write_ranking`, with one file per value of ``by`` in ``path/{by}={value}``; replaces older ones."""
     rankings = materialize(rankings)
     # The cost is in the number of files, not in their bytes, so the number of tasks is not left to Spark.
     cores = rankings.sparkSession.sparkContext.defaultParallelism
     ordered = rankings.select(by, "feature", "rank").repartition(cores, by).sortWithinPartitions(by, "rank")
-    ordered.write.partitionBy(by).options(**EXACT_TEXT, sep=PIPE).csv(path)
+    replacing(ordered, path).partitionBy(by).options(**EXACT_TEXT, sep=PIPE).csv(path)
     return rankings
+
+
+def _field(value: object) -> str:
+    """Null as nothing, and text in quotes wherever it would not read back without."""
+    text = "" if value is None else str(value)
+    return '"' + text.replace('"', '""') + '"' if value == "" or set(text) & set('|"\r\n') else text

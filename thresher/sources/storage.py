@@ -130,6 +130,11 @@ class StoredPath:
         changed_at = self._files.getFileStatus(self._path).getModificationTime()
         return [content.getLength(), content.getFileCount(), changed_at]
 
+    def data_bytes(self) -> int:
+        """The size of the files here that Spark's readers do not skip."""
+        hidden = self._files.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(self._path, "[_.]*"))
+        return self._files.getContentSummary(self._path).getLength() - sum(status.getLen() for status in hidden)
+
     def read_text(self) -> str:
         stream = self._plain_files().open(self._path)
         try:
