@@ -7,16 +7,20 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tests.planted import DICTIONARY_COLUMNS
 from tests.support import assert_same_rows, assert_same_table, duckdb_over
 from thresher.operators import mrmr, quantiles, screening
 from thresher.operators.correlation import correlations, prune_correlated
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
 from thresher.operators.profiling import approx_distinct_counts
+from thresher.operators.labels import Label
+from thresher.operators.vetting import screen_dictionary
 from thresher.queries import screens
 from thresher.queries.equivalent_sql import equivalent_sql
-from thresher.sources.lists import read_ranking
+from thresher.sources.lists import read_dictionary, read_ranking
 
 LABEL = Label("y")
 
@@ -110,6 +114,9 @@ def test_mrmr_equals_the_greedy_choice_by_hand(table, columns, features, monkeyp
 
     monkeypatch.setattr(mrmr, "CELLS_PER_BLOCK", 2000)
     assert_same_rows(mrmr.mrmr_ranking(table, features, LABEL).collect(), expected)
+    monkeypatch.setattr(mrmr, "CELLS_PER_SCAN", 1000)
+    monkeypatch.setattr(mrmr, "LISTED_LEVELS", 2)
+    assert_same_rows(mrmr.mrmr_ranking(table, features, LABEL).collect(), expected)
 
 
 @pytest.mark.parametrize("sketch_groups", [100, 2])
@@ -150,3 +157,26 @@ def test_large_and_small_accounts_are_ranked_alike(spark, awkward_dir, monkeypat
 def test_a_ranking_is_written_for_the_forward_curve(spark, awkward_dir, tmp_path, job):
     ranks = job(spark, awkward_dir, str(tmp_path)).select("rank", "feature").collect()
     assert_same_rows(read_ranking(spark, str(tmp_path / "ranking.csv")).collect(), ranks)
+
+
+def test_screening_switches_off_unsound_features_and_then_finds_nothing(spark, planted, tmp_path):
+    extras = {"twin": F.col("spend") + F.col("noise_a") / 4, "moved": F.col("spend")}
+    train, valid = planted[0].withColumns(extras), planted[1].withColumns(extras | {"moved": F.col("spend") + 3})
+    lines = [(name, True, "Numerical") for name in ("moved", "spend", "Twin", "TWIN", "giveaway", "flat", "empty")]
+    lines += [("segment", True, "Categorical"), ("twin", None, None), (' a|"b" ', True, ""), (None, False, "Date")]
+    dictionary = spark.createDataFrame([(no, *line, -1.0) for no, line in enumerate(lines, 1)], DICTIONARY_COLUMNS)
+    path = str(tmp_path / "dictionary.csv")
+
+    found = screen_dictionary(train, valid, dictionary, Label("y"), path)
+    assert sorted(found.select("feature", "verdict", "replaced_by", "lines_changed").collect()) == [
+        ("empty", "constant", None, 1),
+        ("flat", "constant", None, 1),
+        ("giveaway", "leak", None, 1),
+        ("moved", "drift", None, 1),
+        ("segment", "kept", None, 0),
+        ("spend", "kept", None, 0),
+        ("twin", "redundant", "spend", 2),
+    ]
+    written, flags = read_dictionary(spark, path), [False, True, *[False] * 5, True, None, True, False]
+    assert written.collect() == [(*row[:2], used, *row[3:]) for row, used in zip(dictionary.collect(), flags)]
+    assert {row.verdict for row in screen_dictionary(train, valid, written, Label("y"), path).collect()} == {"kept"}

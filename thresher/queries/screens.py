@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thresher.operators import correlation, mrmr, screening
+from thresher.operators import correlation, mrmr, screening, vetting
 from thresher.queries.folder import ACCOUNT, LABEL, SUBSCRIBER, DataFolder
 from thresher.sources.lists import write_ranking
 from thresher.sources.storage import work_folder
@@ -50,5 +50,12 @@ def probe_split_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.probe_split_screen(data.train, data.features, LABEL, SUBSCRIBER)
 
 
+def screen_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Switch off constant, leaking, drifted and near-copied features, in a copy written as ``dictionary.csv``."""
+    data = DataFolder(spark, data_dir)
+    path = f"{output or work_folder(spark, 'screened-dictionary')}/dictionary.csv"
+    return vetting.screen_dictionary(data.train, data.valid, data.dictionary, LABEL, path)
+
+
 def _published(ranking: DataFrame, output: str | None) -> DataFrame:
     return write_ranking(ranking, f"{output or work_folder(ranking.sparkSession, 'ranking')}/ranking.csv")
