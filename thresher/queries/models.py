@@ -7,7 +7,7 @@ from thresher.functions.variables import PROBE
 from thresher.operators.logged_models import METRICS
 from thresher.operators.projects import commonly_kept
 from thresher.operators.runs import elimination_outcomes
-from thresher.plans import baseline, comparisons, curves, elimination, permutation
+from thresher.plans import baseline, comparisons, contributions, curves, elimination, permutation
 from thresher.plans.study import Study
 from thresher.queries.folder import ACCOUNT, LABEL, SUBSCRIBER, SUBSCRIBER_PROBE, TARGET, DataFolder
 from thresher.settings import EliminationRule
@@ -34,6 +34,14 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation.permutation_importance(_study(DataFolder(spark, data_dir)))
 
 
+def feature_contributions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split every validation score among the features, and write their order by mean effect as ``ranking.csv``."""
+    data = DataFolder(spark, data_dir)
+    study = Study.from_dictionary(data.train, None, data.dictionary, LABEL)
+    ranking_file = f"{output or work_folder(spark, 'contributions')}/ranking.csv"
+    return contributions.feature_contributions(study, data.valid, [SUBSCRIBER, "extracted_at", TARGET], ranking_file)
+
+
 def score_with_feature_subset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a model on the ranked features, and score every validation row with the saved model."""
     data = DataFolder(spark, data_dir)
@@ -66,6 +74,14 @@ def probe_elimination(spark: SparkSession, data_dir: str, output: str | None = N
     return steps.select("step", *ELIMINATION_COLUMNS)
 
 
+def probe_elimination_skip_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The elimination that drops only numerical features: a categorical stays however weak its levels are."""
+    study = _study(DataFolder(spark, data_dir), probe=SUBSCRIBER_PROBE)
+    rule = EliminationRule(policy="skip_levels")
+    steps = elimination.probe_elimination(study, output or work_folder(spark, "elimination"), rule)
+    return steps.select("step", *ELIMINATION_COLUMNS)
+
+
 def resume_probe_elimination(
     spark: SparkSession, data_dir: str, output: str | None = None, max_fits: int | None = None
 ) -> DataFrame:
