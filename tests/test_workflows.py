@@ -8,16 +8,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.planted import KINDS, SIGNALS, planted_dictionary, planted_rows
+from tests.plain_boosting import plain_boosting
+from tests.planted import DICTIONARY_COLUMNS, KINDS, SIGNALS, planted_dictionary, planted_rows
 from tests.support import pairwise_auc
 from thresher import cli
 from thresher.functions.variables import PROBE
 from thresher.learner.boosting import ModelPlan
-from thresher.learner.model import Importance
+from thresher.learner.model import BoostedModel, Importance
 from thresher.operators.labels import Label
-from thresher.plans import baseline, comparisons, curves, elimination, job, permutation
+from thresher.operators.prepare import cast_features
+from thresher.plans import baseline, comparisons, curves, delivery, elimination, job, permutation
 from thresher.plans.study import Study, Workbench
 from thresher.queries import history, models, screens
+from thresher.queries.folder import DataFolder
 from thresher.settings import EliminationRule, JobSettings, LearnerSettings, ProbeSettings
 
 SHORT = LearnerSettings(ntrees=8, max_depth=4, learn_rate=0.4)
@@ -126,6 +129,33 @@ def test_elimination_follows_its_rule_and_resumes_to_the_same_result(study, tmp_
             elimination.probe_elimination(changed, folder, resume=True)
 
 
+def test_an_elimination_resumed_on_another_layout_takes_the_same_steps(study, tmp_path, session_setting):
+    whole = elimination.probe_elimination(study, str(tmp_path / "whole")).collect()
+    for partitions, one_task_mb, max_fits in [(2, 0, 1), (7, 32, None)]:
+        session_setting("spark.sql.shuffle.partitions", str(partitions))
+        learner = replace(SHORT, one_task_mb=one_task_mb)
+        moved = replace(study, train=study.train.repartition(partitions), learner=learner)
+        steps = elimination.probe_elimination(moved, str(tmp_path), resume=True, max_fits=max_fits).collect()
+    for name in ("vars_removed", "importances"):
+        assert [row[name] for row in steps] == [row[name] for row in whole]
+
+
+def test_a_categorical_with_a_weak_level_survives_when_levels_are_skipped(study, tmp_path):
+    rows = elimination.probe_elimination(study, str(tmp_path), EliminationRule(policy="skip_levels")).collect()
+    weak = rows[0].variables[rows[0].variables.index(PROBE) + 1 :]
+    assert "one_level.x" in weak and any(name.startswith(("segment.", "status.")) for name in weak)
+    assert {"segment", "status", "one_level"} <= set(rows[-1].vars_used) and "flat" in rows[-1].vars_removed
+
+
+def test_a_ranked_column_that_is_switched_off_keeps_the_type_in_the_dictionary(spark, planted):
+    train = planted[0].withColumn("postal_zone", F.format_string("%03d", F.col("giveaway") + 7))
+    dictionary = spark.createDataFrame([(1, "Postal_Zone", False, "Categorical", None)], DICTIONARY_COLUMNS)
+    ranking = spark.createDataFrame([(1, "postal_zone")], "line_no bigint, feature string")
+    ranked = Study.from_dictionary(train, None, dictionary, Label("y"), SHORT, ranking)
+    (model,) = ranked.workbench.fit([ModelPlan(ranked.ranked, SHORT)])
+    assert model.importances()[0].variable in ("postal_zone.007", "postal_zone.008")
+
+
 def test_grouped_elimination_keeps_the_signals_and_writes_them(study, tmp_path):
     rule = EliminationRule(policy="grouped", stop_on="auc_valid")
     rows = elimination.probe_elimination(study, str(tmp_path), rule).collect()
@@ -191,12 +221,55 @@ def test_segments_need_enough_rows_of_both_classes(study):
     assert leaders["c"].auc_valid > 0.75
 
 
-def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples(spark, tmp_path, caplog):
+def write_inputs(folder: Path) -> JobSettings:
     for name, seed in (("train", 1), ("valid", 5)):
         rows = planted_rows(3000, seed).assign(y=lambda df: df.y.map({0: "no", 1: "yes"})).rename(columns=str.upper)
-        rows.to_csv(tmp_path / f"{name}.csv", sep="|", index=False)
+        rows.to_csv(folder / f"{name}.csv", sep="|", index=False)
     entries = "".join(f"{name}|True|{kind}\n" for name, kind in KINDS.items())
-    (tmp_path / "dictionary.csv").write_text(f"Feature|Used|Type\n{entries}")
+    (folder / "dictionary.csv").write_text(f"Feature|Used|Type\n{entries}")
+    paths = (f"{folder}/{name}" for name in ("train.csv", "valid.csv", "dictionary.csv", "out"))
+    return JobSettings(*paths, "y", sample_fraction=0.5, learner=SHORT, probe=KEYED)
+
+
+def test_a_stopped_job_is_in_the_history_and_resumes_under_its_id(spark, tmp_path, monkeypatch):
+    settings, fit_step = replace(write_inputs(tmp_path), history=str(tmp_path), resume=True), elimination._fit_step
+
+    def stop_after_one(study, rule, step, features):
+        if step:
+            raise InterruptedError
+        return fit_step(study, rule, step, features)
+
+    def logged() -> list[tuple]:
+        return sorted(spark.read.parquet(f"{tmp_path}/run_log.parquet").select("run_id", "workflow", "step").collect())
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(elimination, "_fit_step", stop_after_one)
+        job.select_features(spark, settings)
+    run_id = int((tmp_path / "out" / "run_id.txt").read_text())
+    assert logged() == [(run_id, "baseline", 0), (run_id, "elimination", 0)]
+
+    fitted = job.select_features(spark, settings).collect()
+    assert len(fitted) > 2 and logged() == [(run_id, row.workflow, row.step) for row in fitted]
+    assert spark.read.parquet(f"{tmp_path}/run_settings.parquet").count() == 1
+
+
+def test_a_delivery_saves_typed_samples_the_reduced_model_and_its_dictionary(spark, planted, tmp_path):
+    settings = replace(write_inputs(tmp_path), infer_types=True, elimination=EliminationRule(policy="grouped"))
+    *steps, full, reduced = delivery.deliver_reduced_model(spark, settings).collect()
+    assert (full.stage, full.train_rows, full.vars_used, full.auc_loss) == ("full", 2940, sorted(KINDS), None)
+    assert (reduced.step, reduced.vars_used) == (steps[-1].step, steps[-1].vars_used) and steps[0].train_rows < 2000
+    assert SIGNALS <= set(reduced.vars_used) < set(KINDS) and PROBE not in reduced.variables
+    assert reduced.auc_loss == full.auc_valid - reduced.auc_valid == pytest.approx(0, abs=0.02)
+
+    assert sorted(BoostedModel.load(spark, f"{tmp_path}/out/model.json").features) == reduced.vars_used
+    lines = (tmp_path / "out" / "reduced_dictionary.csv").read_text().splitlines()
+    assert lines[1:] == [f"{name}|{name in reduced.vars_used}|{kind}|" for name, kind in KINDS.items()]
+    types = dict(spark.read.parquet(f"{tmp_path}/out/samples/train*").dtypes)
+    assert [types[name] for name in ("id", "spend", "segment", "empty")] == ["int", "double", "string", "string"]
+
+
+def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples(spark, tmp_path, caplog):
+    write_inputs(tmp_path)
     (tmp_path / "ranking.csv").write_text("FEATURE\nSPEND\nsegment.c\nid\n")
     paths = "".join(f"{name} = '{tmp_path}/{name}.csv'\n" for name in ("train", "valid", "dictionary", "ranking"))
     (tmp_path / "settings.toml").write_text(
@@ -241,3 +314,10 @@ def test_the_default_learner_beats_every_single_feature_on_the_churn_tables(spar
     strongest = screens.univariate_auc_ranking(spark, medium_dir).first()
     assert model.auc_train > model.auc_valid > strongest.strength + 0.1
     assert strongest.feature in model.variables[:10]
+
+
+def test_the_default_learner_is_as_good_as_an_independent_fit_on_the_churn_tables(spark, medium_dir):
+    data = DataFolder(spark, medium_dir)
+    train, valid = (cast_features(df.where("churn IN (0, 1)"), data.features).toPandas() for df in data.splits.values())
+    expected = pairwise_auc(valid.churn, plain_boosting(train, valid, data.features, "churn", LearnerSettings()))
+    assert models.baseline_model(spark, medium_dir).first().auc_valid == pytest.approx(expected, abs=0.01)

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thresher.plans.job import run_settings_file
+from thresher.plans.delivery import deliver_reduced_model
+from thresher.plans.job import read_settings, run_settings_file
 from thresher.queries import history, inputs, models, preparation, profiles, rankings, scores, screens, streams
 
 
@@ -37,6 +38,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary = ["workflow", "step", "number_vars_used", "auc_train", "auc_valid", "stop_reason", "selected"]
         run_settings_file(spark, arguments.settings).select(*summary).show(1000)
         return
+    if arguments.command == "deliver":
+        deliver_reduced_model(spark, read_settings(spark, arguments.settings)).drop("vars_used", "variables").show(1000)
+        return
 
     job = jobs[arguments.job]
     if arguments.output and "output" not in inspect.signature(job).parameters:
@@ -52,7 +56,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser = argparse.ArgumentParser(prog="thresher", description="Feature selection on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made jobs")
-    commands.add_parser("select", help="run a selection").add_argument("settings", help="a TOML settings file")
+    for name, purpose in [("select", "run a selection"), ("deliver", "select, then refit and save the reduced model")]:
+        commands.add_parser(name, help=purpose).add_argument("settings", help="a TOML settings file")
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="the folder with the project's tables")

@@ -1,15 +1,18 @@
 """Adds a selection run to the tables ``run_settings`` and ``run_log``, which the history jobs and monitors read."""
 
 import secrets
+import threading
+from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thresher.operators.logged_models import METRICS
 from thresher.operators.small import small_table
+from thresher.plans.records import model_table
 from thresher.plans.study import Study
 from thresher.settings import JobSettings
+from thresher.sources.storage import StoredPath
 
 SETTINGS_COLUMNS = (
     "run_id bigint, project_name string, started_at timestamp, use_sample boolean, fraction_sample double, "
@@ -20,34 +23,58 @@ SETTINGS_COLUMNS = (
 )
 
 
-def register_run(study: Study, settings: JobSettings) -> int:
-    """Append the run's settings and return its id, which is random so that concurrent runs need not agree on one."""
-    run = {
-        "run_id": secrets.randbits(63),
-        "project_name": settings.output,
-        "use_sample": settings.sample,
-        "fraction_sample": settings.sample_fraction,
-        "auc_limit": settings.elimination.auc_limit,
-        "run_forward": settings.forward_curve,
-        "learner": asdict(settings.learner),
-        "table_columns": study.columns,
-        "enabled_features": study.enabled,
-    }
-    row = small_table(study.spark, [run], SETTINGS_COLUMNS).withColumn("started_at", F.current_timestamp())
-    row.write.mode("append").parquet(f"{settings.history}/run_settings.parquet")
-    return run["run_id"]
-
-
-def append_models(models: DataFrame, run_id: int, history: str) -> None:
-    """Append the models that a workflow returned, with their importances as shares."""
-    varimp = F.arrays_zip("variables", "importances").cast("array<struct<variable: string, importance: double>>")
-    rows = models.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "workflow",
-        "step",
-        F.current_timestamp().alias("logged_at"),
-        *METRICS,
-        "new_var_used",
-        varimp.alias("varimp"),
-    )
-    rows.write.mode("append").parquet(f"{history}/run_log.parquet")
+class RunHistory:
+    """One run in the history, to which each model is added as it ends, so that a monitor can follow it live.
+
+    The run's id is random, so that concurrent runs need not agree on one. It is kept in the output folder, and a start
+    with ``resume`` goes on under it.
+    """
+
+    def __init__(self, study: Study, settings: JobSettings):
+        self._spark, self._log = study.spark, StoredPath(study.spark, settings.history) / "run_log.parquet"
+        # Workflows run side by side, and Spark's appends to one folder must not overlap.
+        self._appending = threading.Lock()
+        self._logged: set[tuple[str, int]] = set()
+        id_file = StoredPath(study.spark, settings.output) / "run_id.txt"
+        if settings.resume and id_file.exists():
+            self.run_id = int(id_file.read_text())
+            if self._log.exists():
+                models = self._spark.read.schema("run_id bigint, workflow string, step int").parquet(str(self._log))
+                self._logged = {row[1:] for row in models.where(F.col("run_id") == self.run_id).collect()}
+        else:
+            self.run_id = secrets.randbits(63)
+            self._register(study, settings)
+            id_file.write_text(str(self.run_id))
+
+    def append(self, record: Mapping) -> None:
+        """Add a model with its importances as shares, unless an earlier attempt has."""
+        varimp = F.arrays_zip("variables", "importances").cast("array<struct<variable: string, importance: double>>")
+        with self._appending:
+            if (key := (record["workflow"], record["step"])) in self._logged:
+                return
+            row = model_table(self._spark, [record]).select(
+                F.lit(self.run_id).cast("bigint").alias("run_id"),
+                "workflow",
+                "step",
+                F.current_timestamp().alias("logged_at"),
+                *METRICS,
+                "new_var_used",
+                varimp.alias("varimp"),
+            )
+            row.write.mode("append").parquet(str(self._log))
+            self._logged.add(key)
+
+    def _register(self, study: Study, settings: JobSettings) -> None:
+        run = {
+            "run_id": self.run_id,
+            "project_name": settings.output,
+            "use_sample": settings.sample,
+            "fraction_sample": settings.sample_fraction,
+            "auc_limit": settings.elimination.auc_limit,
+            "run_forward": settings.forward_curve,
+            "learner": asdict(settings.learner),
+            "table_columns": study.columns,
+            "enabled_features": study.enabled,
+        }
+        row = small_table(study.spark, [run], SETTINGS_COLUMNS).withColumn("started_at", F.current_timestamp())
+        row.write.mode("append").parquet(f"{settings.history}/run_settings.parquet")
