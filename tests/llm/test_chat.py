@@ -47,7 +47,8 @@ def test_nulls_ties_and_long_texts(spark):
     rows += [(3, 0, "user", "a"), (3, 0, "user", "b"), (4, 1, "user", "b"), (4, 1, "user", "a")]
     found = run(spark, rows)
     assert found.pop((3, 2, 2)) in (rendered([("user", x), ("user", y)]) for x, y in ("ab", "ba"))
-    assert found == {(1, 2, 1): rendered([("user", "first"), ("unknown", "")]), (None, 1, 1): rendered([("user", long)])}
+    assert found.pop((None, 1, 1)) == rendered([("user", long)])
+    assert found == {(1, 2, 1): rendered([("user", "first"), ("unknown", "")])}
 
 
 def test_an_empty_log_gives_nothing(spark):

@@ -21,7 +21,8 @@ def by_brute_force(rows, size: int) -> Counter:
         for i in range(len(data) - size + 1):
             if seen[data[i : i + size]] > 1:
                 gone[i : i + size] = True
-        runs = [(cut, bytes(byte for _, byte in run)) for cut, run in itertools.groupby(zip(gone, data), lambda x: x[0])]
+        marked = itertools.groupby(zip(gone, data), lambda pair: pair[0])
+        runs = [(cut, bytes(byte for _, byte in run)) for cut, run in marked]
         kept = [run for cut, run in runs if not cut]
         text = row[1] and "".join(run.decode(errors="ignore") for run in kept)
         expected[row[0], len(data), gone.sum(), len(runs) - len(kept), b"".join(kept), text] += 1

@@ -115,5 +115,6 @@ def test_sequences_are_gapless_tight_and_give_the_documents_back(spark, tokenize
 
 def test_packing_does_not_depend_on_the_layout(spark, tokenizer, rows):
     docs = documents(spark, rows[:200])
-    first, second = (pack_documents(df, tokenizer, 64, shard_pieces=100).collect() for df in (docs, docs.repartition(2)))
-    assert bag(first, "doc_id", "piece", "sequence_id", "offset") == bag(second, "doc_id", "piece", "sequence_id", "offset")
+    packings = (pack_documents(df, tokenizer, 64, shard_pieces=100).collect() for df in (docs, docs.repartition(2)))
+    first, second = (bag(pieces, "doc_id", "piece", "sequence_id", "offset") for pieces in packings)
+    assert first == second

@@ -7,20 +7,6 @@ import numpy as np
 import pyarrow as pa
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A text or binary column without nulls as its bytes end to end, and the offsets at which the values begin."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The inverse of :func:`flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where items of these sizes begin when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

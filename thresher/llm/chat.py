@@ -4,10 +4,10 @@ A service that logs the whole history with every request stores a conversation o
 hash over the turns gives every prefix a fingerprint, and an anti-join drops the conversations whose last fingerprint is
 an inner one of another. Only fingerprints are shuffled until the survivors are rendered.
 
-The input has one row per turn: ``conv_id``, the whole number ``turn``, ``role`` and ``text``. Other columns are ignored.
-A null role is ``unknown`` and a null text is empty. Equal rows count once. Turns are ordered by number, null first, and
-ties by a hash of their content; the numbers themselves are not compared. Rows with a null ``conv_id`` form one
-conversation. An empty table gives no rows.
+The input has one row per turn: ``conv_id``, the whole number ``turn``, ``role`` and ``text``. Other columns are
+ignored. A null role is ``unknown`` and a null text is empty. Equal rows count once. Turns are ordered by number, null
+first, and ties by a hash of their content; the numbers themselves are not compared. Rows with a null ``conv_id`` form
+one conversation. An empty table gives no rows.
 """
 
 from collections.abc import Callable

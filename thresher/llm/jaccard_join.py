@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thresher.functions.batches import binary_column, flat_bytes
 from thresher.llm import minhash
-from thresher.llm.batches import binary_column, flat_bytes, group_offsets, offsets_of, portions, whole_groups
+from thresher.llm.batches import group_offsets, offsets_of, portions, whole_groups
 from thresher.llm.components import connected_components
 from thresher.llm.documents import NO_ID, digest, document_key, unused_name, whole_text
 from thresher.llm.minhash import Similarity
@@ -90,7 +91,8 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> tupl
         counts = linked.groupBy("key").agg(F.sum("n_links").alias("n_links"))
         classes = distinct.join(counts, "key", "left").join(roots, "key", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        return rows, stored(classes.select("content", F.coalesce("root", "key").alias("root"), n_links.alias("n_links")))
+        root = F.coalesce("root", "key")
+        return rows, stored(classes.select("content", root.alias("root"), n_links.alias("n_links")))
 
 
 def _word_hashes() -> Column:

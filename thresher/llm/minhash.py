@@ -23,8 +23,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 class Similarity:
     """Two texts are linked if the Jaccard similarity of their sets of word shingles is ``threshold`` or more.
 
-    ``tolerance`` is the risk taken twice. The number of bands, each of ``band_values`` MinHash values, is chosen so that
-    a pair right at the threshold shares none with at most that chance. And a pair is dropped once the posterior
+    ``tolerance`` is the risk taken twice. The number of bands, each of ``band_values`` MinHash values, is chosen so
+    that a pair right at the threshold shares none with at most that chance. And a pair is dropped once the posterior
     probability that it reaches the threshold is below it.
     """
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thresher.llm.batches import flat_bytes, offsets_of, portions
+from thresher.functions.batches import flat_bytes
+from thresher.llm.batches import offsets_of, portions
 from thresher.llm.documents import whole_text
 from thresher.llm.tokens import Tokenizer
 from thresher.operators.skew import even_cuts, heavy_hashes, key_hash

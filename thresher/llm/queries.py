@@ -39,7 +39,7 @@ def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each document has personal data, with counts and a digest of its mail and IP addresses, cards and phones."""
+    """Where each document has personal data, with counts and a digest of its addresses, cards and phones."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -17,7 +17,9 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
 
-def equal_windows(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_windows(
+    data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes at ``starts`` through ``depth`` bytes, and return the groups that are still tied then.
 
     ``buckets`` must not fall; suffixes in different buckets are known to differ. Each pass looks at the next most
@@ -57,8 +59,8 @@ def anchor_runs(data: np.ndarray, wanted: np.ndarray, depth: int, choices: int)
     at how many places the run's anchor was chosen, which is more than one in a text that repeats itself closely.
     """
     for at in range(0, len(data) - depth + 1, WINDOWS_AT_ONCE):
-        hashes = _sliding(data[at : at + WINDOWS_AT_ONCE + depth - 1].astype(np.uint64) + _ODD, depth - choices + 1, _mix)
-        hashes = _mix(hashes, _ODD) * _ODD
+        letters = data[at : at + WINDOWS_AT_ONCE + depth - 1].astype(np.uint64) + _ODD
+        hashes = _mix(_sliding(letters, depth - choices + 1, _mix), _ODD) * _ODD
         ranked = (hashes & ~_LOW_HALF) | np.arange(len(hashes), dtype=np.uint64)
         chosen = _sliding(ranked, choices, np.minimum).astype(np.int32)
         chosen[~wanted[at : at + len(chosen)]] = -1

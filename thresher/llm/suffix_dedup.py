@@ -1,15 +1,15 @@
 """Exact removal of every long byte string that occurs twice (Lee et al., 2022), without a full suffix array.
 
-Whether a window repeats shows in the first ``min_bytes`` bytes of its suffix, so suffixes are ordered only that deep, by
-most-significant-digit passes. The groups that are still tied at that depth are exactly the repeated windows.
+Whether a window repeats shows in the first ``min_bytes`` bytes of its suffix, so suffixes are ordered only that deep,
+by most-significant-digit passes. The groups that are still tied at that depth are exactly the repeated windows.
 
 Shuffling a row for each suffix would multiply the corpus, so the first digit is not a byte but the window's *anchor*
 (see :func:`thresher.llm.radix.anchor_runs`). Equal windows share it, and so do a hundred or so neighbours, which travel
 as one *stretch* of bytes. As in any such sort, a bucket with one member is finished: only the stretches whose anchor
 occurs twice are ever fetched. All further digits are real bytes, so no hash decides that anything is removed.
 
-A bucket that is too large for one task is dealt into chunks. Each chunk is sorted, and passes on one window of each kind
-under a longer anchor, which tells more of them apart. This repeats until every bucket fits.
+A bucket that is too large for one task is dealt into chunks. Each chunk is sorted, and passes on one window of each
+kind under a longer anchor, which tells more of them apart. This repeats until every bucket fits.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thresher.functions.batches import binary_column, flat_bytes
 from thresher.llm.arrays import gaps, let, make_range, merge_ranges, total_length
-from thresher.llm.batches import binary_column, flat_bytes, group_offsets, offsets_of, portions, spread, whole_groups
+from thresher.llm.batches import group_offsets, offsets_of, portions, spread, whole_groups
 from thresher.llm.documents import digest, whole_text, with_findings
 from thresher.llm.radix import anchor_runs, equal_windows, whole_windows
 from thresher.sources.storage import scratch_tables, stored

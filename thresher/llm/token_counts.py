@@ -44,8 +44,7 @@ def with_suffix_sums(histogram: DataFrame) -> DataFrame:
     * ``quantile``: the share of documents of this length or less.
     * ``truncated_tokens``: what remains if every document is cut at this length.
     """
-    tokens = F.col("n_tokens") * F.col("n_docs")
-    banded = histogram.withColumns({"band": F.floor(F.col("n_tokens") / BAND), "docs": F.col("n_docs"), "tokens": tokens})
+    banded = histogram.selectExpr("*", f"n_tokens DIV {BAND} AS band", "n_docs AS docs", "n_tokens * n_docs AS tokens")
     down_the_bands = Window.orderBy(F.desc("band"))
     all_bands = down_the_bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     down_the_band = Window.partitionBy("band").orderBy(F.desc("n_tokens"))

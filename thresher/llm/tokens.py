@@ -61,7 +61,7 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
-    """The vocabulary by bytes, if this is byte-level BPE with nothing else to it and ids rise in the order of merging."""
+    """The vocabulary by bytes, if this is plain byte-level BPE whose ids rise in the order of merging."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     extras += [definition.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
