@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Computes a DataFrame, keeps it durably, and returns it as it reads back.
+Store = Callable[[DataFrame], DataFrame]
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -48,7 +51,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables() -> Iterator[Store]:
     """Gives a function like :func:`stored`, whose tables are removed as soon as the block ends."""
     made: list[StoredPath] = []
 
@@ -67,13 +70,14 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def _write_and_reread(df: DataFrame, folder: "StoredPath") -> DataFrame:
     """The written table replaces the shuffles behind it, so their files are freed now, not at a garbage collection."""
     spark = df.sparkSession
-    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    was_off = spark.conf.get(_FREE_SHUFFLE_FILES) == "false"
     try:
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
         df.write.parquet(str(folder))
     finally:
-        if earlier != "true":
-            spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")
     return spark.read.schema(df.schema).parquet(str(folder))
 
 
