@@ -1,12 +1,12 @@
 """Connected components, by the alternating star operations of Kiveris et al. (2014)."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thresher.sources.storage import Store
+
 
-def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is not itself a root.
 
     ``links`` has two columns of one orderable type, without nulls. ``store`` keeps each step durably. The number of
@@ -20,13 +20,13 @@ def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFram
     return edges
 
 
-def _large_star(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Each node hands its larger neighbours over to its least one."""
     least = store(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
     return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _small_star(edges: DataFrame, store: Store) -> DataFrame:
     """Each node hands its smaller neighbours over to its least one."""
     least = store(edges.groupBy("node").agg(F.min("root").alias("least")))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))

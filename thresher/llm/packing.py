@@ -48,7 +48,7 @@ def pack_documents(
     identity = key_hash(["doc_id", "piece", "ids_crc32"])
     (cuts,) = even_cuts(pieces, identity)
     salt = F.when(identity.isin(list(heavy_hashes(cuts))), F.col("row"))
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(identity, salt), F.lit(shards)).cast("int")).drop("row")
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(identity, salt), F.lit(shards)).cast("int")).drop("ids")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_shard, sequences = None, None
@@ -63,7 +63,9 @@ def pack_documents(
 
     schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long")
     order = ["shard", F.desc("length"), F.asc_nulls_last("doc_id"), "piece", "ids_crc32"]
-    return dealt.repartitionById(shards, "shard").sortWithinPartitions(*order).mapInArrow(place, schema).drop("shard")
+    placed = dealt.repartitionById(shards, "shard").sortWithinPartitions(*order).mapInArrow(place, schema)
+    # Only lengths go through the shards. The ids join them afterwards, spread over all tasks.
+    return (placed.join(pieces.select("row", "ids"), "row") if keep_ids else placed).drop("shard", "row")
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int, keep_ids: bool) -> DataFrame:

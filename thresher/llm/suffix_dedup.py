@@ -12,7 +12,7 @@ A bucket that is too large for one task is dealt into chunks. Each chunk is sort
 kind under a longer anchor, which tells more of them apart. This repeats until every bucket fits.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -25,7 +25,7 @@ from thresher.llm.arrays import gaps, let, make_range, merge_ranges, total_lengt
 from thresher.llm.batches import group_offsets, offsets_of, portions, spread, whole_groups
 from thresher.llm.documents import digest, whole_text, with_findings
 from thresher.llm.radix import anchor_runs, equal_windows, whole_windows
-from thresher.sources.storage import scratch_tables, stored
+from thresher.sources.storage import Store, scratch_tables, stored
 
 # About how many bytes of stretches a chunk of a bucket holds, and how many bytes of small buckets are sorted together.
 CHUNK_BYTES = 2**21
@@ -73,9 +73,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, chunk_bytes: in
     return with_findings(docs, key, cuts, results)
 
 
-def _repeated_windows(
-    texts: DataFrame, depth: int, chunk_bytes: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _repeated_windows(texts: DataFrame, depth: int, chunk_bytes: int, store: Store) -> DataFrame:
     """``key``, ``start`` and ``count`` of runs of repeated windows."""
     choices = 2 * depth // 3
     runs = store(texts.mapInArrow(partial(_find_runs, depth=depth, choices=choices), _RUN))
@@ -101,7 +99,7 @@ def _open_buckets(runs: DataFrame, depth: int, chunk_bytes: int) -> DataFrame:
     return sized.where("occurrences > 1").drop("occurrences")
 
 
-def _fetch(texts: DataFrame, runs: DataFrame, depth: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _fetch(texts: DataFrame, runs: DataFrame, depth: int, store: Store) -> DataFrame:
     """The runs with their ``bytes``. Equal texts are fetched once and marked ``has_copies``."""
     wanted = runs.groupBy("key").agg(F.collect_set(F.struct("start", "count", "anchor", "chunks")).alias("runs"))
     distinct = texts.groupBy("key").agg(F.first("bytes").alias("bytes"), (F.count("*") > 1).alias("has_copies"))
