@@ -9,6 +9,7 @@ empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thresher.functions.values import column
 from thresher.llm.decontamination import drop_contaminated
 from thresher.llm.jaccard_join import keep_one_per_class
 from thresher.llm.line_dedup import remove_boilerplate
@@ -29,13 +30,14 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``n_chars``, if there is such a column, follows a changed text. A text that was null or blank before stays so.
     """
-    cleaned = remove_boilerplate(docs.select("doc_id", "text", "source", F.struct("*").alias("row")))
-    changed = F.col("n_removed_lines") > 0
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    others = F.struct(*map(column, docs.drop("text").columns)).alias("others")
+    cleaned, changed = remove_boilerplate(docs.select("doc_id", "text", "source", others)), F.col("n_removed_lines") > 0
+    values = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in values:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return cleaned.where(~changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+        values["n_chars"] = F.when(changed, length).otherwise(values["n_chars"])
+    remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))
+    return remaining.select(*(value.alias(name) for name, value in values.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
