@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, table, words
-from thresher.llm import minhash
+from thresher.llm import jaccard_join, minhash
 from thresher.llm.components import connected_components
 from thresher.llm.jaccard_join import keep_one_per_class, similarity_classes
 from thresher.llm.minhash import Similarity
+from thresher.llm.tiles import tile_rows
 from thresher.sources.storage import scratch_tables
 
 
@@ -53,6 +54,19 @@ def test_classes_and_link_counts_match_brute_force(spark, rows, block_texts, ses
     assert Counter(map(tuple, found)) == Counter(row[:3] for row in by_brute_force(rows))
 
 
+def test_variations_of_one_template_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    template, tiled = " ".join(words(random.Random(18), 200)), []
+
+    def counting(dealt, texts):
+        tiled.append(tile_rows(dealt, texts).count())
+        return tile_rows(dealt, texts)
+
+    monkeypatch.setattr(jaccard_join, "tile_rows", counting)
+    docs = documents(spark, [(no, f"{template} page{no // 2}") for no in range(6000)])
+    assert bag(similarity_classes(docs).collect(), "class_id", "n_links") == {(0, 5999): 6000}
+    assert tiled[0] < 100
+
+
 def test_one_whole_row_of_each_class_stays(spark, rows):
     kept = keep_one_per_class(documents(spark, rows)).collect()
     assert bag(kept, "doc_id") == Counter({row[3]: (row[1],) for row in by_brute_force(rows)}.values())

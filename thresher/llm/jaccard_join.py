@@ -1,17 +1,15 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian pruning (Satuluri and Parthasarathy, 2012).
 
 1. Equal texts are reduced to one, which gets a MinHash signature.
-2. Texts that agree in a band of their signatures share a bucket. A large bucket is dealt into blocks, and each pair of
-   blocks is a *tile*: a unit of work of bounded size. A small bucket is a single tile.
+2. Texts that agree in a band of their signatures are candidates. They meet in tiles (:mod:`thresher.llm.tiles`).
 3. In each tile, signatures are compared a few values at a time, and hopeless pairs are dropped.
 4. Only the texts that still have a partner are fetched, and their pairs are verified exactly.
 5. A tile reports link counts and a spanning forest, from which the classes follow.
 
-Pairs never leave a task, and no bucket is capped. Exact link counts do take time in the square of the number of
-*different* texts that are all alike; tiles spread that over the cluster.
+Pairs never leave a task, and no bucket is capped.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,14 +23,12 @@ from thresher.llm.batches import group_offsets, offsets_of, portions, whole_grou
 from thresher.llm.components import connected_components
 from thresher.llm.documents import NO_ID, digest, document_key, unused_name, whole_text
 from thresher.llm.minhash import Similarity
-from thresher.sources.storage import scratch_tables, stored
+from thresher.llm.tiles import BLOCK_TEXTS, TILE, bucket_members, by_tile, choose_pivots, deal_into_blocks, tile_rows
+from thresher.sources.storage import Store, scratch_tables, stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-BLOCK_TEXTS = 1024
-BLOCK_WORDS = 2**20
 
 _KEY = "struct<id: bigint, hash: bigint>"
-_TILE = ("bucket", "band", "low_block", "high_block")
 
 
 def similarity_classes(
@@ -77,16 +73,7 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> tupl
     )
     with scratch_tables() as store:
         distinct = store(distinct.where(F.col("text").rlike(WORD)))
-        signed = store(_sign(distinct, similarity))
-        tiles = _tiles(signed, similarity, block_texts, store)
-        hopeful = store(_by_tile(tiles).mapInArrow(partial(_keep_hopeful, similarity=similarity), tiles.schema))
-
-        wanted = hopeful.groupBy("key", "signature").agg(F.collect_list(F.struct(*_TILE, "block")).alias("tiles"))
-        fetched = distinct.join(wanted, "key").select("key", "signature", "copies", "text", F.inline("tiles"))
-        worded = _by_tile(fetched).withColumn("words", _word_hashes()).drop("text")
-        verify = partial(_verify, similarity=similarity)
-        linked = store(worded.mapInArrow(verify, f"key {_KEY}, root {_KEY}, n_links bigint"))
-
+        linked = _links(distinct, similarity, block_texts, store)
         roots = connected_components(linked.select("key", "root"), store).withColumnRenamed("node", "key")
         counts = linked.groupBy("key").agg(F.sum("n_links").alias("n_links"))
         classes = distinct.join(counts, "key", "left").join(roots, "key", "left")
@@ -95,8 +82,53 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> tupl
         return rows, stored(classes.select("content", root.alias("root"), n_links.alias("n_links")))
 
 
-def _word_hashes() -> Column:
-    return F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+def _links(texts: DataFrame, similarity: Similarity, block_texts: int, store: Store) -> DataFrame:
+    """For each tile or core in which a text has links: the ``n_links`` to other rows, and a connected ``root``."""
+    signed = store(_sign(texts, similarity))
+    members = bucket_members(signed, similarity, block_texts, store)
+    crowd, cores = members.where("blocks > 1"), None
+    described = signed.select("key", "signature", F.lit(0).cast("bigint").alias("core"))
+    if not crowd.isEmpty():
+        cores = _cores(texts, store(choose_pivots(crowd, store)), similarity, store)
+        named = cores.select("key", F.xxhash64("pivot").bitwiseOR(1).alias("core"))
+        described = described.drop("core").join(named, "key", "left").fillna(0, "core")
+
+    tiles = tile_rows(deal_into_blocks(members, cores, store), described)
+    hopeful = store(by_tile(tiles).mapInArrow(partial(_keep_hopeful, similarity=similarity), tiles.schema))
+    wanted = hopeful.groupBy(*described.columns).agg(F.collect_list(F.struct(*TILE, "block")).alias("tiles"))
+    fetched = texts.join(wanted, "key").select(*described.columns, "copies", "text", F.inline("tiles"))
+    worded = by_tile(fetched).withColumn("words", _word_hashes("text")).drop("text")
+    verify = partial(_verify, similarity=similarity)
+    linked = store(worded.mapInArrow(verify, f"key {_KEY}, root {_KEY}, n_links bigint"))
+    if cores is None:
+        return linked
+    sizes = store(cores.groupBy("pivot").agg(F.sum("copies").alias("size")))
+    in_cores = cores.join(sizes, "pivot").selectExpr("key", "pivot AS root", "size - copies AS n_links")
+    return linked.union(store(in_cores))
+
+
+def _cores(texts: DataFrame, pivots: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """``key``, ``pivot`` and ``copies`` of the texts that are within half the allowed distance of their pivot."""
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = np.zeros(batch.num_rows, bool)
+            for row in range(batch.num_rows):
+                pair = pa.concat_arrays([batch[side][row : row + 1] for side in ("words", "pivot_words")])
+                sets = minhash.shingle_sets(pair, similarity.shingle_words)
+                close[row] = 2 * minhash.jaccard(sets, np.array([0]), np.array([1]))[0] >= 1 + similarity.threshold
+            yield batch.drop_columns(["words", "pivot_words"]).filter(close)
+
+    chosen = pivots.select("pivot").distinct()
+    pivot_texts = store(texts.selectExpr("key AS pivot", "text AS pivot_text").join(store(chosen), "pivot"))
+    paired = texts.join(pivots, "key").join(pivot_texts, "pivot")
+    sides = _word_hashes("text").alias("words"), _word_hashes("pivot_text").alias("pivot_words")
+    schema = f"key {_KEY}, pivot {_KEY}, copies bigint"
+    return store(paired.select("key", "pivot", "copies", *sides).mapInArrow(keep_close, schema))
+
+
+def _word_hashes(text: str) -> Column:
+    return F.transform(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,55 +138,26 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
             packed = binary_column(values.view(np.uint8), np.arange(len(values) + 1) * 2 * similarity.n_values)
             yield pa.record_batch({"key": batch["key"], "n_words": batch["words"].value_lengths(), "signature": packed})
 
-    worded = texts.select("key", _word_hashes().alias("words"))
+    worded = texts.select("key", _word_hashes("text").alias("words"))
     return worded.mapInArrow(sign, f"key {_KEY}, n_words int, signature binary")
 
 
-def _tiles(
-    signed: DataFrame, similarity: Similarity, block_texts: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``key`` and ``signature`` once for each tile that a text is in, with its own ``block``."""
-    band_bytes = 2 * similarity.band_values
-    banded = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))).withColumn(
-        "bucket", F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
-    )
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("n_words").alias("words"))
-    blocks = F.least(F.ceil(F.greatest(F.col("texts") / block_texts, F.col("words") / BLOCK_WORDS)), "texts")
-    shared = store(sizes.where("texts > 1").select("bucket", blocks.cast("int").alias("blocks")))
-
-    # Signatures stay out of the join with the buckets, since most of them are in no shared one.
-    memberships = banded.select("key", "band", "bucket").join(shared, "bucket")
-    by_text = memberships.groupBy("key").agg(F.collect_list(F.struct("bucket", "band", "blocks")).alias("buckets"))
-    return (
-        signed.join(by_text, "key")
-        .select("key", "signature", F.inline("buckets"))
-        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "block", "key", "signature")
-    )
-
-
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-
-
 def _tile_pairs(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of whole tiles, each with its pairs of rows that survive pruning, ordered by the first row."""
-    for batch in whole_groups(batches, _TILE):
-        tiles, blocks = group_offsets(batch, _TILE), group_offsets(batch, [*_TILE, "block"])
+    for batch in whole_groups(batches, TILE):
+        tiles, blocks = group_offsets(batch, TILE), group_offsets(batch, [*TILE, "block"])
         # A block is paired with itself row by row; in a tile of two blocks, the first meets the second.
         alone = batch["low_block"].to_numpy() == batch["high_block"].to_numpy()
         first_partner = np.where(alone, np.arange(batch.num_rows) + 1, np.repeat(blocks[1:], np.diff(blocks)))
         n_partners = np.repeat(tiles[1:], np.diff(tiles)) - first_partner
         values = flat_bytes(batch["signature"])[0].view(np.uint16).reshape(batch.num_rows, -1)
-        band = batch["band"].to_numpy()
+        band, core = batch["band"].to_numpy(), batch["core"].to_numpy()
         for first, end in portions(offsets_of(n_partners)[tiles], minhash.PAIRS_AT_ONCE):
             rows = slice(tiles[first], tiles[end])
             pairs = minhash.plausible_pairs(
-                values[rows], band[rows], first_partner[rows] - rows.start, n_partners[rows], similarity
+                values[rows], band[rows], core[rows], first_partner[rows] - rows.start, n_partners[rows], similarity
             )
             yield batch[rows], *map(np.concatenate, zip(*pairs))
 
@@ -170,7 +173,7 @@ def _keep_hopeful(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
 def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """For each text with links in a tile: how many rows they lead to, and the least key that they connect it to."""
     for batch, left, right in _tile_pairs(batches, similarity):
-        tiles, words = group_offsets(batch, _TILE), batch["words"]
+        tiles, words = group_offsets(batch, TILE), batch["words"]
         pair_offsets, similar = np.searchsorted(left, tiles), np.zeros(len(left), bool)
         for first, end, pairs in zip(tiles, tiles[1:], map(slice, pair_offsets, pair_offsets[1:])):
             sets = minhash.shingle_sets(words[first:end], similarity.shingle_words)

@@ -98,11 +98,17 @@ def signatures(words: pa.ListArray, similarity: Similarity) -> np.ndarray:
 
 
 def plausible_pairs(
-    values: np.ndarray, band: np.ndarray, first_partner: np.ndarray, n_partners: np.ndarray, similarity: Similarity
+    values: np.ndarray,
+    band: np.ndarray,
+    core: np.ndarray,
+    first_partner: np.ndarray,
+    n_partners: np.ndarray,
+    similarity: Similarity,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of each row with its range of partner rows that survive pruning, a bounded number at a time.
 
-    A pair that shares several bands belongs to the first of them, and is skipped in the others.
+    A pair that shares several bands belongs to the first of them, and is skipped in the others. So is a pair within
+    one ``core``, which is 0 for the rows outside any.
     """
     band_keys = np.zeros((similarity.bands, len(values)), np.uint64)
     for k in range(similarity.band_values):
@@ -111,6 +117,8 @@ def plausible_pairs(
     for first, end in portions(offsets_of(n_partners), PAIRS_AT_ONCE):
         left = np.repeat(np.arange(first, end), n_partners[first:end])
         right = spread(first_partner[first:end], n_partners[first:end])
+        unknown = (core[left] == 0) | (core[left] != core[right])
+        left, right = left[unknown], right[unknown]
         for earlier, keys in enumerate(band_keys[: band[first:end].max()]):
             own = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[own], right[own]
