@@ -4,6 +4,7 @@ All of it is one projection of JVM expressions, with no shuffle. The patterns ar
 starts, so neither long runs of letters nor thousands of matches make a text slow or overflow the stack.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,13 +23,17 @@ DOUBTING_WORDS = ("example", "sample", "dummy", "placeholder", "version", "seria
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``score`` is what a valid match is worth before its context is read."""
+    """One kind of personal data. ``score`` is what a valid match is worth before its context is read.
+
+    ``clue`` is a cheap pattern that every match contains. Texts without it are not searched any further.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
     score: float
     supporting_words: tuple[str, ...]
+    clue: str = "[0-9]"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -82,6 +87,7 @@ RECOGNIZERS = (
         _always,
         0.85,
         ("email", "mail", "contact", "courriel", "correo"),
+        clue="@",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip, 0.7, ("ip", "address", "host", "client", "login")),
     Recognizer(
@@ -125,8 +131,11 @@ def find_personal_data(
     """
 
     def spans(text: Column) -> Column:
-        found = F.concat(*(_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
-        ordered = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
+        by_clue = defaultdict(list)
+        for rank, recognizer in enumerate(recognizers):
+            by_clue[recognizer.clue].append(_spans(text, recognizer, rank))
+        searches = (F.when(text.rlike(clue), F.concat(*kinds)).otherwise(F.array()) for clue, kinds in by_clue.items())
+        ordered = F.sort_array(F.filter(F.concat(*searches), lambda span: span["score"] >= min_score))
         fields = ("kind", "start", "end", "value", "score")
         return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
