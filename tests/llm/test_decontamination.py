@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, table, words
-from thresher.llm.decontamination import drop_contaminated, mark_contamination
+from thresher.llm.decontamination import EXCERPT_WORDS, drop_contaminated, mark_contamination
 
 ITEMS = "item_id bigint, text string"
 
@@ -41,6 +41,7 @@ def case() -> tuple[list, list]:
     texts += ["No id here", "solo solo x SOLO", " ".join(thirteen + ["x"] * 247), " ".join(thirteen + ["x"] * 248)]
     for start in range(0, 50, 2):
         texts.append(" ".join(words(draw, start) + (long + other)[start:][: draw.randint(10, 30)] + words(draw, 9)))
+    texts += [" ".join(["x"] * (EXCERPT_WORDS - before) + thirteen) for before in (0, 1, 12, 13)]
     return [*enumerate(texts), (None, "solo"), (None, "solo"), *odd_rows(draw)], items
 
 

@@ -15,12 +15,13 @@ from thresher.llm.arrays import make_range, merge_ranges, outside, total_length
 from thresher.llm.documents import document_key, whole_text, with_findings, without_keys
 from thresher.sources.storage import scratch_tables, stored
 
-# Every ASCII character other than a letter or digit separates words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Every ASCII character other than a letter or digit separates words. Java matches a list faster than several ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{SEPARATORS}]+"
 
 # The most hashes that one scan broadcasts, which take some 200 MB.
 BROADCAST_WINDOWS = 4_000_000
+EXCERPT_WORDS = 512
 
 
 def mark_contamination(
@@ -68,9 +69,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, m
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct ``window`` (an array of words) of the benchmark, with its ``hash`` and ``item_ids``."""
-    ahead = _words_ahead(benchmark.select("item_id", _words().alias("words")), window)
-    length = F.least(F.col("n_words"), F.lit(window)).cast("int")
-    windows = ahead.where(F.col("start") + length <= F.col("n_words")).withColumn("window", F.slice("ahead", 1, length))
+    starts = _word_starts(benchmark.select("item_id", _words().alias("words")), window)
+    sized = starts.withColumn("length", F.least("n_words", F.lit(window))).where("start + length <= n_words")
+    windows = sized.withColumn("window", F.expr("slice(excerpt, place + 1, length)"))
     items = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     return windows.groupBy(F.xxhash64("window").alias("hash"), "window").agg(items)
 
@@ -84,8 +85,8 @@ def _find_hits(
     with scratch_tables() as store:
         known = store(benchmark_windows(benchmark, window))
         shares = max(1, math.ceil(known.count() / broadcast_windows))
-        ahead = _words_ahead(docs.select(document_key().alias("key"), _words().alias("words")), window)
-        scans = [store(_suspects(ahead, known.where(F.pmod("hash", F.lit(shares)) == no))) for no in range(shares)]
+        starts = _word_starts(docs.select(document_key().alias("key"), _words().alias("words")), window)
+        scans = [store(_suspects(starts, known.where(f"pmod(hash, {shares}) = {no}"))) for no in range(shares)]
         verified = reduce(DataFrame.unionByName, scans).join(known, ["hash", "window"])
         by_document = verified.groupBy("key", "n_words").agg(
             F.collect_set(make_range(F.col("start"), F.col("start") + F.size("window"))).alias("hits"),
@@ -101,25 +102,26 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _words_ahead(texts: DataFrame, window: int) -> DataFrame:
-    """In place of ``words``, a row per word: its number ``start`` and the words ``ahead`` from it, padded with nulls.
+def _word_starts(texts: DataFrame, window: int) -> DataFrame:
+    """In place of ``words``: ``n_words``, and a row per word with its number ``start`` and ``place`` in an ``excerpt``.
 
-    Shifted copies of the array are zipped, so that no row after the explosion needs the whole document.
+    Excerpts overlap by a window, so that no row needs the whole document however long that is.
     """
-    others, count = texts.drop("words").columns, F.size("words")
-    shifted = [F.slice("words", k + 1, count).alias(f"word{k}") for k in range(window)]
-    sized = texts.withColumn("n_words", count.cast("bigint"))
-    rows = sized.select(*others, "n_words", F.posexplode(F.arrays_zip(*shifted)).alias("start", "ahead"))
-    return rows.withColumn("ahead", F.array(*(F.col("ahead")[f"word{k}"] for k in range(window))))
+    others = [*texts.drop("words").columns, "n_words"]
+    firsts = f"explode(sequence(0, size(words), {EXCERPT_WORDS})) AS first"
+    cut = texts.selectExpr("*", "size(words) AS n_words", firsts)
+    excerpts = cut.selectExpr(*others, "first", f"slice(words, first + 1, {EXCERPT_WORDS + window}) AS excerpt")
+    rows = excerpts.selectExpr("*", f"posexplode(slice(excerpt, 1, {EXCERPT_WORDS})) AS (place, word)")
+    return rows.withColumn("start", F.col("first") + F.col("place"))
 
 
-def _suspects(ahead: DataFrame, known: DataFrame) -> DataFrame:
+def _suspects(starts: DataFrame, known: DataFrame) -> DataFrame:
     """The corpus windows whose hash is known. A word is only tried with the lengths of the windows that it opens."""
     openings = known.select(F.xxhash64(F.col("window")[0]).alias("opening"), F.size("window").alias("length"))
     return (
-        ahead.withColumn("opening", F.xxhash64(F.col("ahead")[0]))
+        starts.withColumn("opening", F.xxhash64("word"))
         .join(F.broadcast(openings.distinct()), "opening")
-        .withColumn("window", F.slice("ahead", 1, F.col("length")))
+        .withColumn("window", F.expr("slice(excerpt, place + 1, length)"))
         .withColumn("hash", F.xxhash64("window"))
         .join(F.broadcast(known.select("hash")), "hash", "left_semi")
         .select("key", "n_words", "start", "hash", "window")
