@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import Counter
 
@@ -6,17 +7,22 @@ from thresher.llm.sentence_dedup import SpanRule, remove_repeated_sentences
 
 
 def by_brute_force(docs: list[list[str]], rule: SpanRule) -> list[str]:
+    def words(run: list[str]) -> tuple[str, ...]:
+        return tuple("".join(run).lower().split())
+
+    def is_compared(run: list[str]) -> bool:
+        if len(run) < rule.sentences:
+            return len(words(run)) >= rule.long_words
+        needs_an_end = min(len(words(run[1:])), len(words(run[:-1]))) < rule.min_words
+        return len(words(run)) >= rule.min_words and (len(run) == rule.sentences or needs_an_end)
+
     seen, texts = set(), []
     for sentences in docs:
         removed = set()
-        for start in range(len(sentences)):
-            for end in range(start + 1, len(sentences) + 1):
-                run, is_full = tuple("".join(sentences[start:end]).lower().split()), end - start >= rule.sentences
-                if len(run) >= (rule.min_words if is_full else rule.long_words):
-                    removed |= set(range(start, end)) if run in seen else set()
-                    seen.add(run)
-                    if is_full:
-                        break
+        for start, end in itertools.combinations(range(len(sentences) + 1), 2):
+            if is_compared(run := sentences[start:end]):
+                removed |= set(range(start, end)) if words(run) in seen else set()
+                seen.add(words(run))
         texts.append("".join(text for no, text in enumerate(sentences) if no not in removed))
     return texts
 
@@ -53,7 +59,8 @@ def test_odd_rows_come_back_unchanged_and_a_null_id_comes_last(spark):
     rows, shared = odd_rows(draw), prose(draw)
     found = remove_repeated_sentences(documents(spark, [*rows, (None, shared), (2**62, shared)])).collect()
     assert bag(found, "doc_id", "text") == Counter([*(row[:2] for row in rows), (None, ""), (2**62, shared)])
-    assert bag(found, "n_sentences", "n_removed_sentences")[9, 9] == 1
+    size = len(shared.encode())
+    assert [(row.removed, row.n_removed) for row in found if row.n_removed] == [([(0, size)], size)]
     assert_extras_survive(found)
 
 

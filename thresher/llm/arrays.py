@@ -67,3 +67,13 @@ def outside(items: Column, merged: Column) -> Column:
         return F.transform(kept, lambda place: bound[place])
 
     return let(items, pick)
+
+
+def remaining_pieces(text: Column, merged: Column) -> Column:
+    """What lies around merged ranges of a text's bytes. The strings keep their bytes even where a character is cut."""
+
+    def cut(data: Column) -> Column:
+        around = gaps(merged, F.length(data))
+        return F.transform(around, lambda gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]))
+
+    return let(text.cast("binary"), cut).cast("array<string>")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<id: bigint, hash: bigint>"
 # Stands for a null id inside a key, so that such documents sort last.
 NO_ID = 2**63 - 1
 
@@ -15,7 +16,7 @@ def whole_text() -> Column:
 
 
 def document_key(*also: Column) -> Column:
-    """``struct<id, hash>``, never null. Rows share a key only if they agree in id, text and the ``also`` columns."""
+    """A key that is never null. Rows share it only if they agree in id, text and the ``also`` columns."""
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
     return F.struct(number.alias("id"), F.xxhash64(whole_text(), *also).alias("hash"))
 

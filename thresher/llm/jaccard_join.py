@@ -21,15 +21,13 @@ from thresher.functions.batches import binary_column, flat_bytes
 from thresher.llm import minhash
 from thresher.llm.batches import group_offsets, offsets_of, portions, whole_groups
 from thresher.llm.components import connected_components
-from thresher.llm.documents import NO_ID, digest, document_key, unused_name, whole_text
+from thresher.llm.documents import KEY_TYPE, NO_ID, digest, document_key, unused_name, whole_text
 from thresher.llm.minhash import Similarity
 from thresher.llm.tiles import BLOCK_TEXTS, TILE, bucket_members, by_tile, choose_pivots, deal_into_blocks, tile_rows
 from thresher.sources.storage import Store, scratch_tables, stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-_KEY = "struct<id: bigint, hash: bigint>"
-
 
 def similarity_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS
@@ -99,7 +97,7 @@ def _links(texts: DataFrame, similarity: Similarity, block_texts: int, store: St
     fetched = texts.join(wanted, "key").select(*described.columns, "copies", "text", F.inline("tiles"))
     worded = by_tile(fetched).withColumn("words", _word_hashes("text")).drop("text")
     verify = partial(_verify, similarity=similarity)
-    linked = store(worded.mapInArrow(verify, f"key {_KEY}, root {_KEY}, n_links bigint"))
+    linked = store(worded.mapInArrow(verify, f"key {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"))
     if cores is None:
         return linked
     sizes = store(cores.groupBy("pivot").agg(F.sum("copies").alias("size")))
@@ -123,7 +121,7 @@ def _cores(texts: DataFrame, pivots: DataFrame, similarity: Similarity, store: S
     pivot_texts = store(texts.selectExpr("key AS pivot", "text AS pivot_text").join(store(chosen), "pivot"))
     paired = texts.join(pivots, "key").join(pivot_texts, "pivot")
     sides = _word_hashes("text").alias("words"), _word_hashes("pivot_text").alias("pivot_words")
-    schema = f"key {_KEY}, pivot {_KEY}, copies bigint"
+    schema = f"key {KEY_TYPE}, pivot {KEY_TYPE}, copies bigint"
     return store(paired.select("key", "pivot", "copies", *sides).mapInArrow(keep_close, schema))
 
 
@@ -139,7 +137,7 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "n_words": batch["words"].value_lengths(), "signature": packed})
 
     worded = texts.select("key", _word_hashes("text").alias("words"))
-    return worded.mapInArrow(sign, f"key {_KEY}, n_words int, signature binary")
+    return worded.mapInArrow(sign, f"key {KEY_TYPE}, n_words int, signature binary")
 
 
 def _tile_pairs(

@@ -63,7 +63,7 @@ def maximal_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_sentence_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the runs of sentences that occur earlier in the corpus."""
     cleaned = remove_repeated_sentences(read_table(spark, sf_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_sentences", "n_removed_sentences")
+    return cleaned.select("doc_id", "text", "n_removed", F.size("removed").cast("bigint").alias("n_spans"))
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,30 +5,40 @@ else its sentences go. Runs are reduced to their first place on the map side, so
 documents sends one row per task to the reducer that decides it.
 """
 
+import hashlib
+import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thresher.llm.arrays import let, make_range, merge_ranges, outside, places, running, total_length
-from thresher.llm.documents import document_key, whole_text, with_findings
+from thresher.functions.batches import flat_bytes
+from thresher.llm.arrays import make_range, merge_ranges, remaining_pieces, total_length
+from thresher.llm.batches import portions
+from thresher.llm.documents import KEY_TYPE, document_key, whole_text, with_findings
 from thresher.sources.storage import scratch_tables, stored
 
 _CLOSERS = r"""["'”’»」』)\]]*+"""
 # A sentence ends at a line feed, at a full-width stop, or at a stop that white space follows. It takes the white space
 # around it along, so the sentences of a text add up to the text.
-SENTENCE = rf"(?s)(?=.)\s*+(?:[^.!?…。！？\n]++|[.!?…]++{_CLOSERS}(?!\s))*+(?:[.!?…。！？]++{_CLOSERS})?+\s*+"
+SENTENCE = re.compile(rf"(?s)(?=.)\s*+(?:[^.!?…。！？\n]++|[.!?…]++{_CLOSERS}(?!\s))*+[.!?…。！？]*+{_CLOSERS}\s*+")
 # Scripts that are written without spaces; each of their characters counts as a word.
-_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+UNSPACED = re.compile(f"[{chr(0x3040)}-{chr(0x30FF)}{chr(0x3400)}-{chr(0x9FFF)}]")
+
+HASH_BYTES = 12
+TEXT_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class SpanRule:
     """Which runs of sentences are compared.
 
-    From each sentence on, it is the run of ``sentences``. Where that has fewer than ``min_words`` words, and so may
-    recur by chance, it is lengthened until it has them. A shorter run is compared too if it has ``long_words`` words.
+    Every run of ``sentences`` is. Where one has fewer than ``min_words`` words, and so may recur by chance, it is
+    lengthened at either end until it has them. A shorter run is compared too if it has ``long_words`` words.
     """
 
     sentences: int = 3
@@ -39,67 +49,69 @@ class SpanRule:
         if self.sentences < 1 or not 1 <= self.min_words <= self.long_words:
             raise ValueError("Need sentences >= 1 and 1 <= min_words <= long_words")
 
+    def runs(self, words_before: list[int]) -> list[tuple[int, int]]:
+        """The runs of one text as ranges of sentences, given the words before each sentence and then their total."""
+        found = set()
+        for edge, words in enumerate(words_before):
+            start = min(edge - self.sentences, bisect_right(words_before, words - self.min_words) - 1)
+            end = max(edge + self.sentences, bisect_left(words_before, words + self.min_words))
+            found.update([(start, edge), (edge, end)])
+            for early_end in range(bisect_left(words_before, words + self.long_words), end):
+                found.add((edge, early_end))
+        return sorted((start, end) for start, end in found if start >= 0 and end < len(words_before))
+
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """``docs`` without the sentences of any run that occurs earlier, plus ``n_sentences`` and ``n_removed_sentences``.
+    """``docs`` without the sentences of any run that occurs earlier, in this document or another.
 
     Runs are compared by their words in lower case, as 96-bit hashes. Earlier means in a document with a lower id (null
     ids last, equal ids by a hash of the text), or further up in the same document. Runs are judged on the input, not on
-    what is left. Rows that agree in id and text are one document, and each gets its result. A null text stays null and
-    has no sentences. Other columns are kept.
+    what is left. Rows that agree in id and text are one document, and each gets its result. A null text stays null.
+
+    Every row is returned with its other columns, ``removed`` (the maximal removed stretches, as ranges of the original
+    UTF-8 bytes) and their total length ``n_removed``.
     """
-    span, place = ["hash", "check"], F.struct("key", "start")
+    place = F.struct("key", "start")
     with scratch_tables() as store:
         spans = store(sentence_spans(docs, rule))
-        counted = spans.groupBy(*span).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        counted = spans.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("count"))
         # Stored, so that the join shuffles both of its sides itself and adaptive execution may split a heavy run.
         repeated = store(counted.where("count > 1").drop("count"))
-        later = spans.join(repeated, span).where(place != F.col("first"))
+        later = spans.join(repeated, "hash").where(place != F.col("first"))
         ranges = later.groupBy("key").agg(F.collect_set(make_range(F.col("start"), F.col("end"))).alias("ranges"))
         cuts = stored(ranges.withColumn("ranges", merge_ranges(F.col("ranges"))))
 
     def results(cut: Column) -> dict[str, Column]:
-        rest = F.array_join(outside(_sentences(), cut["ranges"]), "")
-        return {
-            "text": F.when(cut.isNull(), F.col("text")).otherwise(rest),
-            "n_sentences": F.size(_sentences()).cast("bigint"),
-            "n_removed_sentences": F.coalesce(total_length(cut["ranges"]), F.lit(0)),
-        }
+        removed = F.coalesce(cut["ranges"], F.array())
+        rest = F.array_join(remaining_pieces(F.col("text"), removed), "")
+        text = F.when(cut.isNull(), F.col("text")).otherwise(rest)
+        return {"text": text, "removed": removed, "n_removed": total_length(removed)}
 
     return with_findings(docs, document_key(), cuts, results)
 
 
 def sentence_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """``key``, ``start``, ``end``, ``hash`` and ``check`` for each run of sentences that the rule compares."""
-    sentences, before = F.col("sentences"), F.col("words_before")
-
-    def runs_from(start: Column) -> Column:
-        def is_compared(end: Column) -> Column:
-            words, length = before[end] - before[start], end - start
-            just_long_enough = (length == rule.sentences) | (before[end - 1] - before[start] < rule.min_words)
-            return F.when(length < rule.sentences, words >= rule.long_words).otherwise(
-                just_long_enough & (words >= rule.min_words)
-            )
-
-        last = F.least(start + max(rule.sentences, rule.min_words), F.size(sentences))
-        return F.transform(F.filter(F.sequence(start + 1, last), is_compared), lambda end: hashed(start, end))
-
-    def hashed(start: Column, end: Column) -> Column:
-        return let(
-            F.array_join(F.transform(places(start, end), lambda i: sentences[i]), " "),
-            lambda run: F.struct(
-                start.alias("start"), end.alias("end"), F.xxhash64(run).alias("hash"), F.hash(run).alias("check")
-            ),
-        )
-
-    words = F.transform(_sentences(), lambda sentence: F.regexp_extract_all(F.lower(sentence), F.lit(WORD), 0))
-    split = docs.select(document_key().alias("key"), words.alias("words")).select(
-        "key",
-        F.transform("words", lambda sentence: F.array_join(sentence, " ")).alias("sentences"),
-        F.array_prepend(running(F.transform("words", lambda sentence: F.size(sentence))), 0).alias("words_before"),
-    )
-    return split.select("key", F.inline(F.flatten(F.transform(places(F.lit(0), F.size(sentences)), runs_from))))
-
-
-def _sentences() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(SENTENCE), 0)
+    """``key``, ``start``, ``end`` and ``hash`` for each run of sentences that the rule compares."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in portions(flat_bytes(batch["text"])[1], TEXT_BYTES_AT_ONCE):
+                texts = enumerate(batch["text"][first:last].to_pylist(), first)
+                if found := [(row, *run) for row, text in texts for run in _runs(text, rule)]:
+                    rows, *columns = map(pa.array, zip(*found))
+                    yield pa.record_batch([batch["key"].take(rows), *columns], ["key", "start", "end", "hash"])
+
+    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    return texts.mapInArrow(find, f"key {KEY_TYPE}, start bigint, end bigint, hash binary")
+
+
+def _runs(text: str, rule: SpanRule) -> Iterator[tuple[int, int, bytes]]:
+    sentences = SENTENCE.findall(text)
+    offsets = [0, *accumulate(len(sentence.encode()) for sentence in sentences)]
+    if UNSPACED.search(text):
+        sentences = [UNSPACED.sub(r" \g<0> ", sentence) for sentence in sentences]
+    normalised = [" ".join(sentence.lower().split()).encode() for sentence in sentences]
+    words_before = [0, *accumulate(sentence.count(b" ") + bool(sentence) for sentence in normalised)]
+    for start, end in rule.runs(words_before):
+        run = b" ".join(normalised[start:end])
+        yield offsets[start], offsets[end], hashlib.blake2b(run, digest_size=HASH_BYTES).digest()

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thresher.functions.batches import binary_column, flat_bytes
-from thresher.llm.arrays import gaps, let, make_range, merge_ranges, total_length
+from thresher.llm.arrays import let, make_range, merge_ranges, remaining_pieces, total_length
 from thresher.llm.batches import group_offsets, offsets_of, portions, spread, whole_groups
 from thresher.llm.documents import digest, whole_text, with_findings
 from thresher.llm.radix import anchor_runs, equal_windows, whole_windows
@@ -60,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, chunk_bytes: in
 
     def results(cut: Column) -> dict[str, Column]:
         data, removed = whole_text().cast("binary"), F.coalesce(cut["ranges"], F.array())
-        remains = let(data, lambda bound: F.transform(gaps(removed, F.length(bound)), partial(_piece, bound)))
+        remains = remaining_pieces(whole_text(), removed)
         mended = F.transform(remains, _without_broken_characters)
         return {
             "n_bytes": F.length(data).cast("bigint"),
@@ -168,10 +168,5 @@ def _run_rows(source: pa.RecordBatch, offsets: np.ndarray, starts, counts, ancho
     )
 
 
-def _piece(data: Column, gap: Column) -> Column:
-    """The bytes as a string, which keeps them as they are even if they are not whole characters."""
-    return F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string")
-
-
 def _without_broken_characters(piece: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")))
