@@ -7,7 +7,6 @@ parsed by many tasks and a million small ones still make one plan.
 
 import logging
 from collections.abc import Mapping, Sequence
-from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,13 +153,13 @@ class FileHeaders:
 def read_delimited(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """One typed table from files with differing headers. A bad field becomes null and never drops its line.
 
-    The first action that reads the result also counts its rows, and that number is then logged.
+    The text is parsed once and stored until the application ends, and the rows are counted on the way.
     """
     headers = FileHeaders(lines, list(types))
     typed = (headers.field(name, data_type).alias(name) for name, data_type in types.items())
     seen = Observation()
-    rows = headers.split(lines).select("file_name", *typed).observe(seen, F.count("*").alias("rows"))
-    Thread(target=lambda: log.info("Read %d rows from delimited files", seen.get.get("rows", 0)), daemon=True).start()
+    rows = stored(headers.split(lines).select("file_name", *typed).observe(seen, F.count("*").alias("rows")))
+    log.info("Read %d rows from delimited files", seen.get["rows"])
     return rows
 
 
