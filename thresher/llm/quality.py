@@ -63,22 +63,16 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     texts = docs.select(_key().alias("key"), "doc_id", _peer_groups().alias("peers"), whole_text().alias("text"))
-    measured = stored(text_statistics(texts)).withColumns(
-        {"base_failed": base_failed, "x": F.when(~base_failed, F.array(*map(F.expr, COORDINATES)))}
-    )
+    vector = F.when(~base_failed, F.array(*map(F.expr, COORDINATES)))
+    limit = chi_square_quantile(1 - rules.outlier_chance, len(COORDINATES)) ** 0.5
+    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
     with scratch_tables() as store:
+        measured = store(text_statistics(texts)).withColumns({"base_failed": base_failed, "x": vector})
         points = store(measured.where("NOT base_failed").select(F.explode("peers").alias("group"), "x").distinct())
         estimates = Lookup(fit_mcd(points, list(COORDINATES.values()), rules.min_group), ["group"])
-
-    measured = measured.withColumn("distance", F.lit(None).cast("double"))
-    for narrowness in range(2):
-        compared = estimates.attach(measured.withColumn("group", F.col("peers")[narrowness]), "left")
-        distance = F.coalesce("distance", F.sqrt("squared_distance"))
-        measured = with_distance(compared, len(COORDINATES)).withColumn("distance", distance).select(measured.columns)
-
-    limit = chi_square_quantile(1 - rules.outlier_chance, len(COORDINATES)) ** 0.5
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
-    return measured.select("key", "doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept"))
+        judged = _with_peer_distance(measured, estimates)
+        # Stored, since a filter on the verdict would otherwise be handed its own, much larger copy of the algebra.
+        return stored(judged.select("key", "doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept")))
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -115,6 +109,16 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     return split.select(*texts.drop("text").columns, *(counts[name].cast("bigint").alias(name) for name in COUNTS))
 
 
+def _with_peer_distance(measured: DataFrame, estimates: Lookup) -> DataFrame:
+    """Add the ``distance`` from the first of each row's ``peers`` that has an estimate."""
+    measured = measured.withColumn("distance", F.lit(None).cast("double"))
+    for choice in range(2):
+        compared = estimates.attach(measured.withColumn("group", F.col("peers")[choice]), "left")
+        distance = F.coalesce("distance", F.sqrt("squared_distance"))
+        measured = with_distance(compared, len(COORDINATES)).withColumn("distance", distance).select(measured.columns)
+    return measured
+
+
 def _window_hashes(words: Column) -> Column:
     starts = places(F.lit(0), F.size(words) - REPEAT_WINDOW + 1)
     return F.transform(starts, lambda i: F.xxhash64(*(words[i + k] for k in range(REPEAT_WINDOW))))
