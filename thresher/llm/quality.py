@@ -6,11 +6,12 @@ cannot drag that estimate towards itself unless it is about half of a group. Eve
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thresher.llm.arrays import let, make_range, merge_ranges, places, total_length
+from thresher.llm.arrays import let, make_range, merge_ranges, total_length
 from thresher.llm.documents import document_key, whole_text, without_keys
 from thresher.llm.mcd import chi_square_quantile, fit_mcd, with_distance
 from thresher.operators.lookup import Lookup
@@ -101,7 +102,7 @@ def text_statistics(texts: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": let(let(words, _window_hashes), _words_in_repeats),
+        "n_repeat_words": let(_window_hashes(words), _words_in_repeats),
         "n_lines": F.size(lines),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stutters": let(words, lambda bound: F.size(F.filter(bound, lambda word, i: word == F.get(bound, i - 1)))),
@@ -120,8 +121,16 @@ def _with_peer_distance(measured: DataFrame, estimates: Lookup) -> DataFrame:
 
 
 def _window_hashes(words: Column) -> Column:
-    starts = places(F.lit(0), F.size(words) - REPEAT_WINDOW + 1)
-    return F.transform(starts, lambda i: F.xxhash64(*(words[i + k] for k in range(REPEAT_WINDOW))))
+    """A hash of every run of eight words, made of those of two runs of four, and so on down."""
+
+    def doubled(hashes: Column, length: int) -> Column:
+        count = F.greatest(F.size(hashes) - length, F.lit(0))
+        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, length + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for length in (1, 2, REPEAT_WINDOW // 2):
+        hashes = let(hashes, partial(doubled, length=length))
+    return hashes
 
 
 def _words_in_repeats(hashes: Column) -> Column:
