@@ -32,11 +32,12 @@ def with_findings(
     """``docs`` with the columns that ``results`` makes of each document's finding.
 
     ``findings`` has at most one row per ``key``. ``results`` gets its other columns as a struct, or null if there is no
-    such row. The join is a plain left join, which adaptive execution splits where one key is heavy.
+    such row. Findings grow with the corpus, and their lists take many times their file size in memory, so they are
+    never broadcast. Adaptive execution splits the join where one key is heavy.
     """
     link, found = unused_name(), unused_name()
     packed = findings.select(F.col("key").alias(link), F.struct(*findings.drop("key").columns).alias(found))
-    joined = docs.withColumn(link, key).join(packed, link, "left")
+    joined = docs.withColumn(link, key).join(packed.hint("merge"), link, "left")
     return joined.withColumns(results(F.col(found))).drop(link, found)
 
 

@@ -94,7 +94,7 @@ def _links(texts: DataFrame, similarity: Similarity, block_texts: int, store: St
     tiles = tile_rows(deal_into_blocks(members, cores, store), described)
     hopeful = store(by_tile(tiles).mapInArrow(partial(_keep_hopeful, similarity=similarity), tiles.schema))
     wanted = hopeful.groupBy(*described.columns).agg(F.collect_list(F.struct(*TILE, "block")).alias("tiles"))
-    fetched = texts.join(wanted, "key").select(*described.columns, "copies", "text", F.inline("tiles"))
+    fetched = texts.join(wanted.hint("merge"), "key").select(*described.columns, "copies", "text", F.inline("tiles"))
     worded = by_tile(fetched).withColumn("words", _word_hashes("text")).drop("text")
     verify = partial(_verify, similarity=similarity)
     linked = store(worded.mapInArrow(verify, f"key {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"))
