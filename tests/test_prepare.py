@@ -126,6 +126,7 @@ def test_slot_usage_agrees_with_the_profiles_of_the_labelled_rows(spark, awkward
 )
 def test_prepared_tables_are_delivered_with_all_their_columns(spark, awkward_dir, tmp_path, job, added, others):
     job(spark, awkward_dir, str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == {"train", "valid"} | others
+    markers = {f".{path.name}.thresher" for path in tmp_path.iterdir() if path.is_dir()}
+    assert {path.name for path in tmp_path.iterdir()} == {"train", "valid"} | others | markers
     source = spark.read.parquet(f"{awkward_dir}/churn_train.parquet")
     assert spark.read.parquet(str(tmp_path / "train")).columns == source.columns + added
