@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import Counter
+from itertools import groupby
 
-from tests.llm.corpus import assert_extras_survive, documents, odd_rows
-from thresher.llm.pii import find_personal_data
+from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows
+from thresher.llm.pii import find_personal_data, redact_personal_data
 
 
 def digits(text: str) -> list[int]:
@@ -82,6 +84,25 @@ def test_long_runs_and_many_matches_are_handled_whole(spark):
     assert found[4][-1].end == len(texts[4])
 
 
+def test_redaction_masks_each_run_of_spans_and_nothing_else(spark):
+    def plainly_masked(text: str | None) -> str | None:
+        covered = {place for _, start, end in plain_spans(text) for place in range(start, end)}
+        runs = groupby(range(len(text or "")), key=covered.__contains__)
+        return text and "".join("<x>" if hidden else "".join(text[no] for no in run) for hidden, run in runs)
+
+    draw = random.Random(5)
+    fragments = ["a@b.c", "1.2.3.4", "@", ".", " ", "+", "é", "\n", "\N{GRINNING FACE}", "4111 1111 1111 1111"]
+    rows = [(no, "".join(draw.choices(fragments, k=draw.randint(0, 15)))) for no in range(300)] + odd_rows(draw)
+    rows += [(400, "root@10.0.0.1"), (401, "é 10.0.0.1" * 5_000)]
+    docs = documents(spark, rows)
+    redacted = redact_personal_data(docs, mask="<x>")
+    found = redacted.collect()
+    assert bag(found, "doc_id", "text") == Counter((row[0], plainly_masked(row[1])) for row in rows)
+    assert (400, "<x>") in bag(found, "doc_id", "text") and redacted.dtypes == docs.dtypes
+    assert_extras_survive(found)
+
+
 def test_an_empty_table_stays_empty(spark):
+    assert redact_personal_data(documents(spark, [])).collect() == []
     found = find_personal_data(documents(spark, []))
     assert found.collect() == [] and "spans" in found.columns

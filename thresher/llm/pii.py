@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thresher.llm.arrays import let, running
+from thresher.llm.arrays import gaps, let, make_range, merge_ranges, places, running
 from thresher.llm.documents import whole_text
 
 CONTEXT_CHARACTERS = 40
@@ -129,7 +129,34 @@ def find_personal_data(
     spans of different kinds may overlap. The context is ``CONTEXT_CHARACTERS`` on either side, but ends at the next
     match of the same pattern. A null or empty text has no spans. Rows are independent, and keep their other columns.
     """
+    return docs.withColumn("spans", _all_spans(min_score, recognizers))
 
+
+def redact_personal_data(
+    docs: DataFrame, mask: str = "[REDACTED]", min_score: float = 0.5, recognizers: Sequence[Recognizer] = RECOGNIZERS
+) -> DataFrame:
+    """``docs`` with ``mask`` in ``text`` wherever :func:`find_personal_data` has a span.
+
+    Spans that overlap or touch share one mask. No column is added, so the values do not travel on beside the text. A
+    text without spans, such as a null or empty one, is unchanged. Rows are independent, and keep their other columns.
+    """
+
+    def masked(runs: Column) -> Column:
+        def pieces(characters: Column) -> Column:
+            def piece(gap: Column) -> Column:
+                return F.array_join(F.transform(places(gap["start"], gap["end"]), lambda no: characters[no]), "")
+
+            return F.transform(gaps(runs, F.size(characters)), piece)
+
+        # A substring for each piece would count code points from the start of the text again and again.
+        rest = let(F.regexp_extract_all(whole_text(), F.lit("(?s)."), 0), pieces)
+        return F.when(F.size(runs) > 0, F.array_join(rest, mask)).otherwise(F.col("text"))
+
+    ranges = F.transform(_all_spans(min_score, recognizers), lambda span: make_range(span["start"], span["end"]))
+    return docs.withColumn("text", let(merge_ranges(ranges), masked))
+
+
+def _all_spans(min_score: float, recognizers: Sequence[Recognizer]) -> Column:
     def spans(text: Column) -> Column:
         by_clue = defaultdict(list)
         for rank, recognizer in enumerate(recognizers):
@@ -139,7 +166,7 @@ def find_personal_data(
         fields = ("kind", "start", "end", "value", "score")
         return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
 
-    return docs.withColumn("spans", let(whole_text(), spans))
+    return let(whole_text(), spans)
 
 
 def _spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
