@@ -10,6 +10,7 @@ import pytest
 from tests.llm import test_decontamination, test_jaccard_join, test_pii, test_quality, test_suffix_dedup
 from tests.support import physical_plan
 from thresher.llm import queries
+from thresher.llm.__main__ import corpus_jobs, main
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,9 @@ def test_contamination_digests(spark, folder):
     expected = [(*row[:3], len(row[3]), sha256(",".join(sorted(map(str, row[3])))), row[4]) for row in found]
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_contamination(spark, folder), expected)
+
+
+def test_the_command_line_saves_a_job(spark, folder, tmp_path):
+    assert len(corpus_jobs()) == 10
+    main(["token_length_histogram", folder, str(tmp_path / "lengths")])
+    assert sum(pq.read_table(tmp_path / "lengths")["n_docs"].to_pylist()) == len(rows_of(folder, "documents"))
