@@ -18,7 +18,8 @@ def whole_text() -> Column:
 def document_key(*also: Column) -> Column:
     """A key that is never null. Rows share it only if they agree in id, text and the ``also`` columns."""
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-    return F.struct(number.alias("id"), F.xxhash64(whole_text(), *also).alias("hash"))
+    # A stored key has nullable fields. Without this cast a join would add its own, and shuffle the rows once more.
+    return F.struct(number.alias("id"), F.xxhash64(whole_text(), *also).alias("hash")).cast(KEY_TYPE)
 
 
 def digest(value: Column) -> Column:
