@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, table, words
+from tests.support import physical_plan
 from thresher.llm import jaccard_join, minhash
 from thresher.llm.components import connected_components
+from thresher.llm.documents import document_key
 from thresher.llm.jaccard_join import keep_one_per_class, similarity_classes
 from thresher.llm.minhash import Similarity
 from thresher.llm.tiles import tile_rows
-from thresher.sources.storage import scratch_tables
+from thresher.sources.storage import scratch_tables, stored
 
 
 def by_brute_force(rows) -> list[tuple]:
@@ -67,12 +69,37 @@ def test_variations_of_one_template_are_counted_without_comparing_their_pairs(sp
     assert tiled[0] < 100
 
 
+def test_only_the_texts_that_share_a_bucket_are_set_aside(spark, monkeypatch):
+    draw, set_aside, candidate_texts = random.Random(19), [], jaccard_join._candidate_texts
+
+    def recording(*tables):
+        set_aside.extend((row.key.id, row.copies) for row in candidate_texts(*tables).collect())
+        return candidate_texts(*tables)
+
+    monkeypatch.setattr(jaccard_join, "_candidate_texts", recording)
+    texts = [" ".join(words(draw, 100)) for _ in range(30)]
+    rows = [*enumerate(texts), (30, f"{texts[0]} more"), (31, texts[0]), (32, texts[1]), *[(0, texts[0])] * 15]
+    found = similarity_classes(documents(spark, rows)).collect()
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in by_brute_force(rows))
+    assert sorted(set_aside) == [(0, 17), (30, 1)]
+
+
 def test_one_whole_row_of_each_class_stays(spark, rows):
     kept = keep_one_per_class(documents(spark, rows)).collect()
     assert bag(kept, "doc_id") == Counter({row[3]: (row[1],) for row in by_brute_force(rows)}.values())
     assert_extras_survive(kept)
 
 
+def test_texts_are_shuffled_once_to_be_fetched_and_once_to_be_filtered(spark, rows, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = stored(documents(spark, rows[:5]).select("doc_id", "text"))
+    corpus = docs.withColumn("key", document_key())
+    signed = stored(corpus.selectExpr("key", "1 AS copies"))
+    for df in (jaccard_join._candidate_texts(corpus, signed, signed), keep_one_per_class(docs)):
+        shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(df))
+        assert sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

@@ -1,12 +1,12 @@
 """A self-join on the Jaccard similarity of word shingles, with Bayesian pruning (Satuluri and Parthasarathy, 2012).
 
-1. Equal texts are reduced to one, which gets a MinHash signature.
+1. Each text gets a MinHash signature where it lies, and the signatures of equal texts are reduced to one.
 2. Texts that agree in a band of their signatures are candidates. They meet in tiles (:mod:`thresher.llm.tiles`).
 3. In each tile, signatures are compared a few values at a time, and hopeless pairs are dropped.
-4. Only the texts that still have a partner are fetched, and their pairs are verified exactly.
+4. Only the texts that still have a partner travel to the tiles, where their pairs are verified exactly.
 5. A tile reports link counts and a spanning forest, from which the classes follow.
 
-Pairs never leave a task, and no bucket is capped.
+Pairs never leave a task, and no bucket is capped. The corpus is shuffled once, to set the candidates' texts aside.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thresher.functions.batches import binary_column, flat_bytes
 from thresher.llm import minhash
@@ -39,11 +40,8 @@ def similarity_classes(
     shingle is one shingle. A text without words, such as a null or empty one, is linked to nothing. Repeated rows are
     copies of each other. Other columns are ignored, and an empty table gives no rows.
     """
-    rows, classes = _classify(docs, similarity, block_texts)
     class_id = F.when(F.col("root.id") != NO_ID, F.col("root.id")).otherwise(F.col("doc_id"))
-    return rows.join(classes, "content", "left").select(
-        "doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    return _classify(docs, similarity, block_texts).select("doc_id", class_id.alias("class_id"), "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -51,39 +49,40 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     Of rows that agree in id and text, one stays.
     """
-    rows, classes = _classify(docs, similarity, BLOCK_TEXTS)
     link = unused_name()
-    others = rows.join(classes, "content").where("key != root").select(F.col("key").alias(link)).distinct()
+    others = _classify(docs, similarity, BLOCK_TEXTS).where("key != root").select(F.col("key").alias(link)).distinct()
     return docs.withColumn(link, document_key()).dropDuplicates([link]).join(others, link, "left_anti").drop(link)
 
 
-def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``doc_id``, ``key`` and ``content``; and ``root`` and ``n_links`` for each content that has words."""
-    texts = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        document_key().alias("key"),
-        digest(whole_text()).alias("content"),
-        whole_text().alias("text"),
-    )
-    rows = stored(texts.drop("text"))
-    distinct = texts.groupBy("content").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("text").alias("text")
-    )
+def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Each row's ``doc_id``, ``key`` and ``n_links``, and the least key of its class as ``root``."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), document_key().alias("key"), whole_text().alias("text"))
     with scratch_tables() as store:
-        distinct = store(distinct.where(F.col("text").rlike(WORD)))
-        linked = _links(distinct, similarity, block_texts, store)
+        rows = store(_sign(texts.withColumn("content", digest(F.col("text"))), similarity))
+        equal = rows.where("n_words > 0").groupBy("content", "n_words", "signature")
+        signed = store(equal.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
+        linked = _links(texts, signed, similarity, block_texts, store)
         roots = connected_components(linked.select("key", "root"), store).withColumnRenamed("node", "key")
         counts = linked.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-        classes = distinct.join(counts, "key", "left").join(roots, "key", "left")
-        n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-        root = F.coalesce("root", "key")
-        return rows, stored(classes.select("content", root.alias("root"), n_links.alias("n_links")))
+        classes = (
+            signed.join(counts, "key", "left")
+            .join(roots, "key", "left")
+            .selectExpr("content", "coalesce(root, key) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
+        )
+        alone_by_default = "coalesce(root, key) AS root", "coalesce(n_links, 0) AS n_links"
+        return stored(rows.join(classes, "content", "left").selectExpr("doc_id", "key", *alone_by_default))
 
 
-def _links(texts: DataFrame, similarity: Similarity, block_texts: int, store: Store) -> DataFrame:
+def _candidate_texts(corpus: DataFrame, signed: DataFrame, members: DataFrame) -> DataFrame:
+    """``key``, ``text`` and ``copies`` of each text that shares a bucket. No later step needs any other text."""
+    candidates = signed.select("key", "copies").join(members.select("key").distinct(), "key")
+    return corpus.select("key", "text").dropDuplicates(["key"]).join(candidates.hint("merge"), "key")
+
+
+def _links(corpus: DataFrame, signed: DataFrame, similarity: Similarity, block_texts: int, store: Store) -> DataFrame:
     """For each tile or core in which a text has links: the ``n_links`` to other rows, and a connected ``root``."""
-    signed = store(_sign(texts, similarity))
     members = bucket_members(signed, similarity, block_texts, store)
+    texts = store(_candidate_texts(corpus, signed, members))
     crowd, cores = members.where("blocks > 1"), None
     described = signed.select("key", "signature", F.lit(0).cast("bigint").alias("core"))
     if not crowd.isEmpty():
@@ -93,9 +92,7 @@ def _links(texts: DataFrame, similarity: Similarity, block_texts: int, store: St
 
     tiles = tile_rows(deal_into_blocks(members, cores, store), described)
     hopeful = store(by_tile(tiles).mapInArrow(partial(_keep_hopeful, similarity=similarity), tiles.schema))
-    wanted = hopeful.groupBy(*described.columns).agg(F.collect_list(F.struct(*TILE, "block")).alias("tiles"))
-    fetched = texts.join(wanted.hint("merge"), "key").select(*described.columns, "copies", "text", F.inline("tiles"))
-    worded = by_tile(fetched).withColumn("words", _word_hashes("text")).drop("text")
+    worded = by_tile(hopeful.join(texts.hint("merge"), "key")).withColumn("words", _word_hashes("text")).drop("text")
     verify = partial(_verify, similarity=similarity)
     linked = store(worded.mapInArrow(verify, f"key {KEY_TYPE}, root {KEY_TYPE}, n_links bigint"))
     if cores is None:
@@ -130,14 +127,17 @@ def _word_hashes(text: str) -> Column:
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and ``signature``."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = minhash.signatures(batch["words"], similarity)
             packed = binary_column(values.view(np.uint8), np.arange(len(values) + 1) * 2 * similarity.n_values)
-            yield pa.record_batch({"key": batch["key"], "n_words": batch["words"].value_lengths(), "signature": packed})
+            counted = batch.drop_columns("words").append_column("n_words", batch["words"].value_lengths())
+            yield counted.append_column("signature", packed)
 
-    worded = texts.select("key", _word_hashes("text").alias("words"))
-    return worded.mapInArrow(sign, f"key {KEY_TYPE}, n_words int, signature binary")
+    schema = StructType(list(texts.drop("text").schema)).add("n_words", "integer").add("signature", "binary")
+    return texts.withColumn("words", _word_hashes("text")).drop("text").mapInArrow(sign, schema)
 
 
 def _tile_pairs(

@@ -63,7 +63,7 @@ class Similarity:
 
 
 def shingle_hashes(words: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit shingles of non-empty lists of word hashes, end to end, and their offsets. A short list is one."""
+    """The 64-bit shingles of lists of word hashes, end to end, and their offsets. A short or empty list is one."""
     lengths = words.value_lengths().to_numpy()
     starts = offsets_of(np.maximum(lengths, size))
     padded = np.zeros(starts[-1] + size, np.uint64)
