@@ -17,7 +17,7 @@ from thresher.llm.packing import pack_documents
 from thresher.llm.quality import keep_good_documents
 from thresher.llm.queries import read_table
 from thresher.llm.tokens import Tokenizer
-from thresher.sources.storage import scratch_tables, stored
+from thresher.sources.storage import Store, scratch_tables, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with scratch_tables() as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's table is removed once the next one is written, so the folder never holds more than two of them.
+    """
+
+    def through(count: int, store: Store) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        with scratch_tables() as store_briefly:
+            return store(stage(spark, through(count - 1, store_briefly), sf_dir))
+
+    return through(len(STAGES), stored)

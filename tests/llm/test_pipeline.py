@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,21 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_end(spark, tmp_p
     assert Counter((doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in found) == Counter(expected)
 
 
+def test_a_stage_table_lasts_only_until_the_next_is_written(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def add_one(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([no for no, path in enumerate(inputs) if path.exists()])
+        return docs.selectExpr("id + 1 AS id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("add_one", add_one)] * 4)
+    spark.range(1).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == [(4,)]
+    assert present == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_alone_takes_odd_rows_and_an_empty_table(spark, medium_dir, name, stage):
     rows = odd_rows(random.Random(17), long_lines=100)
