@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had nothing else.
+    """Remove the lines that many sources share. Every row stays: copies of a whole text are left to the next stage.
 
     ``n_chars``, if there is such a column, follows a changed text. A text that was null or blank before stays so.
     """
@@ -36,8 +36,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     if "n_chars" in values:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         values["n_chars"] = F.when(changed, length).otherwise(values["n_chars"])
-    remaining = cleaned.where(~changed | F.col("text").rlike(r"\S"))
-    return remaining.select(*(value.alias(name) for name, value in values.items()))
+    return cleaned.select(*(value.alias(name) for name, value in values.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

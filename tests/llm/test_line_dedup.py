@@ -1,9 +1,10 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, sentence
+from tests.llm.corpus import assert_extras_survive, bag, documents, odd_rows, prose, sentence
 from thresher.llm.line_dedup import remove_boilerplate, widespread_lines
 
 
@@ -17,22 +18,39 @@ def test_lines_on_enough_sites_go_and_all_else_stays(spark):
     rows += [(1000 + no, f"Footer of one site.\n{no}", "en", "site0") for no in range(80)]
     rows += [(None, "Everywhere", "en", site) for site in ("x", "y", "", None, None)] + odd_rows(draw)
 
-    sites = defaultdict(set)
+    sites, origins = defaultdict(set), {}
     for _, text, _, site in rows:
         for line in filter(None, map(str.strip, (text or "").split("\n"))):
-            sites[line].add(site)
+            sites[line].add(origins.setdefault(text, site))
     expected = Counter()
     for doc_id, text, *_ in rows:
         lines = text.split("\n") if text else []
         kept = [line for line in lines if len(sites[line.strip()]) < 4]
+        kept = kept if any(map(str.strip, kept)) else lines
         expected[doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
 
     found = remove_boilerplate(documents(spark, rows), min_sites=4).collect()
     assert bag(found, "doc_id", "text", "n_lines", "n_removed_lines") == expected
-    assert expected[None, "", 1, 1] == 5
+    assert expected[None, "Everywhere", 1, 0] == 5
     assert_extras_survive(found)
 
 
+@pytest.mark.parametrize("n_sites", [10, 12], ids=["counted", "estimated"])
+def test_a_text_copied_to_many_sites_loses_only_its_footer(spark, n_sites):
+    draw = random.Random(10)
+    bodies = [prose(draw) for _ in range(n_sites)] + [prose(draw)] * n_sites
+    rows = [(no, f"{body}\nShared footer.", "en", f"site{no % n_sites}") for no, body in enumerate(bodies)]
+    found = remove_boilerplate(documents(spark, rows)).collect()
+    assert bag(found, "doc_id", "text") == Counter(enumerate(bodies))
+
+
+def test_a_text_with_near_copies_on_many_sites_stays_whole(spark):
+    text = prose(random.Random(11))
+    rows = [(0, text, "en", "site0")] + [(no, f"{text}\nComment {no}.", "en", f"site{no}") for no in range(1, 13)]
+    original = remove_boilerplate(documents(spark, rows)).where("doc_id = 0").first()
+    assert (original.text, original.n_removed_lines) == (text, 0)
+
+
 def test_exact_counts_settle_what_a_coarse_sketch_gets_wrong(spark):
     # Line n is on n sites.
     pairs = spark.range(1, 600).select(F.col("id").alias("line"), F.explode(F.sequence(F.lit(1), "id")).alias("no"))

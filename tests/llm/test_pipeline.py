@@ -32,10 +32,21 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_end(spark, tmp_p
     pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece").collect()
     long = [token for row in pieces if row.doc_id == 9003 for token in row.ids]
     found = [(9003, long), *((row.doc_id, row.ids) for row in pieces if row.doc_id != 9003)]
-    tokenizer, expected = library(), {*enumerate(clean), *(row[:2] for row in odd[3:8])}
+    tokenizer, expected = library(), {*enumerate(clean), (len(texts) - 12, texts[-1]), *(row[:2] for row in odd[3:8])}
     assert Counter((doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in found) == Counter(expected)
 
 
+def test_a_clean_text_copied_to_twelve_sources_is_packed_once_and_whole(spark, tmp_path):
+    draw = random.Random(18)
+    text, question = prose(draw), sentence(draw, 20)
+    rows = [(no, text, "en", f"site{no}") for no in range(12)]
+    with_lengths(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, [(1, question)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [(row.doc_id, library().decode(row.ids[:-1])) for row in pieces] == [(0, text)]
+
+
 def test_a_stage_table_lasts_only_until_the_next_is_written(spark, tmp_path, monkeypatch):
     inputs, present = [], []
 

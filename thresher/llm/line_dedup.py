@@ -23,16 +23,20 @@ WHITE_SPACE = " \t\x0b\x0c\r"
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 12) -> DataFrame:
     """``docs`` without the lines found on ``min_sites`` or more sites, plus ``n_lines`` and ``n_removed_lines``.
 
-    Lines end at a line feed and are compared without the white space around them. Blank lines always stay. A line goes
-    from every document, the first included, so a text that is itself on that many sites ends up empty. All null sites
-    are one site. A null text stays null, and like an empty one it has no lines. Every row is returned, repeated ones
-    too, with its other columns.
+    Lines end at a line feed and are compared without the white space around them. Blank lines always stay. Equal texts
+    count for one site, that of the lowest id. A line goes from every document, the first included, unless no line of
+    that document would be left: such a text is itself what the sites share, and stays whole. All null sites are one
+    site. A null text stays null, and like an empty one it has no lines. Every row is returned, repeated ones too, with
+    its other columns.
     """
     with scratch_tables() as store:
         lines = store(line_occurrences(docs, site))
-        widespread = Lookup(widespread_lines(lines, min_sites, sketch_bits).select("line"), ["line"])
-        numbers = F.sort_array(F.collect_set("number")).alias("numbers")
-        cuts = stored(widespread.attach(lines.select("key", "number", "line")).groupBy("key").agg(numbers))
+        found = widespread_lines(_at_original_sites(lines), min_sites, sketch_bits)
+        widespread = Lookup(found.select("line", F.lit(True).alias("shared")), ["line"])
+        marked, shared = widespread.attach(lines.select("key", "number", "line"), "left"), F.col("shared").isNotNull()
+        numbers = F.sort_array(F.collect_set(F.when(shared, F.col("number")))).alias("numbers")
+        by_document = marked.groupBy("key").agg(numbers, (F.bool_or(shared) & F.bool_or(~shared)).alias("mixed"))
+        cuts = stored(by_document.where("mixed").drop("mixed"))
 
     def results(cut: Column) -> dict[str, Column]:
         parts = F.split(whole_text(), "\n")
@@ -72,3 +76,12 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12) ->
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
     return plausible.where(certain).withColumn("exact", F.lit(False)).unionByName(confirmed)
+
+
+def _at_original_sites(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``site`` of the first copy of its text, so that copies add no sites."""
+    lines = lines.withColumn("text", F.col("key.hash"))
+    origin = F.min_by("site", F.struct("key.id", "site")).alias("origin")
+    texts = lines.groupBy("text").agg(origin, (F.min("site") != F.max("site")).alias("copied"))
+    origins = Lookup(texts.where("copied").drop("copied"), ["text"])
+    return origins.attach(lines, "left").select("line", F.coalesce("origin", "site").alias("site"))
