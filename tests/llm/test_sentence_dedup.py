@@ -12,9 +12,8 @@ def by_brute_force(docs: list[list[str]], rule: SpanRule) -> list[str]:
 
     def is_compared(run: list[str]) -> bool:
         if len(run) < rule.sentences:
-            return len(words(run)) >= rule.long_words
-        needs_an_end = min(len(words(run[1:])), len(words(run[:-1]))) < rule.min_words
-        return len(words(run)) >= rule.min_words and (len(run) == rule.sentences or needs_an_end)
+            return len(words(run)) >= (rule.long_words if len(run) == 1 else rule.min_words)
+        return len(run) == rule.sentences
 
     seen, texts = set(), []
     for sentences in docs:
@@ -48,10 +47,18 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
     assert cleaned(spark, texts) == texts[:3] + own[3:]
 
 
-def test_short_stock_phrases_stay_and_unspaced_scripts_are_split(spark):
+def test_three_short_sentences_or_two_of_twenty_words_go_whatever_surrounds_them(spark):
+    draw = random.Random(19)
+    runs = ["".join(f"{sentence(draw, count)} " for count in counts) for counts in [(2, 3, 2), (10, 10), (10, 9)]]
+    parts = [(f"{prose(draw, 1)} ", run, prose(draw, 1)) for run in runs * 2]
+    texts = list(map("".join, parts))
+    assert cleaned(spark, texts) == [*texts[:3], *(before + after for before, _, after in parts[3:5]), texts[5]]
+
+
+def test_runs_of_few_words_go_and_unspaced_scripts_are_split(spark):
     unspaced = "春眠不觉晓处处闻。啼鸟夜来风雨声花！落知多少白日依山？"
     texts = ["Yes. No. Maybe 3.5 times.", "Yes. No. Maybe 3.5 times.", unspaced, f"黄河。{unspaced}入海"]
-    assert cleaned(spark, texts) == [*texts[:3], "黄河。入海"]
+    assert cleaned(spark, texts) == [texts[0], "", unspaced, "黄河。入海"]
 
 
 def test_odd_rows_come_back_unchanged_and_a_null_id_comes_last(spark):

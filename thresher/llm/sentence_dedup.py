@@ -7,7 +7,6 @@ documents sends one row per task to the reducer that decides it.
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -37,8 +36,8 @@ TEXT_BYTES_AT_ONCE = 2**20
 class SpanRule:
     """Which runs of sentences are compared.
 
-    Every run of ``sentences`` is. Where one has fewer than ``min_words`` words, and so may recur by chance, it is
-    lengthened at either end until it has them. A shorter run is compared too if it has ``long_words`` words.
+    Every run of ``sentences`` is, however few words it has. So is a shorter run of two or more sentences with
+    ``min_words`` words, and a single sentence with ``long_words``.
     """
 
     sentences: int = 3
@@ -51,14 +50,12 @@ class SpanRule:
 
     def runs(self, words_before: list[int]) -> list[tuple[int, int]]:
         """The runs of one text as ranges of sentences, given the words before each sentence and then their total."""
-        found = set()
-        for edge, words in enumerate(words_before):
-            start = min(edge - self.sentences, bisect_right(words_before, words - self.min_words) - 1)
-            end = max(edge + self.sentences, bisect_left(words_before, words + self.min_words))
-            found.update([(start, edge), (edge, end)])
-            for early_end in range(bisect_left(words_before, words + self.long_words), end):
-                found.add((edge, early_end))
-        return sorted((start, end) for start, end in found if start >= 0 and end < len(words_before))
+        found = []
+        for length in range(1, self.sentences + 1):
+            least = 1 if length == self.sentences else self.min_words if length > 1 else self.long_words
+            edges = enumerate(zip(words_before, words_before[length:]))
+            found += [(start, start + length) for start, (before, after) in edges if after - before >= least]
+        return sorted(found)
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
