@@ -69,6 +69,18 @@ def test_junk_is_an_outlier_among_its_peers_even_when_its_copies_outnumber_them(
     assert verdicts[300].distance is not None and verdicts[301].distance is None
 
 
+def test_one_odd_statistic_is_enough_in_a_tight_group_unless_the_text_is_too_short_to_tell(spark):
+    draw = random.Random(3)
+    good = [prose(draw, 30) for _ in range(60)] + [f"{prose(draw, 1)}\nSee above.\nSee above.\nA & B."]
+    # Made up for the test: texts spoilt by duplicate lines, by symbols and by a repeated passage.
+    passage = " ".join(prose(draw, 4).split())
+    odd = [prose(draw, 30).replace("\n", filler) for filler in ("\nSee above.\n", "##\n")]
+    odd.append(f"{passage} {prose(draw, 30)} {passage}")
+    found = quality_report(documents(spark, [(no, text, "en", "a") for no, text in enumerate(good + odd)])).collect()
+    assert not any(row.base_failed for row in found)
+    assert sorted(row.doc_id for row in found if not row.kept) == [61, 62, 63]
+
+
 def test_filtering_returns_whole_rows(spark, rows, report):
     kept = keep_good_documents(documents(spark, rows)).collect()
     assert bag(kept, "doc_id") == bag((row for row in report if row.kept), "doc_id")

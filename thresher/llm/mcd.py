@@ -45,32 +45,34 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def fit_mcd(points: DataFrame, least_spread: Sequence[float], min_points: int) -> DataFrame:
-    """``group``, ``center`` and ``factor`` for each group of ``points`` (``group``, ``x``) with ``min_points`` or more.
+def fit_mcd(points: DataFrame, noise: Sequence[str | float], min_points: int) -> DataFrame:
+    """``group``, ``center``, ``covariance`` and ``factor`` for each ``group`` of ``min_points`` or more ``points``.
 
-    ``x`` is an array of finite doubles as long as ``least_spread``, whose squares are added to the variances.
-    ``factor`` holds the rows of the lower Cholesky factor of the covariance. ``points`` is read once per step, so it
-    should be stored. Every step must gain ``LEAST_GAIN`` and determinants have a floor, so each search ends.
+    A point's ``x`` is an array of finite doubles. ``noise`` has a positive standard error for each of them, as a number
+    or as SQL over the point's columns. ``factor`` holds the rows of the lower Cholesky factor of the covariance, with
+    the group's mean squared noise added to the variances. ``points`` is read once per step, so it should be stored.
+    Every step must gain ``LEAST_GAIN`` and determinants have a floor, so each search ends.
     """
-    size = len(least_spread)
+    size = len(noise)
     searches = points.withColumn("start", F.explode(F.lit([0, 1])))
-    moving, ended = _factorize(_starts(points, size, min_points), least_spread), []
+    moving, ended = _factorize(_starts(points, noise, min_points), size), []
+    shape = ["center", "factor", *_ridge(size)]
     while True:
-        estimates = Lookup(moving.select("group", "start", "center", "factor", "log_det"), ["group", "start"])
+        estimates = Lookup(moving.select("group", "start", *shape, "log_det"), ["group", "start"])
         if estimates.table.isEmpty():
             break
         halves = _closest_halves(with_distance(estimates.attach(searches), size), size)
-        stepped = materialize(_factorize(_estimate(halves, size, share=0.5), least_spread))
+        stepped = materialize(_factorize(_estimate(halves, size, share=0.5), size))
         gained = F.col("log_det_before") - F.col("log_det") >= LEAST_GAIN
         moving = stepped.where(gained)
         ended.append(stepped.where(~gained).select(estimates.table.columns))
 
     candidates = reduce(DataFrame.unionByName, ended, estimates.table)
-    best = F.min_by(F.struct("center", "factor"), F.struct("log_det", "start"))
+    best = F.min_by(F.struct(*shape), F.struct("log_det", "start"))
     fit = candidates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
     for _ in range(REWEIGHTINGS):
-        fit = _reweight(points, fit, least_spread)
-    return fit
+        fit = _reweight(points, fit, size)
+    return fit.drop(*_ridge(size))
 
 
 def with_distance(df: DataFrame, size: int) -> DataFrame:
@@ -82,9 +84,18 @@ def with_distance(df: DataFrame, size: int) -> DataFrame:
     return df.selectExpr("*", " + ".join(f"{z} * {z}" for z in scores) + " AS squared_distance").drop(*scores)
 
 
-def _starts(points: DataFrame, size: int, min_points: int) -> DataFrame:
+def with_noisy_distance(df: DataFrame, noise: Sequence[str | float]) -> DataFrame:
+    """Add the ``squared_distance`` of ``x`` under ``center`` and ``covariance``, widened by the row's own ``noise``."""
+    size = len(noise)
+    widened = df.withColumns({name: F.expr(f"pow({error}, 2)") for name, error in zip(_ridge(size), noise)})
+    return with_distance(_factorize(widened, size), size).select(*df.columns, "squared_distance")
+
+
+def _starts(points: DataFrame, noise: Sequence[str | float], min_points: int) -> DataFrame:
+    size = len(noise)
     summary = points.groupBy("group").agg(
         F.count("*").alias("n"),
+        *(F.expr(f"avg(pow({error}, 2)) AS {name}") for name, error in zip(_ridge(size), noise)),
         F.expr(_vector(lambda i: f"avg(x[{i}])", size)).alias("mean"),
         F.expr(_triangle(lambda i, j: f"avg(x[{i}] * x[{j}])", size)).alias("product"),
         F.expr(_vector(lambda i: f"percentile_approx(x[{i}], array(0.25, 0.5, 0.75), 1000)", size)).alias("quartile"),
@@ -95,12 +106,12 @@ def _starts(points: DataFrame, size: int, min_points: int) -> DataFrame:
         lambda i, j: f"pow((quartile[{i}][2] - quartile[{i}][0]) / {NORMAL_IQR}D, 2)" if i == j else "0D", size
     )
     both = f"stack(2, 0, mean, {classical}, 1, {median}, {diagonal}) AS (start, center, covariance)"
-    return summary.where(F.col("n") >= min_points).selectExpr("group", both)
+    return summary.where(F.col("n") >= min_points).selectExpr("group", *_ridge(size), both)
 
 
 def _closest_halves(measured: DataFrame, size: int) -> DataFrame:
     """The moment sums of each search's closest half. The shell in which the half ends counts in proportion."""
-    keys = ["group", "start", "log_det"]
+    keys = ["group", "start", "log_det", *_ridge(size)]
     shell = F.floor(SHELLS_PER_DOUBLING * F.log2(F.col("squared_distance") + 2**-10))
     shells = _moment_sums(measured.withColumn("shell", shell), [*keys, "shell"], size)
     outward = Window.partitionBy(*keys).orderBy("shell")
@@ -111,13 +122,18 @@ def _closest_halves(measured: DataFrame, size: int) -> DataFrame:
     return sums.withColumnRenamed("log_det", "log_det_before")
 
 
-def _reweight(points: DataFrame, fit: DataFrame, least_spread: Sequence[float]) -> DataFrame:
-    size = len(least_spread)
+def _reweight(points: DataFrame, fit: DataFrame, size: int) -> DataFrame:
+    keys = ["group", *_ridge(size)]
     # A weight, not a filter: a filter would be pushed below the substitution, and repeat each step in all later ones.
     is_regular = F.col("squared_distance") <= chi_square_quantile(REWEIGHTING_SHARE, size)
     measured = with_distance(Lookup(fit, ["group"]).attach(points), size)
-    sums = _moment_sums(measured.withColumn("weight", is_regular.cast("double")), ["group"], size, "weight")
-    return _factorize(_estimate(sums, size, REWEIGHTING_SHARE), least_spread).select("group", "center", "factor")
+    sums = _moment_sums(measured.withColumn("weight", is_regular.cast("double")), keys, size, "weight")
+    return _factorize(_estimate(sums, size, REWEIGHTING_SHARE), size).select(*keys, "center", "covariance", "factor")
+
+
+def _ridge(size: int) -> list[str]:
+    """The columns that hold what is added to each variance."""
+    return [f"ridge{i}" for i in range(size)]
 
 
 def _moments(size: int) -> dict[str, str]:
@@ -138,12 +154,12 @@ def _estimate(sums: DataFrame, size: int, share: float) -> DataFrame:
     return sums.selectExpr("*", f"{center} AS center", f"{covariance} AS covariance").drop(*_moments(size))
 
 
-def _factorize(estimates: DataFrame, least_spread: Sequence[float]) -> DataFrame:
-    """Replace ``covariance`` by the Cholesky ``factor`` and ``log_det`` of its regularised form."""
-    size, kept = len(least_spread), estimates.drop("covariance").columns
-    for j, spread in enumerate(least_spread):
+def _factorize(estimates: DataFrame, size: int) -> DataFrame:
+    """Add the Cholesky ``factor`` and ``log_det`` of the regularised form of ``covariance``."""
+    kept = estimates.columns
+    for j, ridge in enumerate(_ridge(size)):
         rest = [f"covariance[{i}][{j}]" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j)) for i in range(size)]
-        pivot = f"sqrt(greatest({rest[j]}, 0D) + {spread**2}D)"
+        pivot = f"sqrt(greatest({rest[j]}, 0D) + {ridge})"
         below = [f"({rest[i]}) / {pivot} AS l{i}_{j}" for i in range(j + 1, size)]
         estimates = estimates.selectExpr("*", f"{pivot} AS l{j}_{j}", *below)
     factor = _triangle(lambda i, j: f"l{i}_{j}", size)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from thresher.llm.arrays import let, make_range, merge_ranges, total_length
 from thresher.llm.documents import document_key, whole_text, without_keys
-from thresher.llm.mcd import chi_square_quantile, fit_mcd, with_distance
+from thresher.llm.mcd import chi_square_quantile, fit_mcd, with_noisy_distance
 from thresher.operators.lookup import Lookup
 from thresher.sources.storage import scratch_tables, stored
 
@@ -23,16 +23,18 @@ REPEAT_WINDOW = 8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_stutters")
 
-# The coordinates of a document, each with the spread below which differences mean nothing. Shares are put through
-# asin(sqrt(.)), which evens out their variance, after adding a few ordinary items that steady those of short texts.
+# The coordinates of a document, each with its noise: the standard error that chance gives its counts. Shares are put
+# through asin(sqrt(.)), which has the variance 1 / 4n for any share of n items, after adding a few ordinary items that
+# steady those of short texts. Repeated words come two windows at a time, so that many make one item.
 COORDINATES = {
-    "ln(word_chars / n_words)": 0.08,
-    "asin(sqrt(n_symbols / (word_chars + 20)))": 0.04,
-    "asin(sqrt(n_capitals / (word_chars + 20)))": 0.06,
-    "asin(sqrt(n_stutters / (n_words + 4)))": 0.06,
-    "asin(sqrt(n_repeat_words / (n_words + 4)))": 0.15,
-    "asin(sqrt(n_dup_lines / (n_lines + 4)))": 0.15,
+    "ln(word_chars / n_words)": "1 / sqrt(word_chars)",
+    "asin(sqrt(n_symbols / (word_chars + 20)))": "1 / sqrt(4 * (word_chars + 20))",
+    "asin(sqrt(n_capitals / (word_chars + 20)))": "1 / sqrt(4 * (word_chars + 20))",
+    "asin(sqrt(n_stutters / (n_words + 4)))": "1 / sqrt(4 * (n_words + 4))",
+    "asin(sqrt(n_repeat_words / (n_words + 4)))": f"1 / sqrt(4 * (n_words + 4) / {2 * REPEAT_WINDOW})",
+    "asin(sqrt(n_dup_lines / (n_lines + 4)))": "1 / sqrt(4 * (n_lines + 4))",
 }
+NOISE = [f"noise[{i}]" for i in range(len(COORDINATES))]
 
 
 @dataclass(frozen=True)
@@ -59,18 +61,22 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     texts. The others are measured against their language and source, or against their whole language if the source has
     too few. If the language has too few as well, ``distance`` is null and the document is kept. A null language or
     source is a value like any other. Equal vectors count once in an estimate, so a flood of copies cannot pose as the
-    norm; they all get the same verdict. Other columns are ignored, and an empty table gives no rows.
+    norm; they all get the same verdict. A distance allows for the scatter of the peers and for the document's own
+    noise, which is larger the shorter it is. Other columns are ignored, and an empty table gives no rows.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     texts = docs.select(_key().alias("key"), "doc_id", _peer_groups().alias("peers"), whole_text().alias("text"))
     vector = F.when(~base_failed, F.array(*map(F.expr, COORDINATES)))
+    noise = F.when(~base_failed, F.array(*map(F.expr, COORDINATES.values())))
     limit = chi_square_quantile(1 - rules.outlier_chance, len(COORDINATES)) ** 0.5
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))
     with scratch_tables() as store:
-        measured = store(text_statistics(texts)).withColumns({"base_failed": base_failed, "x": vector})
-        points = store(measured.where("NOT base_failed").select(F.explode("peers").alias("group"), "x").distinct())
-        estimates = Lookup(fit_mcd(points, list(COORDINATES.values()), rules.min_group), ["group"])
+        measured = store(text_statistics(texts)).withColumns({"base_failed": base_failed, "x": vector, "noise": noise})
+        members = measured.where("NOT base_failed").select(F.explode("peers").alias("group"), "x", "noise")
+        points = store(members.groupBy("group", "x").agg(F.max("noise").alias("noise")))
+        fits = fit_mcd(points, NOISE, rules.min_group)
+        estimates = Lookup(fits.select("group", F.struct("center", "covariance").alias("estimate")), ["group"])
         judged = _with_peer_distance(measured, estimates)
         # Stored, since a filter on the verdict would otherwise be handed its own, much larger copy of the algebra.
         return stored(judged.select("key", "doc_id", *COUNTS, "base_failed", "distance", kept.alias("kept")))
@@ -112,12 +118,13 @@ def text_statistics(texts: DataFrame) -> DataFrame:
 
 def _with_peer_distance(measured: DataFrame, estimates: Lookup) -> DataFrame:
     """Add the ``distance`` from the first of each row's ``peers`` that has an estimate."""
-    measured = measured.withColumn("distance", F.lit(None).cast("double"))
-    for choice in range(2):
-        compared = estimates.attach(measured.withColumn("group", F.col("peers")[choice]), "left")
-        distance = F.coalesce("distance", F.sqrt("squared_distance"))
-        measured = with_distance(compared, len(COORDINATES)).withColumn("distance", distance).select(measured.columns)
-    return measured
+    compared = measured
+    for choice, name in enumerate(["of_source", "of_language"]):
+        compared = estimates.attach(compared.withColumn("group", F.col("peers")[choice]), "left")
+        compared = compared.withColumnRenamed("estimate", name)
+    chosen = compared.withColumn("estimate", F.coalesce("of_source", "of_language"))
+    judged = with_noisy_distance(chosen.select(*measured.columns, "estimate.*"), NOISE)
+    return judged.select(*measured.columns, F.sqrt("squared_distance").alias("distance"))
 
 
 def _window_hashes(words: Column) -> Column:
