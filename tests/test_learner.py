@@ -23,8 +23,6 @@ from thresher.settings import LearnerSettings
 LABEL = Label("y")
 FEATURES = Features.of([name for name, kind in KINDS.items() if kind == "Numerical"], KINDS)
 SHORT = LearnerSettings(ntrees=8, max_depth=3, learn_rate=0.4)
-# The same model, with a Spark job for every pass.
-IN_JOBS = replace(SHORT, one_task_mb=0)
 
 
 @pytest.fixture(scope="module")
@@ -78,10 +76,9 @@ def boost_by_hand(codes, labels, codings, settings):
     return margins, gains
 
 
-@pytest.mark.parametrize("schedule", [SHORT, IN_JOBS])
-def test_a_fit_equals_boosting_by_hand(planted, monkeypatch, schedule):
+def test_a_fit_equals_boosting_by_hand(planted, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 700)
-    settings = replace(schedule, ntrees=4, subsample=1, col_sample_rate_per_tree=1, scale_pos_weight=2)
+    settings = replace(SHORT, ntrees=4, subsample=1, col_sample_rate_per_tree=1, scale_pos_weight=2)
     model = fit(planted[0], FEATURES, settings)
 
     rows = LABEL.rows(planted[0])
@@ -92,6 +89,18 @@ def test_a_fit_equals_boosting_by_hand(planted, monkeypatch, schedule):
     assert model.feature_gains() == pytest.approx({name: gains[name] for name in FEATURES.names}, rel=1e-4)
 
 
+def test_even_a_small_table_is_fitted_in_a_distributed_pass_per_tree_level(workbench, monkeypatch):
+    seen = []
+
+    def counted(*arguments):
+        seen.append(arguments)
+        return passes.sum_histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "sum_histograms", counted)
+    workbench.fit([ModelPlan(FEATURES.names, LearnerSettings(ntrees=2, max_depth=3))])
+    assert len(seen) == 6
+
+
 def test_a_longer_fit_only_adds_trees_and_a_step_bound_is_optional(workbench, short_model):
     variants = replace(SHORT, ntrees=100), replace(SHORT, max_delta_step=0.5)
     longer, bounded = workbench.fit([ModelPlan(FEATURES.names, settings) for settings in variants])
@@ -102,12 +111,12 @@ def test_a_longer_fit_only_adds_trees_and_a_step_bound_is_optional(workbench, sh
 def test_the_order_and_partitioning_of_the_rows_change_nothing(planted, short_model, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 250)
     rearranged = planted[0].repartition(5, "segment").sortWithinPartitions("y")
-    assert_same_trees(fit(rearranged, FEATURES, IN_JOBS), short_model)
+    assert_same_trees(fit(rearranged, FEATURES, SHORT), short_model)
 
 
 def test_rows_are_sampled_afresh_for_every_tree(workbench):
-    (block,) = blocks.evened_out(list(blocks.unpacked(workbench.encode()["train"].blocks.toArrow().to_batches())))
-    samples = np.array([TreeRows.of(block, block.codes, 0.0, no, SHORT).sampled for no in range(400)])
+    encoded = blocks.unpacked(workbench.encode()["train"].blocks.toArrow().to_batches())
+    samples = np.hstack([[TreeRows.of(own, own.codes, 0.0, no, SHORT).sampled for no in range(400)] for own in encoded])
     assert samples.mean(axis=1) == pytest.approx(0.8, abs=0.04) and samples.mean(axis=0) == pytest.approx(0.8, abs=0.1)
 
 
@@ -121,14 +130,14 @@ def test_held_out_quality_matches_mllib(planted, workbench, short_model):
 
 
 def test_a_model_is_the_same_whichever_others_share_its_passes(workbench, short_model):
-    other = ModelPlan(["spend"], replace(IN_JOBS, max_depth=1, ntrees=2))
-    assert_same_trees(workbench.fit([other, ModelPlan(FEATURES.names, IN_JOBS)])[1], short_model)
+    other = ModelPlan(["spend"], replace(SHORT, max_depth=1, ntrees=2))
+    assert_same_trees(workbench.fit([other, ModelPlan(FEATURES.names, SHORT)])[1], short_model)
 
 
 def test_limits_on_memory_split_the_work_and_leave_the_model_alone(workbench, short_model, monkeypatch):
     for name, value in {"CELLS_PER_PASS": 70, "FETCH_BYTES": 0, "CELLS_PER_PIECE": 30, "FAN_IN": 3}.items():
         monkeypatch.setattr(passes, name, value)
-    (model,) = workbench.fit([ModelPlan(FEATURES.names, replace(IN_JOBS, ntrees=2))])
+    (model,) = workbench.fit([ModelPlan(FEATURES.names, replace(SHORT, ntrees=2))])
     assert_same_trees(model, short_model._replace(trees=short_model.trees.select(slice(2))))
 
 
@@ -139,17 +148,16 @@ def test_losing_every_cache_before_each_pass_changes_nothing(spark, workbench, s
 
     monkeypatch.setattr(boosting, "TREES_BETWEEN_CACHES", 3)
     monkeypatch.setattr(boosting, "sum_histograms", after_a_loss)
-    assert_same_trees(workbench.fit([ModelPlan(FEATURES.names, IN_JOBS)])[0], short_model)
+    assert_same_trees(workbench.fit([ModelPlan(FEATURES.names, SHORT)])[0], short_model)
 
 
 def test_segments_that_share_passes_get_the_models_of_their_own_rows(planted, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_BETWEEN_CACHES", 3)
     together = Workbench(planted[0], None, FEATURES, LABEL, SHORT, segments=Segments("segment", ["", "d", "c"]))
-    models = together.fit([ModelPlan(FEATURES.names, own, no) for own in (IN_JOBS, SHORT) for no in (0, 2)])
+    _, model = together.fit([ModelPlan(FEATURES.names, SHORT, no) for no in (0, 2)])
     alone = fit(planted[0].where("segment = 'c'"), FEATURES, SHORT)
-    for model in models[1::2]:
-        assert model.codings == alone.codings
-        assert_same_trees(model, alone)
+    assert model.codings == alone.codings
+    assert_same_trees(model, alone)
 
 
 def test_each_tree_sees_only_its_share_of_the_features(workbench):
@@ -179,7 +187,7 @@ def test_a_rare_level_among_thousands_is_found_by_name_whether_listed_or_hashed(
     table = table.withColumn("y", ((F.col("site") == "rare") | (F.col("id") % 101 == 0)).cast("int"))
     features, settings = Features.of(["noise"], ["site"]), replace(SHORT, ntrees=3, max_depth=2)
     workbench = Workbench(table, None, features, LABEL, settings)
-    hashed = workbench.fit([ModelPlan(features.names, own) for own in (settings, replace(settings, one_task_mb=0))])
+    hashed = workbench.fit([ModelPlan(features.names, settings)] * 2)
     assert hashed[0].codings[1].is_wide and hashed[0].importances()[0].variable == "site.rare"
     assert_same_trees(*hashed)
 

@@ -131,10 +131,9 @@ def test_elimination_follows_its_rule_and_resumes_to_the_same_result(study, tmp_
 
 def test_an_elimination_resumed_on_another_layout_takes_the_same_steps(study, tmp_path, session_setting):
     whole = elimination.probe_elimination(study, str(tmp_path / "whole")).collect()
-    for partitions, one_task_mb, max_fits in [(2, 0, 1), (7, 32, None)]:
+    for partitions, max_fits in [(2, 1), (7, None)]:
         session_setting("spark.sql.shuffle.partitions", str(partitions))
-        learner = replace(SHORT, one_task_mb=one_task_mb)
-        moved = replace(study, train=study.train.repartition(partitions), learner=learner)
+        moved = replace(study, train=study.train.repartition(partitions), learner=SHORT)
         steps = elimination.probe_elimination(moved, str(tmp_path), resume=True, max_fits=max_fits).collect()
     for name in ("vars_removed", "importances"):
         assert [row[name] for row in steps] == [row[name] for row in whole]

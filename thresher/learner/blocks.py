@@ -107,13 +107,6 @@ def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             )
 
 
-def evened_out(blocks: Sequence[Block]) -> list[Block]:
-    """The rows of one segment's blocks in as few blocks as possible."""
-    columns = [np.concatenate(parts) for parts in zip(*((own.labels, own.draws, *own.codes) for own in blocks))]
-    pieces = zip(*(np.array_split(column, math.ceil(len(column) / BLOCK_ROWS)) for column in columns))
-    return [Block(blocks[0].segment, labels, draws, codes) for labels, draws, *codes in pieces]
-
-
 def _segment_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bounds = np.flatnonzero(np.diff(batch[SEGMENT].to_numpy(), prepend=-1, append=-1))

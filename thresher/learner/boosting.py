@@ -1,12 +1,9 @@
 """The fitting loop: one pass over the table for each level of each tree.
 
-A pass is a Spark job, shared by all models that are fitted together. Rows that make up less than one partition (see
-``LearnerSettings.one_task_mb``) would give a long series of one-task jobs, so there each model gets one task that makes
-all of its passes. The sums are whole numbers, so the trees are the same either way, to the last bit.
+A pass is a Spark job, shared by all models that are fitted together. The sums are whole numbers, so the trees are the
+same however the rows are partitioned, to the last bit.
 """
 
-import itertools
-import pickle
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thresher.learner.blocks import Block, EncodedTable, evened_out, packed, unpacked
+from thresher.learner.blocks import Block, EncodedTable, packed, unpacked
 from thresher.learner.encoding import FeatureCoding
-from thresher.learner.growth import GrowingModel, level_splits
-from thresher.learner.histograms import TreeRows, sum_by_cell
+from thresher.learner.growth import GrowingModel
 from thresher.learner.model import BoostedModel
 from thresher.learner.passes import Request, best_levels, sum_histograms
 from thresher.learner.trees import Forest
@@ -59,14 +55,11 @@ def fit_in_groups(table: EncodedTable, plans: Sequence[ModelPlan]) -> Iterator[l
 
 def fit_models(table: EncodedTable, plans: Sequence[ModelPlan]) -> list[BoostedModel]:
     """Fit one model per plan. A model comes out the same whichever others are fitted with it."""
-    small, large = {}, {}
-    for no, (features, settings, segment) in enumerate(plans):
+    fits = []
+    for features, settings, segment in plans:
         used = {place: own for place, own in enumerate(table.encoding.codings[segment]) if own.name in features}
-        fits_one_task = 0 < table.segment_bytes[segment] <= settings.one_task_mb * 2**20
-        (small if fits_one_task else large)[no] = _Fit(segment, list(used), list(used.values()), settings)
-    forests = _fit_in_tasks(table, list(small.values())) + _fit_in_shared_passes(table, list(large.values()))
-    models = {no: _named(table, fit, trees) for (no, fit), trees in zip((small | large).items(), forests)}
-    return [models[no] for no in range(len(plans))]
+        fits.append(_Fit(segment, list(used), list(used.values()), settings))
+    return [_named(table, fit, trees) for fit, trees in zip(fits, _fit_in_shared_passes(table, fits))]
 
 
 def _fit_in_shared_passes(table: EncodedTable, fits: Sequence[_Fit]) -> list[Forest]:
@@ -120,38 +113,6 @@ def _with_margins(blocks: DataFrame, fits: Sequence[_Fit], forests: Sequence[For
     return blocks.mapInArrow(apply_trees, blocks.schema)
 
 
-def _fit_in_tasks(table: EncodedTable, fits: Sequence[_Fit]) -> list[Forest]:
-    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for no, own in itertools.groupby(batches, lambda batch: batch["fit"][0].as_py()):
-            trees = _fit_blocks(evened_out(list(unpacked(own))), fits[no])
-            yield pa.record_batch({"fit": [no], "trees": [pickle.dumps(tuple(trees))]})
-
-    if not fits:
-        return []
-    fit_and_segment = F.posexplode(F.lit([fit.segment for fit in fits])).alias("fit", "wanted")
-    dealt = table.blocks.select("*", fit_and_segment).where("segment = wanted").repartitionById(len(fits), "fit")
-    fitted = dict(dealt.mapInArrow(fit_one, "fit long, trees binary").collect())
-    return [Forest(*pickle.loads(fitted[no])) for no in range(len(fits))]
-
-
-def _fit_blocks(blocks: Sequence[Block], fit: _Fit) -> Forest:
-    model = GrowingModel(fit.codings, fit.settings)
-    states = [(block, [block.codes[no] for no in fit.columns], np.zeros(len(block.labels))) for block in blocks]
-    while model.level:
-        seen = [TreeRows.of(*state, model.level.tree_no, fit.settings) for state in states]
-        for _ in range(fit.settings.max_depth):
-            model.receive(sum(rows.histogram(model.level) for rows in seen))
-            splits = []
-            for feature in model.level.wide:
-                per_block = zip(*(rows.level_sums(model.level, feature) for rows in seen))
-                cells, sums = sum_by_cell(*map(np.concatenate, per_block))
-                splits.append(level_splits(feature, cells, sums, model.leaf_sums, fit.settings))
-            model.grow(splits)
-        for _, codes, margins in states:
-            margins += model.finished.select(slice(-1, None)).margins(codes)
-    return model.finished
-
-
 def _named(table: EncodedTable, fit: _Fit, trees: Forest) -> BoostedModel:
     """The model, with the names of the wide levels that it splits on."""
     codings = [

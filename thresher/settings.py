@@ -16,9 +16,6 @@ class LearnerSettings:
     ``reg_lambda`` shrinks leaf values, and a split needs ``min_child_weight`` of summed loss curvature on each side.
     A number is cut into at most ``max_bins`` bins; every level of a categorical can be split on, however many there
     are. ``max_delta_step``, if set, bounds a leaf's Newton step.
-
-    ``one_task_mb`` never changes a model, only how it is scheduled. Training rows that encode to no more than this are
-    less than one ordinary partition, and a single task makes all passes over them. Above it each pass is a Spark job.
     """
 
     ntrees: int = 420
@@ -32,7 +29,6 @@ class LearnerSettings:
     min_child_weight: float = 1.0
     max_bins: int = 32
     max_delta_step: float | None = None
-    one_task_mb: float = field(default=32, repr=False)
 
     def __post_init__(self):
         for name in ("learn_rate", "subsample", "col_sample_rate_per_tree"):
