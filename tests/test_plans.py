@@ -1,10 +1,14 @@
 """Properties of plans on which their behaviour at scale rests."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 
-from tests.support import physical_plan
-from thresher.operators import mrmr
+from tests.support import assert_same_rows, physical_plan
+from thresher.operators import mrmr, screening, skew
+from thresher.operators.dictionary import Features
+from thresher.operators.labels import Label
 from thresher.queries import profiles, scores
 
 
@@ -26,3 +30,12 @@ def test_what_a_task_reports_for_mrmr_does_not_grow_with_its_rows(monkeypatch):
         batch = pa.record_batch({"numbers": list(numbers), "levels": list(levels)})
         report = pa.Table.from_batches(bins.count(iter([batch]), *bins.shares_of_pairs()))["counts"].to_pylist()
         assert [len(counts) for counts in report] == [2, 4, 4, 2, 4, 2] and set(map(sum, report)) == {rows}
+
+
+def test_small_groups_are_ranked_in_as_many_tasks_as_their_cells_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    rows = spark.range(10 * tasks).selectExpr("id DIV 2 AS account", "int(id % 2) AS y", "id AS up", "-id AS down")
+    aucs = screening.within_group_auc(rows, Features.of(["up", "down"]), Label("y"), "account")
+    assert re.search(rf"hashpartitioning\(_group#\w+, {tasks}\), REPARTITION_BY_NUM", physical_plan(aucs))
+    assert_same_rows(aucs.collect(), [("up", 5 * tasks, 5 * tasks, 1.0, 1.0), ("down", 5 * tasks, 5 * tasks, 0.0, 0.0)])

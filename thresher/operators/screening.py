@@ -25,6 +25,7 @@ from thresher.operators.metrics import (
 )
 from thresher.operators.ordered import running_totals, with_slices
 from thresher.operators.quantiles import with_decile_bins
+from thresher.operators.skew import tasks_for
 from thresher.operators.small import small_table
 from thresher.sources.delimited import FileHeaders
 from thresher.sources.storage import materialize
@@ -64,18 +65,23 @@ def within_group_auc(df: DataFrame, features: Features, label: Label, group: str
     """Each numerical feature's ROC AUC over pairs of one ``group`` only: pooled, and as a plain mean of the groups.
 
     Groups without both classes are set aside first. Small groups are then shuffled once, as whole rows, and ranked in
-    place. Large ones are reduced to counts per value and ranked in slices.
+    place. Large ones are reduced to counts per value and ranked in slices. Both get tasks in proportion to their cells.
     """
     rows = labelled_rows(df.where(column(group).isNotNull()), label).withColumn("_group", column(group))
     sizes = class_counts(rows.select("_group", F.col("_label").alias("label")), ["_group"])
-    mixed = sizes.where("positives > 0 AND negatives > 0").select(
-        "_group", F.expr(f"positives + negatives <= {SMALL_GROUP_ROWS} AS _small")
+    mixed = sizes.where("positives > 0 AND negatives > 0").selectExpr("_group", "positives + negatives AS _rows")
+    groups, is_small = Lookup(mixed, ["_group"]), F.col("_rows") <= SMALL_GROUP_ROWS
+    row_counts = dict(groups.table.groupBy(is_small).sum("_rows").collect())
+    small_tasks, large_tasks = (
+        tasks_for(df.sparkSession, row_counts.get(kind, 0) * len(features.numerical)) for kind in (True, False)
     )
-    rows = Lookup(mixed, ["_group"]).attach(rows)
-    by = ["_group", "feature_no"]
+    rows, by = groups.attach(rows), ["_group", "feature_no"]
 
-    small = value_counts(rows.where("_small").repartition("_group"), features, ["_group"]).where("value IS NOT NULL")
-    large = materialize(value_counts(rows.where("NOT _small"), features, ["_group"]).where("value IS NOT NULL"))
+    def counted(part: DataFrame) -> DataFrame:
+        return value_counts(part, features, ["_group"]).where("value IS NOT NULL")
+
+    small = counted(rows.where(is_small).repartition(small_tasks, "_group"))
+    large = materialize(counted(rows.where(~is_small).repartition(large_tasks)))
     per_group = with_auc(merge_in_order(with_tied_wins(small), by, "value")).unionByName(
         auc_of_counts(with_slices(large, by, "value"), by, "value")
     )
