@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.support import assert_same_rows, physical_plan
-from thresher.operators import mrmr, screening, skew
+from thresher.operators import logged_models, mrmr, screening, skew
 from thresher.operators.dictionary import Features
 from thresher.operators.labels import Label
 from thresher.queries import profiles, scores
@@ -39,3 +39,14 @@ def test_small_groups_are_ranked_in_as_many_tasks_as_their_cells_need(spark, mon
     aucs = screening.within_group_auc(rows, Features.of(["up", "down"]), Label("y"), "account")
     assert re.search(rf"hashpartitioning\(_group#\w+, {tasks}\), REPARTITION_BY_NUM", physical_plan(aucs))
     assert_same_rows(aucs.collect(), [("up", 5 * tasks, 5 * tasks, 1.0, 1.0), ("down", 5 * tasks, 5 * tasks, 0.0, 0.0)])
+
+
+def test_logged_importances_are_summed_in_as_many_tasks_as_their_entries_need(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    tasks = spark.sparkContext.defaultParallelism + 5
+    varimp = "array(('a.x' AS variable, 1D AS importance), ('a.y' AS variable, 2D AS importance)) AS varimp"
+    metrics = (f"0.9D AS {name}" for name in logged_models.METRICS)
+    log = spark.range(2 * tasks).selectExpr("id AS run_id", "string(id) AS workflow", "id AS step", varimp, *metrics)
+    ranked = logged_models.grouped_importance(log)
+    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(ranked)
+    assert_same_rows(ranked.collect(), [(no, str(no), no, "a", 2, 3.0, 1.0, 1, False) for no in range(2 * tasks)])
