@@ -2,18 +2,20 @@
 
 import os
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 
 from tests.test_learner import FEATURES, LABEL, SHORT, assert_same_trees
-from thresher.learner import boosting, passes
+from thresher.learner import boosting, passes, shares
 from thresher.learner.blocks import Block
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.histograms import Histogram, Level, TreeRows
 from thresher.learner.trees import Forest
+from thresher.plans.parallel import side_by_side
 from thresher.plans.study import Workbench
 
 PLAN = ModelPlan(FEATURES.names, replace(SHORT, ntrees=4, max_depth=2))
@@ -56,6 +58,46 @@ def test_a_request_travels_without_code(workbench, monkeypatch):
     assert len(sent) == 8 and not any(b"thresher" in cloudpickle.dumps(request) for request in sent)
 
 
+def count_calls(monkeypatch, owner, name: str) -> list:
+    calls, original = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given, **named: calls.append(given) or original(*given, **named))
+    return calls
+
+
+def test_more_passes_define_and_collect_no_more_rdds(workbench, monkeypatch):
+    workbench.encode()
+    defined, collected = (count_calls(monkeypatch, RDD, name) for name in ("mapPartitionsWithIndex", "collect"))
+    workbench.fit([PLAN._replace(settings=replace(SHORT, ntrees=1, max_depth=1))])
+    for_one_pass = len(defined), len(collected)
+    workbench.fit([PLAN])
+    assert (len(defined) / 2, len(collected) / 2) == for_one_pass
+
+
+def test_fits_side_by_side_share_their_code_and_keep_their_sums_apart(spark, workbench, monkeypatch):
+    plans = [PLAN._replace(settings=replace(PLAN.settings, seed=seed)) for seed in range(3)]
+    alone = workbench.fit(plans)
+    broadcasts = count_calls(monkeypatch, SparkContext, "broadcast")
+    for (model,), wanted in zip(side_by_side(spark, (partial(workbench.fit, [plan]) for plan in plans)), alone):
+        assert_same_trees(model, wanted)
+    assert not broadcasts
+
+
+@pytest.mark.parametrize("fault", ["too long", "lost", "outdated"])
+def test_a_question_that_does_not_reach_the_tasks_changes_nothing(spark, workbench, monkeypatch, fault):
+    (undisturbed,) = workbench.fit([PLAN])
+    set_property, first = SparkContext.setLocalProperty, {}
+
+    def unreliable(context, key, value):
+        set_property(context, key, None if fault == "lost" else value and first.setdefault(key, value))
+
+    if fault == "too long":
+        monkeypatch.setattr(shares, "MAX_QUESTION_BYTES", 0)
+    else:
+        monkeypatch.setattr(SparkContext, "setLocalProperty", unreliable)
+    assert_same_trees(workbench.fit([PLAN])[0], undisturbed)
+    assert spark.sparkContext.getLocalProperty(shares.QUESTION) is None
+
+
 @pytest.mark.parametrize("mishap", ["share out of reach", "update broken off"])
 def test_a_mishap_with_a_share_changes_nothing(workbench, monkeypatch, mishap):
     def disturb(table, request):
