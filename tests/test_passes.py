@@ -52,6 +52,12 @@ def test_rows_are_dealt_evenly_written_once_and_freed_after_the_fit(workbench, m
     assert not any(map(os.path.exists, folders))
 
 
+def test_a_million_rows_of_a_single_feature_keep_eight_cores_busy(workbench, monkeypatch):
+    table = workbench.encode()["train"]._replace(segment_rows=[1_000_000])
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    assert boosting._task_count(table, [boosting._Fit(0, [0], table.encoding.codings[0][:1], SHORT)]) == 8
+
+
 def test_a_request_travels_without_code(workbench, monkeypatch):
     sent = []
     fit_watched(workbench, monkeypatch, lambda _, request: sent.append(request._replace(cached=None).plain()))
