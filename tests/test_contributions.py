@@ -4,7 +4,10 @@ import math
 import numpy as np
 import pytest
 
+from tests.forests import random_codes, random_forest
 from tests.planted import planted_dictionary
+from tests.test_passes import count_calls
+from thresher.learner import shapley
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.encoding import encode_arrays, feature_arrays
 from thresher.learner.trees import Forest
@@ -59,3 +62,20 @@ def test_contributions_are_the_shapley_values_by_their_definition(spark, planted
     means = dict(zip(study.enabled, np.abs([row.contributions for row in rows]).mean(axis=0)))
     assert (tmp_path / "ranking.csv").read_text().split() == ["feature", *sorted(means, key=lambda name: -means[name])]
     assert means["flat"] == 0
+
+
+@pytest.mark.parametrize("depth, portions", [(1, 1), (4, 1), (9, 64)])
+def test_the_leaves_of_a_tree_are_worked_out_together_in_bounded_portions(monkeypatch, depth, portions):
+    trees, codes = random_forest(2, depth), random_codes(seed=1)
+    covers = np.array([np.bincount(trees.leaves(tree, codes), minlength=2**depth) for tree in range(2)])
+    trees = trees._replace(leaf_value=trees.leaf_value * (covers > 0))
+    calls = count_calls(monkeypatch, shapley, "_path_values")
+    values = shapley.contributions(trees, covers, codes, codes.shape[1])
+    assert len(calls) == 2 * portions
+    assert values.sum(axis=0) + shapley.expected_margin(trees, covers) == pytest.approx(trees.margins(codes))
+
+    orders, expected = list(itertools.permutations(range(len(codes)))), np.zeros(len(codes))
+    for order in orders:
+        worth = [value_given(trees, codes, codes[:, 0], order[:size]) for size in range(len(codes) + 1)]
+        expected[list(order)] += np.diff(worth) / len(orders)
+    assert values[:, 0] == pytest.approx(expected)

@@ -12,6 +12,8 @@ from thresher.learner.trees import Codes, Forest
 
 # Six points on (0, 1) are exact up to degree eleven, and so for the deepest trees allowed.
 _POINTS, _WEIGHTS = (np.polynomial.legendre.leggauss(6) + np.array([[1], [0]])) / 2
+# Values are worked out for this many pairs of a leaf and a way to turn at its ancestors at a time.
+CASES_AT_ONCE = 2**12
 
 
 def expected_margin(trees: Forest, leaf_rows: np.ndarray) -> float:
@@ -20,31 +22,51 @@ def expected_margin(trees: Forest, leaf_rows: np.ndarray) -> float:
 
 
 def contributions(trees: Forest, leaf_rows: np.ndarray, codes: Codes, row_count: int) -> np.ndarray:
-    """A row per feature and a column per table row. Each column and :func:`expected_margin` add up to its log-odds."""
+    """A row per feature and a column per table row. Each column and :func:`expected_margin` add up to its log-odds.
+
+    What a leaf adds depends only on how the row would turn at the leaf's ancestors. Siblings have the same ancestors,
+    so one look-up serves both.
+    """
     depth = trees.leaves_per_tree.bit_length() - 1
     # Counting nodes from 1, a leaf's ancestors are the leading bits of its number.
     lineage = (np.arange(2**depth)[:, None] + 2**depth) >> np.arange(depth, -1, -1)
-    nodes, goes_right = lineage[:, :-1] - 1, lineage[:, 1:] % 2 == 1
-    bits = (1 << np.arange(depth)).astype(np.uint16)
+    nodes, at_once = lineage[:, :-1] - 1, min(2**depth, max(2, CASES_AT_ONCE >> depth))
 
     total = np.zeros((len(codes), row_count))
     for tree in range(trees.tree_count):
         rows = np.bincount(lineage.reshape(-1), leaf_rows[tree].repeat(depth + 1))[lineage]
         shares, features = rows[:, 1:] / np.maximum(rows[:, :-1], 1), trees.feature[tree][nodes]
-        turns = trees.turns(tree, codes)
-        for leaf in np.flatnonzero(trees.leaf_value[tree]):
-            followed = ((turns[nodes[leaf]] == goes_right[leaf, :, None]) * bits[:, None]).sum(axis=0, dtype=np.intp)
-            for feature, values in zip(*_path_values(features[leaf], shares[leaf])):
-                total[feature] += (trees.leaf_value[tree, leaf] * values).take(followed)
+        # An empty leaf adds nothing, but its share of 0 would be divided by.
+        shares[trees.leaf_value[tree] == 0] = 1
+        turns = trees.turns(tree, codes).view(np.uint8)
+        for leaves in np.arange(2**depth).reshape(-1, at_once):
+            values = trees.leaf_value[tree, leaves, None, None] * _path_values(leaves, features[leaves], shares[leaves])
+            for leaf, pair in zip(leaves[::2], values[::2] + values[1::2]):
+                if (moving := pair.any(axis=1)).any():
+                    cases = _as_number(turns[nodes[leaf]])
+                    for feature, own in zip(features[leaf, moving], pair[moving]):
+                        total[feature] += own.take(cases, mode="wrap")
     return total
 
 
-def _path_values(features: np.ndarray, shares: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """The features on the path to a leaf of value 1, and their Shapley values for each bit set of followed splits."""
-    distinct = sorted(set(features.tolist()))
-    own = features == np.array(distinct)[:, None]
-    masks = (own << np.arange(len(features))).sum(axis=1, keepdims=True)
-    absent = np.where(own, shares, 1).prod(axis=1, keepdims=True)
-    change = (np.arange(2 ** len(features)) & masks == masks) - absent
-    factors = absent + _POINTS[:, None, None] * change
-    return distinct, change * np.tensordot(_WEIGHTS, factors.prod(axis=1, keepdims=True) / factors, 1)
+def _as_number(bits: np.ndarray) -> np.ndarray:
+    """Each column of zeros and ones as a binary number, highest digit first."""
+    number = bits[0].astype(np.min_scalar_type(2 ** len(bits) - 1))
+    for bit in bits[1:]:
+        number += number + bit
+    return number.astype(np.intp)
+
+
+def _path_values(leaves: np.ndarray, features: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Shapley values for leaves of value 1: by leaf, by split on its path, and by a row's turns there as a number.
+
+    A feature that recurs on a path has its whole value at its first split.
+    """
+    depth = features.shape[1]
+    same = features[:, :, None] == features[:, None, :]
+    own = same & (same.argmax(axis=2) == np.arange(depth))[:, :, None]
+    masks = (own << np.arange(depth)[::-1]).sum(axis=2, keepdims=True)
+    absent = np.where(own, shares[:, None], 1).prod(axis=2, keepdims=True)
+    change = ((np.arange(2**depth) ^ leaves[:, None, None]) & masks == 0) - absent
+    factors = absent + _POINTS[:, None, None, None] * change
+    return change * np.einsum("p,p...", _WEIGHTS, factors.prod(axis=2, keepdims=True) / factors)
