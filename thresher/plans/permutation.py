@@ -70,7 +70,6 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
     pairs = pairs.join(donors.hint("merge"), "position")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        affected = {no: own for no in range(len(codings)) if (own := trees.splitting_on(no)).tree_count}
         for batch in batches:
             labels = batch["label"]
             own, donated = (
@@ -79,10 +78,7 @@ def shuffled_scores(model: BoostedModel, df: DataFrame, label: Label, seed: int)
             codes = [own[name].copy() for name in row_type.names]
             intact = trees.margins(codes, np.zeros(len(labels)))
             yield pa.record_batch({"shuffled": np.full(len(intact), UNSHUFFLED), "label": labels, "score": intact})
-            for no, forest in affected.items():
-                others, original = intact - forest.margins(codes), codes[no]
-                codes[no] = donated[str(no)].copy()
-                scores, codes[no] = forest.margins(codes, others), original
-                yield pa.record_batch({"shuffled": np.full(len(intact), no), "label": labels, "score": scores})
+            for no, effect in trees.swap_effects(codes, [donated[name].copy() for name in row_type.names]).items():
+                yield pa.record_batch({"shuffled": np.full(len(intact), no), "label": labels, "score": intact + effect})
 
     return pairs.select("label", "codes", "donated").mapInArrow(score, "shuffled long, label int, score double")
