@@ -13,6 +13,7 @@ from tests.test_learner import FEATURES, LABEL, SHORT, assert_same_trees
 from thresher.learner import boosting, passes, shares
 from thresher.learner.blocks import Block
 from thresher.learner.boosting import ModelPlan
+from thresher.learner.bundles import joint_codes
 from thresher.learner.histograms import Histogram, Level, TreeRows
 from thresher.learner.trees import Forest
 from thresher.plans.parallel import side_by_side
@@ -141,3 +142,37 @@ def test_bundled_features_get_exactly_their_own_sums(counts, depth):
             histogram.add(seen)
         histogram.settle()
         np.testing.assert_array_equal(totals, 9 * expected)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2])
+@pytest.mark.parametrize("counts", [{0: 33, 1: 2, 2: 1, 3: 300, 4: 7}, {0: 33, 2: 1, 3: 300, 4: 7}])
+def test_stored_joint_codes_stand_in_for_the_codes_of_their_features(counts, depth):
+    draw, rows, stored = np.random.default_rng(2), 2000, [{0: 33, 1: 2, 4: 7}, {3: 300, 2: 1}]
+    codes = [draw.integers(count, size=rows).astype(np.min_scalar_type(count)) for count in (33, 2, 1, 300, 7)]
+    block = Block(0, draw.integers(2, size=rows, dtype="i1"), draw.integers(2**32, size=rows, dtype="u4"), codes)
+    tree = Forest.blank(1, depth)._replace(high=np.array([[15, 5, 25]])[:, : 2**depth - 1])
+    level = Level(0, tree, np.array([True, False, False, True][: 2**depth]), counts, [])
+    seen, (expected, totals) = TreeRows.of(block, codes, draw.normal(size=rows), 0, SHORT), np.zeros((2, *level.shape))
+
+    plain, reusing = Histogram(level, expected, 0), Histogram(level, totals, 10**6, stored)
+    plain.add(seen)
+    joints = [joint_codes((codes[no], count) for no, count in bundle.items()) for bundle in stored]
+    reusing.add(seen._replace(codes=codes[:1]), joints)
+    plain.settle()
+    reusing.settle()
+    np.testing.assert_array_equal(totals, expected)
+
+
+def test_stored_bundles_change_no_model_whichever_of_their_features_it_uses(workbench, monkeypatch):
+    plans = [PLAN._replace(features=FEATURES.names[first:], settings=replace(SHORT, ntrees=3)) for first in (0, 3, 6)]
+    monkeypatch.setattr(boosting, "ROWS_PER_STORED_CELL", 10**6)
+    without = workbench.fit(plans)
+    monkeypatch.setattr(boosting, "ROWS_PER_STORED_CELL", 2)
+    monkeypatch.setattr(passes, "ROWS_PER_BUNDLE_CELL", 1)
+    # Tasks only see a changed constant in code that is sent to them afresh.
+    monkeypatch.setattr(shares, "MAX_QUESTION_BYTES", 0)
+    tables = count_calls(monkeypatch, boosting, "SharedOutTable")
+    for model, wanted in zip(workbench.fit(plans), without):
+        assert_same_trees(model, wanted)
+    ((*_, bundles, _),) = tables
+    assert len(bundles[0]) > 1
