@@ -176,3 +176,13 @@ def test_stored_bundles_change_no_model_whichever_of_their_features_it_uses(work
         assert_same_trees(model, wanted)
     ((*_, bundles, _),) = tables
     assert len(bundles[0]) > 1
+
+
+def test_models_that_draw_the_same_rows_of_a_block_draw_them_once():
+    draws = np.random.default_rng(3).integers(2**32, size=500, dtype="u4")
+    block, samples = Block(0, np.zeros(500, "i1"), draws, []), {}
+    alike = [(4, SHORT), (4, replace(SHORT, learn_rate=0.1))]
+    trees = [*alike, (5, SHORT), (4, replace(SHORT, seed=1)), (4, replace(SHORT, subsample=0.5))]
+    together = [TreeRows.of(block, [], 0.0, *tree, samples).sampled for tree in trees]
+    np.testing.assert_array_equal(together, [TreeRows.of(block, [], 0.0, *tree).sampled for tree in trees])
+    assert together[0] is together[1] and len(samples) == 4
