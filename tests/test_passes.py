@@ -186,3 +186,10 @@ def test_models_that_draw_the_same_rows_of_a_block_draw_them_once():
     together = [TreeRows.of(block, [], 0.0, *tree, samples).sampled for tree in trees]
     np.testing.assert_array_equal(together, [TreeRows.of(block, [], 0.0, *tree).sampled for tree in trees])
     assert together[0] is together[1] and len(samples) == 4
+
+
+def test_finished_trees_travel_without_their_gains_and_the_model_keeps_them(workbench, monkeypatch):
+    sent = []
+    model = fit_watched(workbench, monkeypatch, lambda _, request: sent.append(request.recent))
+    assert any(trees.tree_count for trees in sent) and not any(trees.gain.size for trees in sent)
+    assert model.trees.gain.shape == (4, 3) and model.trees.gain[:, 0].all()
