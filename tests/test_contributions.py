@@ -12,6 +12,7 @@ from thresher.learner.boosting import ModelPlan
 from thresher.learner.encoding import encode_arrays, feature_arrays
 from thresher.learner.trees import Forest
 from thresher.operators.labels import Label
+from thresher.plans import contributions
 from thresher.plans.contributions import feature_contributions
 from thresher.plans.study import Study
 from thresher.settings import LearnerSettings
@@ -79,3 +80,22 @@ def test_the_leaves_of_a_tree_are_worked_out_together_in_bounded_portions(monkey
         worth = [value_given(trees, codes, codes[:, 0], order[:size]) for size in range(len(codes) + 1)]
         expected[list(order)] += np.diff(worth) / len(orders)
     assert values[:, 0] == pytest.approx(expected)
+
+
+def test_the_rows_are_numbered_once_for_each_half_of_a_tree(monkeypatch):
+    trees, codes = random_forest(3, depth=4), random_codes(seed=1)
+    calls = count_calls(monkeypatch, shapley, "_as_number")
+    shapley.contributions(trees, np.ones((3, 16), int), codes, codes.shape[1])
+    assert sum(bits.shape[1] == codes.shape[1] for (bits,) in calls) == 2 * trees.tree_count
+
+
+def test_rows_keep_their_contributions_however_they_are_regrouped(
+    spark, planted, tmp_path, monkeypatch, session_setting
+):
+    study = Study.from_dictionary(planted[0], None, planted_dictionary(spark), Label("y"), LearnerSettings(ntrees=2))
+    whole = feature_contributions(study, planted[1], ["id"], str(tmp_path / "whole.csv")).orderBy("id").collect()
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    for block_rows in (45, 400):
+        monkeypatch.setattr(contributions, "BLOCK_CELLS", block_rows * len(study.enabled))
+        regrouped = feature_contributions(study, planted[1], ["id"], str(tmp_path / "regrouped.csv"))
+        assert regrouped.orderBy("id").collect() == whole

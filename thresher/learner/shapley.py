@@ -6,6 +6,8 @@ training rows that do. The Shapley values of such a product are the integral of
 Gauss-Legendre quadrature gives exactly.
 """
 
+from collections import defaultdict
+
 import numpy as np
 
 from thresher.learner.trees import Codes, Forest
@@ -14,6 +16,8 @@ from thresher.learner.trees import Codes, Forest
 _POINTS, _WEIGHTS = (np.polynomial.legendre.leggauss(6) + np.array([[1], [0]])) / 2
 # Values are worked out for this many pairs of a leaf and a way to turn at its ancestors at a time.
 CASES_AT_ONCE = 2**12
+# A row's turns at this many nodes fit into a byte.
+NODES_PER_LOOKUP = 8
 
 
 def expected_margin(trees: Forest, leaf_rows: np.ndarray) -> float:
@@ -24,13 +28,19 @@ def expected_margin(trees: Forest, leaf_rows: np.ndarray) -> float:
 def contributions(trees: Forest, leaf_rows: np.ndarray, codes: Codes, row_count: int) -> np.ndarray:
     """A row per feature and a column per table row. Each column and :func:`expected_margin` add up to its log-odds.
 
-    What a leaf adds depends only on how the row would turn at the leaf's ancestors. Siblings have the same ancestors,
-    so one look-up serves both.
+    What a leaf adds depends only on how the row would turn at the leaf's ancestors. The leaves of a low subtree have few
+    ancestors between them, so one look-up per feature serves them all.
     """
     depth = trees.leaves_per_tree.bit_length() - 1
     # Counting nodes from 1, a leaf's ancestors are the leading bits of its number.
     lineage = (np.arange(2**depth)[:, None] + 2**depth) >> np.arange(depth, -1, -1)
     nodes, at_once = lineage[:, :-1] - 1, min(2**depth, max(2, CASES_AT_ONCE >> depth))
+    height = max(low for low in range(1, depth + 1) if low == 1 or depth - low + 2**low - 1 <= NODES_PER_LOOKUP)
+    together = min(2**height, at_once) // 2
+    # For each pair of siblings in a subtree: the turns at its ancestors, given those at all of the subtree's ancestors.
+    tested, places = np.unique(nodes[: 2 * together : 2], return_inverse=True)
+    ways_to_turn = np.indices([2] * len(tested), np.uint8).reshape(len(tested), -1)
+    pair_cases = [_as_number(ways_to_turn[own]) for own in places.reshape(together, depth)]
 
     total = np.zeros((len(codes), row_count))
     for tree in range(trees.tree_count):
@@ -41,11 +51,16 @@ def contributions(trees: Forest, leaf_rows: np.ndarray, codes: Codes, row_count:
         turns = trees.turns(tree, codes).view(np.uint8)
         for leaves in np.arange(2**depth).reshape(-1, at_once):
             values = trees.leaf_value[tree, leaves, None, None] * _path_values(leaves, features[leaves], shares[leaves])
-            for leaf, pair in zip(leaves[::2], values[::2] + values[1::2]):
-                if (moving := pair.any(axis=1)).any():
-                    cases = _as_number(turns[nodes[leaf]])
-                    for feature, own in zip(features[leaf, moving], pair[moving]):
-                        total[feature] += own.take(cases, mode="wrap")
+            pairs = (values[::2] + values[1::2]).reshape(-1, together, *values.shape[1:])
+            for left_leaves, subtree in zip(leaves[::2].reshape(-1, together), pairs):
+                tables = defaultdict(float)
+                for leaf, pair, cases, moving in zip(left_leaves, subtree, pair_cases, subtree.any(axis=2)):
+                    for feature, own in zip(features[leaf, moving].tolist(), pair[moving].take(cases, axis=1)):
+                        tables[feature] += own
+                if tables:
+                    cases = _as_number(turns[np.unique(nodes[left_leaves])])
+                    for feature, table in tables.items():
+                        total[feature] += table.take(cases, mode="wrap")
     return total
 
 

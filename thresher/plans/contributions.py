@@ -1,14 +1,16 @@
 """Which features move each single prediction, and by how much."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thresher.functions.batches import in_blocks
 from thresher.functions.values import column
 from thresher.learner import shapley
+from thresher.learner.blocks import BLOCK_ROWS
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.encoding import encode_arrays, feature_arrays
 from thresher.learner.model import leaf_rows
@@ -17,6 +19,9 @@ from thresher.plans.study import Study, by_gain
 from thresher.sources.lists import write_feature_list
 from thresher.sources.storage import stored
 
+# The trees' tables of Shapley values are built once for each block of rows, which has at most this many contributions.
+BLOCK_CELLS = 2**21
+
 
 def feature_contributions(study: Study, rows: DataFrame, carried: Sequence[str], ranking_file: str) -> DataFrame:
     """Fit the baseline, and explain its ``log_odds`` for each of ``rows`` beside their ``carried`` columns.
@@ -27,13 +32,16 @@ def feature_contributions(study: Study, rows: DataFrame, carried: Sequence[str],
     (model,) = study.workbench.fit([ModelPlan(study.enabled, study.learner)])
     codings, trees, covers = model.codings, model.trees, leaf_rows(study.workbench.encode()["train"], model)
     by_name = [model.features.index(name) for name in study.enabled]
+    block_rows = max(1, min(BLOCK_ROWS, BLOCK_CELLS // max(1, len(codings))))
 
     @F.arrow_udf("struct<log_odds: double, contributions: array<double>>")
-    def explain(numbers: pa.Array, levels: pa.Array) -> pa.Array:
-        codes, count = encode_arrays(numbers, levels, codings), len(numbers)
-        values = shapley.contributions(trees, covers, codes, count)[by_name].T.reshape(-1)
-        lists = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * len(codes), values)
-        return pa.StructArray.from_arrays([trees.margins(codes, np.zeros(count)), lists], ["log_odds", "contributions"])
+    def explain(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for block in in_blocks((pa.record_batch(list(own), ["numbers", "levels"]) for own in batches), block_rows):
+            codes, count = encode_arrays(*block.columns, codings), block.num_rows
+            values = shapley.contributions(trees, covers, codes, count)[by_name].T.reshape(-1)
+            lists = pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * len(codes), values)
+            log_odds = trees.margins(codes, np.zeros(count))
+            yield pa.StructArray.from_arrays([log_odds, lists], ["log_odds", "contributions"])
 
     kept, base = list(map(column, carried)), F.lit(shapley.expected_margin(trees, covers)).alias("base")
     explained = on_all_cores(rows).select(*kept, explain(*feature_arrays(rows, codings)).alias("_parts"))
