@@ -200,3 +200,12 @@ def test_a_rare_level_among_thousands_is_found_by_name_whether_listed_or_hashed(
     new = spark.createDataFrame([("rare", 1), ("v1", 1), ("unseen", 1), (None, 1)], "site string, noise int")
     scores, same_scores = zip(*new.select(loaded.log_odds(new), listed.log_odds(new)).collect())
     assert scores == same_scores and scores[0] > scores[1] == scores[2]
+
+
+@pytest.mark.parametrize("edge_count", [0, 1, 31, 64])
+def test_few_edges_give_the_same_bins_without_a_search(monkeypatch, edge_count):
+    edges = [no / 2 - 3 for no in range(edge_count)]
+    values = np.array([np.nan, -0.0, -1e308, 1e308, *edges, *np.nextafter(edges, 99), *np.nextafter(edges, -99)])
+    expected = np.where(np.isnan(values), 0, np.searchsorted(edges, values) + 1)
+    monkeypatch.delattr(np, "searchsorted")
+    assert encoding.FeatureCoding("spend", edges).encode(values).tolist() == expected.tolist()
