@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -267,6 +268,27 @@ def test_a_delivery_saves_typed_samples_the_reduced_model_and_its_dictionary(spa
     assert [types[name] for name in ("id", "spend", "segment", "empty")] == ["int", "double", "string", "string"]
 
 
+def test_a_delivery_encodes_the_whole_tables_while_it_eliminates(spark, tmp_path, monkeypatch):
+    whole_is_encoded, encode = threading.Event(), Workbench.encode
+
+    def encode_and_tell(workbench):
+        tables = encode(workbench)
+        if workbench.train_rows == 2940:
+            whole_is_encoded.set()
+        return tables
+
+    def eliminate_and_wait(*arguments):
+        steps = elimination.probe_elimination(*arguments)
+        assert whole_is_encoded.wait(timeout=300)
+        return steps
+
+    monkeypatch.setattr(Workbench, "encode", encode_and_tell)
+    monkeypatch.setattr(delivery, "probe_elimination", eliminate_and_wait)
+    settings = replace(write_inputs(tmp_path), elimination=EliminationRule(auc_limit=0.99))
+    rows = delivery.deliver_reduced_model(spark, settings).collect()
+    assert [row.stage for row in rows] == ["sample", "full", "reduced"]
+
+
 def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples(spark, tmp_path, caplog):
     write_inputs(tmp_path)
     (tmp_path / "ranking.csv").write_text("FEATURE\nSPEND\nsegment.c\nid\n")
