@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tests.plain_boosting import plain_boosting
 from tests.planted import DICTIONARY_COLUMNS, KINDS, SIGNALS, planted_dictionary, planted_rows
 from tests.support import pairwise_auc
+from tests.test_passes import count_calls
 from thresher import cli
 from thresher.functions.variables import PROBE
+from thresher.learner import boosting
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.model import BoostedModel, Importance
 from thresher.operators.labels import Label
@@ -315,6 +317,20 @@ def test_the_job_runs_from_a_settings_file_and_a_second_start_reuses_its_samples
     assert history.overfit_by_learner_settings(spark, tmp_path).first()[:4] == (5, 4, 0.4, 2)
 
 
+def test_the_first_models_of_all_workflows_share_their_passes(spark, tmp_path, monkeypatch):
+    (tmp_path / "ranking.csv").write_text("feature\nspend\nbalance\n")
+    settings = replace(write_inputs(tmp_path), sample=False, forward_curve=True, ranking=f"{tmp_path}/ranking.csv")
+    fits = count_calls(monkeypatch, boosting, "fit_models")
+    rows = job.select_features(spark, settings).collect()
+    assert len(rows) > 4 and [len(plans) for _, plans in fits] == [4] + [1] * (len(rows) - 4)
+
+    workbench = job.load_study(spark, settings).workbench
+    for row, features in zip(rows, [KINDS, ["spend"], ["spend", "balance"], [*KINDS, PROBE]]):
+        alone = workbench.evaluate_features(list(features)).metrics
+        assert sorted(row.vars_used) == sorted(features)
+        assert {name: row[name] for name in alone} == pytest.approx(alone, abs=1e-12)
+
+
 def test_the_example_settings_state_the_defaults():
     settings = JobSettings.from_toml((Path(__file__).parents[1] / "examples" / "churn.toml").read_text())
     assert (settings.learner, settings.elimination) == (LearnerSettings(), EliminationRule())
