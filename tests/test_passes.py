@@ -193,3 +193,17 @@ def test_finished_trees_travel_without_their_gains_and_the_model_keeps_them(work
     model = fit_watched(workbench, monkeypatch, lambda _, request: sent.append(request.recent))
     assert any(trees.tree_count for trees in sent) and not any(trees.gain.size for trees in sent)
     assert model.trees.gain.shape == (4, 3) and model.trees.gain[:, 0].all()
+
+
+def test_the_job_of_a_pass_carries_none_of_the_stages_that_made_its_shares(spark, workbench, monkeypatch):
+    lineages = []
+
+    def look(table, _):
+        if table._answering is not None:
+            lineages.append(table._answering.toDebugString().decode())
+
+    workbench.encode()
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    fit_watched(workbench, monkeypatch, look)
+    assert len(lineages) == 7 and not any("Shuffled" in lineage for lineage in lineages)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
