@@ -10,10 +10,11 @@ import pytest
 from pyspark import RDD, SparkContext, cloudpickle
 
 from tests.test_learner import FEATURES, LABEL, SHORT, assert_same_trees
-from thresher.learner import boosting, passes, shares
+from thresher.learner import boosting, growth, passes, shares
 from thresher.learner.blocks import Block
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.bundles import joint_codes
+from thresher.learner.encoding import FeatureCoding
 from thresher.learner.histograms import Histogram, Level, TreeRows
 from thresher.learner.trees import Forest
 from thresher.plans.parallel import side_by_side
@@ -207,3 +208,24 @@ def test_the_job_of_a_pass_carries_none_of_the_stages_that_made_its_shares(spark
     fit_watched(workbench, monkeypatch, look)
     assert len(lineages) == 7 and not any("Shuffled" in lineage for lineage in lineages)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_one_scan_of_the_distinct_splits_finds_the_best_and_breaks_ties_in_order(monkeypatch, seed):
+    codings = [FeatureCoding("gaps", [1, 2]), FeatureCoding("full", [1, 2]), FeatureCoding("kind", None, [*"abc"])]
+    draw, settings = np.random.default_rng(seed), replace(SHORT, col_sample_rate_per_tree=1)
+    codes = draw.integers([[0], [1], [0]], 4, size=(3, 6))
+    rows = np.column_stack([draw.choice([-1, 1], 6), np.ones(6, int)]) * 2**24
+
+    def sums(feature: int, low: int, high: int) -> np.ndarray:
+        return rows[(low <= codes[feature]) & (codes[feature] <= high)].sum(axis=0)
+
+    splits = [(no, low, high) for no in range(3) for high in range(4) for low in ([high] if no == 2 else [0, 1])]
+    gains = [growth._gains(sums(*split), rows.sum(axis=0), settings) for split in splits]
+    expected = splits[np.argmax(gains)] if max(gains) > growth.MIN_GAIN else (0, 0, growth.ALL_CODES)
+
+    model, scans = growth.GrowingModel(codings, settings), count_calls(monkeypatch, growth, "_gains")
+    model.receive(np.array([[*(sums(no, code, code) for no in range(3) for code in range(4)), rows.sum(axis=0)]]))
+    model.grow()
+    assert tuple(array.item() for array in model.level.tree[:3]) == expected
+    assert [left.shape[1] for left, *_ in scans] == [12 if codes[0].all() else 15]
