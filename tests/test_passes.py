@@ -229,3 +229,14 @@ def test_one_scan_of_the_distinct_splits_finds_the_best_and_breaks_ties_in_order
     model.grow()
     assert tuple(array.item() for array in model.level.tree[:3]) == expected
     assert [left.shape[1] for left, *_ in scans] == [12 if codes[0].all() else 15]
+
+
+def test_models_share_their_sums_for_as_long_as_their_trees_are_equal(workbench, monkeypatch):
+    settings = replace(SHORT, ntrees=6, max_depth=2, col_sample_rate_per_tree=1)
+    plans = [ModelPlan(["spend", extra], settings) for extra in ("empty", "one_level", "noise_a", "segment")]
+    plans = [plan._replace(features=[*plan.features, "balance"]) for plan in plans]
+    sent = count_calls(monkeypatch, boosting, "sum_histograms")
+    together = workbench.fit(plans)
+    assert len(sent[0][1]) == 1 < len(sent[-1][1]) < len(plans)
+    for model, plan in zip(together, plans):
+        assert_same_trees(model, workbench.fit([plan])[0])
