@@ -142,6 +142,18 @@ def test_an_elimination_resumed_on_another_layout_takes_the_same_steps(study, tm
         assert [row[name] for row in steps] == [row[name] for row in whole]
 
 
+def test_a_resumed_elimination_encodes_only_the_features_that_are_left(study, tmp_path, monkeypatch):
+    whole = elimination.probe_elimination(study, str(tmp_path / "whole"), max_fits=2).collect()
+    elimination.probe_elimination(study, str(tmp_path), max_fits=1)
+    fits = count_calls(monkeypatch, boosting, "fit_models")
+    resumed = elimination.probe_elimination(replace(study), str(tmp_path), resume=True, max_fits=1).collect()
+    ((table, _),) = fits
+    assert sorted({*study.features.names} - {own.name for own in table.encoding.codings[0]}) == whole[0].candidates
+    for name in ("variables", "importances", "vars_removed", "auc_valid"):
+        assert resumed[1][name] == whole[1][name]
+    assert study.without(whole[0].candidates).workbench is study.workbench
+
+
 def test_a_categorical_with_a_weak_level_survives_when_levels_are_skipped(study, tmp_path):
     rows = elimination.probe_elimination(study, str(tmp_path), EliminationRule(policy="skip_levels")).collect()
     weak = rows[0].variables[rows[0].variables.index(PROBE) + 1 :]
