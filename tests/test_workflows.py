@@ -15,7 +15,7 @@ from tests.support import pairwise_auc
 from tests.test_passes import count_calls
 from thresher import cli
 from thresher.functions.variables import PROBE
-from thresher.learner import boosting
+from thresher.learner import boosting, encoding
 from thresher.learner.boosting import ModelPlan
 from thresher.learner.model import BoostedModel, Importance
 from thresher.operators.labels import Label
@@ -210,6 +210,24 @@ def test_the_signals_alone_do_as_well_as_all_features_and_no_features_like_chanc
     assert [row.auc_valid for row in rows[1:]] == [pytest.approx(rows[0].auc_valid, abs=0.02), 0.5]
 
 
+def test_history_edges_and_levels_are_read_side_by_side(spark, medium_dir, monkeypatch):
+    all_started = threading.Barrier(3)
+
+    def wait_before(owner, name: str) -> None:
+        def when_all_have_started(*arguments, original=getattr(owner, name)):
+            all_started.wait(timeout=300)
+            return original(*arguments)
+
+        monkeypatch.setattr(owner, name, when_all_have_started)
+
+    wait_before(models, "commonly_kept")
+    wait_before(encoding, "exact_edges")
+    wait_before(encoding.Encoding, "_listed_levels")
+    monkeypatch.setattr(comparisons, "evaluate_features", lambda study, feature_sets: feature_sets)
+    feature_sets = models.evaluate_features(spark, medium_dir)
+    assert set() < set(feature_sets["commonly_kept"]) <= set(feature_sets["all"])
+
+
 def test_folds_divide_the_rows_by_group(study):
     rows = comparisons.cross_validated_auc(study, {"all": study.enabled, "one": ["spend"]}, -F.col("id")).collect()
     ids = planted_rows(3000, seed=1).dropna(subset="y").id
