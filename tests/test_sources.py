@@ -118,6 +118,25 @@ def test_a_saved_sample_is_reused_until_it_is_stale_or_damaged(spark, tmp_path):
     assert ask(0.5).reused
 
 
+@pytest.mark.parametrize("oddity", [None, "header", "noncharacter"])
+def test_sampling_lines_gives_the_rows_of_sampling_the_table(spark, tmp_path, monkeypatch, session_setting, oddity):
+    endings = ['|"a|b"| c ', '|""|', '|"say ""x"""|é📞', "", "|1|2|3", "|back\\|\0", '|"open|x', "|a|b\n\n  ", "|a|b\r"]
+    body = "".join(f"{no}{endings[no % len(endings)]}\n" for no in range(900)) + 'ID|a.b|C d\n"7"|#|\n||\n' * 9
+    source = tmp_path / "table"
+    source.mkdir()
+    (source / "a.csv").write_text(f"\nID|a.b|C d\n{body}")
+    first_lines = {"header": '"ID"|a.b|C d\n', "noncharacter": "ID|a.b|C d\n" + "1|x\uffffy|z\n" * 20}
+    (source / "b.csv").write_text(first_lines.get(oddity, "id|a.b|c d\n") + body)
+    session_setting("spark.sql.files.maxPartitionBytes", "5000")
+    wanted = samples.sample_rows(delimited.read_table(spark, str(source), {"id": "int"}), 0.5)
+
+    if not oddity:
+        monkeypatch.delattr(samples, "read_table")
+    sample = samples.read_or_create_sample(spark, str(source), str(tmp_path / "samples"), 0.5, types={"id": "int"})
+    assert sample.rows.dtypes == wanted.dtypes
+    assert_same_rows(sample.rows.collect(), wanted.collect())
+
+
 def test_a_workflow_s_log_reads_back_with_exact_names(spark, tmp_path):
     names = ["a.b;c", "it's", 'say "x"', "back\\x41\\", "two\nlines", "é📞", "x'}, 'relative_importance': {0: 1"]
     gains = [float(gain) for gain in range(len(names), 0, -1)]
